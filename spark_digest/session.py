@@ -1,0 +1,22 @@
+"""A Spark session with the settings that suit these jobs. Any other session works too."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+_RECOMMENDED = {
+    # Streams remember every change id, which does not fit on the heap for long.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or create a session. Whatever ``spark-submit`` or ``settings`` specify takes priority."""
+    spark = SparkSession.builder.appName("spark-digest").config(map=settings or {}).getOrCreate()
+    for name, value in _RECOMMENDED.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
