@@ -69,7 +69,8 @@ def fit_concept_space(
     # Ids of a damaged model may repeat. This window is as large as the model, not the collection.
     row_number = F.row_number().over(Window.orderBy("vocab_id", "lemma"))
     terms = cut_lineage(model.known_terms.withColumn("vocab_id", row_number - 1))
-    columns = cut_lineage(_document_columns(documents, IdfModel(terms, model.lexicon)))
+    every_column = cut_lineage(_document_columns(documents, IdfModel(terms, model.lexicon)))
+    columns = every_column.where(F.col("length") > 0)
     n_lemmas, n_documents = terms.count(), columns.count()
 
     squares, vectors = np.empty(0), np.empty((n_lemmas, 0))
@@ -87,19 +88,21 @@ def fit_concept_space(
         "vocab_id": np.arange(n_lemmas, dtype=np.int32),
         "loadings": pa.array(list(vectors[:, :count].copy()), pa.list_(pa.float64())),
     }
-    labelled = terms.join(spark.createDataFrame(pa.table(directions)), "vocab_id")
+    in_use = every_column.select(F.explode("rows").alias("vocab_id")).distinct()
+    labelled = terms.join(in_use, "vocab_id").join(
+        spark.createDataFrame(pa.table(directions)), "vocab_id"
+    )
     return ConceptSpace(
         spark.createDataFrame(pa.table(concepts)), labelled.select("lemma", "loadings")
     )
 
 
 def _weights(documents: DataFrame, model: IdfModel) -> DataFrame:
-    weights = term_frequencies(documents, model).withColumn("tfidf", F.col("tf") * F.col("idf"))
-    return weights.where(F.col("tfidf") > 0)
+    return term_frequencies(documents, model).withColumn("tfidf", F.col("tf") * F.col("idf"))
 
 
 def _document_columns(documents: DataFrame, model: IdfModel) -> DataFrame:
-    """The non-zero columns of B, as arrays of ``rows`` and ``values``, and their ``length``."""
+    """The columns of B as arrays of ``rows`` and ``values``, before scaling by their ``length``."""
     entries = F.collect_list(F.struct("vocab_id", "tfidf"))
     length = F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf")))
     return (
@@ -169,7 +172,7 @@ def project_documents(documents: DataFrame, model: IdfModel, space: ConceptSpace
         F.zeroifnull(F.sum(tfidf * F.col("loadings")[concept])) / length
         for concept in range(n_concepts)
     ]
-    weights = _weights(documents, model)
+    weights = _weights(documents, model).where(tfidf > 0)
     return (
         Lookup.measured(space.directions, ["lemma"])
         .join_to(weights, "left")

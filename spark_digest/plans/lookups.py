@@ -43,6 +43,24 @@ def _row_bytes(table: DataFrame) -> Column:
     return reduce(operator.add, text_sizes, fixed_size)
 
 
+def _broadcast_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """An equi-join through the 64-bit hash of the key, which Spark probes far faster than text.
+
+    The keys themselves are still compared, so a collision does no harm. That comparison is written
+    as a range, because Spark would make an equality part of the hash table's key again.
+    """
+    renamed = {column: f"_table_{column}" for column in on}
+    same_key = [F.col(ours).between(F.col(theirs), F.col(theirs)) for ours, theirs in renamed.items()]
+    same_hash = _hash_of(on) == _hash_of(list(renamed.values()))
+    small = F.broadcast(table.withColumnsRenamed(renamed))
+    return rows.join(small, [same_hash, *same_key], how).drop(*renamed.values())
+
+
+def _hash_of(key: Sequence[str]) -> Column:
+    """A hash that is equal for equal keys, even where one side has int and the other bigint."""
+    return F.xxhash64(*(F.col(column).cast("string") for column in key))
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[str]
 ) -> DataFrame:
@@ -55,7 +73,7 @@ def salted_join(
     or anti.
     """
     partitions = partition_count(rows.sparkSession)
-    key = F.xxhash64(*(F.col(column).cast("string") for column in on)).alias("_key")
+    key = _hash_of(on).alias("_key")
     frequent = top_rows(rows.groupBy(key).count(), [F.desc("count"), "_key"], partitions)
     salts = frequent.select("_key", F.ceil(partitions / F.col("rank")).alias("_salts"))
     n_salts = F.coalesce("_salts", F.lit(1))
@@ -87,7 +105,7 @@ class Lookup:
     ) -> DataFrame:
         """Broadcast a small table, which leaves ``rows`` in place, or else salt the join."""
         if self.is_small:
-            return rows.join(F.broadcast(self.table), list(self.key), how)
+            return _broadcast_join(rows, self.table, self.key, how)
         return salted_join(rows, self.table, self.key, how, spread_by)
 
 
