@@ -67,7 +67,8 @@ class OnnxTextToText:
         encodings = self.tokenizer.encode_batch(list(prompts))
         ids = np.array([encoding.ids for encoding in encodings], np.int64)
         mask = np.array([encoding.attention_mask for encoding in encodings], np.int64)
-        [states] = self.encoder.run(["last_hidden_state"], {"input_ids": ids, "attention_mask": mask})
+        inputs = {"input_ids": ids, "attention_mask": mask}
+        [states] = self.encoder.run(["last_hidden_state"], inputs)
         context = {"encoder_hidden_states": states, "encoder_attention_mask": mask}
 
         answers = np.full((len(prompts), 1), pad, np.int64)

@@ -80,16 +80,21 @@ def summarize_abstractive(
         answers = cut_lineage(answers.drop("prompt"))
 
         n_passes = F.when(F.col("summary").isNull(), 0).otherwise(len(finished) + 1)
-        whole = F.col("n_passages") == 1
-        finished.append(answers.where(whole).select("doc_id", n_passes.alias("n_passes"), "summary"))
-        in_order = F.sort_array(F.collect_list(F.struct("passage_no", "summary"))).summary
-        pending = answers.where(~whole).groupBy("doc_id").agg(F.array_join(in_order, " ").alias("text"))
+        is_whole = F.col("n_passages") == 1
+        finished.append(answers.where(is_whole).withColumn("n_passes", n_passes))
+        pending = _joined_answers(answers.where(~is_whole))
 
         [(left,)] = answers.agg(F.coalesce(F.max("n_passages"), F.lit(1))).collect()
         if most_passages is not None and left >= most_passages:
             raise ValueError("The model's answers exceed max_output_length, so texts never shrink")
         most_passages = left
-    return reduce(DataFrame.union, finished)
+    return reduce(DataFrame.union, finished).select("doc_id", "n_passes", "summary")
+
+
+def _joined_answers(answers: DataFrame) -> DataFrame:
+    """Each document's answers, in the order of their passages, as its new ``text``."""
+    in_order = F.sort_array(F.collect_list(F.struct("passage_no", "summary"))).summary
+    return answers.groupBy("doc_id").agg(F.array_join(in_order, " ").alias("text"))
 
 
 def _passages(documents: DataFrame, passage_words: int) -> DataFrame:
@@ -140,9 +145,10 @@ def _agreement() -> list[Column]:
     def dot(first: Column, second: Column) -> Column:
         return F.sum(first * second * F.col("idf") * F.col("idf"))
 
+    lengths = F.sqrt(dot(ours, ours) * dot(theirs, theirs))
     return [
         F.try_divide(shared, F.sum(ours)).alias("precision"),
         F.try_divide(shared, F.sum(theirs)).alias("recall"),
         (2 * shared / F.sum(ours + theirs)).alias("f1"),
-        F.try_divide(dot(ours, theirs), F.sqrt(dot(ours, ours) * dot(theirs, theirs))).alias("cosine"),
+        F.try_divide(dot(ours, theirs), lengths).alias("cosine"),
     ]

@@ -1,7 +1,7 @@
 """The command line: ``python -m spark_digest <command>``."""
 
-import argparse
 import logging
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
@@ -32,14 +32,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
-def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _train(spark: SparkSession, arguments: Namespace) -> None:
     """Learn a model from a folder of text files, save it as a new version and print its path."""
     options = TrainingOptions(arguments.vocab_size)
     lexicon = _lexicon(spark, arguments)
     print(train_idf_model(spark, arguments.corpus, arguments.models, lexicon, options).path)
 
 
-def _summarize_folder(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _summarize_folder(spark: SparkSession, arguments: Namespace) -> None:
     """Write the summaries, keywords and scored sentences of a folder's .txt files."""
     model = _model(spark, arguments)
     summarize_folder(
@@ -47,21 +47,21 @@ def _summarize_folder(spark: SparkSession, arguments: argparse.Namespace) -> Non
     )
 
 
-def _summarize_table(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _summarize_table(spark: SparkSession, arguments: Namespace) -> None:
     """Summarize a Parquet table with the columns doc_id and text."""
     documents = spark.read.parquet(arguments.input)
     summaries = summarize(documents, _model(spark, arguments), arguments.ratio, arguments.penalty)
     summaries.write.parquet(arguments.output)
 
 
-def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _watch(spark: SparkSession, arguments: Namespace) -> None:
     """Summarize the .txt files that have arrived in a folder since the last run."""
     model = load_model(spark, arguments.model)
     job = FolderSummaries(spark, arguments.output, model, arguments.ratio)
     job.start(watch_documents(spark, arguments.input), arguments.interval).awaitTermination()
 
 
-def _model(spark: SparkSession, arguments: argparse.Namespace) -> IdfModel:
+def _model(spark: SparkSession, arguments: Namespace) -> IdfModel:
     return load_or_train(
         spark,
         arguments.model,
@@ -72,7 +72,7 @@ def _model(spark: SparkSession, arguments: argparse.Namespace) -> IdfModel:
     ).model
 
 
-def _lexicon(spark: SparkSession, arguments: argparse.Namespace) -> Lexicon:
+def _lexicon(spark: SparkSession, arguments: Namespace) -> Lexicon:
     lexicon = Lexicon.english(spark)
     if arguments.stop_words:
         lexicon = replace(lexicon, stop_words=read_stop_words(spark, arguments.stop_words))
@@ -83,35 +83,35 @@ def _lexicon(spark: SparkSession, arguments: argparse.Namespace) -> Lexicon:
 
 def _ratio(text: str) -> float:
     if not 0 <= float(text) <= 1:
-        raise argparse.ArgumentTypeError("must lie between 0 and 1")
+        raise ArgumentTypeError("must lie between 0 and 1")
     return float(text)
 
 
-def _parser() -> argparse.ArgumentParser:
-    training = argparse.ArgumentParser(add_help=False)
+def _parser() -> ArgumentParser:
+    training = ArgumentParser(add_help=False)
     training.add_argument("--stop-words", help="a file with a word per line (default: English)")
     training.add_argument("--lemma-forms", help="a file with a form, a tab and its lemma per line")
     training.add_argument("--vocab-size", type=int, default=DEFAULT_VOCAB_SIZE)
     training.add_argument("--unicode", action="store_true", help="keep non-ASCII letters in words")
 
-    scoring = argparse.ArgumentParser(add_help=False)
+    scoring = ArgumentParser(add_help=False)
     scoring.add_argument("--input", required=True)
     scoring.add_argument("--output", required=True)
     scoring.add_argument(
         "--ratio", type=_ratio, default=DEFAULT_REDUCTION_RATIO, help="share of sentences to remove"
     )
 
-    batch = argparse.ArgumentParser(add_help=False, parents=[scoring, training])
+    batch = ArgumentParser(add_help=False, parents=[scoring, training])
     batch.add_argument("--penalty", choices=PENALTIES, default=PENALTIES[0])
     batch.add_argument("--model", help="the saved model to use")
     batch.add_argument("--corpus", help="without --model, the folder to train on")
     batch.add_argument("--models", help="where to save a model trained on --corpus")
 
-    parser = argparse.ArgumentParser(prog="spark-digest", fromfile_prefix_chars="@")
+    parser = ArgumentParser(prog="spark-digest", fromfile_prefix_chars="@")
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, run: Callable, parent: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=[parent], help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Callable, parent: ArgumentParser) -> ArgumentParser:
+        added = commands.add_parser(name, parents=[parent], help=run.__doc__)
         added.set_defaults(run=run)
         return added
 

@@ -8,6 +8,7 @@ sentences that share one of its rarest words, never with all sentences of its do
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spark_digest.evaluation.consensus import SENTENCE_KEY
 from spark_digest.functions.text import LINE_BREAK
 from spark_digest.model import DEFAULT_SETTINGS, TextSettings
 from spark_digest.operators.text import split_sentences
@@ -45,9 +46,7 @@ def align_tool_summaries(
     sentences = cut_lineage(_distinct_sentences(documents_named_in(documents, lines), settings))
 
     candidates = shuffle_join(_candidates(lines, sentences, min_similarity), lines, _LINE_KEY)
-    compared = shuffle_join(
-        candidates, sentences.withColumnRenamed("words", "other"), ["doc_id", "sentence_id"]
-    )
+    compared = shuffle_join(candidates, sentences.withColumnRenamed("words", "other"), SENTENCE_KEY)
     shared = F.size(F.array_intersect("words", "other"))
     similarity = shared / (F.size("words") + F.size("other") - shared)
     best = F.max(F.struct("similarity", (-F.col("sentence_id")).alias("earliness")))
@@ -104,7 +103,7 @@ def _candidates(lines: DataFrame, sentences: DataFrame, threshold: float) -> Dat
     is_line = F.col("sentence_id").isNull()
     place = F.struct("size", "left")
     of_lines = prefixes.where(is_line).select(*_LINE_KEY, "word", place.alias("a"))
-    of_sentences = prefixes.where(~is_line).select("doc_id", "sentence_id", "word", place.alias("b"))
+    of_sentences = prefixes.where(~is_line).select(*SENTENCE_KEY, "word", place.alias("b"))
     needed = threshold / (1 + threshold) * (F.col("a.size") + F.col("b.size"))
     return (
         shuffle_join(of_lines, of_sentences, ["doc_id", "word"])

@@ -155,7 +155,8 @@ def tune_penalty_and_ratio(
 
     penalized = penalize_length(scores.withColumn("exponent", each_exponent), F.col("exponent"))
     gold_ranks = shuffle_join(rank_sentences(penalized, ["doc_id", "exponent"]), gold, SENTENCE_KEY)
-    marked = mark_kept(gold_ranks.withColumn("reduction_ratio", each_ratio), F.col("reduction_ratio"))
+    with_ratios = gold_ranks.withColumn("reduction_ratio", each_ratio)
+    marked = mark_kept(with_ratios, F.col("reduction_ratio"))
 
     # Rows without counts make every setting appear even if there is no gold sentence.
     grid = scores.sparkSession.range(1, numPartitions=1).select(each_exponent.alias("exponent"))

@@ -3,8 +3,8 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +15,9 @@ from spark_digest.plans.concurrency import run_together
 from spark_digest.plans.lineage import cut_lineage
 from spark_digest.plans.partitioning import shuffle_join
 
+# A sentence picker is a logistic regression; load a saved one with ``Picker.load``.
+Picker = GeneralizedLinearRegressionModel
+
 # A fitted coefficient this small is 0 but for floating-point error.
 _ZERO_COEFFICIENT = 1e-10
 
@@ -88,30 +91,31 @@ def with_features(ranked: DataFrame) -> DataFrame:
     return ranked.withColumn("features", array_to_vector(features))
 
 
-def fit_picker(sentences: DataFrame) -> LogisticRegressionModel | None:
+def fit_picker(sentences: DataFrame) -> Picker | None:
     """Fit a picker to the labelled ones among featured sentences; None if there are none."""
     examples = sentences.where(F.col("label").isNotNull())
     if examples.isEmpty():
         return None
-    learner = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4)
+    # With so few features, this solver needs a fraction of LogisticRegression's passes.
+    learner = GeneralizedLinearRegression(
+        family="binomial", regParam=1e-4, maxIter=12, tol=0.01, predictionCol="probability"
+    )
     return learner.fit(examples.select("features", F.col("label").cast("double")))
 
 
-def apply_picker(picker: LogisticRegressionModel | None, sentences: DataFrame) -> DataFrame:
+def apply_picker(picker: Picker | None, sentences: DataFrame) -> DataFrame:
     """Add the ``probability`` that a featured sentence belongs in the summary."""
     if picker is None:
         return sentences.withColumn("probability", F.lit(_NO_OPINION))
-    return picker.transform(sentences).select(
-        *sentences.columns, vector_to_array(F.col("probability"))[1].alias("probability")
-    )
+    return picker.transform(sentences)
 
 
 def learn_sentence_picker(labelled: DataFrame, model_path: str, n_folds: int = 3) -> DataFrame:
     """Save a picker fitted on all labels, and predict every sentence without peeking.
 
     Documents are dealt into folds, and each fold gets its ``probability`` from a picker fitted on
-    the others, so the predictions can be judged against ``label``. Without labels nothing is
-    saved. Load the picker with ``LogisticRegressionModel.load``.
+    the others, so the predictions can be checked against ``label``. Without labels nothing is
+    saved.
     """
     fold = F.pmod(F.xxhash64("doc_id"), F.lit(n_folds))
     sentences = cut_lineage(with_features(labelled).select(*SENTENCE_KEY, "label", "features"))

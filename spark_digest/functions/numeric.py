@@ -10,7 +10,7 @@ def at_places(value: Column | str, places: int = 9) -> Column:
     """A sort key under which values that agree to ``places`` decimals tie.
 
     Sums of doubles depend on the order of their terms; this keeps that noise out of rankings.
-    Scaling gives the same order as ``round`` without its detour through decimal objects.
+    Scaling spares the detour through decimal objects that Spark's own rounding takes.
     """
     value = F.col(value) if isinstance(value, str) else value
     return F.floor(value * 10.0**places + 0.5)

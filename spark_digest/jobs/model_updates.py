@@ -71,7 +71,8 @@ def update_weekly(
     versions = model_versions(lines.sparkSession, models_folder)
     if versions:
         next_monday = date.fromisoformat(versions[-1]) + timedelta(weeks=1)
-        lines = lines.where(F.col("loaded_at") >= datetime.combine(next_monday, time(), timezone.utc))
+        start = datetime.combine(next_monday, time(), timezone.utc)
+        lines = lines.where(F.col("loaded_at") >= start)
     dated = lines.withColumn("week", utc_week("loaded_at"))
     counts = cut_lineage(count_lemmas(dated, lexicon, by=["week"]))
     weeks = sorted(row.week for row in counts.where(F.col("lemma").isNull()).collect())

@@ -8,6 +8,7 @@ from spark_digest.operators.changes import recency, rejection_reason, winning_ch
 from spark_digest.operators.scoring import DEFAULT_REDUCTION_RATIO
 from spark_digest.operators.summaries import SUMMARY_COLUMNS, digest
 from spark_digest.plans.lineage import cut_lineage
+from spark_digest.plans.lookups import documents_named_in
 from spark_digest.plans.ordering import equal_ranges
 from spark_digest.plans.partitioning import shuffle_join
 from spark_digest.sources.stored_table import StoredTable
@@ -104,7 +105,8 @@ class SummaryTable:
 
     def _overriding(self, changes: DataFrame) -> DataFrame:
         """The batch's winning changes that are more recent than what is stored."""
-        applied = self._rows.stacked_rows().where(F.col("change_id").isNotNull())
+        ever_changed = self._rows.stacked_rows().where(F.col("change_id").isNotNull())
+        applied = documents_named_in(ever_changed, changes)
         stored = applied.groupBy("doc_id").agg(F.max(recency()).alias("stored"))
         compared = shuffle_join(winning_changes(changes), stored, how="left")
         return compared.where(F.col("stored").isNull() | (recency() > F.col("stored")))

@@ -19,7 +19,7 @@ from spark_digest.operators.training import (
     with_document_total,
 )
 from spark_digest.plans.lineage import cut_lineage
-from spark_digest.plans.partitioning import by_document, shuffle_join
+from spark_digest.plans.partitioning import shuffle_join
 
 # English inflection endings, in the order in which they are tried.
 INFLECTION_SUFFIXES = ("ing", "ed", "es", "s")
@@ -31,14 +31,11 @@ def corpus_profile(lines: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Measure the size and variety of a corpus, per ``genre`` and, where ``is_total``, overall.
 
     ``lines`` are documents with a ``path`` and a ``genre``. ``n_occurrences`` counts lemmas,
-    ``n_lemmas`` the distinct ones and ``n_bare_lines`` the lines without any.
+    ``n_lemmas`` the distinct ones and ``n_bare_lines`` the lines without any. The text is tallied
+    where it lies and never shuffled.
     """
-    lines = by_document(lines.select("doc_id", "genre", "path", "text"))
-    tallies = cut_lineage(
-        _file_tallies(lines, lexicon).unionByName(
-            _lemma_tallies(lines, lexicon), allowMissingColumns=True
-        )
-    )
+    by_file, by_lemma = _file_tallies(lines, lexicon), _lemma_tallies(lines, lexicon)
+    tallies = cut_lineage(by_file.unionByName(by_lemma, allowMissingColumns=True))
     measures = [
         F.count_distinct("path").alias("n_files"),
         F.count_distinct("lemma").alias("n_lemmas"),
@@ -60,7 +57,7 @@ def corpus_profile(lines: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def _file_tallies(lines: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Counts per genre and file. Every line starts out as bare; the lemma tallies subtract."""
+    """The lines, sentences and tokens of each genre and file."""
     cleaned = F.col("cleaned")
     sentences = text.sentence_array(cleaned, lexicon.settings.abbreviations)
     return (
@@ -68,7 +65,6 @@ def _file_tallies(lines: DataFrame, lexicon: Lexicon) -> DataFrame:
         .groupBy("genre", "path")
         .agg(
             F.count("*").alias("n_lines"),
-            F.count("*").alias("n_bare_lines"),
             F.sum(F.array_size(sentences)).alias("n_sentences"),
             F.sum(F.when(cleaned != "", F.size(text.token_array(cleaned)))).alias("n_tokens"),
         )
@@ -76,18 +72,16 @@ def _file_tallies(lines: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def _lemma_tallies(lines: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Counts per genre and lemma. A line's first lemma takes it off the bare lines."""
-    per_line = (
-        document_lemmas(lines, lexicon)
-        .groupBy("doc_id", "genre", "path")
-        .agg(F.collect_list("lemma").alias("lemmas"))
-    )
+    """The occurrences of each genre and lemma, and under a null lemma the genre's bare lines."""
+    is_line, count = F.col("is_line"), F.col("count")
     return (
-        per_line.select("genre", F.posexplode("lemmas").alias("pos", "lemma"))
+        document_lemmas(lines, lexicon)
+        .groupingSets([["genre", "lemma"], ["genre", "doc_id"]], "genre", "lemma", "doc_id")
+        .agg((F.grouping("lemma") == 1).alias("is_line"), F.count("word").alias("count"))
         .groupBy("genre", "lemma")
         .agg(
-            F.count("*").alias("n_occurrences"),
-            (-F.count_if(F.col("pos") == 0)).alias("n_bare_lines"),
+            F.sum(F.when(~is_line, count)).alias("n_occurrences"),
+            F.count_if(is_line & (count == 0)).alias("n_bare_lines"),
         )
     )
 

@@ -1,4 +1,4 @@
-"""Judge documents and their summaries without anything to compare them with."""
+"""Assess documents and their summaries without anything to compare them with."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +26,7 @@ def audit_documents(
     first that applies of ``unreadable`` (null text), ``empty``, ``no_lemmas``,
     ``unknown_lemmas``, ``too_short`` (nothing would be kept) and ``zero_weights``, or ``ok``.
     """
-    settings = model.lexicon.settings
-    segmented = segment(documents, settings, model.document_key)
+    segmented = segment(documents, model.lexicon.settings, model.document_key)
     lemmas = sentence_lemmas(sentence_rows(segmented), model.lexicon)
     found = (
         model.vocabulary.join_to(lemmas, "left")
@@ -36,7 +35,7 @@ def audit_documents(
         .groupBy("doc_id")
         .agg(F.count("top_idf").alias("n_scorable"), F.max("top_idf").alias("top_idf"))
     )
-    sizes = documents.select("doc_id", F.array_size(settings.sentences(F.col("text"))).alias("n_all"))
+    sizes = segmented.select("doc_id", F.array_size("sentences").alias("n_all"))
     n_all, n_scorable = F.col("n_all"), F.col("n_scorable")
     status = (
         F.when(n_all.isNull(), "unreadable")

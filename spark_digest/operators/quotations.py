@@ -36,9 +36,8 @@ def split_quoted_sentences(
     """
     pattern = F.lit(_sentence_pattern(settings))
     blocks = _blocks(text.blank_markup(F.col("text"), settings.markup_patterns))
-    sentences = F.flatten(
-        F.transform(blocks, lambda block: F.regexp_extract_all(text.tidy_whitespace(block), pattern))
-    )
+    tidy = F.transform(blocks, text.tidy_whitespace)
+    sentences = F.flatten(F.transform(tidy, lambda block: F.regexp_extract_all(block, pattern)))
     rows = documents.select("*", F.posexplode(sentences).alias("sentence_id", "sentence"))
     return rows.drop("text").withColumns(
         {

@@ -92,9 +92,7 @@ def kept_count(n_sentences: Column, reduction_ratio: Column | float) -> Column:
     return F.floor(n_sentences * (1.0 - reduction_ratio) + 0.5)
 
 
-def summary_size(
-    scores: DataFrame, reduction_ratio: float = DEFAULT_REDUCTION_RATIO
-) -> DataFrame:
+def summary_size(scores: DataFrame, reduction_ratio: float = DEFAULT_REDUCTION_RATIO) -> DataFrame:
     """Each scorable document's ``n_sentences`` and ``n_kept``, from one row per sentence."""
     sizes = scores.groupBy("doc_id").agg(F.count("*").alias("n_sentences"))
     return sizes.withColumn("n_kept", kept_count(F.col("n_sentences"), reduction_ratio))

@@ -77,7 +77,7 @@ def digest(
     return summaries.select(
         *key,
         *SUMMARY_COLUMNS,
-        F.size("sentences").alias("n_all"),
+        F.zeroifnull(F.array_size("sentences")).alias("n_all"),
         "kept_ids",
         heaviest_terms(F.coalesce("terms", F.array()), F.col("n_kept")).alias("keywords"),
         attach_text(F.coalesce("scored", F.array())).alias("scored_sentences"),

@@ -38,13 +38,13 @@ def segment(
     """One row per document with the array of its ``sentences``, partitioned by document.
 
     This is the one shuffle of summarizing. Scoring and the later lookup of sentence text both
-    read its output, so the text is scanned and split once.
+    read its output, so the text is scanned and split once. Null text gives a null array.
     """
     # Spark adds these filters to one side of a join on the key. Stating them for both sides
     # keeps the two plans equal, which is the condition for sharing the shuffle.
     for column in key:
         documents = documents.where(F.col(column).isNotNull())
-    sentences = F.coalesce(settings.sentences(F.col("text")), F.array())
+    sentences = settings.sentences(F.col("text"))
     return by_document(documents.select(*key, sentences.alias("sentences")), key)
 
 

@@ -7,14 +7,14 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import IntegralType, NumericType
 
 from spark_digest.plans.ordering import top_rows
 from spark_digest.plans.partitioning import DOCUMENT_KEY, by_document, partition_count, shuffle_join
 
 # The session setting for the largest table to broadcast, in uncompressed bytes, and its default.
 BROADCAST_LIMIT_SETTING = "spark.digest.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 
 # What a hash table spends on each row and each field, beside text.
 _ROW_BYTES = 48
@@ -49,16 +49,17 @@ def _broadcast_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: s
     The keys themselves are still compared, so a collision does no harm. That comparison is written
     as a range, because Spark would make an equality part of the hash table's key again.
     """
-    renamed = {column: f"_table_{column}" for column in on}
-    same_key = [F.col(ours).between(F.col(theirs), F.col(theirs)) for ours, theirs in renamed.items()]
-    same_hash = _hash_of(on) == _hash_of(list(renamed.values()))
-    small = F.broadcast(table.withColumnsRenamed(renamed))
-    return rows.join(small, [same_hash, *same_key], how).drop(*renamed.values())
+    twins = {column: f"_table_{column}" for column in on}
+    table = table.withColumnsRenamed(twins)
+    same_hash = _hash_of(rows, on) == _hash_of(table, list(twins.values()))
+    same_key = [F.col(column).between(F.col(twin), F.col(twin)) for column, twin in twins.items()]
+    return rows.join(F.broadcast(table), [same_hash, *same_key], how).drop(*twins.values())
 
 
-def _hash_of(key: Sequence[str]) -> Column:
+def _hash_of(side: DataFrame, key: Sequence[str]) -> Column:
     """A hash that is equal for equal keys, even where one side has int and the other bigint."""
-    return F.xxhash64(*(F.col(column).cast("string") for column in key))
+    whole = {field.name for field in side.schema if isinstance(field.dataType, IntegralType)}
+    return F.xxhash64(*(F.col(name).cast("bigint") if name in whole else name for name in key))
 
 
 def salted_join(
@@ -73,13 +74,13 @@ def salted_join(
     or anti.
     """
     partitions = partition_count(rows.sparkSession)
-    key = _hash_of(on).alias("_key")
-    frequent = top_rows(rows.groupBy(key).count(), [F.desc("count"), "_key"], partitions)
+    counts = rows.groupBy(_hash_of(rows, on).alias("_key")).count()
+    frequent = top_rows(counts, [F.desc("count"), "_key"], partitions)
     salts = frequent.select("_key", F.ceil(partitions / F.col("rank")).alias("_salts"))
     n_salts = F.coalesce("_salts", F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        keyed = side.select("*", key).join(F.broadcast(salts), "_key", "left")
+        keyed = side.withColumn("_key", _hash_of(side, on)).join(F.broadcast(salts), "_key", "left")
         return keyed.select(*side.columns, salt.alias("_salt"))
 
     salted = with_salt(rows, F.pmod(F.xxhash64(*spread_by), n_salts))

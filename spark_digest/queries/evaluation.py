@@ -26,19 +26,19 @@ TUNED_RATIOS = (0.5, 0.666667, 0.75, 0.9)
 def consensus_sentences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sentences that all three consensus tools picked."""
     tables = Tables(spark, sf_dir)
-    return consensus.consensus_sentences(tables.picks, _judged_sentences(tables), CONSENSUS_TOOLS)
+    return consensus.consensus_sentences(tables.picks, _covered_sentences(tables), CONSENSUS_TOOLS)
 
 
 def tool_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far each two tools agree with each other."""
     tables = Tables(spark, sf_dir)
-    return consensus.tool_agreement(tables.picks, _judged_sentences(tables))
+    return consensus.tool_agreement(tables.picks, _covered_sentences(tables))
 
 
 def overlap_significance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each tool and article, whether the summary agrees with the tool more than by chance."""
     tables = Tables(spark, sf_dir)
-    chosen = choose_sentences(sentence_importance(_judged_cells(tables)))
+    chosen = choose_sentences(sentence_importance(_covered_cells(tables)))
     overlaps = significance.count_overlaps(chosen, consensus.distinct_picks(tables.picks), ["tool"])
     return significance.overlap_significance(overlaps)
 
@@ -52,7 +52,7 @@ def holm_bonferroni(spark: SparkSession, sf_dir: str) -> DataFrame:
 def evaluate_summaries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each summary tested against the tools' consensus, corrected across all articles."""
     tables = Tables(spark, sf_dir)
-    chosen = choose_sentences(sentence_importance(_judged_cells(tables)))
+    chosen = choose_sentences(sentence_importance(_covered_cells(tables)))
     return significance.evaluate(chosen, _gold(tables))
 
 
@@ -74,20 +74,20 @@ def evaluate_against_tool(spark: SparkSession, sf_dir: str) -> DataFrame:
 def compare_summarizers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Both length penalties and a first-sentences baseline against the consensus, per section."""
     tables = Tables(spark, sf_dir)
-    scores = sentence_importance(_judged_cells(tables))
+    scores = sentence_importance(_covered_cells(tables))
     return experiments.compare_summarizers(scores, _gold(tables), tables.articles)
 
 
 def cell_weight_experiment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well each way of filling the matrix agrees with the consensus."""
     tables = Tables(spark, sf_dir)
-    return experiments.cell_weight_experiment(_judged_cells(tables), _gold(tables))
+    return experiments.cell_weight_experiment(_covered_cells(tables), _gold(tables))
 
 
 def tune_penalty_and_ratio(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well each length penalty and reduction ratio of a grid agrees with the consensus."""
     tables = Tables(spark, sf_dir)
-    scores = sentence_importance(_judged_cells(tables))
+    scores = sentence_importance(_covered_cells(tables))
     return experiments.tune_penalty_and_ratio(scores, _gold(tables), TUNED_EXPONENTS, TUNED_RATIOS)
 
 
@@ -114,13 +114,13 @@ def learn_length_penalty(spark: SparkSession, sf_dir: str) -> DataFrame:
     return learning.learn_length_penalty(_labelled_sentences(Tables(spark, sf_dir)))
 
 
-def _judged_sentences(tables: Tables) -> DataFrame:
+def _covered_sentences(tables: Tables) -> DataFrame:
     """The sentences of the articles that any tool has picks for."""
-    judged = documents_named_in(tables.articles, tables.picks)
-    return split_sentences(judged.select("doc_id", "text"))
+    covered = documents_named_in(tables.articles, tables.picks)
+    return split_sentences(covered.select("doc_id", "text"))
 
 
-def _judged_cells(tables: Tables) -> DataFrame:
+def _covered_cells(tables: Tables) -> DataFrame:
     """The matrix cells of the articles that any tool has picks for."""
     return document_cells(documents_named_in(tables.articles, tables.picks), tables.model())
 
@@ -130,6 +130,6 @@ def _gold(tables: Tables) -> DataFrame:
 
 
 def _labelled_sentences(tables: Tables) -> DataFrame:
-    picks = consensus.valid_picks(tables.picks, _judged_sentences(tables))
+    picks = consensus.valid_picks(tables.picks, _covered_sentences(tables))
     ranked = score_documents(tables.articles, tables.model())
     return learning.label_sentences(ranked, picks, CONSENSUS_TOOLS)

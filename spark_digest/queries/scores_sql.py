@@ -2,7 +2,9 @@
 
 from spark_digest.queries.steps_sql import WITH_ARTICLES, utc_week
 
-PENALIZED_SCORES = f"{WITH_ARTICLES} SELECT doc_id, sentence_id, n_lemmas, raw, penalized FROM ranked"
+PENALIZED_SCORES = f"""{WITH_ARTICLES}
+    SELECT doc_id, sentence_id, n_lemmas, raw, penalized FROM ranked
+"""
 
 RANKED_SENTENCES = f"""{WITH_ARTICLES}
     SELECT doc_id, sentence_id, n_lemmas, raw, penalized, score, rank, kept FROM ranked

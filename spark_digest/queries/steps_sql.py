@@ -37,7 +37,7 @@ WINNING_CHANGES = f"""
 
 def saved_model(name: str) -> str:
     """The known terms of one saved model."""
-    return f"SELECT '' AS scope, lemma, vocab_id, idf FROM ({SAVED_MODELS}) m WHERE m.scope = '{name}'"
+    return f"SELECT * REPLACE ('' AS scope) FROM ({SAVED_MODELS}) m WHERE m.scope = '{name}'"
 
 
 BASE_MODEL = saved_model("base")

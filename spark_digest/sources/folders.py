@@ -100,8 +100,9 @@ def _listing(extensions: Sequence[str], case_sensitive: bool) -> dict[str, str]:
 def _directly_in(rows: DataFrame, folder: str) -> DataFrame:
     """Keep the non-empty files of the folder itself. Spark applies this to the listing."""
     levels = filesystem.depth(rows.sparkSession, folder) + 1
-    at_that_depth = F.col("_metadata.file_path").rlike(rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{levels}}}\z")
-    return rows.where(at_that_depth & (F.col("_metadata.file_size") > 0))
+    uri_of_that_depth = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{levels}}}\z"
+    file = F.col("_metadata")
+    return rows.where(file.file_path.rlike(uri_of_that_depth) & (file.file_size > 0))
 
 
 def _file_name() -> Column:

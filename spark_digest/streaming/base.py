@@ -27,7 +27,7 @@ class StreamJob(ABC):
         self.folder = folder
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or keep going at an ``interval`` such as "1 minute"."""
+        """Process what has arrived and stop, or keep going at an ``interval`` like "1 minute"."""
         tracked = self.track(stream)
 
         def apply(batch: DataFrame, number: int) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spark_digest.evaluation.consensus import SENTENCE_KEY
 from spark_digest.model import IdfModel
 from spark_digest.operators.summaries import digest
+from spark_digest.plans.lookups import documents_named_in
 from spark_digest.plans.partitioning import shuffle_join
 from spark_digest.sources.stored_table import StoredTable
 from spark_digest.streaming.base import StreamJob
@@ -52,15 +53,21 @@ class LiveConsensus(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         if self._selections.next_batch() == 0:
             self._selections.replace(digest(self._documents, self._model))
-        complete = batch.where(F.forall("first_picks", lambda moment: moment.isNotNull()))
-        new = shuffle_join(complete, self._agreements.read(), SENTENCE_KEY, "anti")
-        agreements = (
-            shuffle_join(new, self._selections.read())
-            .where(F.col("sentence_id") < F.col("n_all"))
-            .withColumn("agreed_at", F.array_max("first_picks"))
-            .withColumn("kept", F.array_contains("kept_ids", F.col("sentence_id")))
-        )
-        self._agreements.append(agreements, number)
+        picks = F.col("first_picks")
+        complete = batch.where(F.forall(picks, lambda moment: moment.isNotNull()))
+        emitted = documents_named_in(self._agreements.read(), complete)
+        new = shuffle_join(complete, emitted, SENTENCE_KEY, "anti")
+        sentences = _kept_flags(documents_named_in(self._selections.read(), complete))
+        agreements = shuffle_join(new, sentences, SENTENCE_KEY)
+        self._agreements.append(agreements.withColumn("agreed_at", F.array_max(picks)), number)
 
     def result(self) -> DataFrame:
         return self._agreements.read()
+
+
+def _kept_flags(selections: DataFrame) -> DataFrame:
+    """One row per sentence that exists, scorable or not, saying whether it is ``kept``."""
+    sentence_ids = F.when(F.col("n_all") > 0, F.sequence(F.lit(0), F.col("n_all") - 1))
+    return selections.withColumn("sentence_id", F.explode(sentence_ids)).select(
+        *SENTENCE_KEY, F.array_contains("kept_ids", F.col("sentence_id")).alias("kept")
+    )

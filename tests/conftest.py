@@ -16,12 +16,12 @@ from tests.odd_rows import write_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A local session far from UTC, so that any reliance on the session's time zone shows."""
     session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
+        SparkSession.builder.master("local[3]")
+        .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:+UseTransparentHugePages")
         .config("spark.buffer.pageSize", "1m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")

@@ -29,12 +29,15 @@ _TEXTS = [
     "Comet dust. Comet dust. Comet dust.",
     "Comet. Orbit. Moon. Crater. Dust. Ice.",
     "Broken negative. Infinite comet. Missing dust. Broken.",
-    '﻿Dr. Ice met Mr. Rock (i.e. "U.S.") today.) Gas < dust.\r\nOrbit a.b.cd. Moon\x0bice.. e.g.',
-    "comet dust ice rock gas orbit moon\x00 crater",
+    '\ufeffDr. Ice met Mr. Rock (i.e. "U.S.") today.) Gas < dust.\r\n'
+    'Orbit a.b.cd. Moon\x0bice.. e.g.',
+    "comet dust ice rock\u00a0gas orbit\u2028moon\x00 crater",
     "Blank blanks. Comet blanks. Twin twins. Twin.",
     STORY,
     STORY,
 ]
+_LINES = [STORY, None, "", "  ", "<open tag", "shut> comets blanks", "rocking rocked rock", STORY]
+_WEEK_EDGES = [MONDAY, MONDAY - MOMENT]
 _SECTIONS = ["science", None, "science"]
 _PATHS = ["odd {}.txt", "odd+{}%20#[x].txt", "ödd-{}.txt"]
 
@@ -49,7 +52,7 @@ def _hours(count: float) -> datetime:
 ODD_ROWS = {
     "articles": [
         *(
-            (9000 + i, _PATHS[i % 3].format(i), "odd", _SECTIONS[i % 3], MONDAY - i % 2 * MOMENT, text)
+            (9000 + i, _PATHS[i % 3].format(i), "odd", _SECTIONS[i % 3], _WEEK_EDGES[i % 2], text)
             for i, text in enumerate(_TEXTS)
         ),
         (HUGE_ID, "huge.txt", None, "science", MONDAY, STORY),
@@ -57,10 +60,8 @@ ODD_ROWS = {
         (-2, "folder.txt/nested.txt", None, "science", _hours(24 * 14), STORY),
     ],
     "corpus_lines": [
-        (-1 - i, "odd lines+.TxT", i + 1, None, MONDAY - i % 2 * MOMENT, text)
-        for i, text in enumerate(
-            [STORY, None, "", "  ", "<open tag", "shut> comets blanks", "rocking rocked rock", STORY]
-        )
+        (-1 - i, "odd lines+.TxT", i + 1, None, _WEEK_EDGES[i % 2], text)
+        for i, text in enumerate(_LINES)
     ],
     "article_changes": [
         (9001, 9016, "delete", _hours(2), _hours(-500), None),
@@ -100,7 +101,7 @@ ODD_ROWS = {
     + [(9016, "Tool_A", 1, MONDAY)],
     "tool_summaries": [
         (9001, 9016, "tool_e", _hours(1), "Rock gas"),
-        (9002, 9016, "tool_e", _hours(1), "* COMET <b>dust</b> ice\r\n\r\n--\rice rock\nnone of it\n"),
+        (9002, 9016, "tool_e", _hours(1), "* COMET <b>dust</b> ice\r\n\r\n--\rice rock\nnone\n"),
         (9003, 9016, "tool_e", _hours(2), None),
         (9004, 9010, "tool_f", _hours(1), "comet\ncomet dust\ncomet dust"),
         (9005, 404, "tool_e", _hours(1), "Comet dust."),
@@ -137,7 +138,7 @@ ODD_ROWS = {
     "stop_words": [("TODAY",), ("",)],
     "documents": [
         *((9000 + i, text, None, None, None) for i, text in enumerate(_TEXTS)),
-        (-1, "École 𝐀𝐁 ٣. École 日本語. école! Straße ÜBER.", "null", None, None),
+        (-1, "École 𝐀𝐁 ٣. E\u0301cole 日本語. école! Straße ÜBER.", "null", None, None),
         (-2, "Über straße. École.", "null", None, None),
     ],
     "pages": [(9000 + i, None, text) for i, text in enumerate(_TEXTS)],

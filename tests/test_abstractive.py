@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from spark_digest.abstractive import inference
 from spark_digest.abstractive.generators import LeadingWords, OnnxTextToText
 from spark_digest.queries import abstractive
-from tests.building import column_of, documents_of, rows_of, table_of
+from tests.building import column_of, documents_of, rows_of
 
 
 def test_each_answer_stays_with_its_document(spark):
@@ -29,7 +29,7 @@ def test_the_model_is_not_loaded_for_blank_texts(spark):
 
 
 def test_a_model_that_skips_a_prompt_is_an_error(spark):
-    found = inference.batch_inference(documents_of(spark, "Ice."), lambda: lambda prompts, limit: [])
+    found = inference.batch_inference(documents_of(spark, "Ice."), lambda: lambda prompts, _: [])
     with pytest.raises(PySparkException, match="exactly one answer"):
         found.collect()
 
@@ -39,7 +39,9 @@ def test_every_part_of_a_long_document_reaches_the_model(spark):
         return lambda prompts, limit: [str(sum(map(int, p.split()[1:]))) for p in prompts]
 
     documents = documents_of(spark, " ".join(map(str, range(1, 101))), "1 2", None)
-    found = inference.summarize_abstractive(documents, load_adder, max_output_length=1, passage_words=6)
+    found = inference.summarize_abstractive(
+        documents, load_adder, max_output_length=1, passage_words=6
+    )
     assert rows_of(found) == [(0, 3, "5050"), (1, 1, "3"), (2, 0, None)]
 
 
@@ -51,9 +53,7 @@ def test_a_model_that_never_shortens_is_an_error(spark):
 
 def test_agreement_of_two_summaries(spark, model):
     documents = documents_of(spark, "Comet comet dust. Gas.", "Moon. Gas.", "Moon. Gas.", None)
-    abstracts = table_of(
-        spark, "doc_id bigint, summary string", [(0, "The comets"), (1, "moon"), (2, "ice"), (3, None)]
-    )
+    abstracts = documents_of(spark, "The comets", "moon", "ice", None).toDF("doc_id", "summary")
     found = inference.compare_with_abstractive(documents, model, abstracts)
     assert rows_of(found, "doc_id", "precision", "recall", "f1", "cosine") == [
         pytest.approx((0, 1 / 3, 1, 0.5, 0.963277), abs=1e-6),
@@ -85,7 +85,9 @@ class CopyingNetwork:
         return [np.eye(5)[inputs["encoder_hidden_states"][:, :written]]]
 
 
-@pytest.mark.parametrize(("limit", "expected"), [(9, ["ice gas ice", "gas"]), (2, ["ice gas", "gas"])])
+@pytest.mark.parametrize(
+    ("limit", "expected"), [(9, ["ice gas ice", "gas"]), (2, ["ice gas", "gas"])]
+)
 def test_greedy_decoding_stops_at_the_end_token_or_the_limit(limit, expected):
     tokenizers = pytest.importorskip("tokenizers")
     vocabulary = {"<pad>": 0, "</s>": 1, "<unk>": 2, "ice": 3, "gas": 4}

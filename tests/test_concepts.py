@@ -85,6 +85,12 @@ def test_lemma_loadings_are_left_singular_vectors(spark, folder, matrices):
         assert_sign_rule(matrix.T @ left / sigmas)
 
 
+def test_documents_may_span_arrow_batches(spark, folder, set_conf):
+    expected = rows_of(concepts.lsa_concepts(spark, folder))
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "6")
+    assert rows_of(concepts.lsa_concepts(spark, folder)) == list(map(pytest.approx, expected))
+
+
 def test_raw_scores_equal_the_length_over_all_concepts(folder, matrices):
     ranked = run_sql(RANKED_SENTENCES, folder).to_pandas().sort_values("sentence_id")
     for doc_id, rows in ranked.groupby("doc_id"):
@@ -120,7 +126,8 @@ def test_concept_labels_skip_tied_concepts(spark, folder, matrices):
         left, sigmas, _ = brute_force.concepts(matrix.values)
         for concept, sigma in enumerate(sigmas[:3]):
             if np.isclose(sigmas, sigma, rtol=1e-6, atol=0).sum() == 1:
-                weights = pd.Series(np.abs(left[:, concept]), matrix.index).loc[lambda w: w >= 0.001]
+                weights = pd.Series(np.abs(left[:, concept]), matrix.index)
+                weights = weights[weights >= 0.001]
                 best = sorted(weights.items(), key=lambda item: (-round(item[1], 6), item[0]))[:5]
                 expected += [
                     (doc_id, concept, rank, lemma, pytest.approx(weight), pytest.approx(sigma))
@@ -201,7 +208,8 @@ def test_coordinates_are_orthogonal_with_the_singular_values_as_lengths(
     spark, folder, collection_matrix
 ):
     _, sigmas, _ = brute_force.concepts(collection_matrix.values)
-    found = dict(rows_of(concepts.project_on_corpus_concepts(spark, folder), "doc_id", "coordinates"))
+    projected = concepts.project_on_corpus_concepts(spark, folder)
+    found = dict(rows_of(projected, "doc_id", "coordinates"))
     coordinates = np.array(list(found.values()))
     assert list(found) == list(collection_matrix.columns)
     assert_allclose(coordinates.T @ coordinates, np.diag(sigmas[:10] ** 2), rtol=0.004, atol=1e-6)
@@ -210,7 +218,8 @@ def test_coordinates_are_orthogonal_with_the_singular_values_as_lengths(
 
 
 def test_a_small_collection_has_fewer_concepts(spark, model):
-    space = collection.fit_concept_space(documents_of(spark, "Ice", "Ice ice", "Moon", "Gas"), model)
+    documents = documents_of(spark, "Ice", "Ice ice", "Moon", "Gas")
+    space = collection.fit_concept_space(documents, model)
     found = rows_of(collection.describe_concepts(space), "concept_id", "sigma", "top_lemmas")
     assert [(sigma, lemmas[0], sorted(lemmas)) for _, sigma, lemmas in found] == [
         (pytest.approx(2**0.5), "ice", ["gas", "ice", "moon"]),

@@ -112,7 +112,7 @@ def test_a_run_that_failed_is_finished_without_redoing_its_work(spark, model, tm
 
 def test_merging_survives_late_changes_and_replays(spark, model, tmp_path):
     def changes(*rows):
-        dated = [(i, doc, action, at and MONDAY + at * HOUR, MONDAY, t) for i, doc, action, at, t in rows]
+        dated = [(*keys, hour and MONDAY + hour * HOUR, MONDAY, text) for *keys, hour, text in rows]
         return table_of(spark, SCHEMAS["article_changes"], dated)
 
     table = SummaryTable(spark, str(tmp_path))
@@ -147,7 +147,8 @@ def test_a_roll_out_writes_only_the_rows_that_differ(spark, model, tmp_path):
     documents = documents_of(spark, "Comet. Ice. Rock.", "Moon. Gas.", None)
     table = SummaryTable(spark, str(tmp_path))
     table.initialize(documents, model)
-    report = table.roll_out(documents, IdfModel(model.terms.where("lemma != 'comet'"), model.lexicon))
+    successor = IdfModel(model.terms.where("lemma != 'comet'"), model.lexicon)
+    report = table.roll_out(documents, successor)
 
     assert rows_of(report) == [
         (0, 2, 1, "Ice.", 1, 1, True),

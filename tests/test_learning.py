@@ -2,7 +2,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from spark_digest.evaluation import learning
@@ -34,7 +33,7 @@ def ranked(tables):
 def test_the_learned_length_penalty_maximizes_the_likelihood(spark, folder):
     rows = run_sql(LABELLED_SENTENCES, folder).to_pandas().dropna(subset="label").query("raw > 0")
     labels = rows.label.to_numpy(float)
-    inputs = np.column_stack([np.ones(len(rows)), np.log(rows.raw / rows.top), np.log(rows.n_lemmas)])
+    inputs = np.column_stack([np.ones(len(rows)), *np.log([rows.raw / rows.top, rows.n_lemmas])])
 
     [found] = evaluation.learn_length_penalty(spark, folder).collect()
     predicted = 1 / (1 + np.exp(-inputs @ [found.intercept, found.raw_coef, found.length_coef]))
@@ -69,6 +68,13 @@ def test_nothing_to_learn_from(ranked, tmp_path):
     assert set(rows_of(predictions, "probability")) == {(0.5,)}
 
 
+@pytest.mark.parametrize("label", ["false", "if(doc_id = 9010, sentence_id = 0, NULL)"])
+def test_one_sided_or_very_few_labels_still_give_probabilities(ranked, tmp_path, label):
+    labelled = ranked.withColumn("label", F.expr(label))
+    predictions = learning.learn_sentence_picker(labelled, str(tmp_path / "picker"))
+    assert predictions.where("probability BETWEEN 0 AND 1").count() == ranked.count()
+
+
 def test_the_picker_beats_the_plain_score_on_held_out_articles(spark, data_folder):
     folder = str(data_folder / "sf0.01")
     expected = run_sql(LABELLED_SENTENCES, folder).to_pandas()
@@ -86,11 +92,12 @@ def test_the_picker_beats_the_plain_score_on_held_out_articles(spark, data_folde
 def test_an_article_is_not_predicted_from_its_own_labels(ranked, tmp_path):
     def predictions(name: str, label_of_article: str) -> list[tuple]:
         label = F.expr(f"if(doc_id = 3, {label_of_article}, rank <= 2)")
-        found = learning.learn_sentence_picker(ranked.withColumn("label", label), f"{tmp_path}/{name}")
+        labelled = ranked.withColumn("label", label)
+        found = learning.learn_sentence_picker(labelled, f"{tmp_path}/{name}")
         return [p for _, p in rows_of(found.where("doc_id = 3"), "sentence_id", "probability")]
 
     assert predictions("first", "true") == pytest.approx(predictions("second", "false"), abs=1e-6)
 
-    first, second = (LogisticRegressionModel.load(f"{tmp_path}/{n}") for n in ("first", "second"))
+    first, second = (learning.Picker.load(f"{tmp_path}/{n}") for n in ("first", "second"))
     assert first.intercept != pytest.approx(second.intercept)
     assert learning.apply_picker(first, learning.with_features(ranked)).count() == ranked.count()

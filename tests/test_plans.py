@@ -47,7 +47,8 @@ def test_summarizing_scans_and_shuffles_the_text_once_without_python(tables, fin
 @pytest.mark.parametrize("is_small", [True, False])
 def test_a_lookup_equals_a_plain_join(spark, skewed, how, is_small):
     table = spark.range(0, 400, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
-    found, expected = Lookup(table, ["key"], is_small).join_to(skewed, how), skewed.join(table, "key", how)
+    found = Lookup(table, ["key"], is_small).join_to(skewed, how)
+    expected = skewed.join(table, "key", how)
     assert sorted(found.columns) == sorted(expected.columns)
     assert rows_of(found, *expected.columns) == rows_of(expected)
 

@@ -57,9 +57,9 @@ def test_documents_join_their_lines_and_keep_their_ids(spark, text_folder):
         ("a.txt", "One.  Two.   "),
         ("c d+e%20.txt", "für x "),
     ]
-    (text_folder / "0.txt").write_bytes("﻿Marked \r\n".encode())
+    (text_folder / "0.txt").write_bytes("\ufeffMarked\u2028\r\n".encode())
     added, *others = rows_of(folders.read_documents(spark, str(text_folder)))
-    assert added[-1] == "﻿Marked " and others == before
+    assert added[-1] == "\ufeffMarked\u2028" and others == before
 
 
 def test_a_folder_without_text_files_gives_no_rows(spark, tmp_path):
@@ -121,7 +121,7 @@ def test_a_stored_table_combines_its_batches_before_they_pile_up(spark, tmp_path
 
 def test_exports_lose_nothing_and_replace_earlier_ones(spark, tmp_path):
     schema = "doc_id bigint, sentence_id int, sentence string"
-    rows = [(-(2**63), 0, '﻿"Quoted" \\n back\\slash'), (2**63 - 1, 7, "für 🚀 \x85\x00.")]
+    rows = [(-(2**63), 0, '\ufeff"Quoted" \\n back\\slash'), (2**63 - 1, 7, "für 🚀\u2028\x85\x00.")]
     exports.write_results(table_of(spark, schema, [(1, 1, "Earlier.")]), str(tmp_path))
     written = exports.write_results(table_of(spark, schema, rows), str(tmp_path))
     for file_format in exports.EXPORT_FORMATS:

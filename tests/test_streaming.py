@@ -60,14 +60,18 @@ def crash_after_writing(job, stream) -> None:
 def test_each_file_is_summarized_once(spark, model, tmp_path, job_folder):
     inbox = tmp_path / "inbox"
     (inbox / "sub").mkdir(parents=True)
-    for name, text in {"a.txt": "Ice.\nGas.", "b.md": "Ice.", "c.txt": "", "sub/d.txt": "Ice."}.items():
+    files = {"a.txt": "Ice.\nGas.", "b.md": "Ice.", "c.txt": "", "sub/d.txt": "Ice."}
+    for name, text in files.items():
         (inbox / name).write_text(text)
-    crash_after_writing(FolderSummaries(spark, job_folder, model), watch_documents(spark, str(inbox)))
+    stream = watch_documents(spark, str(inbox))
+    crash_after_writing(FolderSummaries(spark, job_folder, model), stream)
 
     (inbox / "old file.txt").write_text("Gas. Comets.")
     os.utime(inbox / "old file.txt", (1e9, 1e9))
-    found = run(FolderSummaries(spark, job_folder, model), watch_documents(spark, str(inbox)))
-    assert rows_of(found) == [("a.txt", 2, 1, "Ice.", "ice"), ("old file.txt", 2, 1, "Comets.", "comet")]
+    assert rows_of(run(FolderSummaries(spark, job_folder, model), stream)) == [
+        ("a.txt", 2, 1, "Ice.", "ice"),
+        ("old file.txt", 2, 1, "Comets.", "comet"),
+    ]
 
 
 def test_summaries_follow_the_newest_change(spark, model, deliver, job_folder):
@@ -102,7 +106,8 @@ def test_keywords_count_once_in_each_of_three_windows(spark, model, deliver, job
 def test_coverage_leaves_out_late_and_repeated_puts(spark, model, deliver, job_folder):
     first = [(1, 10, "put", at(0), at(48), "Ice is unheard"), (2, 11, "put", at(24), at(24), None)]
     run(VocabularyCoverage(spark, job_folder, model), deliver("article_changes", first))
-    second = [*first, (3, 10, "put", at(0), at(48.001), "Ice"), (4, 10, "put", at(1), at(49), "x y")]
+    late = (3, 10, "put", at(0), at(48.001), "Ice")
+    second = [*first, late, (4, 10, "put", at(1), at(49), "x y")]
     found = run(VocabularyCoverage(spark, job_folder, model), deliver("article_changes", second))
     assert rows_of(found) == [
         (date(2025, 3, 10), 2, 4, 1, 0.25, 1),

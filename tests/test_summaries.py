@@ -62,7 +62,7 @@ def test_zero_weights_give_zero_scores(spark, lexicon):
 
 @pytest.mark.parametrize(
     "options",
-    [{"reduction_ratio": -0.1}, {"reduction_ratio": 1.5}, {"reduction_ratio": math.nan}, {"penalty": "x"}],
+    [*({"reduction_ratio": ratio} for ratio in (-0.1, 1.5, math.nan)), {"penalty": "unheard"}],
 )
 def test_bad_settings_are_refused(spark, model, options):
     with pytest.raises(ValueError):

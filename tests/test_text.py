@@ -94,8 +94,8 @@ def test_words_keep_only_ascii_letters_digits_and_underscores(spark, lexicon):
 
 def test_unicode_words_keep_every_letter_mark_and_digit(spark, lexicon):
     unicode = Lexicon(lexicon.stop_words, settings=UNICODE_SETTINGS)
-    found = lemmas_of(spark, "FÜR été, 日本語 ٣ 𐐀! 🚀 ½", unicode)
-    assert found == ["für", "été", "日本語", "٣", "𐐨"]
+    found = lemmas_of(spark, "FÜR e\u0301té, 日本語 ٣ 𐐀! 🚀 ½", unicode)
+    assert found == ["für", "e\u0301té", "日本語", "٣", "𐐨"]
 
 
 def test_stop_words_are_matched_after_normalizing_and_before_the_dictionary(spark, lexicon):

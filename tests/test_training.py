@@ -44,14 +44,16 @@ def test_weights_agree_with_spark_ml(tables):
     ],
 )
 def test_bounds_apply_before_the_cap_and_ties_go_by_lemma(model, options, expected):
-    assert column_of(training.fit_vocabulary(model.counts, options), "lemma", "vocab_id") == expected
+    vocabulary = training.fit_vocabulary(model.counts, options)
+    assert column_of(vocabulary, "lemma", "vocab_id") == expected
 
 
 def test_a_share_of_documents_is_compared_exactly(spark):
     # 0.29 * 100 is just below 29 in doubles.
     rows = [(None, 100, 100), ("in", 29, 29), ("out", 30, 30)]
     counts = table_of(spark, "lemma string, term_count bigint, doc_freq bigint", rows)
-    assert rows_of(training.fit_vocabulary(counts, TrainingOptions(max_df=0.29)), "lemma") == [("in",)]
+    vocabulary = training.fit_vocabulary(counts, TrainingOptions(max_df=0.29))
+    assert rows_of(vocabulary, "lemma") == [("in",)]
 
 
 def test_documents_without_lemmas_count(spark, lexicon):
