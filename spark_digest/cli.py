@@ -13,7 +13,6 @@ from spark_digest.model import UNICODE_SETTINGS, IdfModel, Lexicon
 from spark_digest.operators.scoring import DEFAULT_REDUCTION_RATIO, PENALTIES
 from spark_digest.operators.summaries import summarize
 from spark_digest.operators.training import DEFAULT_VOCAB_SIZE, TrainingOptions
-from spark_digest.session import build_session
 from spark_digest.sources.folders import watch_documents
 from spark_digest.sources.model_store import ModelNotFoundError, load_model
 from spark_digest.sources.word_lists import read_lemma_forms, read_stop_words
@@ -26,8 +25,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("spark_digest").setLevel(logging.INFO)
+    spark = spark or SparkSession.builder.appName(parser.prog).getOrCreate()
     try:
-        arguments.run(spark or build_session(), arguments)
+        arguments.run(spark, arguments)
     except (ModelNotFoundError, MissingInputError, FileExistsError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
@@ -58,7 +58,7 @@ def _watch(spark: SparkSession, arguments: Namespace) -> None:
     """Summarize the .txt files that have arrived in a folder since the last run."""
     model = load_model(spark, arguments.model)
     job = FolderSummaries(spark, arguments.output, model, arguments.ratio)
-    job.start(watch_documents(spark, arguments.input), arguments.interval).awaitTermination()
+    job.run(watch_documents(spark, arguments.input), arguments.interval)
 
 
 def _model(spark: SparkSession, arguments: Namespace) -> IdfModel:

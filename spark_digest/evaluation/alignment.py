@@ -1,14 +1,14 @@
 """Find which sentences an outside summarizer chose when it returns only text.
 
 This is an exact similarity join on word sets with prefix and position filters (Xiao et al.,
-"Efficient Similarity Joins for Near Duplicate Detection", 2008). A line is compared only with the
-sentences that share one of its rarest words, never with all sentences of its document.
+"Efficient Similarity Joins for Near Duplicate Detection", 2008). Equal word sets are matched by
+grouping. Any other line is compared only with the sentences that share one of its rarest words,
+never with all sentences of its document.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spark_digest.evaluation.consensus import SENTENCE_KEY
 from spark_digest.functions.text import LINE_BREAK
 from spark_digest.model import DEFAULT_SETTINGS, TextSettings
 from spark_digest.operators.text import split_sentences
@@ -17,6 +17,7 @@ from spark_digest.plans.lookups import documents_named_in
 from spark_digest.plans.partitioning import by_document, shuffle_join
 
 _LINE_KEY = ("doc_id", "tool", "line_no")
+_SET_KEY = ("doc_id", "set_no")
 
 # Keeps floating-point error from filtering out a pair that lies exactly on the threshold.
 _SLACK = 1e-9
@@ -43,20 +44,19 @@ def align_tool_summaries(
     if not 0 < min_similarity <= 1:
         raise ValueError(f"min_similarity must lie above 0 and at most 1, not {min_similarity}")
     lines = cut_lineage(_answer_lines(answers, settings))
-    sentences = cut_lineage(_distinct_sentences(documents_named_in(documents, lines), settings))
+    answered = documents_named_in(documents.select("doc_id", "text"), lines)
+    sentences = split_sentences(answered, settings).select(
+        "doc_id", _word_set(F.col("sentence"), settings).alias("words"), "sentence_id"
+    )
+    sets = cut_lineage(_distinct_sets(lines, sentences))
 
-    candidates = shuffle_join(_candidates(lines, sentences, min_similarity), lines, _LINE_KEY)
-    compared = shuffle_join(candidates, sentences.withColumnRenamed("words", "other"), SENTENCE_KEY)
-    shared = F.size(F.array_intersect("words", "other"))
-    similarity = shared / (F.size("words") + F.size("other") - shared)
-    best = F.max(F.struct("similarity", (-F.col("sentence_id")).alias("earliness")))
-    matches = (
-        compared.withColumn("similarity", similarity)
-        .groupBy(*_LINE_KEY)
-        .agg((-best.earliness).alias("sentence_id"), best.similarity.alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
+    exact = sets.where(F.col("in_answer") & F.col("sentence_id").isNotNull()).select(
+        "doc_id", "words", "sentence_id", F.lit(1.0).alias("similarity")
+    )
+    matches = exact.unionByName(_near_matches(sets, min_similarity))
+    return shuffle_join(lines, matches, ["doc_id", "words"], "left").select(
+        *_LINE_KEY, "sentence_id", "similarity"
     )
-    return shuffle_join(lines.drop("words"), matches, _LINE_KEY, "left")
 
 
 def _word_set(cleaned: Column, settings: TextSettings) -> Column:
@@ -76,38 +76,62 @@ def _answer_lines(answers: DataFrame, settings: TextSettings) -> DataFrame:
     return newest.select("doc_id", "tool", F.posexplode(with_words).alias("line_no", "words"))
 
 
-def _distinct_sentences(documents: DataFrame, settings: TextSettings) -> DataFrame:
-    """Of a document's sentences with equal words, only the earliest can win a match."""
+def _distinct_sets(lines: DataFrame, sentences: DataFrame) -> DataFrame:
+    """Each document's word sets, numbered, with the earliest sentence that has them, if any."""
+    both = sentences.unionByName(lines.select("doc_id", "words"), allowMissingColumns=True)
     return (
-        split_sentences(documents.select("doc_id", "text"), settings)
-        .groupBy("doc_id", _word_set(F.col("sentence"), settings).alias("words"))
-        .agg(F.min("sentence_id").alias("sentence_id"))
+        by_document(both)
+        .groupBy("doc_id", "words")
+        .agg(
+            F.min("sentence_id").alias("sentence_id"),
+            F.bool_or(F.col("sentence_id").isNull()).alias("in_answer"),
+        )
+        .withColumn("set_no", F.row_number().over(Window.partitionBy("doc_id").orderBy("words")))
     )
 
 
-def _candidates(lines: DataFrame, sentences: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of a line and a sentence that may reach the threshold.
+def _near_matches(sets: DataFrame, threshold: float) -> DataFrame:
+    """The best sentence, if it is similar enough, for each word set that no sentence has."""
+    of_lines = sets.where(F.col("sentence_id").isNull()).select(*_SET_KEY, "words")
+    of_sentences = sets.select("doc_id", "sentence_id", F.col("words").alias("other"))
+    candidates = shuffle_join(_candidates(sets, threshold), of_lines, _SET_KEY)
+
+    shared = F.size(F.array_intersect("words", "other"))
+    best = F.max(F.struct("similarity", (-F.col("sentence_id")).alias("earliness")))
+    return (
+        shuffle_join(candidates, of_sentences, ["doc_id", "sentence_id"])
+        .withColumn("similarity", shared / (F.size("words") + F.size("other") - shared))
+        .groupBy("doc_id", "words")
+        .agg((-best.earliness).alias("sentence_id"), best.similarity.alias("similarity"))
+        .where(F.col("similarity") >= threshold)
+    )
+
+
+def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of a line's ``set_no`` and a ``sentence_id`` that may reach the threshold.
 
     With both sets ordered from their document's rarest word on, the words that are ``left`` from
     the first shared one bound their overlap.
     """
-    words = by_document(lines.unionByName(sentences, allowMissingColumns=True)).select(
-        *_LINE_KEY, "sentence_id", F.size("words").alias("size"), F.explode("words").alias("word")
-    )
-    commonest_first = Window.partitionBy(*_LINE_KEY, "sentence_id").orderBy(F.desc("uses"), "word")
-    prefixes = cut_lineage(
-        words.withColumn("uses", F.count("*").over(Window.partitionBy("doc_id", "word")))
-        .withColumn("left", F.row_number().over(commonest_first))
-        .where(F.col("left") >= threshold * F.col("size") - _SLACK)
-    )
+    sized = by_document(sets).withColumn("size", F.size("words"))
+    words = sized.withColumn("word", F.explode("words")).drop("words")
+    commonest_first = Window.partitionBy(*_SET_KEY).orderBy(F.desc("uses"), "word")
     is_line = F.col("sentence_id").isNull()
-    place = F.struct("size", "left")
-    of_lines = prefixes.where(is_line).select(*_LINE_KEY, "word", place.alias("a"))
-    of_sentences = prefixes.where(~is_line).select(*SENTENCE_KEY, "word", place.alias("b"))
-    needed = threshold / (1 + threshold) * (F.col("a.size") + F.col("b.size"))
+    entry = F.struct("set_no", "sentence_id", "size", "left")
+    needed = threshold / (1 + threshold) * (F.col("line.size") + F.col("sentence.size"))
     return (
-        shuffle_join(of_lines, of_sentences, ["doc_id", "word"])
-        .where(F.least("a.left", "b.left") >= needed - _SLACK)
-        .select(*_LINE_KEY, "sentence_id")
+        words.withColumn("uses", F.count("word").over(Window.partitionBy("doc_id", "word")))
+        .where(F.col("uses") > 1)
+        .withColumn("left", F.row_number().over(commonest_first))
+        .where(F.col("left") >= threshold * F.col("size") - _SLACK)
+        .groupBy("doc_id", "word")
+        .agg(
+            F.collect_list(F.when(is_line, entry)).alias("lines"),
+            F.collect_list(F.when(~is_line, entry)).alias("sentences"),
+        )
+        .withColumn("line", F.explode("lines"))
+        .withColumn("sentence", F.explode("sentences"))
+        .where(F.least("line.left", "sentence.left") >= needed - _SLACK)
+        .select("doc_id", "line.set_no", "sentence.sentence_id")
         .distinct()
     )

@@ -18,10 +18,13 @@ def by_document(rows: DataFrame, key: Sequence[str] = DOCUMENT_KEY) -> DataFrame
     """Partition rows by their document.
 
     Every later grouping, window or join that includes the key reuses this partitioning, so words
-    never cross the network. The count is explicit because adaptive execution would merge
-    partitions by their compressed size, which understates the work that text causes.
+    never cross the network. Adaptive execution may merge a wide shuffle to fit the data, but a
+    narrow one is left as it is: merging by compressed size understates the work that text causes.
     """
-    return rows.repartition(partition_count(rows.sparkSession), *key)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if partition_count(rows.sparkSession) > cores:
+        return rows.repartition(*key)
+    return rows.repartition(cores, *key)
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:

@@ -120,9 +120,11 @@ def write_results(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables = Tables(spark, sf_dir)
     digests = summaries.digest(tables.articles, tables.model())
     folder = new_work_folder(spark, "exports")
-    exports.write_results(summaries.scored_sentence_rows(digests).where("kept"), folder)
+    kept = summaries.scored_sentence_rows(digests).where("kept")
+    exports.write_results(kept.select("doc_id", "sentence_id", "sentence"), folder)
+    schema = "doc_id bigint, sentence_id int, sentence string"
     read_back = [
-        exports.read_results(spark, folder, name).select(F.lit(name).alias("format"), "*")
+        exports.read_results(spark, folder, name, schema).select(F.lit(name).alias("format"), "*")
         for name in exports.EXPORT_FORMATS
     ]
     return reduce(DataFrame.union, read_back)

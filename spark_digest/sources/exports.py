@@ -1,9 +1,10 @@
-"""Export summary sentences for other systems, as Parquet, JSON lines or plain text."""
+"""Export summaries, keywords or sentences for other systems, as Parquet, JSON lines or text."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spark_digest.plans.concurrency import run_together
 from spark_digest.plans.lineage import cut_lineage
@@ -11,45 +12,48 @@ from spark_digest.sources.stored_table import StoredTable
 
 EXPORT_FORMATS = ("parquet", "json", "text")
 
-_COLUMNS = ("doc_id", "sentence_id", "sentence")
-_SCHEMA = "doc_id bigint, sentence_id int, sentence string"
-
 
 def write_results(
-    sentences: DataFrame, folder: str, formats: Sequence[str] = EXPORT_FORMATS
+    rows: DataFrame, folder: str, formats: Sequence[str] = EXPORT_FORMATS
 ) -> dict[str, str]:
-    """Write rows of ``doc_id``, ``sentence_id`` and ``sentence`` under a subfolder per format.
+    """Write the rows under a subfolder per format. An export replaces the one before it.
 
-    A line of ``text`` holds the three values separated by tabs, which is safe because cleaned
-    sentences hold neither tabs nor line breaks. An export replaces the one before it, but only
-    once it is complete.
+    Until the new export is complete, :func:`read_results` still returns the old one. A line of
+    ``text`` holds a row's values as they are, separated by tabs. That suits sentences and keywords;
+    a null, or a value with a tab or line break, fails the export rather than corrupting it.
 
     Returns:
         For each format, the folder that holds the files of this export.
     """
-    spark = sentences.sparkSession
-    tables = [_export_table(spark, folder, file_format) for file_format in dict.fromkeys(formats)]
-    rows = sentences.select(*_COLUMNS)
+    spark = rows.sparkSession
+    tables = [_table(spark, folder, name, rows.schema.toDDL()) for name in dict.fromkeys(formats)]
     if len(tables) > 1:
         rows = cut_lineage(rows)
-    lines = rows.select(F.concat_ws("\t", *_COLUMNS).alias("value"))
+    lines = rows.select(F.concat_ws("\t", *map(_text_field, rows.columns)).alias("value"))
     run_together(
         lambda table: table.replace(lines if table.file_format == "text" else rows), tables, spark
     )
     return {table.file_format: table.live_folders()[0] for table in tables}
 
 
-def read_results(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
-    """Read back the latest export of one format."""
-    rows = _export_table(spark, folder, file_format).read()
+def read_results(spark: SparkSession, folder: str, file_format: str, schema: str) -> DataFrame:
+    """Read back the latest export of one format, given its columns as DDL."""
+    rows = _table(spark, folder, file_format, schema).read()
     if file_format != "text":
         return rows
-    fields = F.split("value", "\t", len(_COLUMNS))
-    return rows.select(fields[0].cast("bigint"), fields[1].cast("int"), fields[2]).toDF(*_COLUMNS)
+    values = F.split("value", "\t")
+    fields = enumerate(StructType.fromDDL(schema))
+    return rows.select(*(values[i].cast(field.dataType).alias(field.name) for i, field in fields))
 
 
-def _export_table(spark: SparkSession, folder: str, file_format: str) -> StoredTable:
+def _table(spark: SparkSession, folder: str, file_format: str, schema: str) -> StoredTable:
     if file_format not in EXPORT_FORMATS:
         raise ValueError(f"The format must be one of {EXPORT_FORMATS}, not {file_format!r}")
-    schema = "value string" if file_format == "text" else _SCHEMA
-    return StoredTable(spark, f"{folder}/{file_format}", schema, file_format=file_format)
+    stored_schema = "value string" if file_format == "text" else schema
+    return StoredTable(spark, f"{folder}/{file_format}", stored_schema, file_format=file_format)
+
+
+def _text_field(column: str) -> Column:
+    value = F.col(column).cast("string")
+    problem = f"A value of {column} is null or holds a tab or line break; export it as JSON"
+    return F.when(~value.rlike(r"[\t\n\r]"), value).otherwise(F.raise_error(problem))

@@ -1,13 +1,17 @@
 """What the streaming jobs share: a folder, a checkpoint in it, and repeatable batch writes."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from spark_digest.plans.lineage import cut_lineage
+from spark_digest.plans.lineage import new_work_folder
 from spark_digest.sources.tables import SCHEMAS
 
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_feed(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A stream of the Parquet files that arrive at a path, with the declared schema of a table."""
@@ -26,13 +30,17 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    def run(self, stream: DataFrame, interval: str | None = None) -> None:
+        """:meth:`start` the stream under the settings that suit it, and wait until it ends."""
+        with _stream_settings(self.spark):
+            self.start(stream, interval).awaitTermination()
+
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep going at an ``interval`` like "1 minute"."""
         tracked = self.track(stream)
 
         def apply(batch: DataFrame, number: int) -> None:
-            # Spark's state advances when a batch is computed, which must happen exactly once.
-            self.apply(batch if tracked is stream else cut_lineage(batch), number)
+            self.apply(batch if tracked is stream else self._stored(batch), number)
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
@@ -54,3 +62,34 @@ class StreamJob(ABC):
     @abstractmethod
     def result(self) -> DataFrame:
         """The stored results as of the last complete batch."""
+
+    def _stored(self, batch: DataFrame) -> DataFrame:
+        """Compute a stateful batch exactly once, as Spark requires, and read it back.
+
+        What follows is then an ordinary batch plan, for which adaptive execution is not turned off.
+        """
+        folder = new_work_folder(self.spark, "batch")
+        batch.write.parquet(folder)
+        return self.spark.read.schema(batch.schema).parquet(folder)
+
+
+@contextmanager
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in, for the time being, the settings that the session leaves open."""
+    preferred = {
+        # The state grows with the feed, and would not fit on the heap for long.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Otherwise Spark starts a task for each file of a batch, only to look up its size.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
+            spark.sparkContext.defaultParallelism
+        ),
+    }
+    left_open = [name for name in preferred if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, preferred[name])
+    try:
+        yield
+    finally:
+        for name in left_open:
+            spark.conf.unset(name)

@@ -1,7 +1,7 @@
 """Jobs on a live feed of document changes, whose rows may come late and more than once.
 
 A change may be delivered again at any time, so no watermark ends the memory of it. The state holds
-one id per change and no text; keep it in RocksDB, as ``spark_digest.session`` does.
+one id per change and no text, and ``run`` keeps it on disk.
 """
 
 from collections.abc import Callable

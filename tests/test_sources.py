@@ -2,6 +2,7 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from spark_digest import IdfModel, Lexicon, TextSettings, summarize
@@ -125,6 +126,15 @@ def test_exports_lose_nothing_and_replace_earlier_ones(spark, tmp_path):
     exports.write_results(table_of(spark, schema, [(1, 1, "Earlier.")]), str(tmp_path))
     written = exports.write_results(table_of(spark, schema, rows), str(tmp_path))
     for file_format in exports.EXPORT_FORMATS:
-        assert rows_of(exports.read_results(spark, str(tmp_path), file_format)) == rows
+        assert rows_of(exports.read_results(spark, str(tmp_path), file_format, schema)) == rows
     text = "".join(part.read_text("utf-8") for part in sorted(Path(written["text"]).glob("*.txt")))
     assert text == "".join("\t".join(map(str, row)) + "\n" for row in rows)
+
+
+def test_a_value_with_a_line_break_can_be_exported_but_not_as_text(spark, tmp_path):
+    summaries = table_of(spark, "doc_id bigint, summary string", [(1, "Ice.\nGas.")])
+    exports.write_results(summaries, str(tmp_path), ["json"])
+    found = exports.read_results(spark, str(tmp_path), "json", summaries.schema.toDDL())
+    assert rows_of(found) == rows_of(summaries)
+    with pytest.raises(PySparkException, match="summary"):
+        exports.write_results(summaries, str(tmp_path), ["text"])

@@ -40,7 +40,7 @@ def job_folder(tmp_path):
 
 
 def run(job, stream):
-    job.start(stream).awaitTermination()
+    job.run(stream)
     return job.result()
 
 
