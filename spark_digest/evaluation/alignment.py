@@ -91,47 +91,75 @@ def _distinct_sets(lines: DataFrame, sentences: DataFrame) -> DataFrame:
 
 
 def _near_matches(sets: DataFrame, threshold: float) -> DataFrame:
-    """The best sentence, if it is similar enough, for each word set that no sentence has."""
-    of_lines = sets.where(F.col("sentence_id").isNull()).select(*_SET_KEY, "words")
-    of_sentences = sets.select("doc_id", "sentence_id", F.col("words").alias("other"))
-    candidates = shuffle_join(_candidates(sets, threshold), of_lines, _SET_KEY)
+    """The best sentence, if it is similar enough, for each word set that no sentence has.
 
-    shared = F.size(F.array_intersect("words", "other"))
-    best = F.max(F.struct("similarity", (-F.col("sentence_id")).alias("earliness")))
-    return (
-        shuffle_join(candidates, of_sentences, ["doc_id", "sentence_id"])
-        .withColumn("similarity", shared / (F.size("words") + F.size("other") - shared))
-        .groupBy("doc_id", "words")
-        .agg((-best.earliness).alias("sentence_id"), best.similarity.alias("similarity"))
-        .where(F.col("similarity") >= threshold)
+    A line is first compared with one sentence that has its rarest word. Only a sentence that does
+    at least as well can win, and that higher ``floor`` rules out most of a repetitive document.
+    """
+    prefixes = cut_lineage(_prefixes(sets, threshold))
+    is_line = F.col("sentence_id").isNull()
+    of_lines = prefixes.where(is_line).drop("sentence_id")
+    of_sentences = prefixes.where(~is_line).select(
+        "doc_id", "word", "sentence_id", F.struct("size", "left").alias("other")
+    )
+
+    guesses = of_lines.groupBy(*_SET_KEY).agg(F.max_by("first_holder", "left").alias("sentence_id"))
+    floors = _best_of(guesses, sets).select(
+        *_SET_KEY, F.greatest("similarity", F.lit(threshold)).alias("floor")
+    )
+
+    floor = F.col("floor")
+    probes = shuffle_join(of_lines, floors, _SET_KEY).where(_can_reach(floor))
+    needed = floor / (1 + floor) * (F.col("size") + F.col("other.size"))
+    candidates = (
+        shuffle_join(probes, of_sentences, ["doc_id", "word"])
+        .where(F.least("left", "other.left") >= needed - _SLACK)
+        .select(*_SET_KEY, "sentence_id")
+        .distinct()
     )
+    return _best_of(candidates, sets).where(F.col("similarity") >= threshold).drop("set_no")
 
 
-def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of a line's ``set_no`` and a ``sentence_id`` that may reach the threshold.
+def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
+    """The words of each set that can be the rarest one shared with a match.
 
-    With both sets ordered from their document's rarest word on, the words that are ``left`` from
-    the first shared one bound their overlap.
+    From such a word on, the commoner words that are ``left`` bound the overlap. Words that only
+    lines or only sentences have cannot be shared at all.
     """
     sized = by_document(sets).withColumn("size", F.size("words"))
-    words = sized.withColumn("word", F.explode("words")).drop("words")
-    commonest_first = Window.partitionBy(*_SET_KEY).orderBy(F.desc("uses"), "word")
-    is_line = F.col("sentence_id").isNull()
-    entry = F.struct("set_no", "sentence_id", "size", "left")
-    needed = threshold / (1 + threshold) * (F.col("line.size") + F.col("sentence.size"))
+    holders = Window.partitionBy("doc_id", "word")
+    commonest_first = Window.partitionBy(*_SET_KEY).orderBy(F.desc("n_sentences"), "word")
     return (
-        words.withColumn("uses", F.count("word").over(Window.partitionBy("doc_id", "word")))
-        .where(F.col("uses") > 1)
-        .withColumn("left", F.row_number().over(commonest_first))
-        .where(F.col("left") >= threshold * F.col("size") - _SLACK)
-        .groupBy("doc_id", "word")
-        .agg(
-            F.collect_list(F.when(is_line, entry)).alias("lines"),
-            F.collect_list(F.when(~is_line, entry)).alias("sentences"),
+        sized.select(*_SET_KEY, "sentence_id", "size", F.explode("words").alias("word"))
+        .withColumns(
+            {
+                "n_sets": F.count("*").over(holders),
+                "n_sentences": F.count("sentence_id").over(holders),
+                "first_holder": F.min("sentence_id").over(holders),
+            }
         )
-        .withColumn("line", F.explode("lines"))
-        .withColumn("sentence", F.explode("sentences"))
-        .where(F.least("line.left", "sentence.left") >= needed - _SLACK)
-        .select("doc_id", "line.set_no", "sentence.sentence_id")
-        .distinct()
+        .where(F.col("n_sentences").between(1, F.col("n_sets") - 1))
+        .withColumn("left", F.row_number().over(commonest_first))
+        .where(_can_reach(F.lit(threshold)))
+        .drop("n_sets", "n_sentences")
+    )
+
+
+def _can_reach(similarity: Column) -> Column:
+    return F.col("left") >= similarity * F.col("size") - _SLACK
+
+
+def _best_of(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+    """Compare pairs of ``set_no`` and ``sentence_id``, and keep each set's best sentence."""
+    of_lines = sets.where(F.col("sentence_id").isNull()).select(*_SET_KEY, "words")
+    of_sentences = sets.select("doc_id", "sentence_id", F.col("words").alias("other"))
+    with_words = shuffle_join(candidates, of_lines, _SET_KEY)
+
+    shared = F.size(F.array_intersect("words", "other"))
+    best = F.max(F.struct("similarity", (-F.col("sentence_id")).alias("earliness")))
+    return (
+        shuffle_join(with_words, of_sentences, ["doc_id", "sentence_id"])
+        .withColumn("similarity", shared / (F.size("words") + F.size("other") - shared))
+        .groupBy(*_SET_KEY, "words")
+        .agg((-best.earliness).alias("sentence_id"), best.similarity.alias("similarity"))
     )

@@ -75,7 +75,8 @@ def update_weekly(
         lines = lines.where(F.col("loaded_at") >= start)
     dated = lines.withColumn("week", utc_week("loaded_at"))
     counts = cut_lineage(count_lemmas(dated, lexicon, by=["week"]))
-    weeks = sorted(row.week for row in counts.where(F.col("lemma").isNull()).collect())
+    one_row_per_week = counts.where(F.col("lemma").isNull())
+    weeks = sorted(row.week for row in one_row_per_week.collect())
     for week in weeks:
         of_week = counts.where(F.col("week") == week).drop("week")
         publish_version(of_week, lexicon, models_folder, week.isoformat(), options)

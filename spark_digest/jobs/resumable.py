@@ -33,7 +33,7 @@ def summarize_resumable(
 
     The committed rows are the only record of progress, so a later run may have other chunks or
     more documents. ``run`` numbers the runs that wrote rows, from 1. Chunks are ranges of
-    ``doc_id``, which lets each scan skip the files and row groups of the others.
+    ``doc_id``: store the documents in that order, and each chunk's scan skips the others' files.
 
     Returns:
         The number of chunks written; 0 if there was nothing left to do.

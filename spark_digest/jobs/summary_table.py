@@ -114,8 +114,8 @@ class SummaryTable:
     def _set_aside(self, changes: DataFrame) -> None:
         invalid = changes.withColumn("reason", rejection_reason()).dropna(subset="reason")
         if not invalid.isEmpty():
-            new = shuffle_join(invalid, self.quarantined(), ["change_id"], "anti")
-            self._quarantine.append(new.dropDuplicates(["change_id"]))
+            once = invalid.dropDuplicates(["change_id"])
+            self._quarantine.append(shuffle_join(once, self.quarantined(), ["change_id"], "anti"))
 
 
 def _newest_rows(rows: DataFrame) -> DataFrame:

@@ -56,16 +56,22 @@ def _blocks(raw: Column) -> Column:
 
 
 def _sentence_pattern(settings: TextSettings) -> str:
-    speaker = rf"(?:\p{{Lu}}[\p{{L}}.]*+ ){{1,3}}(?:{'|'.join(SPEECH_VERBS)})\b"
-    goes_on = rf"""\p{{Ll}}|(?<=[!?]["”»] ){speaker}"""
-    ends_sentence = rf"""(?<=[.!?…]['’)\]]?["”»])[)\]]*+ (?!{goes_on})"""
-    inside = [
-        r"""[^.!?;…"“«]+""",
-        f"{_QUOTATION}(?!{ends_sentence})",
-        f"""(?!{_QUOTATION})["“«]""",
-        text.abbreviation_pattern(settings.abbreviations, openers=r'(\["“«'),
-        r"\.(?<=: 1\.)",
-        r"(?:…|\.{3})(?= \p{Ll})",
-        r"""[.!?;…](?!["'”’»)\]]*+ )""",
-    ]
-    return rf"(?!\z)((?:\d{{1,3}}\. )?(?:{'|'.join(inside)})*+{_QUOTATION}?[^ ]*) ?"
+    """A list number, pieces that end no sentence, and the quotation or mark that does."""
+    pieces = {
+        "plain text": r"""[^.!?;…"“«]+""",
+        "quotation within the sentence": f"{_QUOTATION}(?!{_after_final_quotation()})",
+        "quote that is left open": f"""(?!{_QUOTATION})["“«]""",
+        "abbreviation": text.abbreviation_pattern(settings.abbreviations, openers=r'(\["“«'),
+        "first number of a list in the line": r"\.(?<=: 1\.)",
+        "pause": r"(?:…|\.{3})(?= \p{Ll})",
+        "mark that no space follows": r"""[.!?;…](?!["'”’»)\]]*+ )""",
+    }
+    return rf"(?!\z)((?:\d{{1,3}}\. )?(?:{'|'.join(pieces.values())})*+{_QUOTATION}?[^ ]*) ?"
+
+
+def _after_final_quotation() -> str:
+    """Matches after a quotation that ends in a mark, unless a speaker or initials explain that."""
+    named_speaker = rf"(?:\p{{Lu}}[\p{{L}}.]*+ ){{1,3}}(?:{'|'.join(SPEECH_VERBS)})\b"
+    speaker = rf"""(?<=[!?…]["”»] )(?:\p{{Ll}}|{named_speaker})"""
+    initials = r"""(?<=\.[A-Za-z]\.["”»] )\p{Ll}"""
+    return rf"""(?<=[.!?…]['’)\]]?["”»])[)\]]*+ (?!{speaker}|{initials})"""

@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,7 +32,7 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and read them from a reliable checkpoint from here on."""
-    spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    if urlparse(folder).path not in (context.getCheckpointDir() or ""):
+        context.setCheckpointDir(folder)
     return rows.checkpoint()

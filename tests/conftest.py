@@ -11,23 +11,33 @@ from spark_digest.sources.tables import Tables
 from tests.building import WORKED_EXAMPLE, documents_of, table_of
 from tests.odd_rows import write_tables
 
+JVM_OPTIONS = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A local session far from UTC, so that any reliance on the session's time zone shows."""
-    session = (
+    """A local session that exposes two kinds of hidden reliance.
+
+    Its time zone is far from UTC, and it starts outside the repository, so that its Python workers
+    cannot import the package from there.
+    """
+    shared = tmp_path_factory.mktemp("shared")
+    builder = (
         SparkSession.builder.master("local[3]")
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.checkpoint.dir", str(shared))
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:+UseTransparentHugePages")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.buffer.pageSize", "1m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
     )
+    with pytest.MonkeyPatch.context() as patch:
+        patch.chdir(shared)
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

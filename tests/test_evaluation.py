@@ -1,5 +1,6 @@
 import math
 import random
+import time
 from fractions import Fraction
 
 import pytest
@@ -89,3 +90,13 @@ def test_filtered_alignment_finds_what_comparing_all_pairs_finds(spark, threshol
         match = (similarities.index(best), best) if best >= threshold else (None, None)
         expected.append((line_no, *match))
     assert rows_of(found, "line_no", "sentence_id", "similarity") == expected
+
+
+def test_a_document_of_nearly_equal_sentences_is_not_compared_pair_by_pair(spark):
+    items = range(10_000)
+    documents = documents_of(spark, " ".join(f"This is item {i} of our long list." for i in items))
+    answer = (1, 0, "tool", MONDAY, "\n".join(f"This is item {i} of our list" for i in items))
+    started = time.monotonic()
+    found = align_tool_summaries(table_of(spark, SCHEMAS["tool_summaries"], [answer]), documents)
+    assert rows_of(found, "line_no", "sentence_id", "similarity") == [(i, i, 7 / 8) for i in items]
+    assert time.monotonic() - started < 90

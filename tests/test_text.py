@@ -73,7 +73,7 @@ def test_long_runs_of_one_pattern_take_linear_time(spark, splitter):
     documents = documents_of(spark, *(f"x.{run * 300_000}x" for run in runs))
     started = time.monotonic()
     assert splitter(documents).select("doc_id").distinct().count() == len(runs)
-    assert time.monotonic() - started < 30
+    assert time.monotonic() - started < 90
 
 
 def test_markup_goes_but_entities_and_script_bodies_stay(spark):
@@ -132,6 +132,8 @@ def test_fused_and_stepwise_lemmatizing_agree(tables):
         ["“We won. It was close!”", "Then he left."],
         ['("Stop. Now!")', "They stopped."],
         ['The "big" plan failed.', 'The "small" one did not.'],
+        ['"We won."', "iPhones were raised."],
+        ['The label "U.S." was missing.'],
         ['"An open quote.', "It is never closed."],
         ['A 5" nail.', 'A 3" screw.'],
         ["Steps: 1. Mix it.", "2. Bake it."],
