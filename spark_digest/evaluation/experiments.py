@@ -161,6 +161,7 @@ def tune_penalty_and_ratio(
     # Rows without counts make every setting appear even if there is no gold sentence.
     grid = scores.sparkSession.range(1, numPartitions=1).select(each_exponent.alias("exponent"))
     grid = grid.withColumn("reduction_ratio", each_ratio)
+    # This window has one row per setting.
     best_first = Window.orderBy(F.desc("f1"), F.desc("exponent"), F.desc("reduction_ratio"))
     return (
         tally_overlaps(marked, by=setting)

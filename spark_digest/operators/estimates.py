@@ -72,6 +72,7 @@ def approx_frequent_lemmas(
             F.call_function("approx_top_k_accumulate", F.col("lemma"), tracked).alias("sketch"),
         )
     )
+    # Grouping by a constant gives no row, rather than an empty sketch, if there are no lemmas.
     merged = sketches.groupBy(F.lit(0).alias("corpus")).agg(
         F.sum("total").alias("total"),
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),

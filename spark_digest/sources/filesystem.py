@@ -1,6 +1,8 @@
 """Small files and listings on whichever file system Spark is configured for."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -24,10 +26,27 @@ def depth(spark: SparkSession, path: str) -> int:
     return system.makeQualified(location).depth()
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern with wildcards."""
+    system, location = _locate(spark, pattern)
+    return [found.getPath().toString() for found in system.globStatus(location)]
+
+
 def subfolders_holding(spark: SparkSession, folder: str, file_name: str) -> list[str]:
     """The sorted names of the direct subfolders that hold a file of the given name."""
-    system, pattern = _locate(spark, f"{folder}/*/{file_name}")
-    return sorted(found.getPath().getParent().getName() for found in system.globStatus(pattern))
+    return sorted(path.split("/")[-2] for path in matching(spark, f"{folder}/*/{file_name}"))
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new subfolder with a random name, and remove that subfolder afterwards."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -1,9 +1,10 @@
 """Folders of UTF-8 text files: a *corpus* to train on, and an *input* folder to summarize.
 
-Only files directly in the folder are read. Empty files are skipped, and so, as everywhere in
-Spark, are those whose name starts with ``_`` or ``.``. ``path`` is relative to the folder.
+Only non-empty files directly in the folder are read, and ``path`` is relative to the folder. Spark
+hides files whose name starts with ``_`` or ``.``; the batch readers warn if there are any.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from spark_digest.functions.text import join_lines
 from spark_digest.sources import filesystem
 
+logger = logging.getLogger(__name__)
+
 TEXT_EXTENSIONS = ("txt",)
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -24,8 +27,8 @@ def list_text_files(
     case_sensitive: bool = True,
 ) -> DataFrame:
     """The ``path`` and ``length`` in bytes of a folder's text files, without opening any."""
-    files = spark.read.load(folder, "binaryFile", **_listing(extensions, case_sensitive))
-    return _directly_in(files, folder).select(_file_name().alias("path"), "length")
+    files = _load(spark, folder, "binaryFile", _listing(extensions, case_sensitive))
+    return files.select(_file_name().alias("path"), "length")
 
 
 def read_corpus_lines(
@@ -36,15 +39,11 @@ def read_corpus_lines(
     Extensions match in any case. Large files are split among tasks. A byte order mark at the very
     start of a file is not part of its first line.
     """
-    lines = spark.read.load(folder, "text", **_listing(extensions, case_sensitive=False))
-    return (
-        _directly_in(lines, folder)
-        .where(F.col("value") != "")
-        .select(
-            F.monotonically_increasing_id().alias("doc_id"),
-            _file_name().alias("path"),
-            F.col("value").alias("text"),
-        )
+    lines = _load(spark, folder, "text", _listing(extensions, case_sensitive=False))
+    return lines.where(F.col("value") != "").select(
+        F.monotonically_increasing_id().alias("doc_id"),
+        _file_name().alias("path"),
+        F.col("value").alias("text"),
     )
 
 
@@ -55,8 +54,8 @@ def read_documents(
 
     Extensions match exactly. The file's lines are joined by spaces; nothing else changes.
     """
-    files = spark.read.load(folder, "binaryFile", **_listing(extensions, case_sensitive=True))
-    return _as_documents(files, folder)
+    files = _load(spark, folder, "binaryFile", _listing(extensions, case_sensitive=True))
+    return _as_documents(files)
 
 
 def watch_documents(
@@ -65,7 +64,10 @@ def watch_documents(
     extensions: Sequence[str] = TEXT_EXTENSIONS,
     max_files_per_batch: int = 100_000,
 ) -> DataFrame:
-    """:func:`read_documents` as a stream that delivers each arriving file once."""
+    """:func:`read_documents` as a stream that delivers each arriving file once.
+
+    A file must arrive whole: write it under a hidden name or elsewhere, and then rename it.
+    """
     files = (
         spark.readStream.format("binaryFile")
         .schema(_FILE_SCHEMA)
@@ -75,11 +77,18 @@ def watch_documents(
         .option("maxFileAge", "36500d")
         .load(folder)
     )
-    return _as_documents(files, folder)
+    return _as_documents(_directly_in(files, folder))
+
+
+def _load(spark: SparkSession, folder: str, file_format: str, listing: dict[str, str]) -> DataFrame:
+    hidden = filesystem.matching(spark, f"{folder}/[._]{listing['pathGlobFilter']}")
+    if hidden:
+        logger.warning("Skipping %d hidden files, such as %s", len(hidden), hidden[0])
+    return _directly_in(spark.read.load(folder, file_format, **listing), folder)
 
 
-def _as_documents(files: DataFrame, folder: str) -> DataFrame:
-    return _directly_in(files, folder).select(
+def _as_documents(files: DataFrame) -> DataFrame:
+    return files.select(
         _file_name().alias("path"),
         F.xxhash64(_file_name()).alias("doc_id"),
         join_lines(F.col("content").cast("string")).alias("text"),

@@ -18,7 +18,8 @@ class StoredTable:
 
     Every write goes to a new subfolder and nothing is ever deleted or overwritten. So an
     incomplete write is ignored, a repeated one is skipped, and a DataFrame that was read earlier
-    stays valid. There must be only one writer at a time.
+    stays valid. There must be only one writer at a time. A subfolder's name gives its batch number
+    and says whether it holds ``all`` rows up to then or only ``more`` of them.
 
     Attributes:
         spark: the session to read with.

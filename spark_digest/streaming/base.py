@@ -7,7 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from spark_digest.plans.lineage import new_work_folder
+from spark_digest.plans.lineage import shared_folder
+from spark_digest.sources.filesystem import scratch_folder
 from spark_digest.sources.tables import SCHEMAS
 
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -38,14 +39,10 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep going at an ``interval`` like "1 minute"."""
         tracked = self.track(stream)
-
-        def apply(batch: DataFrame, number: int) -> None:
-            self.apply(batch if tracked is stream else self._stored(batch), number)
-
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             tracked.writeStream.outputMode("update")
-            .foreachBatch(apply)
+            .foreachBatch(self.apply if tracked is stream else self._store_and_apply)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -63,14 +60,14 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored results as of the last complete batch."""
 
-    def _stored(self, batch: DataFrame) -> DataFrame:
-        """Compute a stateful batch exactly once, as Spark requires, and read it back.
+    def _store_and_apply(self, batch: DataFrame, number: int) -> None:
+        """Compute a stateful batch exactly once, as Spark requires, and apply the stored copy.
 
         What follows is then an ordinary batch plan, for which adaptive execution is not turned off.
         """
-        folder = new_work_folder(self.spark, "batch")
-        batch.write.parquet(folder)
-        return self.spark.read.schema(batch.schema).parquet(folder)
+        with scratch_folder(self.spark, shared_folder(self.spark)) as scratch:
+            batch.write.parquet(f"{scratch}/batch")
+            self.apply(self.spark.read.schema(batch.schema).parquet(f"{scratch}/batch"), number)
 
 
 @contextmanager

@@ -15,8 +15,9 @@ def test_each_answer_stays_with_its_document(spark):
         return lambda prompts, limit: [f"{limit} {len(prompts) <= 3} {p}" for p in prompts]
 
     texts = [None if i % 4 == 0 else f" <b>text</b>\n{i} " for i in range(60)]
-    found = inference.batch_inference(documents_of(spark, *texts), load, "tl;dr:", 5, batch_size=3)
-    expected = [text and f"5 True tl;dr: <b>text</b> {i}" for i, text in enumerate(texts)]
+    documents = documents_of(spark, *texts)
+    found = inference.batch_inference(documents, load, "shorten:", 5, batch_size=3)
+    expected = [text and f"5 True shorten: <b>text</b> {i}" for i, text in enumerate(texts)]
     assert column_of(found, "summary") == expected
 
 

@@ -63,6 +63,14 @@ def test_documents_join_their_lines_and_keep_their_ids(spark, text_folder):
     assert added[-1] == "\ufeffMarked\u2028" and others == before
 
 
+def test_hidden_files_are_reported(spark, text_folder, caplog):
+    folders.read_documents(spark, str(text_folder))
+    assert "hidden" not in caplog.text
+    (text_folder / "_draft.txt").write_text("Ice.")
+    folders.read_documents(spark, str(text_folder))
+    assert "_draft.txt" in caplog.text
+
+
 def test_a_folder_without_text_files_gives_no_rows(spark, tmp_path):
     for read in (folders.list_text_files, folders.read_corpus_lines, folders.read_documents):
         assert read(spark, str(tmp_path)).isEmpty()

@@ -7,6 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from spark_digest.plans.lineage import shared_folder
+from spark_digest.sources import filesystem
 from spark_digest.sources.folders import watch_documents
 from spark_digest.sources.tables import SCHEMAS, as_picks, training_lines
 from spark_digest.streaming.base import read_feed
@@ -115,6 +117,14 @@ def test_coverage_leaves_out_late_and_repeated_puts(spark, model, deliver, job_f
     ]
 
 
+def test_a_run_leaves_no_scratch_files_and_no_changed_settings(spark, model, deliver, job_folder):
+    settings = spark.conf.getAll
+    feed = deliver("article_changes", [(1, 10, "put", at(0), at(0), "Ice")])
+    assert run(VocabularyCoverage(spark, job_folder, model), feed).count() == 1
+    assert spark.conf.getAll == settings
+    assert not filesystem.matching(spark, f"{shared_folder(spark)}/scratch-*")
+
+
 def test_a_streamed_model_equals_one_trained_at_once(spark, lexicon, model, deliver, job_folder):
     lines = [(i, "a.txt", i, None, at(-1000 * i), text) for i, text in enumerate(WORKED_EXAMPLE)]
     job = GrowingModel(spark, job_folder, lexicon)

@@ -2,7 +2,9 @@ import pytest
 from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import functions as F
 
+from spark_digest.model import Lexicon
 from spark_digest.operators import training
+from spark_digest.operators.corpus_statistics import derive_lemma_forms
 from spark_digest.operators.text import lemma_arrays
 from spark_digest.operators.training import TrainingOptions
 from tests.building import WORKED_EXAMPLE, column_of, documents_of, rows_of, table_of
@@ -80,6 +82,13 @@ def test_each_scope_has_its_own_cap(spark, lexicon):
     ]
 
 
+def test_a_dictionary_derived_from_the_corpus_can_be_trained_with(spark):
+    corpus = documents_of(spark, "The comets are orbiting.", "A comet in orbit.")
+    forms = derive_lemma_forms(corpus, Lexicon.english(spark))
+    model = training.fit_model(corpus, Lexicon.english(spark, forms))
+    assert rows_of(model.terms, "lemma", "doc_freq") == [("comet", 2), ("orbit", 2)]
+
+
 def test_an_empty_corpus_gives_an_empty_model(spark, lexicon):
     assert training.fit_model(documents_of(spark), lexicon).terms.isEmpty()
 
