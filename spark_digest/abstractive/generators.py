@@ -44,20 +44,23 @@ class OnnxTextToText:
     end_token: str = "</s>"
 
     @classmethod
-    def load(cls, folder: str) -> "OnnxTextToText":
+    def load(cls, folder: str, threads: int = 1) -> "OnnxTextToText":
         """Read ``tokenizer.json``, ``encoder_model.onnx`` and ``decoder_model.onnx``.
 
-        The folder must exist on every executor; ``spark-submit --archives`` puts it there.
+        The folder must exist on every executor; ``spark-submit --archives`` puts it there. Give
+        the model as many ``threads`` as a task has cores.
         """
         try:
-            from onnxruntime import InferenceSession
+            from onnxruntime import InferenceSession, SessionOptions
             from tokenizers import Tokenizer
         except ImportError as error:
             raise ImportError("ONNX models need the packages onnxruntime and tokenizers") from error
+        options = SessionOptions()
+        options.intra_op_num_threads = threads
         return cls(
             Tokenizer.from_file(f"{folder}/tokenizer.json"),
-            InferenceSession(f"{folder}/encoder_model.onnx"),
-            InferenceSession(f"{folder}/decoder_model.onnx"),
+            InferenceSession(f"{folder}/encoder_model.onnx", options),
+            InferenceSession(f"{folder}/decoder_model.onnx", options),
         )
 
     def __call__(self, prompts: Sequence[str], max_output_length: int) -> list[str]:

@@ -5,6 +5,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from spark_digest.jobs.folder_summaries import summarize_folder
@@ -28,7 +29,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or SparkSession.builder.appName(parser.prog).getOrCreate()
     try:
         arguments.run(spark, arguments)
-    except (ModelNotFoundError, MissingInputError, FileExistsError) as error:
+    except (ModelNotFoundError, MissingInputError, FileExistsError, AnalysisException) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 

@@ -19,6 +19,7 @@ from spark_digest.operators.weights import term_frequencies
 from spark_digest.plans.lineage import cut_lineage
 from spark_digest.plans.lookups import Lookup, broadcast_limit
 from spark_digest.plans.ordering import top_rows
+from spark_digest.plans.partitioning import partition_count
 from spark_digest.plans.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -29,6 +30,9 @@ _DIRECTIONS_SCHEMA = "lemma string, loadings array<double>"
 # A singular value below this share of the largest is not a concept.
 _CONCEPT_THRESHOLD = 1e-6
 
+# Every task of a pass sends a whole block of vectors, so it should have much to read for that.
+_PARTITIONS_PER_TASK = 16
+
 
 @dataclass(frozen=True)
 class ConceptSpace:
@@ -65,7 +69,6 @@ def fit_concept_space(
     ``tolerance`` bounds the relative residual of each concept, and so the relative error of its
     squared singular value.
     """
-    spark = documents.sparkSession
     # Ids of a damaged model may repeat. This window is as large as the model, not the collection.
     row_number = F.row_number().over(Window.orderBy("vocab_id", "lemma"))
     terms = cut_lineage(model.known_terms.withColumn("vocab_id", row_number - 1))
@@ -79,22 +82,29 @@ def fit_concept_space(
             lambda block: _times_gram(columns, block), n_lemmas, n_concepts, tolerance
         )
     count = int(np.sum(squares >= _CONCEPT_THRESHOLD**2 * squares.max(initial=0)))
+    in_use = every_column.select(F.explode("rows").alias("vocab_id")).distinct()
+    return ConceptSpace(
+        _concept_rows(documents.sparkSession, squares[:count], n_documents),
+        _direction_rows(terms.join(in_use, "vocab_id"), vectors[:, :count]),
+    )
+
+
+def _concept_rows(spark: SparkSession, squares: np.ndarray, n_documents: int) -> DataFrame:
     concepts = {
-        "concept_id": np.arange(count, dtype=np.int32),
-        "sigma": np.sqrt(squares[:count]),
-        "energy_share": squares[:count] / n_documents,
+        "concept_id": np.arange(len(squares), dtype=np.int32),
+        "sigma": np.sqrt(squares),
+        "energy_share": squares / n_documents,
     }
+    return spark.createDataFrame(pa.table(concepts))
+
+
+def _direction_rows(terms: DataFrame, vectors: np.ndarray) -> DataFrame:
     directions = {
-        "vocab_id": np.arange(n_lemmas, dtype=np.int32),
-        "loadings": pa.array(list(vectors[:, :count].copy()), pa.list_(pa.float64())),
+        "vocab_id": np.arange(len(vectors), dtype=np.int32),
+        "loadings": pa.array(vectors.tolist(), pa.list_(pa.float64())),
     }
-    in_use = every_column.select(F.explode("rows").alias("vocab_id")).distinct()
-    labelled = terms.join(in_use, "vocab_id").join(
-        spark.createDataFrame(pa.table(directions)), "vocab_id"
-    )
-    return ConceptSpace(
-        spark.createDataFrame(pa.table(concepts)), labelled.select("lemma", "loadings")
-    )
+    loadings = terms.sparkSession.createDataFrame(pa.table(directions))
+    return terms.join(loadings, "vocab_id").select("lemma", "loadings")
 
 
 def _weights(documents: DataFrame, model: IdfModel) -> DataFrame:
@@ -133,9 +143,10 @@ def _one_pass(columns: DataFrame, block: np.ndarray) -> np.ndarray:
         touched = np.flatnonzero(product.any(axis=1))
         yield pa.record_batch([touched, *product[touched].T], names=["row", *names])
 
-    # Every task sends up to a whole block, so there is no more than one task for each core.
+    n_tasks = partition_count(columns.sparkSession) // _PARTITIONS_PER_TASK
+    merged = columns.coalesce(max(n_tasks, context.defaultParallelism))
     schema = ", ".join(["row bigint", *(f"{name} double" for name in names)])
-    partials = columns.coalesce(context.defaultParallelism).mapInArrow(partial_product, schema)
+    partials = merged.mapInArrow(partial_product, schema)
     rows, *sums = partials.groupBy("row").sum(*names).toArrow().columns
     shared.destroy()
     product = np.zeros_like(block)

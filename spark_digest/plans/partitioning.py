@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 DOCUMENT_KEY = ("doc_id",)
 
+# Merging this many partitions or fewer saves next to nothing, and leaves them uneven.
+_NARROW_SHUFFLE = 64
+
 
 def partition_count(spark: SparkSession) -> int:
     """The session's shuffle width, raised to the number of cores if that is larger."""
@@ -21,10 +24,8 @@ def by_document(rows: DataFrame, key: Sequence[str] = DOCUMENT_KEY) -> DataFrame
     never cross the network. Adaptive execution may merge a wide shuffle to fit the data, but a
     narrow one is left as it is: merging by compressed size understates the work that text causes.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if partition_count(rows.sparkSession) > cores:
-        return rows.repartition(*key)
-    return rows.repartition(cores, *key)
+    count = partition_count(rows.sparkSession)
+    return rows.repartition(*key) if count > _NARROW_SHUFFLE else rows.repartition(count, *key)
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from spark_digest.plans.lineage import shared_folder
+from spark_digest.plans.partitioning import partition_count
 from spark_digest.sources.filesystem import scratch_folder
 from spark_digest.sources.tables import SCHEMAS
 
@@ -34,7 +35,11 @@ class StreamJob(ABC):
     def run(self, stream: DataFrame, interval: str | None = None) -> None:
         """:meth:`start` the stream under the settings that suit it, and wait until it ends."""
         with _stream_settings(self.spark):
-            self.start(stream, interval).awaitTermination()
+            query = self.start(stream, interval)
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep going at an ``interval`` like "1 minute"."""
@@ -78,9 +83,7 @@ def _stream_settings(spark: SparkSession) -> Iterator[None]:
         "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         # Otherwise Spark starts a task for each file of a batch, only to look up its size.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
-            spark.sparkContext.defaultParallelism
-        ),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": partition_count(spark),
     }
     left_open = [name for name in preferred if spark.conf.get(name, None) is None]
     for name in left_open:

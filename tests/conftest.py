@@ -19,11 +19,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A local session that exposes two kinds of hidden reliance.
 
     Its time zone is far from UTC, and it starts outside the repository, so that its Python workers
-    cannot import the package from there.
+    cannot import the package from there. A failed task is tried again, as on a cluster.
     """
     shared = tmp_path_factory.mktemp("shared")
     builder = (
-        SparkSession.builder.master("local[3]")
+        SparkSession.builder.master("local[3,2]")
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.checkpoint.dir", str(shared))

@@ -44,7 +44,12 @@ def test_watch_a_folder(spark, run, model, tmp_path):
 
 @pytest.mark.parametrize(
     ("options", "message"),
-    [("--model ~/none", "no saved model"), ("", "or a corpus"), ("--ratio 2", "between 0 and 1")],
+    [
+        ("--model ~/none", "no saved model"),
+        ("--corpus ~/none", "does not exist"),
+        ("", "or a corpus"),
+        ("--ratio 2", "between 0 and 1"),
+    ],
 )
 def test_mistakes_end_with_a_message(run, capsys, options, message):
     with pytest.raises(SystemExit) as stop:

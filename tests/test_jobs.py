@@ -2,10 +2,11 @@ from datetime import date, timedelta
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from spark_digest import IdfModel, summarize
+from spark_digest import IdfModel, fit_model, summarize
 from spark_digest.jobs import model_updates
 from spark_digest.jobs.audit import audit_and_quarantine
 from spark_digest.jobs.folder_summaries import summarize_folder, train_and_summarize
@@ -110,6 +111,21 @@ def test_a_run_that_failed_is_finished_without_redoing_its_work(spark, model, tm
     assert rows_of(table.read().drop("run")) == rows_of(summarize(documents, model))
 
 
+def test_tasks_that_die_half_way_neither_lose_nor_double_rows(spark, lexicon, model, tmp_path):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    documents = documents_of(spark, *WORKED_EXAMPLE)
+    flaky = documents.mapInArrow(die_once, documents.schema)
+    assert rows_of(fit_model(flaky, lexicon).terms) == rows_of(model.terms)
+
+    table = resumable_table(spark, str(tmp_path))
+    summarize_resumable(flaky, model, table, n_chunks=1)
+    assert rows_of(table.read().drop("run")) == rows_of(summarize(documents, model))
+
+
 def test_merging_survives_late_changes_and_replays(spark, model, tmp_path):
     def changes(*rows):
         dated = [(*keys, hour and MONDAY + hour * HOUR, MONDAY, text) for *keys, hour, text in rows]

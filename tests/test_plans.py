@@ -33,8 +33,11 @@ def skewed(spark):
     return spark.range(30_000).select(F.col("id").alias("doc_id"), key.alias("key"))
 
 
-@pytest.mark.parametrize("job", [summarize, digest])
-def test_summarizing_scans_and_shuffles_the_text_once_without_python(tables, final_plan, job):
+@pytest.mark.parametrize(("job", "partitions"), [(summarize, 8), (summarize, 2000), (digest, 8)])
+def test_summarizing_scans_and_shuffles_the_text_once_without_python(
+    tables, final_plan, set_conf, job, partitions
+):
+    set_conf("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(partitions))
     plan = final_plan(job(tables.read("articles"), tables.model()))
     assert len(re.findall(r"FileScan parquet \[doc_id#\d+L,text#\d+\]", plan)) == 1
     assert len(re.findall(r"- Exchange hashpartitioning\(doc_id", plan)) == 1
