@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from spark_digest.model import IdfModel
 from spark_digest.operators.scoring import DEFAULT_REDUCTION_RATIO
 from spark_digest.operators.summaries import summarize
+from spark_digest.plans.lookups import join_documents
 from spark_digest.plans.ordering import equal_ranges
-from spark_digest.plans.partitioning import by_document, shuffle_join
+from spark_digest.plans.partitioning import shuffle_join
 from spark_digest.sources.stored_table import StoredTable
 
 logger = logging.getLogger(__name__)
@@ -45,8 +46,7 @@ def summarize_resumable(
     pending_ids = shuffle_join(documents.select("doc_id"), done_ids, how="anti")
     chunks = equal_ranges(pending_ids, F.col("doc_id"), n_chunks)
     for number, in_chunk in enumerate(chunks, start=1):
-        chunk = by_document(documents.where(in_chunk))
-        pending = shuffle_join(chunk, done_ids.where(in_chunk), how="anti")
+        pending = join_documents(documents.where(in_chunk), done_ids.where(in_chunk), "anti")
         table.append(summarize(pending, model, reduction_ratio).withColumn("run", F.lit(run)))
         logger.info("Run %d committed chunk %d of %d", run, number, len(chunks))
     return len(chunks)

@@ -82,7 +82,9 @@ def tokenize(sentences: DataFrame) -> DataFrame:
 
 def normalize_tokens(tokens: DataFrame, settings: TextSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Add each token's ``word`` and drop the tokens of which nothing remains."""
-    return tokens.withColumn("word", settings.normalize(F.col("token"))).where(F.col("word") != "")
+    # A filter on the word would be pushed below its projection, and normalize each token twice.
+    word_if_any = F.array_remove(F.array(settings.normalize(F.col("token"))), "")
+    return tokens.withColumn("word", F.explode(word_if_any))
 
 
 def remove_stop_words(words: DataFrame, lexicon: Lexicon) -> DataFrame:

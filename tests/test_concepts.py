@@ -193,6 +193,18 @@ def test_all_concepts_of_long_documents_rebuild_the_matrix(name):
     assert_singular_vectors(right, matrix.T @ matrix, sigmas)
 
 
+def test_copies_of_a_text_only_scale_its_concepts():
+    once, copies = sparse(long_matrices()["prose"]), 400
+    n_lemmas, n_sentences = once.shape
+    repeated = SparseMatrix(
+        np.tile(once.rows, copies),
+        np.add.outer(np.arange(copies) * n_sentences, once.columns).ravel(),
+        np.tile(once.values, copies),
+        (n_lemmas, n_sentences * copies),
+    )
+    assert_allclose(singular_values(repeated), singular_values(once) * 20)
+
+
 def test_collection_concepts_match_the_dense_ones(spark, folder, collection_matrix):
     left, sigmas, _ = brute_force.concepts(collection_matrix.values)
     found = concepts.corpus_concepts(spark, folder).toArrow().to_pandas().sort_values("concept_id")
