@@ -65,15 +65,17 @@ def lines_as_documents(documents: DataFrame) -> DataFrame:
 def count_lemmas(documents: DataFrame, lexicon: Lexicon, by: Sequence[str] = ()) -> DataFrame:
     """The counts of the documents, separately for each value of the columns ``by``.
 
-    Lemmas are counted per document and then per partition, so however frequent a lemma is, it
-    enters the last shuffle once per partition.
+    Lemmas are counted within each partition first, so however frequent a lemma is, it enters the
+    last shuffle once per partition.
     """
     lemmas = document_lemmas(by_document(documents.select("doc_id", *by, "text")), lexicon)
+    # Repeats are found by sorting. In short documents few lemmas repeat, so grouping by document
+    # and lemma would build a hash table as large as the partition, to no gain.
+    previous = F.lag("lemma").over(Window.partitionBy("doc_id", *by).orderBy("lemma"))
     return (
-        lemmas.groupBy("doc_id", *by, "lemma")
-        .count()
+        lemmas.withColumn("is_first", F.coalesce(previous != F.col("lemma"), F.lit(True)))
         .groupBy(*by, "lemma")
-        .agg(F.sum("count").alias("term_count"), F.count("*").alias("doc_freq"))
+        .agg(F.count("*").alias("term_count"), F.count_if("is_first").alias("doc_freq"))
     )
 
 
