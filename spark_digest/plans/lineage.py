@@ -1,11 +1,18 @@
 """Intermediate results on shared storage, where they outlive the loss of an executor."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
+from dataclasses import dataclass
+from typing import Any
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from spark_digest.sources.filesystem import OwnFolder, literal
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -13,7 +20,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    Only a single-machine session may leave it unset. It then gets a temporary folder, which is
+    removed when the program ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -21,7 +29,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="spark-digest-"))
+    temporary = tempfile.mkdtemp(prefix="spark-digest-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
@@ -36,3 +46,46 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     if urlparse(folder).path not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return rows.checkpoint()
+
+
+@dataclass(frozen=True)
+class Stage:
+    """An intermediate table, written as Parquet to the shared folder and read from there.
+
+    Unlike a checkpoint it is compressed, its readers skip the columns they don't need, Spark knows
+    its true size, and it can be discarded as soon as it has served.
+    """
+
+    rows: DataFrame
+    totals: dict[str, Any]
+    folder: OwnFolder
+
+    @classmethod
+    def write(cls, rows: DataFrame, **totals: Column) -> "Stage":
+        """Compute ``rows`` now, and the named aggregates over them in the same pass."""
+        spark, seen = rows.sparkSession, Observation()
+        folder = OwnFolder(spark, shared_folder(spark), "stage")
+        named = [total.alias(name) for name, total in {**totals, "n_rows": F.count("*")}.items()]
+        observed = rows.observe(seen, *named)
+        observed.write.parquet(folder.path, mode="append", compression="zstd")
+        return cls(spark.read.schema(rows.schema).parquet(literal(folder.path)), seen.get, folder)
+
+    @property
+    def n_rows(self) -> int:
+        """How many rows were written."""
+        return self.totals["n_rows"]
+
+    def discard(self) -> None:
+        """Remove the files. Nothing that is yet to be computed may depend on ``rows``."""
+        self.folder.remove()
+
+    def __enter__(self) -> "Stage":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.discard()
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now, into a :class:`Stage` that stays for a lazy result to read."""
+    return Stage.write(rows).rows

@@ -1,5 +1,6 @@
 """Small files and listings on whichever file system Spark is configured for."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,6 +15,11 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def literal(path: str) -> str:
+    """Escape the wildcards in a path, for Spark's readers, which take every path as a pattern."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)
@@ -37,16 +43,27 @@ def subfolders_holding(spark: SparkSession, folder: str, file_name: str) -> list
     return sorted(path.split("/")[-2] for path in matching(spark, f"{folder}/*/{file_name}"))
 
 
+class OwnFolder:
+    """A new subfolder with a random name. Nothing else is ever removed by this package."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Delete the folder and what was written to it."""
+        self._system.delete(self._location, True)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new subfolder with a random name, and remove that subfolder afterwards."""
-    path = f"{parent}/scratch-{uuid.uuid4().hex}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
+    folder = OwnFolder(spark, parent, "scratch")
     try:
-        yield path
+        yield folder.path
     finally:
-        system.delete(location, True)
+        folder.remove()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
