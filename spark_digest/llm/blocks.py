@@ -7,22 +7,20 @@ import numpy as np
 import pyarrow as pa
 
 from spark_digest.llm.arrays import offsets_of, owners_of, slices_by_size
-from spark_digest.llm.hashing import hash_spans
+from spark_digest.llm.hashing import hash_spans, lanes_of
 
 # A block of this size and the arrays made from it stay in a processor's cache.
 BLOCK_BYTES = 256 * 1024
 
 
-def _folding(separators: bytes, lower: bool = True) -> bytes:
-    """A translation table that turns separators into spaces, and A-Z into a-z if ``lower``."""
-    table = bytes.maketrans(separators, b" " * len(separators))
-    return table.lower() if lower else table
+def _folding(separators: bytes) -> bytes:
+    """A translation table that turns separators into spaces, and A-Z into a-z."""
+    return bytes.maketrans(separators, b" " * len(separators)).lower()
 
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 # Ways to cut a text into words. All non-ASCII characters count as letters.
-AS_WRITTEN = _folding(WHITE_SPACE.encode(), lower=False)
 LOWER_NON_SPACE = _folding(WHITE_SPACE.encode())
 LOWER_ALPHANUMERIC = _folding(bytes(code for code in range(128) if not chr(code).isalnum()))
 
@@ -55,6 +53,10 @@ class Words:
         """The hash of each word."""
         return hash_spans(self.joined, self.offsets[:-1], self.offsets[1:] - 1)
 
+    def first_bytes(self) -> np.ndarray:
+        """The eight bytes from the start of each word, as one little-endian number."""
+        return lanes_of(self.joined.tobytes())[self.offsets[:-1]]
+
     def original_span(self, first: int, end: int) -> tuple[int, int]:
         """The block's bytes from the start of word ``first`` to the end of word ``end - 1``."""
         last_length = self.offsets[end] - self.offsets[end - 1] - 1
@@ -70,9 +72,9 @@ class TextBlock:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.RecordBatch) -> "TextBlock":
-        """View the column ``text`` without copying it. A null text is empty."""
-        texts = rows["text"].cast(pa.large_binary()).fill_null(b"")
+    def of(cls, rows: pa.RecordBatch, column: str = "text") -> "TextBlock":
+        """View a column of texts without copying it. A null text is empty."""
+        texts = rows[column].cast(pa.large_binary()).fill_null(b"")
         _, offsets, data = texts.buffers()
         offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
         data = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]

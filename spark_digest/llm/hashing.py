@@ -40,9 +40,13 @@ def combine(first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
     return mix(first * _P1 + second)
 
 
+def lanes_of(content: bytes) -> np.ndarray:
+    """For each position, the eight bytes from there as one little-endian number."""
+    return np.ndarray(len(content) + 1, "<u8", content + bytes(8), strides=(1,))
+
+
 def _hash_short(content: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    lanes = np.ndarray(len(content) + 1, "<u8", content + bytes(8), strides=(1,))
-    lengths = ends - starts
+    lanes, lengths = lanes_of(content), ends - starts
     state = lengths.astype(np.uint64) + _P5 + SEED
     for done in range(0, _STRIPE_BYTES - 8, 8):
         rows = np.flatnonzero(lengths >= done + 8)
