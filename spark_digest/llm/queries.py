@@ -4,17 +4,24 @@ The tables are ``documents`` (doc_id, text and any other columns), ``benchmark``
 and ``labels`` (doc_id, toxic). Bulky outputs are reported as checksums.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_digest.llm.decontamination import find_contamination
 from spark_digest.llm.documents import one_per_id, texts_of
 from spark_digest.llm.exact_dedup import comparable_text, find_exact_duplicates
 from spark_digest.llm.packing import PackingOptions, pack_pieces
+from spark_digest.llm.passage_dedup import remove_similar_passages
 from spark_digest.llm.sharding import assign_shards
 from spark_digest.llm.simhash import find_near_duplicates
+from spark_digest.llm.spans import total_length
+from spark_digest.llm.suffix_dedup import remove_repeats
+from spark_digest.llm.surrogates import replace_entities
 from spark_digest.llm.token_counts import UnigramVocabulary, count_tokens
 from spark_digest.llm.tokenizing import token_pieces
+from spark_digest.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
 from spark_digest.llm.vocabularies import read_tokenizer_file
 from spark_digest.plans.partitioning import shuffle_join
 
@@ -24,14 +31,29 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 N_SHARDS = 16
 
+# The session setting with the key for surrogates, and the public key that trials get without it.
+SURROGATE_KEY_SETTING = "spark.digest.surrogateSecret"
+TRIAL_KEY = "public trial key"
+
+log = logging.getLogger(__name__)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``, with all its columns."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def surrogate_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its text with personal data replaced by surrogates, and where they stand."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_KEY)
+    if key == TRIAL_KEY:
+        log.warning("%s is unset, so anyone can test guesses of real values", SURROGATE_KEY_SETTING)
+    replaced = replace_entities(read_table(spark, sf_dir, "documents"), key.encode())
+    return replaced.withColumn("n_replaced", F.array_size("surrogates").cast("bigint"))
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document: how many of its words lie in 13-word windows of the benchmark, and where."""
+    """Per document: how many of its words lie in 13-word windows of which benchmark items."""
     found = find_contamination(
         read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark")
     )
@@ -43,16 +65,53 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.array_size("item_ids").cast("bigint").alias("n_items"),
         F.sha2(item_list, 256).alias("items_sha256"),
         "contaminated",
+    )
+
+
+def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: what is left without the 100-byte strings that also occur earlier."""
+    return remove_repeats(read_table(spark, sf_dir, "documents"), min_bytes=100).select(
+        "doc_id",
+        "n_bytes",
+        total_length(F.col("spans")).alias("n_removed"),
+        F.array_size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
         "spans",
     )
 
 
+def similar_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its text without passages of 50 words or more that nearly repeat earlier ones."""
+    cut = remove_similar_passages(read_table(spark, sf_dir, "documents"))
+    sources = F.sort_array(F.array_distinct("passages.source_id"))
+    return cut.select("doc_id", "n_removed", sources.alias("source_doc_ids"), "passages", "text")
+
+
 def unigram_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its bytes, and its tokens under the best segmentation into 32,000 pieces."""
     vocabulary = UnigramVocabulary.from_sentencepiece(read_tokenizer_file(COUNTING_TOKENIZER))
     return count_tokens(read_table(spark, sf_dir, "documents"), vocabulary)
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: how likely it is toxic, and whether its label was held out of training."""
+    scores = score_toxicity(read_table(spark, sf_dir, "documents"), toxicity_model(spark, sf_dir))
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return scores.select(
+        "doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The classifier learned from two thirds of the folder's labels; the rest can measure it."""
+    labels = read_table(spark, folder, "labels").where(~_is_held_out())
+    return fit_toxicity(read_table(spark, folder, "documents"), labels)
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: which of the texts that equal it apart from white space stays."""
     documents = read_table(spark, sf_dir, "documents")
