@@ -21,6 +21,7 @@ from spark_digest.llm.blocks import LOWER_ALPHANUMERIC, TextBlock, text_blocks
 from spark_digest.llm.documents import texts_of, with_text
 from spark_digest.llm.hashing import combine, mix
 from spark_digest.plans.lineage import Stage
+from spark_digest.sources.filesystem import literal
 
 THRESHOLD = 0.7
 
@@ -93,7 +94,7 @@ class ToxicityModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
         """Read what :meth:`save` wrote."""
-        [(hash_bits, coordinates, weights)] = spark.read.parquet(path).collect()
+        [(hash_bits, coordinates, weights)] = spark.read.parquet(literal(path)).collect()
         return cls(hash_bits, np.array(coordinates, np.int64), np.array(weights, float))
 
 

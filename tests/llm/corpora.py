@@ -70,3 +70,10 @@ def by_id(result: DataFrame, *columns: str) -> dict:
     rows = result.select("doc_id", *columns).collect()
     assert len({row[0] for row in rows}) == len(rows)
     return {row[0]: row[1:] if len(columns) > 1 else row[1] for row in rows}
+
+
+def kept_ids(kept: DataFrame, documents: DataFrame) -> list[int | None]:
+    """The ids of the rows that a filter kept, after checking that it changed none of them."""
+    rows = kept.collect()
+    assert kept.dtypes == documents.dtypes and set(rows) <= set(documents.collect())
+    return sorted((row.doc_id for row in rows), key=lambda doc_id: (doc_id is None, doc_id))
