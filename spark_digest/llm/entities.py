@@ -7,6 +7,7 @@ from typing import NamedTuple
 from spark_digest.llm.names import FAMILY, TITLES, UNMARKED
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+_CARD = r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|3[0-9]{3} [0-9]{6} [0-9]{5}"
 _IDENTIFIER = re.compile(
     "|".join(
         [
@@ -15,11 +16,12 @@ _IDENTIFIER = re.compile(
             r"\b(?:AKIA|gh[opsu]_|sk[-_])(?P<access_key>(?a:[\w-]){16,})",
             r"\b(?P<iban>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)\b",
             rf"(?<![\w.])(?P<ip>{_OCTET}(?:\.{_OCTET}){{3}})(?!\.?\w)",
-            r"(?<![\w+])(?P<card>[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|3[0-9]{3} [0-9]{6} [0-9]{5})\b",
+            rf"(?<![\w+])(?P<card>{_CARD})\b",
             r"(?<![\w-])(?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])",
             r"(?:(?<![\w-])|(?<=\+1)|(?<=1-))"
             r"(?P<phone>(?:\([0-9]{3}\)\W{0,4}|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})(?![\w-])",
-            r"(?<!\w)\+(?:[17]|[2-9][0-9]{1,2}?)[ .-]?(?P<world_phone>[0-9](?:[ .-]?[0-9]){6,11})\b",
+            r"(?<!\w)\+(?:[17]|[2-9][0-9]{1,2}?)[ .-]?"
+            r"(?P<world_phone>[0-9](?:[ .-]?[0-9]){6,11})\b",
         ]
     )
 )
@@ -46,7 +48,7 @@ class Mention(NamedTuple):
 
 
 def find_mentions(text: str, given_names: Mapping[str, str]) -> list[Mention]:
-    """All mentions in a text, in order. Of overlapping ones the first, and then the longest, stays."""
+    """All mentions in a text, in order. Of overlapping ones the first, then the longest, stays."""
     found = [*_identifiers(text), *_names(text, given_names)]
     mentions: list[Mention] = []
     for mention in sorted(found, key=lambda mention: (mention.start, -mention.end)):

@@ -33,7 +33,7 @@ def with_group_facts(rows: DataFrame, key: Sequence[str], **least: Column) -> Da
 
 
 def component_roots(links: DataFrame) -> DataFrame:
-    """Connected components of a table of node pairs, as ``node`` and its component's least ``root``.
+    """Connected components of a table of pairs, as ``node`` and its component's least ``root``.
 
     A root has no row of its own. Large-star and small-star steps alternate until every component
     is a star (Kiveris et al., 2014), which takes a logarithmic number of passes even for a chain.

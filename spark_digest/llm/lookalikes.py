@@ -11,7 +11,8 @@ from spark_digest.llm.entities import iban_remainder, luhn_sum
 from spark_digest.llm.names import FAMILY, GENDERED_ENDINGS, SOUNDS, script_of
 
 _VOWELS = "aeiou"
-_ASCII_CLASSES = (string.digits, _VOWELS, "".join(c for c in string.ascii_lowercase if c not in _VOWELS))
+_CONSONANTS = "".join(c for c in string.ascii_lowercase if c not in _VOWELS)
+_ASCII_CLASSES = (string.digits, _VOWELS, _CONSONANTS)
 _HEX = "0123456789abcdef"
 
 # From this attempt on, a draw may stray further from the original to find a free value.
@@ -41,7 +42,8 @@ class Lookalikes:
             country, account = value[:2], _alike(value[4:], random)
             return f"{country}{98 - iban_remainder(country + '00' + account):02}{account}"
         if kind == "ssn":
-            return f"{random.randint(1, 665):03}{random.randint(1, 99):02}{random.randint(1, 9999):04}"
+            area, group, serial = (random.randint(1, most) for most in (665, 99, 9999))
+            return f"{area:03}{group:02}{serial:04}"
         if kind == "secret" and not value.isdigit() and set(value) <= set(_HEX):
             return "".join(random.choices(_HEX, k=len(value)))
         return _alike(value, random)
@@ -64,7 +66,8 @@ class Lookalikes:
         if script not in SOUNDS:
             return _alike(name + name[0] * (attempt // _LOOSER_FROM), random)
         consonants, vowels, endings = SOUNDS[script]
-        syllables = [random.choice(consonants) + random.choice(vowels) for _ in range(2 + attempt // 2)]
+        count = 2 + attempt // 2
+        syllables = [random.choice(consonants) + random.choice(vowels) for _ in range(count)]
         kept = next((end for end in GENDERED_ENDINGS if role == FAMILY and name.endswith(end)), "")
         return "".join(syllables) + endings.get(role, random.choice(consonants) + kept)
 

@@ -95,7 +95,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             "sequence_id",
             "length",
             F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"),
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
         )
     )
 

@@ -60,7 +60,8 @@ class Parser:
         A text's last phrase has no closing trigger and ends with the text.
         """
         triggers = self.triggers(data)
-        triggers = triggers[triggers + self.width <= offsets[np.searchsorted(offsets, triggers, "right")]]
+        text_ends = offsets[np.searchsorted(offsets, triggers, "right")]
+        triggers = triggers[triggers + self.width <= text_ends]
         starts = np.sort(np.concatenate([offsets[:-1][np.diff(offsets) > 0], triggers + 1]))
         owners = np.searchsorted(offsets, starts, "right") - 1
         following = np.append(starts, len(data))[1:]

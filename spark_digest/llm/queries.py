@@ -81,7 +81,7 @@ def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def similar_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document: its text without passages of 50 words or more that nearly repeat earlier ones."""
+    """Per document: its text without passages of 50 words or more that nearly repeat others."""
     cut = remove_similar_passages(read_table(spark, sf_dir, "documents"))
     sources = F.sort_array(F.array_distinct("passages.source_id"))
     return cut.select("doc_id", "n_removed", sources.alias("source_doc_ids"), "passages", "text")
@@ -141,7 +141,7 @@ def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document: its place in 16 shards of near-equal bytes, in which equal texts are adjacent."""
+    """Per document: its place in 16 shards of near-equal bytes, with equal texts adjacent."""
     records = texts_of(read_table(spark, sf_dir, "documents")).select(
         "doc_id",
         (F.octet_length("text").cast("bigint") + 1).alias("size"),

@@ -11,7 +11,7 @@ The number of ranges, and so all that is broadcast or sorted in one task, is a s
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spark_digest.llm.documents import one_per_id
@@ -53,8 +53,9 @@ def assign_shards(
     levels, ranges = _subdivide(keys.rows, limit)
     keys.discard()
 
-    placed = reduce(_descend, levels, rows).join(F.broadcast(_deal(ranges, n_shards, total)), "range")
-    slot = F.col("first_slot") + F.row_number().over(Window.partitionBy("range").orderBy("place")) - 1
+    shards = _deal(ranges, n_shards, total)
+    placed = reduce(_descend, levels, rows).join(F.broadcast(shards), "range")
+    slot = F.col("first_slot") + F.row_number().over(_in_range()) - 1
     record = F.col("record").withField("shard", F.col("shard")).withField("slot", slot)
     return placed.select(record.alias("record")).select("record.*")
 
@@ -105,7 +106,7 @@ def _splitters(keys: DataFrame, overfull: DataFrame, limit: float, seed: int) ->
         .groupBy("range", "part_size", "place")
         .agg(F.sum("weight").alias("weight"))
     )
-    middle = F.sum("weight").over(Window.partitionBy("range").orderBy("place")) - F.col("weight") / 2
+    middle = F.sum("weight").over(_in_range()) - F.col("weight") / 2
     return (
         cuts.withColumn("quantile", F.floor(middle / F.col("part_size")))
         .groupBy("range", "quantile")
@@ -115,6 +116,10 @@ def _splitters(keys: DataFrame, overfull: DataFrame, limit: float, seed: int) ->
     )
 
 
+def _in_range() -> WindowSpec:
+    return Window.partitionBy("range").orderBy("place")
+
+
 def _descend(rows: DataFrame, splitters: DataFrame) -> DataFrame:
     """Move rows into the parts of their range. A range is named by its path from the first."""
     passed = F.filter("splitters", lambda splitter: splitter <= F.col("place"))

@@ -41,7 +41,9 @@ _FRAGMENTS = "key bigint, doc_id bigint, start int, text binary"
 _SUFFIXES_AT_ONCE = 100_000
 
 
-def remove_repeats(documents: DataFrame, min_bytes: int = 100, hot_records: int = 1024) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, min_bytes: int = 100, hot_records: int = 1024
+) -> DataFrame:
     """Remove every byte that lies in a string of ``min_bytes`` that also starts earlier.
 
     Earlier means in a document with a smaller id, or before it in the same one. Strings never
@@ -145,7 +147,8 @@ def _fetch_fragments(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield _fragments(block, *(column[~is_hot] for column in (keys, rows, starts, lengths)))
         if is_hot.any():
             counts = lengths[is_hot] - depth + 1
-            yield _single_strings(block, rows[is_hot].repeat(counts), ranges(starts[is_hot], counts), depth)
+            places = rows[is_hot].repeat(counts), ranges(starts[is_hot], counts)
+            yield _single_strings(block, *places, depth)
 
 
 def _fragments(
@@ -167,7 +170,7 @@ def _single_strings(
     rows, starts = rows[order], starts[order]
     content, begins = block.data.tobytes(), block.offsets[rows] + starts
     first_at: dict[bytes, int] = {}
-    is_first = np.array([first_at.setdefault(content[a : a + depth], a) == a for a in begins.tolist()])
+    is_first = begins == [first_at.setdefault(content[a : a + depth], a) for a in begins.tolist()]
     keys = hash_spans(block.data, begins, begins + depth).view(np.int64)
     return _fragments(block, keys + ~is_first * block.ids[rows], rows, starts, is_first * depth)
 
@@ -178,7 +181,8 @@ def _sort_bucket(parser: Parser, fragments: pa.Table) -> pa.Table:
     bucket = TextBlock.of(rows)
     key_starts = np.append(np.flatnonzero(starts_run(rows["key"].to_numpy())), len(rows))
     slices = slices_by_size(key_starts, int(_SUFFIXES_AT_ONCE / parser.mean_gap))
-    return pa.concat_tables(_repeats_in(parser, bucket.slice(*key_starts[[a, b]])) for a, b in slices)
+    parts = (bucket.slice(key_starts[first], key_starts[end]) for first, end in slices)
+    return pa.concat_tables(_repeats_in(parser, part) for part in parts)
 
 
 def _repeats_in(parser: Parser, fragments: TextBlock) -> pa.Table:

@@ -47,7 +47,7 @@ def replace_entities(
 
     A null text becomes empty, a text without entities is unchanged, and a long one is handled
     whole. If two entities draw the same surrogate, the lesser keeps it. Rows without an id are left
-    out, rows that share one count once, and other columns are ignored. An empty table gives no rows.
+    out, rows that share one count once, and other columns are ignored. No rows give no rows.
     """
     texts = texts_of(one_per_id(documents))
     with Stage.write(find_entities(texts, given_names) if mentions is None else mentions) as found:
@@ -81,13 +81,15 @@ def find_entities(documents: DataFrame, given_names: Mapping[str, str] = GIVEN_N
 
 
 def _assign(mentions: DataFrame, lookalikes: Lookalikes) -> list[Stage]:
-    """Give each distinct entity a ``surrogate`` of its own, and return the table of each attempt."""
+    """Give each distinct entity a ``surrogate`` of its own, and return each attempt's table."""
     if not lookalikes.key:
         raise ValueError("The key must not be empty")
     rounds: list[Stage] = []
     with Stage.write(mentions.select(*_ENTITY).distinct()) as entities:
         for attempt in range(MAX_ATTEMPTS):
-            waiting = entities.rows.join(_union(rounds), _ENTITY, "anti") if rounds else entities.rows
+            waiting = entities.rows
+            if rounds:
+                waiting = waiting.join(_union(rounds), _ENTITY, "anti")
             draws = waiting.mapInArrow(
                 partial(_draw_batches, lookalikes, attempt),
                 "kind string, role string, value string, surrogate string",
@@ -129,7 +131,7 @@ def _edit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _edit(content: bytes, edits: list[dict] | None) -> tuple[str, list[tuple[int, int, str]]]:
-    """The text with its ordered edits made, and their places in it. Overlapping ones are skipped."""
+    """The text with its ordered edits made, and their places. Overlapping ones are skipped."""
     text, parts, surrogates, done, length = content.decode(errors="replace"), [], [], 0, 0
     for start, end, kind, surrogate in map(dict.values, edits or ()):
         if start >= done:

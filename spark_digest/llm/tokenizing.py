@@ -17,6 +17,8 @@ from spark_digest.llm.vocabularies import WordMemo
 
 ID_BYTES = 4
 
+Encoder = Callable[[bytes], bytes]
+
 _PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -80,7 +82,7 @@ def token_pieces(
     return texts_of(one_per_id(documents)).mapInArrow(task, from_arrow_schema(_PIECES))
 
 
-def text_encoder(tokenizer_json: bytes) -> Callable[[bytes], bytes]:
+def text_encoder(tokenizer_json: bytes) -> Encoder:
     """A function from UTF-8 text to packed ids, equal to the tokenizer's own.
 
     Where the tokenizer is known to treat every word alone, each distinct word is encoded once.
@@ -90,15 +92,17 @@ def text_encoder(tokenizer_json: bytes) -> Callable[[bytes], bytes]:
     tokenizer.no_padding()
 
     def encode(text: bytes) -> bytes:
-        return _packed(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+        decoded = text.decode(errors="replace")
+        return _packed(tokenizer.encode(decoded, add_special_tokens=False).ids)
 
     same_steps = all(spec[step] == known for step, known in _WORD_BY_WORD_STEPS.items())
-    if same_steps and all(re.fullmatch(r"<\S+", added["content"]) for added in spec["added_tokens"]):
+    added = [token["content"] for token in spec["added_tokens"]]
+    if same_steps and all(re.fullmatch(r"<\S+", token) for token in added):
         return _word_by_word(tokenizer, encode)
     return encode
 
 
-def _word_by_word(tokenizer: Tokenizer, encode: Callable[[bytes], bytes]) -> Callable[[bytes], bytes]:
+def _word_by_word(tokenizer: Tokenizer, encode: Encoder) -> Encoder:
     """Plain words go straight to the model, since the steps before it cost more than it does."""
     letters = re.findall(f"[{_LETTERS}]", bytes(range(256)).decode("latin-1"))
     spelling = {ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters}

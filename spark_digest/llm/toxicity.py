@@ -25,6 +25,7 @@ from spark_digest.sources.filesystem import literal
 
 THRESHOLD = 0.7
 
+_STATE = "coordinate bigint, z float, root_n float"
 _PAIR_DISTANCES = (1, 2)
 _STEM_BYTES = (4, 5, 6, 7)
 
@@ -72,7 +73,8 @@ class ToxicityModel:
 
     def score(self, spark: SparkSession, text: Column) -> Column:
         """The probability that a text is toxic. A null or empty text gets the intercept's."""
-        shipped, hash_bits = spark.sparkContext.broadcast((self.coordinates, self.weights)), self.hash_bits
+        shipped = spark.sparkContext.broadcast((self.coordinates, self.weights))
+        hash_bits = self.hash_bits
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -88,7 +90,7 @@ class ToxicityModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new Parquet folder."""
-        row = {"hash_bits": [self.hash_bits], "coordinates": [self.coordinates], "weights": [self.weights]}
+        row = {name: [value] for name, value in vars(self).items()}
         spark.createDataFrame(pa.table(row)).write.parquet(path)
 
     @classmethod
@@ -121,11 +123,12 @@ def fit_toxicity(
             stage.rows.withColumn("turn", F.xxhash64("doc_id", "text"))
             .withColumn("shard", F.pmod("turn", F.lit(n_shards)))
             .groupBy("shard")
-            .applyInArrow(
-                lambda shard: _learn(shard, options, passes), "coordinate bigint, z float, root_n float"
-            )
+            .applyInArrow(lambda shard: _learn(shard, options, passes), _STATE)
             .groupBy("coordinate")
-            .agg((_exact_sum("z") / n_shards).alias("z"), (_exact_sum("root_n") / F.count("*")).alias("root_n"))
+            .agg(
+                (_exact_sum("z") / n_shards).alias("z"),
+                (_exact_sum("root_n") / F.count("*")).alias("root_n"),
+            )
             .where(F.abs("z") > options.l1 * passes)
             .toArrow()
             .sort_by("coordinate")
@@ -145,7 +148,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return texts_of(documents).select("doc_id", score.alias("score"))
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows that score below the threshold, with all their columns. Each row is judged alone."""
     return documents.where(model.score(documents.sparkSession, F.col("text")) < threshold)
 
@@ -182,7 +187,9 @@ def _features(
     return rows, cells & (2**hash_bits - 1), np.sqrt(np.minimum(rates, 1))
 
 
-def _margins(block: TextBlock, hash_bits: int, weights: np.ndarray, is_used: np.ndarray) -> np.ndarray:
+def _margins(
+    block: TextBlock, hash_bits: int, weights: np.ndarray, is_used: np.ndarray
+) -> np.ndarray:
     rows, coordinates, values = _features(block, hash_bits, is_used)
     return weights[-1] + np.bincount(rows, weights[coordinates] * values, len(block.rows))
 

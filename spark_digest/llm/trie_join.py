@@ -58,7 +58,7 @@ def close_pairs(
 
 
 def _descend(rows: DataFrame, depth: int, budget: int) -> DataFrame:
-    """Replace each node pair by the pairs of its descendants at ``depth`` that are within budget."""
+    """Replace each node pair by the pairs of descendants at ``depth`` that are within budget."""
     below = BITS - depth
     branches = F.sequence(F.lit(0).cast("bigint"), F.lit(2**_LEVELS_PER_STEP - 1))
     flips = F.col("flips").bitwiseOR(F.shiftleft("branch", below))
@@ -106,7 +106,7 @@ def _walk(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Walk node pairs down to their leaves, and yield the indexes of those that are close.
 
-    A node is a range of sorted leaves. A column of ``pairs`` holds two ranges and the errors so far.
+    A node is a range of sorted leaves. A column of ``pairs`` holds two ranges and their errors.
     """
     zeros_before = np.zeros((BITS, len(leaves) + 1), np.int32)
     for level in range(depth, BITS):

@@ -9,7 +9,9 @@ from tests.building import table_of
 _SYLLABLES = "an be ció dé el fu ga ho ís ja ko lü me no ña pe qui ra su te".split()
 
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING = "`a.b` bit bits count fingerprint length rank row score shard size slot spans word".split()
+CLASHING = """
+    `a.b` bit bits count fingerprint length rank row score shard size slot spans word
+""".split()
 
 
 def words(random: Random, count: int) -> list[str]:

@@ -10,7 +10,8 @@ from spark_digest.llm.prefix_free import Parser, suffix_order
 from spark_digest.llm.suffix_dedup import remove_repeats
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, edited, no_documents, odd_documents, prose
 
-REPETITIVE = st.lists(st.sampled_from([b"a", b"ab", b"\0", b"abracadabra", b"\xff\0z"]), max_size=30)
+MOTIFS = [b"a", b"ab", b"\0", b"abracadabra", b"\xff\0z"]
+REPETITIVE = st.lists(st.sampled_from(MOTIFS), max_size=30)
 
 
 def without_repeats(texts: dict[int, str | None], length: int) -> dict[int, tuple]:
@@ -50,7 +51,8 @@ def test_dictionary_and_parse_combine_into_the_suffix_array(texts, depth):
 def test_the_removed_bytes_are_those_of_a_brute_force_search(spark, length, hot_records):
     random = Random(length)
     source, footer = prose(random, 300), prose(random, 25)
-    texts = [source, source, "x" * 99, "x" * 100, "x" * 350, "ab€" * 90, source[:50], source[50:100]]
+    texts = [source, source, "x" * 99, "x" * 100, "x" * 350, "ab€" * 90]
+    texts += [source[:50], source[50:100]]
     texts += [edited(random, source, 10) for _ in range(20)]
     texts += [f"{n}{'0123456789'.join('abcdefghijk')[:n]}!" for n in range(97, 104)]
     for _ in range(300):
