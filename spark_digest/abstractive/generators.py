@@ -19,11 +19,34 @@ Generator = Callable[[Sequence[str], int], Sequence[str]]
 DEFAULT_TASK = "summarize:"
 
 
+@dataclass(frozen=True)
+class InputLimit:
+    """A model reads ``max_tokens`` at once, as counted by the function that is loaded."""
+
+    max_tokens: int
+    load_counter: Callable[[], Callable[[str], int]]
+
+
+def load_token_counter(folder: str) -> Callable[[str], int]:
+    """A function that counts a prompt's tokens under the folder's ``tokenizer.json``."""
+    tokenizer = _load_tokenizer(folder)
+    return lambda prompt: len(tokenizer.encode(prompt))
+
+
+def _load_tokenizer(folder: str) -> Any:
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(f"{folder}/tokenizer.json")
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 @dataclass(frozen=True)
 class LeadingWords:
     """A stand-in, not a trained model: it answers with the first words after the task prefix.
 
-    Use it to try out a job where no weights are at hand, or as the baseline to beat.
+    Use it to try out batch inference where no weights are at hand. Its answers are no summaries.
     """
 
     task: str = DEFAULT_TASK
@@ -35,13 +58,17 @@ class LeadingWords:
 
 @dataclass(frozen=True)
 class OnnxTextToText:
-    """Greedy decoding with an encoder-decoder model, such as T5, exported to ONNX."""
+    """Greedy decoding with an encoder-decoder model, such as T5, exported to ONNX.
+
+    Prompts are never truncated. Those of similar length share a batch of about ``batch_tokens``.
+    """
 
     tokenizer: Any
     encoder: Any
     decoder: Any
     pad_token: str = "<pad>"
     end_token: str = "</s>"
+    batch_tokens: int = 4096
 
     @classmethod
     def load(cls, folder: str, threads: int = 1) -> "OnnxTextToText":
@@ -50,35 +77,39 @@ class OnnxTextToText:
         The folder must exist on every executor; ``spark-submit --archives`` puts it there. Give
         the model as many ``threads`` as a task has cores.
         """
-        try:
-            from onnxruntime import InferenceSession, SessionOptions
-            from tokenizers import Tokenizer
-        except ImportError as error:
-            raise ImportError("ONNX models need the packages onnxruntime and tokenizers") from error
+        from onnxruntime import InferenceSession, SessionOptions
+
         options = SessionOptions()
         options.intra_op_num_threads = threads
         return cls(
-            Tokenizer.from_file(f"{folder}/tokenizer.json"),
+            _load_tokenizer(folder),
             InferenceSession(f"{folder}/encoder_model.onnx", options),
             InferenceSession(f"{folder}/decoder_model.onnx", options),
         )
 
     def __call__(self, prompts: Sequence[str], max_output_length: int) -> list[str]:
+        encoded = [encoding.ids for encoding in self.tokenizer.encode_batch(list(prompts))]
+        waiting, answers = sorted(range(len(prompts)), key=lambda n: -len(encoded[n])), {}
+        while waiting:
+            count = max(1, self.batch_tokens // len(encoded[waiting[0]]))
+            batch, waiting = waiting[:count], waiting[count:]
+            answers |= zip(batch, self._answer([encoded[n] for n in batch], max_output_length))
+        return [answers[n] for n in range(len(prompts))]
+
+    def _answer(self, prompts: list[list[int]], max_output_length: int) -> list[str]:
+        """Decode one batch, longest prompt first. A finished answer leaves the batch."""
         pad, end = (self.tokenizer.token_to_id(token) for token in (self.pad_token, self.end_token))
-        self.tokenizer.no_truncation()
-        self.tokenizer.enable_padding(pad_id=pad, pad_token=self.pad_token)
-        encodings = self.tokenizer.encode_batch(list(prompts))
-        ids = np.array([encoding.ids for encoding in encodings], np.int64)
-        mask = np.array([encoding.attention_mask for encoding in encodings], np.int64)
+        width = len(prompts[0])
+        ids = np.array([prompt + [pad] * (width - len(prompt)) for prompt in prompts], np.int64)
+        mask = np.array([np.arange(width) < len(prompt) for prompt in prompts], np.int64)
         inputs = {"input_ids": ids, "attention_mask": mask}
         [states] = self.encoder.run(["last_hidden_state"], inputs)
-        context = {"encoder_hidden_states": states, "encoder_attention_mask": mask}
-
-        answers = np.full((len(prompts), 1), pad, np.int64)
-        ended = np.zeros(len(prompts), bool)
-        while answers.shape[1] <= max_output_length and not ended.all():
-            [logits] = self.decoder.run(["logits"], {"input_ids": answers, **context})
-            next_ids = np.where(ended, pad, logits[:, -1].argmax(axis=1))
-            answers = np.column_stack([answers, next_ids])
-            ended |= next_ids == end
+
+        answers = np.full((len(prompts), max_output_length + 1), pad, np.int64)
+        rows, length = np.arange(len(prompts)), 1
+        while length <= max_output_length and len(rows):
+            context = {"encoder_hidden_states": states[rows], "encoder_attention_mask": mask[rows]}
+            [logits] = self.decoder.run(["logits"], context | {"input_ids": answers[rows, :length]})
+            answers[rows, length] = logits[:, -1].argmax(axis=1)
+            rows, length = rows[answers[rows, length] != end], length + 1
         return self.tokenizer.decode_batch(answers.tolist(), skip_special_tokens=True)

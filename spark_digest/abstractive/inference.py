@@ -1,18 +1,19 @@
 """Run a text-to-text model over a whole table, and compare its summaries with extractive ones."""
 
 from collections.abc import Callable, Iterator
-from functools import cache, reduce
+from functools import cache, partial, reduce
+from itertools import pairwise
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spark_digest.abstractive.generators import DEFAULT_TASK, Generator
+from spark_digest.abstractive.generators import DEFAULT_TASK, Generator, InputLimit
 from spark_digest.functions import text
 from spark_digest.model import IdfModel
 from spark_digest.operators.summaries import summarize
 from spark_digest.operators.text import clean_whitespace, document_lemmas
-from spark_digest.plans.lineage import cut_lineage
+from spark_digest.plans.lineage import Stage, cut_lineage, stored
 from spark_digest.plans.partitioning import by_document, shuffle_join
 from spark_digest.plans.workers import ship_with_tasks
 
@@ -20,6 +21,9 @@ ship_with_tasks(__name__)
 
 DEFAULT_OUTPUT_LENGTH = 600
 
+# The answers for the passages of one text are kept so short that this many fit the next prompt.
+_ANSWERS_PER_PROMPT = 4
+
 
 def batch_inference(
     documents: DataFrame,
@@ -58,37 +62,34 @@ def batch_inference(
 def summarize_abstractive(
     documents: DataFrame,
     load_generator: Callable[[], Generator],
+    limit: InputLimit,
     task: str = DEFAULT_TASK,
     max_output_length: int = DEFAULT_OUTPUT_LENGTH,
-    passage_words: int = 2400,
 ) -> DataFrame:
     """A free-text ``summary`` of every document, however long, from a model with a limited input.
 
-    A document of more than ``passage_words`` words is cut into passages, which are spread over the
-    cluster. Their summaries are joined and summarized again until one passage is left, so the
-    model reads all of the text. ``n_passes`` says how often that was; blank text gives null and 0.
+    A document whose prompt would exceed the model's ``limit`` is cut into passages that fit, which
+    are spread over the cluster. Their summaries are joined and summarized again until one passage
+    is left, so the model reads all of the text and no prompt is truncated. ``n_passes`` says how
+    often that was; blank text gives null and 0.
     """
-    if passage_words < 2 * max_output_length:
-        raise ValueError("passage_words must be at least twice max_output_length")
-
-    finished = []
+    ask = partial(batch_inference, load_generator=load_generator, task=task)
+    partial_length = max(1, min(max_output_length, limit.max_tokens // _ANSWERS_PER_PROMPT))
+    is_whole, finished, most_passages = F.col("n_passages") == 1, [], None
     pending = documents.select("doc_id", "text")
-    most_passages = None
-    while most_passages != 1:
-        passages = by_document(_passages(pending, passage_words), ["doc_id", "passage_no"])
-        answers = batch_inference(passages, load_generator, task, max_output_length)
-        answers = cut_lineage(answers.drop("prompt"))
-
-        n_passes = F.when(F.col("summary").isNull(), 0).otherwise(len(finished) + 1)
-        is_whole = F.col("n_passages") == 1
-        finished.append(answers.where(is_whole).withColumn("n_passes", n_passes))
-        pending = _joined_answers(answers.where(~is_whole))
-
-        [(left,)] = answers.agg(F.coalesce(F.max("n_passages"), F.lit(1))).collect()
-        if most_passages is not None and left >= most_passages:
-            raise ValueError("The model's answers exceed max_output_length, so texts never shrink")
-        most_passages = left
-    return reduce(DataFrame.union, finished).select("doc_id", "n_passes", "summary")
+    while True:
+        with Stage.write(_passages(pending, limit, task), most=F.max("n_passages")) as stage:
+            left = stage.totals["most"] or 1
+            if most_passages is not None and left >= most_passages:
+                raise ValueError("The model's answers exceed their limit, so texts never shrink")
+            passages, most_passages = by_document(stage.rows, ["doc_id", "passage_no"]), left
+            final = ask(passages.where(is_whole), max_output_length=max_output_length)
+            n_passes = F.when(F.col("summary").isNull(), 0).otherwise(len(finished) + 1)
+            finished.append(stored(final.select("doc_id", n_passes.alias("n_passes"), "summary")))
+            if left == 1:
+                return reduce(DataFrame.union, finished)
+            answers = ask(passages.where(~is_whole), max_output_length=partial_length)
+            pending = stored(_joined_answers(answers))
 
 
 def _joined_answers(answers: DataFrame) -> DataFrame:
@@ -97,21 +98,38 @@ def _joined_answers(answers: DataFrame) -> DataFrame:
     return answers.groupBy("doc_id").agg(F.array_join(in_order, " ").alias("text"))
 
 
-def _passages(documents: DataFrame, passage_words: int) -> DataFrame:
-    """Cut each text into the fewest passages that fit, of about equal length; at least one."""
-    words = F.col("words")
-    n_passages = F.ceil(F.size(words) / passage_words).cast("int")
-    length = F.ceil(F.size(words) / n_passages).cast("int")
-    passages = F.transform(
-        F.sequence(F.lit(0), n_passages - 1),
-        lambda number: F.array_join(F.slice(words, number * length + 1, length), " "),
-    )
-    tokens = text.token_array(text.tidy_whitespace(F.coalesce("text", F.lit(""))))
-    return documents.select("doc_id", tokens.alias("words")).select(
-        "doc_id", n_passages.alias("n_passages"), F.posexplode(passages).alias("passage_no", "text")
+def _passages(documents: DataFrame, limit: InputLimit, task: str) -> DataFrame:
+    """Cut each text into passages of about equal length whose prompts fit; at least one."""
+
+    @F.pandas_udf("array<string>")
+    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        count = limit.load_counter()
+
+        def fitting(passage: str) -> list[str]:
+            needed = -(-count(f"{task} {passage}") // limit.max_tokens)
+            if needed <= 1:
+                return [passage]
+            return [piece for part in _even_parts(passage, needed) for piece in fitting(part)]
+
+        return (texts.map(fitting) for texts in batches)
+
+    passages = cut.asNondeterministic()(text.tidy_whitespace(F.coalesce("text", F.lit(""))))
+    return documents.select("doc_id", passages.alias("passages")).select(
+        "doc_id",
+        F.size("passages").alias("n_passages"),
+        F.posexplode("passages").alias("passage_no", "text"),
     )
 
 
+def _even_parts(passage: str, count: int) -> list[str]:
+    """Cut between words, or within one if there is no other."""
+    if len(passage) < 2:
+        raise ValueError("The model's input limit leaves no room for text after the task prefix")
+    joint, units = (" ", passage.split(" ")) if " " in passage else ("", passage)
+    cuts = sorted({len(units) * n // count for n in range(count + 1)})
+    return [joint.join(units[start:end]) for start, end in pairwise(cuts)]
+
+
 def compare_with_abstractive(
     documents: DataFrame, model: IdfModel, abstracts: DataFrame
 ) -> DataFrame:

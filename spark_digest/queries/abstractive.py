@@ -1,22 +1,27 @@
 """Free-text summaries of the articles.
 
 No model weights come with this package. Set ``spark.digest.abstractiveModel`` to the folder of an
-ONNX export of a pretrained model. Until then these queries run on a stand-in that only repeats
-the start of its input, and they say so in their column ``model``.
+ONNX export of a pretrained model, and ``spark.digest.abstractiveInputTokens`` to the length of the
+input that it was trained on.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spark_digest.abstractive import inference
-from spark_digest.abstractive.generators import Generator, LeadingWords, OnnxTextToText
+from spark_digest.abstractive.generators import (
+    InputLimit,
+    LeadingWords,
+    OnnxTextToText,
+    load_token_counter,
+)
+from spark_digest.sources.model_store import ModelNotFoundError
 from spark_digest.sources.tables import Tables
 
 MODEL_SETTING = "spark.digest.abstractiveModel"
-STAND_IN = "stand-in (leading words)"
+INPUT_TOKENS_SETTING = "spark.digest.abstractiveInputTokens"
+DEFAULT_INPUT_TOKENS = 512
 
 
 def batch_inference(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -26,21 +31,19 @@ def batch_inference(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def summarize_abstractive(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The configured model's summary of every article, long ones read passage by passage."""
-    name, load = _configured_model(spark)
-    abstracts = inference.summarize_abstractive(Tables(spark, sf_dir).articles, load)
-    return abstracts.withColumn("model", F.lit(name))
+    """The configured model's summary of every article. Without a model, this is an error."""
+    folder = spark.conf.get(MODEL_SETTING, None)
+    if not folder:
+        raise ModelNotFoundError(f"Set {MODEL_SETTING} to the folder of a text-to-text model")
+    max_tokens = int(spark.conf.get(INPUT_TOKENS_SETTING, str(DEFAULT_INPUT_TOKENS)))
+    return inference.summarize_abstractive(
+        Tables(spark, sf_dir).articles,
+        partial(OnnxTextToText.load, folder),
+        InputLimit(max_tokens, partial(load_token_counter, folder)),
+    )
 
 
 def compare_with_abstractive(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every article's extractive summary beside the configured model's, and how far they agree."""
-    tables = Tables(spark, sf_dir)
-    name, load = _configured_model(spark)
-    abstracts = inference.summarize_abstractive(tables.articles, load)
-    compared = inference.compare_with_abstractive(tables.articles, tables.model(), abstracts)
-    return compared.withColumn("model", F.lit(name))
-
-
-def _configured_model(spark: SparkSession) -> tuple[str, Callable[[], Generator]]:
-    folder = spark.conf.get(MODEL_SETTING, None)
-    return (folder, partial(OnnxTextToText.load, folder)) if folder else (STAND_IN, LeadingWords)
+    tables, abstracts = Tables(spark, sf_dir), summarize_abstractive(spark, sf_dir)
+    return inference.compare_with_abstractive(tables.articles, tables.model(), abstracts)

@@ -5,11 +5,15 @@ import pytest
 from pyspark.errors import PySparkException
 
 from spark_digest.abstractive import inference
-from spark_digest.abstractive.generators import LeadingWords, OnnxTextToText
+from spark_digest.abstractive.generators import InputLimit, LeadingWords, OnnxTextToText
 from spark_digest.queries import abstractive
 from tests.building import column_of, documents_of, rows_of
 
 
+def words_up_to(count: int) -> InputLimit:
+    return InputLimit(count, lambda: lambda prompt: len(prompt.split()))
+
+
 def test_each_answer_stays_with_its_document(spark):
     def load():
         return lambda prompts, limit: [f"{limit} {len(prompts) <= 3} {p}" for p in prompts]
@@ -40,16 +44,27 @@ def test_every_part_of_a_long_document_reaches_the_model(spark):
         return lambda prompts, limit: [str(sum(map(int, p.split()[1:]))) for p in prompts]
 
     documents = documents_of(spark, " ".join(map(str, range(1, 101))), "1 2", None)
-    found = inference.summarize_abstractive(
-        documents, load_adder, max_output_length=1, passage_words=6
-    )
+    found = inference.summarize_abstractive(documents, load_adder, words_up_to(7))
     assert rows_of(found) == [(0, 3, "5050"), (1, 1, "3"), (2, 0, None)]
 
 
+def test_no_prompt_exceeds_the_models_tokens_even_within_one_word(spark):
+    def load():
+        def count_marks(prompt: str) -> str:
+            seen = prompt[:20]
+            return str(seen.count("x") + sum(map(int, filter(str.isdigit, seen.split()))))
+
+        return lambda prompts, _: list(map(count_marks, prompts))
+
+    documents = documents_of(spark, "x" * 40 + " x x x")
+    found = inference.summarize_abstractive(documents, load, InputLimit(20, lambda: len), "go")
+    assert column_of(found, "summary") == ["43"]
+
+
 def test_a_model_that_never_shortens_is_an_error(spark):
     documents = documents_of(spark, "word " * 20)
     with pytest.raises(ValueError, match="never shrink"):
-        inference.summarize_abstractive(documents, lambda: lambda prompts, _: prompts, "go:", 2, 4)
+        inference.summarize_abstractive(documents, lambda: lambda asked, _: asked, words_up_to(4))
 
 
 def test_agreement_of_two_summaries(spark, model):
@@ -67,9 +82,9 @@ def test_agreement_of_two_summaries(spark, model):
 @pytest.mark.parametrize(
     "query", [abstractive.summarize_abstractive, abstractive.compare_with_abstractive]
 )
-def test_queries_name_the_stand_in_and_cover_every_article(spark, folder, tables, query):
-    expected = [(doc_id, abstractive.STAND_IN) for (doc_id,) in rows_of(tables.articles, "doc_id")]
-    assert rows_of(query(spark, folder), "doc_id", "model") == expected
+def test_a_missing_model_is_an_error(spark, folder, query):
+    with pytest.raises(FileNotFoundError, match=abstractive.MODEL_SETTING):
+        query(spark, folder)
 
 
 def test_the_stand_in_repeats_the_first_words():
@@ -89,11 +104,13 @@ class CopyingNetwork:
 @pytest.mark.parametrize(
     ("limit", "expected"), [(9, ["ice gas ice", "gas"]), (2, ["ice gas", "gas"])]
 )
-def test_greedy_decoding_stops_at_the_end_token_or_the_limit(limit, expected):
+@pytest.mark.parametrize("batch_tokens", [1, 100])
+def test_greedy_decoding_stops_at_the_end_token_or_the_limit(limit, expected, batch_tokens):
     tokenizers = pytest.importorskip("tokenizers")
     vocabulary = {"<pad>": 0, "</s>": 1, "<unk>": 2, "ice": 3, "gas": 4}
     tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel(vocabulary, "<unk>"))
     tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.WhitespaceSplit()
     tokenizer.add_special_tokens(["<pad>", "</s>"])
-    generator = OnnxTextToText(tokenizer, CopyingNetwork(), CopyingNetwork())
+    network = CopyingNetwork()
+    generator = OnnxTextToText(tokenizer, network, network, batch_tokens=batch_tokens)
     assert generator(["ice gas ice </s>", "gas </s> ice"], limit) == expected
