@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from spark_digest.functions import text
 from spark_digest.functions.numeric import is_usable_weight
+from spark_digest.functions.quotations import quoted_sentence_array
+from spark_digest.plans.lineage import stored
 from spark_digest.plans.lookups import Lookup, fits_in_broadcast
-from spark_digest.plans.partitioning import DOCUMENT_KEY
+from spark_digest.plans.partitioning import DOCUMENT_KEY, shuffle_join
+
+SPLITTERS = ("plain", "quoted")
 
 
 @dataclass(frozen=True)
@@ -23,6 +27,8 @@ class TextSettings:
         word_characters: the characters that a word keeps, as the body of a regex class.
         lowercase: whether words are lower-cased.
         case_sensitive_stop_words: whether a stop word matches only as spelled in the list.
+        splitter: ``plain`` ends sentences at punctuation alone; ``quoted`` also keeps quotations
+            whole and list numbers with their items.
     """
 
     markup_patterns: tuple[str, ...] = (text.TAG_PATTERN,)
@@ -30,6 +36,11 @@ class TextSettings:
     word_characters: str = text.ASCII_WORD_CHARACTERS
     lowercase: bool = True
     case_sensitive_stop_words: bool = False
+    splitter: str = "plain"
+
+    def __post_init__(self) -> None:
+        if self.splitter not in SPLITTERS:
+            raise ValueError(f"splitter must be one of {SPLITTERS}, not {self.splitter!r}")
 
     def clean(self, raw: Column) -> Column:
         """Raw text without markup and with tidy white space."""
@@ -37,6 +48,8 @@ class TextSettings:
 
     def sentences(self, raw: Column) -> Column:
         """The sentences of raw text, as an array."""
+        if self.splitter == "quoted":
+            return quoted_sentence_array(raw, self.markup_patterns, self.abbreviations)
         return text.sentence_array(self.clean(raw), self.abbreviations)
 
     def normalize(self, cleaned: Column) -> Column:
@@ -78,7 +91,7 @@ class Lexicon:
     def stop_list(self) -> Lookup:
         """The stop words, under the key ``stop_key``."""
         keys = self.stop_words.select(self.stop_key(F.col("word")).alias("stop_key"))
-        return Lookup(keys, ["stop_key"], self._is_small)
+        return Lookup(keys, ["stop_key"], self.is_small or fits_in_broadcast(keys))
 
     @cached_property
     def dictionary(self) -> Lookup | None:
@@ -90,14 +103,15 @@ class Lexicon:
             .groupBy(F.col("form").alias("word"))
             .agg(F.min("lemma").alias("lemma"))
         )
-        return Lookup(entries, ["word"], self._is_small)
+        return Lookup(entries, ["word"], self.is_small)
 
     def stop_key(self, word: Column) -> Column:
         """The spelling under which words are compared with the stop list."""
         return word if self.settings.case_sensitive_stop_words else F.lower(word)
 
     @cached_property
-    def _is_small(self) -> bool:
+    def is_small(self) -> bool:
+        """Whether the stop words and the dictionary may both be broadcast."""
         if self.lemma_forms is None:
             return fits_in_broadcast(self.stop_words)
         return fits_in_broadcast(self.stop_words, self.lemma_forms)
@@ -135,3 +149,15 @@ class IdfModel:
     def vocabulary(self) -> Lookup:
         """The known terms, ready to be joined to lemmas."""
         return Lookup.measured(self.known_terms, [*self.scope, "lemma"])
+
+    @cached_property
+    def known_words(self) -> DataFrame:
+        """Stop list, dictionary and vocabulary in one table: each ``word`` with its known term."""
+        lexicon, words = self.lexicon, self.known_terms.withColumn("word", F.col("lemma"))
+        if lexicon.dictionary is not None:
+            forms = lexicon.dictionary.table
+            inflected = shuffle_join(self.known_terms, forms, ["lemma"])
+            words = shuffle_join(words, forms, ["word"], "anti").unionByName(inflected)
+        keyed = words.withColumn("stop_key", lexicon.stop_key(F.col("word")))
+        content = shuffle_join(keyed, lexicon.stop_list.table, ["stop_key"], "anti")
+        return stored(content.drop("stop_key"))

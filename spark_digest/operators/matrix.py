@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from spark_digest.functions.numeric import at_places
 from spark_digest.model import IdfModel
-from spark_digest.operators.text import segment, sentence_lemmas, sentence_rows, with_sentence_text
-from spark_digest.operators.weights import restrict_to_vocabulary
+from spark_digest.operators.text import segment, sentence_rows, sentence_words, with_sentence_text
+from spark_digest.operators.weights import known_lemmas
 
 
 def sentence_lemma_weights(sentences: DataFrame, model: IdfModel) -> DataFrame:
@@ -21,7 +21,8 @@ def sentence_lemma_weights(sentences: DataFrame, model: IdfModel) -> DataFrame:
     ``occurrences`` in this sentence, and ``is_first`` marks the lemma's earliest cell. One sorted
     pass over the occurrences yields all of these, so the weights need not be joined back.
     """
-    known = restrict_to_vocabulary(sentence_lemmas(sentences, model.lexicon), model)
+    words = sentence_words(sentences, model.lexicon.settings).drop("sentence", "pos")
+    known = known_lemmas(words, model)
     lemma = Window.partitionBy(*model.document_key, "vocab_id", "lemma").orderBy("sentence_id")
     in_document = lemma.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     in_sentence = lemma.rangeBetween(Window.currentRow, Window.currentRow)
@@ -36,7 +37,7 @@ def sentence_lemma_weights(sentences: DataFrame, model: IdfModel) -> DataFrame:
         )
         .where(~previous.eqNullSafe(F.col("sentence_id")))
         .withColumns({"tfidf": F.col("tf") * F.col("idf"), "is_first": previous.isNull()})
-        .drop("sentence", "pos", "word", "_previous")
+        .drop("word", "_previous")
     )
 
 

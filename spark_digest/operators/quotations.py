@@ -1,77 +1,27 @@
 """A sentence splitter for text with quoted speech and lists."""
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spark_digest.functions import text
+from spark_digest.functions.quotations import LIST_MARKER, QUOTATION
 from spark_digest.model import DEFAULT_SETTINGS, TextSettings
-
-# What starts a list item: a bullet, or a number or letter with a dot or in brackets.
-LIST_MARKER = r"(?:[-*•]|\d{1,3}[.)]|\(?[a-z]\)|\(\d{1,3}\))"
-
-# Verbs that name the speaker of a quoted question or exclamation.
-SPEECH_VERBS = ("added", "answered", "asked", "asks", "cried", "replied", "said", "says", "shouted")
-
-# A complete quotation. A straight quote opens only before a word and closes only after one.
-_QUOTATION = r"""(?:"(?<![^ (\[—]")(?! )[^"]*+(?<! )"(?![\p{L}\d])|“[^“”]*+”|«[^«»]*+»)"""
+from spark_digest.operators.text import split_sentences
 
 
 def split_quoted_sentences(
     documents: DataFrame, settings: TextSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Split ``text`` into sentences that can each stand alone in a summary.
-
-    These rules come on top of those of the plain splitter:
-
-    * A quotation is never cut, so no sentence has a dangling quote. One that is left open is
-      ordinary text.
-    * A sentence ends after a quotation that ends like one, also with typographic quotes, unless
-      the speaker follows, as in ``"Is it so?" she asked.``
-    * A list item at the start of a line begins a sentence, and a list number stays with its item.
-    * A blank line ends a sentence, and any quotation left open.
+    """Split ``text`` by the rules of :func:`functions.quotations.quoted_sentence_array`.
 
     Returns:
         Rows of ``sentence_id`` and ``sentence``, with the flags ``has_quotation`` and
-        ``is_list_item``. A document's sentences joined by spaces equal its cleaned text.
+        ``is_list_item``.
     """
-    pattern = F.lit(_sentence_pattern(settings))
-    blocks = _blocks(text.blank_markup(F.col("text"), settings.markup_patterns))
-    tidy = F.transform(blocks, text.tidy_whitespace)
-    sentences = F.flatten(F.transform(tidy, lambda block: F.regexp_extract_all(block, pattern)))
-    rows = documents.select("*", F.posexplode(sentences).alias("sentence_id", "sentence"))
-    return rows.drop("text").withColumns(
+    return split_sentences(documents, replace(settings, splitter="quoted")).withColumns(
         {
-            "has_quotation": F.col("sentence").rlike(_QUOTATION),
+            "has_quotation": F.col("sentence").rlike(QUOTATION),
             "is_list_item": F.col("sentence").rlike(f"^{LIST_MARKER} "),
         }
     )
-
-
-def _blocks(raw: Column) -> Column:
-    """Paragraphs and list items. An item runs on until a line that starts with a capital."""
-    lines = F.regexp_replace(raw, r"\r\n?", "\n")
-    item_start = rf"[ \t]*+{LIST_MARKER}[ \t]"
-    items_closed = F.regexp_replace(lines, rf"(?md)^({item_start}.*+\n)(?=\p{{Lu}})", "$1\n")
-    return F.split(items_closed, rf"\n(?:[ \t]*+\n|(?={item_start}))")
-
-
-def _sentence_pattern(settings: TextSettings) -> str:
-    """A list number, pieces that end no sentence, and the quotation or mark that does."""
-    pieces = {
-        "plain text": r"""[^.!?;…"“«]+""",
-        "quotation within the sentence": f"{_QUOTATION}(?!{_after_final_quotation()})",
-        "quote that is left open": f"""(?!{_QUOTATION})["“«]""",
-        "abbreviation": text.abbreviation_pattern(settings.abbreviations, openers=r'(\["“«'),
-        "first number of a list in the line": r"\.(?<=: 1\.)",
-        "pause": r"(?:…|\.{3})(?= \p{Ll})",
-        "mark that no space follows": r"""[.!?;…](?!["'”’»)\]]*+ )""",
-    }
-    return rf"(?!\z)((?:\d{{1,3}}\. )?(?:{'|'.join(pieces.values())})*+{_QUOTATION}?[^ ]*) ?"
-
-
-def _after_final_quotation() -> str:
-    """Matches after a quotation that ends in a mark, unless a speaker or initials explain that."""
-    named_speaker = rf"(?:\p{{Lu}}[\p{{L}}.]*+ ){{1,3}}(?:{'|'.join(SPEECH_VERBS)})\b"
-    speaker = rf"""(?<=[!?…]["”»] )(?:\p{{Ll}}|{named_speaker})"""
-    initials = r"""(?<=\.[A-Za-z]\.["”»] )\p{Ll}"""
-    return rf"""(?<=[.!?…]['’)\]]?["”»])[)\]]*+ (?!{speaker}|{initials})"""

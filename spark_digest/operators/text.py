@@ -103,24 +103,32 @@ def lemmatize(words: DataFrame, lexicon: Lexicon) -> DataFrame:
     return found.select(*words.columns, F.coalesce("lemma", "word").alias("lemma"))
 
 
-def sentence_lemmas(sentences: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Add rows of ``pos``, ``word`` and ``lemma`` for the content words of each ``sentence``.
+def sentence_words(sentences: DataFrame, settings: TextSettings) -> DataFrame:
+    """Add rows of ``pos`` and ``word`` for each ``sentence``.
 
-    This equals the chain from :func:`tokenize` to :func:`lemmatize`, but normalizes a sentence
-    in one go, not token by token.
+    This equals :func:`tokenize` and :func:`normalize_tokens`, but normalizes a sentence in one go.
     """
-    return _lemmas_of(sentences, lexicon.settings.words(F.col("sentence")), lexicon)
+    return _word_rows(sentences, settings.words(F.col("sentence")))
 
 
-def document_lemmas(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Rows of ``pos``, ``word`` and ``lemma`` for raw ``text``, where sentences don't matter.
+def document_words(documents: DataFrame, settings: TextSettings) -> DataFrame:
+    """Replace raw ``text`` by rows of ``pos`` and ``word``, where sentences don't matter.
 
-    Each document also gets one closing row with a null word and lemma. Through it, documents
-    without a lemma stay visible and documents can be counted without a second scan.
+    Each document also gets one closing row with a null word. Through it, documents without a word
+    stay visible and documents can be counted without a second scan.
     """
-    settings = lexicon.settings
     words = settings.words(settings.clean(F.coalesce("text", F.lit(""))))
-    return _lemmas_of(documents, _with_closing_null(words), lexicon).drop("text")
+    return _word_rows(documents, _with_closing_null(words)).drop("text")
+
+
+def sentence_lemmas(sentences: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The rows of :func:`sentence_words` that are no stop words, each with its ``lemma``."""
+    return _content_lemmas(sentence_words(sentences, lexicon.settings), lexicon)
+
+
+def document_lemmas(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The same for :func:`document_words`. The closing row has a null lemma."""
+    return _content_lemmas(document_words(documents, lexicon.settings), lexicon)
 
 
 def lemma_arrays(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -137,7 +145,7 @@ def annotate(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     segmented = segment(documents, lexicon.settings)
     words = lexicon.settings.words(F.col("sentence"))
     content = (
-        _lemmas_of(sentence_rows(segmented), _with_closing_null(words), lexicon)
+        _content_lemmas(_word_rows(sentence_rows(segmented), _with_closing_null(words)), lexicon)
         .groupBy("doc_id", "sentence_id")
         .agg(_in_reading_order("word", "lemma").alias("content"))
     )
@@ -152,11 +160,13 @@ def annotate(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     )
 
 
-def _lemmas_of(rows: DataFrame, words: Column, lexicon: Lexicon) -> DataFrame:
+def _word_rows(rows: DataFrame, words: Column) -> DataFrame:
     exploded = rows.select("*", F.posexplode(words).alias("pos", "word"))
-    return lemmatize(
-        remove_stop_words(exploded.where(~F.col("word").eqNullSafe("")), lexicon), lexicon
-    )
+    return exploded.where(~F.col("word").eqNullSafe(""))
+
+
+def _content_lemmas(words: DataFrame, lexicon: Lexicon) -> DataFrame:
+    return lemmatize(remove_stop_words(words, lexicon), lexicon)
 
 
 def _with_closing_null(words: Column) -> Column:

@@ -7,7 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spark_digest.model import IdfModel
-from spark_digest.operators.text import document_lemmas, sentence_lemmas, split_sentences
+from spark_digest.operators.text import (
+    document_words,
+    lemmatize,
+    remove_stop_words,
+    sentence_words,
+    split_sentences,
+)
+from spark_digest.plans.lookups import head_and_tail_join
 from spark_digest.plans.partitioning import by_document, shuffle_join
 
 
@@ -23,10 +30,20 @@ def restrict_to_vocabulary(lemmas: DataFrame, model: IdfModel) -> DataFrame:
     return model.vocabulary.join_to(lemmas)
 
 
+def known_lemmas(words: DataFrame, model: IdfModel) -> DataFrame:
+    """Keep the rows whose ``word`` stands for a known lemma, and add that term's columns."""
+    lexicon = model.lexicon
+    if lexicon.is_small and model.vocabulary.is_small:
+        return restrict_to_vocabulary(lemmatize(remove_stop_words(words, lexicon), lexicon), model)
+    key = [*model.scope, "word"]
+    return head_and_tail_join(words, model.known_words, key, "vocab_id", model.document_key)
+
+
 def lemma_occurrences(documents: DataFrame, model: IdfModel) -> DataFrame:
     """A concordance: every occurrence of a known lemma with the sentence it stands in."""
-    lemmas = sentence_lemmas(split_sentences(documents, model.lexicon.settings), model.lexicon)
-    return restrict_to_vocabulary(lemmas, model).select(
+    settings = model.lexicon.settings
+    sentences = split_sentences(documents.select(*model.document_key, "text"), settings)
+    return known_lemmas(sentence_words(sentences, settings), model).select(
         "doc_id", "sentence_id", "pos", "lemma", "vocab_id", "sentence"
     )
 
@@ -34,7 +51,7 @@ def lemma_occurrences(documents: DataFrame, model: IdfModel) -> DataFrame:
 def term_frequencies(documents: DataFrame, model: IdfModel) -> DataFrame:
     """One row per document and known ``lemma``, with its ``vocab_id``, ``idf`` and count ``tf``."""
     partitioned = by_document(documents.select(*model.document_key, "text"))
-    known = restrict_to_vocabulary(document_lemmas(partitioned, model.lexicon), model)
+    known = known_lemmas(document_words(partitioned, model.lexicon.settings), model)
     return known.groupBy("doc_id", "lemma", "vocab_id", "idf").agg(F.count("*").alias("tf"))
 
 

@@ -15,6 +15,6 @@ def run_together(
     job: Callable[[Item], Result], items: Sequence[Item], spark: SparkSession
 ) -> list[Result]:
     """Run ``job`` for all items concurrently, under the caller's job group and scheduler pool."""
-    with ThreadPoolExecutor(len(items)) as pool:
+    with ThreadPoolExecutor(len(items) or 1) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [run.result() for run in runs]

@@ -1,13 +1,12 @@
 """Joins on keys that can be hot: a broadcast behind a size check, and a salted join beyond it."""
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType
+from pyspark.sql.types import ArrayType, IntegralType, NumericType, StructField
 
 from spark_digest.plans.ordering import top_rows
 from spark_digest.plans.partitioning import DOCUMENT_KEY, by_document, partition_count, shuffle_join
@@ -20,6 +19,9 @@ DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 _ROW_BYTES = 48
 _FIELD_BYTES = 8
 
+# Only rows up to this size go into the broadcast head of a large table, so their number bounds it.
+_HEAD_ROW_BYTES = 256
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that this package broadcasts at once."""
@@ -34,13 +36,16 @@ def fits_in_broadcast(*tables: DataFrame) -> bool:
 
 
 def _row_bytes(table: DataFrame) -> Column:
-    text_sizes = [
-        F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
-        for field in table.schema
-        if not isinstance(field.dataType, NumericType)
-    ]
     fixed_size = F.lit(_ROW_BYTES + _FIELD_BYTES * len(table.schema)).cast("bigint")
-    return reduce(operator.add, text_sizes, fixed_size)
+    variable = [field for field in table.schema if not isinstance(field.dataType, NumericType)]
+    return sum((F.zeroifnull(_value_bytes(field)) for field in variable), fixed_size)
+
+
+def _value_bytes(field: StructField) -> Column:
+    kind = field.dataType
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return _FIELD_BYTES * F.array_size(field.name)
+    return F.octet_length(F.col(field.name).cast("string"))
 
 
 def _broadcast_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -88,6 +93,28 @@ def salted_join(
     return shuffle_join(salted, copies, [*on, "_salt"], how).drop("_salt")
 
 
+def head_and_tail_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], rarity: str, document_key: Sequence[str]
+) -> DataFrame:
+    """Join the words of documents to a large stored table that knows the ``rarity`` of its keys.
+
+    As many of the commonest keys as fit are broadcast, so most rows stay where they are. Each other
+    key is shuffled once per document that has it, and its answer returns to that document's
+    partition. That shuffle has no hot key unless the table misjudged one, and then adaptive
+    execution is free to split it. Rows whose key is not in the table are dropped.
+    """
+    n_rows = broadcast_limit(rows.sparkSession) // _HEAD_ROW_BYTES
+    head = table.where(_row_bytes(table) <= _HEAD_ROW_BYTES).orderBy(rarity, *on).limit(n_rows)
+    common = _broadcast_join(rows, head, on, "inner")
+
+    group = list(dict.fromkeys([*document_key, *on]))
+    details = F.struct(*(column for column in rows.columns if column not in group))
+    asked = _broadcast_join(rows, head, on, "anti").groupBy(*group)
+    found = shuffle_join(asked.agg(F.collect_list(details).alias("_rows")), table, on)
+    rare = by_document(found, document_key).withColumn("_row", F.explode("_rows"))
+    return common.union(rare.select("*", "_row.*").select(*common.columns))
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table with one row per key, to be joined to far more rows among which keys repeat."""

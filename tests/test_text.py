@@ -70,6 +70,7 @@ def test_sentences_joined_by_spaces_are_the_cleaned_text(spark, tables, splitter
 def test_long_runs_of_one_pattern_take_linear_time(spark, splitter):
     # Made-up worst cases for regular expressions.
     runs = ["<", "a.", ".", ")", '"', ' "a', "“", " ", "\n", "\n ", "ab ", "a.b ", "\n1. "]
+    runs += [" 'a", "('a", "\n\n“a", " 1) a", "<li "]
     documents = documents_of(spark, *(f"x.{run * 300_000}x" for run in runs))
     started = time.monotonic()
     assert splitter(documents).select("doc_id").distinct().count() == len(runs)
@@ -138,6 +139,13 @@ def test_fused_and_stepwise_lemmatizing_agree(tables):
         ['A 5" nail.', 'A 3" screw.'],
         ["Steps: 1. Mix it.", "2. Bake it."],
         ["It ended in 2021.", "Then it began."],
+        ["'We won. It wasn't close.'", "Then he left."],
+        ["“We won. 'Go. Now.' It was close.”", "Then he left."],
+        ['“We won. It was close."', "Then he left."],
+        ['"It is 5" or more. Take it."', "He did."],
+        ["«Do this: 1. Mix. 2. Bake.»", "The dogs' bowls.", "It's done."],
+        ["Steps: 3. Mix it", "4. Bake it", "5. Eat it."],
+        ["2.1. Mix it;", "2.2. Bake it."],
         ["Wait... and see…", "Done."],
     ],
 )
@@ -156,3 +164,9 @@ def test_list_items_and_paragraphs_start_sentences(spark):
         (4, "* salt", False, True),
         (5, "That is all.", False, False),
     ]
+
+
+def test_a_reopened_speech_is_one_sentence_and_a_marked_up_item_its_own(spark):
+    raw = '"We won. Yes.\n\n"It was close." So:<ol><li>mix</li><li>bake</li></ol>"Open.\n\nEnd."'
+    expected = ['"We won. Yes. "It was close."', "So:", "mix", "bake", '"Open.', 'End."']
+    assert sentences_of(spark, raw, split_quoted_sentences) == expected
