@@ -9,13 +9,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from spark_digest.jobs.folder_summaries import summarize_folder
-from spark_digest.jobs.training import MissingInputError, load_or_train, train_idf_model
-from spark_digest.model import UNICODE_SETTINGS, IdfModel, Lexicon
+from spark_digest.jobs.table_summaries import summarize_table
+from spark_digest.jobs.training import (
+    MissingInputError,
+    load_or_train,
+    train_idf_model,
+    write_vocabulary_report,
+)
+from spark_digest.model import DEFAULT_SETTINGS, SPLITTERS, UNICODE_SETTINGS, IdfModel, Lexicon
 from spark_digest.operators.scoring import DEFAULT_REDUCTION_RATIO, PENALTIES
-from spark_digest.operators.summaries import summarize
 from spark_digest.operators.training import DEFAULT_VOCAB_SIZE, TrainingOptions
-from spark_digest.sources.folders import watch_documents
-from spark_digest.sources.model_store import ModelNotFoundError, load_model
+from spark_digest.sources.filesystem import literal
+from spark_digest.sources.model_store import load_model
 from spark_digest.sources.word_lists import read_lemma_forms, read_stop_words
 from spark_digest.streaming.folder_summaries import FolderSummaries
 
@@ -29,7 +34,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or SparkSession.builder.appName(parser.prog).getOrCreate()
     try:
         arguments.run(spark, arguments)
-    except (ModelNotFoundError, MissingInputError, FileExistsError, AnalysisException) as error:
+    except (FileNotFoundError, MissingInputError, FileExistsError, AnalysisException) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
@@ -40,6 +45,11 @@ def _train(spark: SparkSession, arguments: Namespace) -> None:
     print(train_idf_model(spark, arguments.corpus, arguments.models, lexicon, options).path)
 
 
+def _vocabulary(spark: SparkSession, arguments: Namespace) -> None:
+    """Write a saved model's ids, lemmas and weights, most frequent lemma first."""
+    write_vocabulary_report(load_model(spark, arguments.model), arguments.output, arguments.format)
+
+
 def _summarize_folder(spark: SparkSession, arguments: Namespace) -> None:
     """Write the summaries, keywords and scored sentences of a folder's .txt files."""
     model = _model(spark, arguments)
@@ -49,17 +59,16 @@ def _summarize_folder(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _summarize_table(spark: SparkSession, arguments: Namespace) -> None:
-    """Summarize a Parquet table with the columns doc_id and text."""
-    documents = spark.read.parquet(arguments.input)
-    summaries = summarize(documents, _model(spark, arguments), arguments.ratio, arguments.penalty)
-    summaries.write.parquet(arguments.output)
+    """Write the summaries, keywords and scored sentences of a Parquet table of doc_id and text."""
+    documents, model = spark.read.parquet(literal(arguments.input)), _model(spark, arguments)
+    summarize_table(documents, model, arguments.output, arguments.ratio, arguments.penalty)
 
 
 def _watch(spark: SparkSession, arguments: Namespace) -> None:
     """Summarize the .txt files that have arrived in a folder since the last run."""
     model = load_model(spark, arguments.model)
     job = FolderSummaries(spark, arguments.output, model, arguments.ratio)
-    job.run(watch_documents(spark, arguments.input), arguments.interval)
+    job.watch(arguments.input, arguments.pause)
 
 
 def _model(spark: SparkSession, arguments: Namespace) -> IdfModel:
@@ -79,7 +88,11 @@ def _lexicon(spark: SparkSession, arguments: Namespace) -> Lexicon:
         lexicon = replace(lexicon, stop_words=read_stop_words(spark, arguments.stop_words))
     if arguments.lemma_forms:
         lexicon = replace(lexicon, lemma_forms=read_lemma_forms(spark, arguments.lemma_forms))
-    return replace(lexicon, settings=UNICODE_SETTINGS) if arguments.unicode else lexicon
+    if arguments.no_lemmas:
+        no_forms = spark.createDataFrame([], "form string, lemma string")
+        lexicon = replace(lexicon, lemma_forms=no_forms)
+    settings = UNICODE_SETTINGS if arguments.unicode else DEFAULT_SETTINGS
+    return replace(lexicon, settings=replace(settings, splitter=arguments.splitter))
 
 
 def _ratio(text: str) -> float:
@@ -91,7 +104,18 @@ def _ratio(text: str) -> float:
 def _parser() -> ArgumentParser:
     training = ArgumentParser(add_help=False)
     training.add_argument("--stop-words", help="a file with a word per line (default: English)")
-    training.add_argument("--lemma-forms", help="a file with a form, a tab and its lemma per line")
+    dictionary = training.add_mutually_exclusive_group()
+    dictionary.add_argument(
+        "--lemma-forms",
+        help="a file with a form, a tab and its lemma per line (default: derived from the corpus)",
+    )
+    dictionary.add_argument("--no-lemmas", action="store_true", help="count all word forms apart")
+    training.add_argument(
+        "--splitter",
+        choices=SPLITTERS,
+        default=SPLITTERS[0],
+        help="quoted keeps quotations whole and list numbers with their items",
+    )
     training.add_argument("--vocab-size", type=int, default=DEFAULT_VOCAB_SIZE)
     training.add_argument("--unicode", action="store_true", help="keep non-ASCII letters in words")
 
@@ -119,9 +143,13 @@ def _parser() -> ArgumentParser:
     train = command("train", _train, training)
     train.add_argument("--corpus", required=True, help="the folder to train on")
     train.add_argument("--models", required=True, help="the folder that holds the model versions")
+    report = command("vocabulary", _vocabulary, ArgumentParser(add_help=False))
+    report.add_argument("--model", required=True, help="the saved model to report on")
+    report.add_argument("--output", required=True)
+    report.add_argument("--format", choices=("csv", "json", "parquet"), default="csv")
     command("summarize-folder", _summarize_folder, batch)
     command("summarize-table", _summarize_table, batch)
     watch = command("watch", _watch, scoring)
     watch.add_argument("--model", required=True, help="the saved model to use")
-    watch.add_argument("--interval", help='keep running and look again this often, e.g. "1 minute"')
+    watch.add_argument("--pause", type=float, help="keep running; the seconds between two looks")
     return parser

@@ -3,19 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spark_digest.jobs.outputs import require_unused, write_outputs
 from spark_digest.jobs.training import train_idf_model
 from spark_digest.model import IdfModel, Lexicon
-from spark_digest.operators.keywords import keyword_rows
 from spark_digest.operators.scoring import DEFAULT_REDUCTION_RATIO
-from spark_digest.operators.summaries import (
-    SUMMARY_COLUMNS,
-    digest,
-    keyword_line,
-    scored_sentence_rows,
-)
-from spark_digest.plans.concurrency import run_together
-from spark_digest.plans.lineage import cut_lineage
-from spark_digest.sources import filesystem
+from spark_digest.operators.summaries import SUMMARY_COLUMNS, digest, keyword_line
+from spark_digest.operators.training import DEFAULT_OPTIONS, TrainingOptions
 from spark_digest.sources.folders import read_documents
 from spark_digest.sources.model_store import load_model
 
@@ -40,19 +33,6 @@ def file_summaries(digests: DataFrame) -> DataFrame:
     return digests.select("path", *SUMMARY_COLUMNS, keyword_line().alias("keywords"))
 
 
-def file_keywords(digests: DataFrame) -> DataFrame:
-    """One row per file and keyword, with its rank and weight."""
-    return keyword_rows(digests, ["path"])
-
-
-def file_sentences(digests: DataFrame) -> DataFrame:
-    """One row per file and scorable sentence, with its scores, rank and text."""
-    return scored_sentence_rows(digests, ["path"])
-
-
-_OUTPUTS = {"summaries": file_summaries, "keywords": file_keywords, "sentences": file_sentences}
-
-
 def summarize_folder(
     spark: SparkSession,
     input_folder: str,
@@ -71,18 +51,8 @@ def summarize_folder(
     """
     if isinstance(model, str):
         model = load_model(spark, model)
-    for name in _OUTPUTS:
-        if filesystem.exists(spark, f"{output_folder}/{name}"):
-            raise FileExistsError(f"{output_folder} already holds {name}; name a new output folder")
-
-    files = read_documents(spark, input_folder)
-    digests = cut_lineage(digest_files(files, model, reduction_ratio, penalty))
-    run_together(
-        lambda name: _OUTPUTS[name](digests).write.parquet(f"{output_folder}/{name}"),
-        list(_OUTPUTS),
-        spark,
-    )
-    return spark.read.schema(FILE_SUMMARY_SCHEMA).parquet(f"{output_folder}/summaries")
+    digests = digest_files(read_documents(spark, input_folder), model, reduction_ratio, penalty)
+    return write_outputs(digests, "path", file_summaries, output_folder)
 
 
 def train_and_summarize(
@@ -92,7 +62,11 @@ def train_and_summarize(
     models_folder: str,
     output_folder: str,
     lexicon: Lexicon | None = None,
+    reduction_ratio: float = DEFAULT_REDUCTION_RATIO,
+    penalty: str = "aligned",
+    options: TrainingOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Train on the corpus folder, save the model, and run :func:`summarize_folder` with it."""
-    trained = train_idf_model(spark, corpus_folder, models_folder, lexicon)
-    return summarize_folder(spark, input_folder, trained.model, output_folder)
+    require_unused(spark, output_folder)
+    model = train_idf_model(spark, corpus_folder, models_folder, lexicon, options).model
+    return summarize_folder(spark, input_folder, model, output_folder, reduction_ratio, penalty)

@@ -1,6 +1,7 @@
 """Grow a model as text arrives, by adding to the counts saved with its latest version."""
 
-from datetime import date, datetime, time, timedelta, timezone
+from dataclasses import asdict
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,15 +9,15 @@ from pyspark.sql import functions as F
 
 from spark_digest.functions.dates import utc_week
 from spark_digest.model import Lexicon
-from spark_digest.operators.training import (
-    DEFAULT_OPTIONS,
-    TrainingOptions,
-    add_up_counts,
-    count_lemmas,
-    model_from_counts,
-)
-from spark_digest.plans.lineage import cut_lineage
-from spark_digest.sources.model_store import load_model, model_versions, save_model
+from spark_digest.operators.counting import add_up_counts, count_lemmas
+from spark_digest.operators.training import DEFAULT_OPTIONS, TrainingOptions, fit_terms
+from spark_digest.plans.lineage import Stage
+from spark_digest.plans.lookups import Lookup, documents_named_in
+from spark_digest.plans.partitioning import shuffle_join
+from spark_digest.sources.model_store import ModelFolder, lexicon_tables, load_model, model_versions
+
+# With more parts than this, a version stores its counts added up.
+MAX_COUNT_PARTS = 64
 
 _HISTORY_SCHEMA = (
     "week date, lemma string, vocab_id int, term_count bigint, doc_freq bigint, idf double"
@@ -29,11 +30,13 @@ def publish_version(
     models_folder: str,
     version: str,
     options: TrainingOptions = DEFAULT_OPTIONS,
+    line_ids: DataFrame | None = None,
 ) -> bool:
     """Add the counts of new text to those of the latest version, and save the result as a new one.
 
-    The counts are saved uncapped, so a lemma that enters the vocabulary late brings its earlier
-    occurrences along. Version names must ascend.
+    Only the new counts and the new weights are written; the lexicon and the earlier counts are
+    shared. Counts are uncapped, so a lemma that enters the vocabulary late brings its earlier
+    occurrences along. ``line_ids`` may record which lines were counted. Version names must ascend.
 
     Returns:
         Whether anything was saved. Publishing a version a second time changes nothing.
@@ -45,51 +48,88 @@ def publish_version(
     if versions:
         if version < versions[-1]:
             raise ValueError(f"Version {version} would come before the latest, {versions[-1]}")
-        latest = load_model(spark, f"{models_folder}/{versions[-1]}")
-        if latest.counts is None or latest.lexicon.settings != lexicon.settings:
+        latest = ModelFolder.open(spark, f"{models_folder}/{versions[-1]}")
+        if not latest.parts("counts") or latest.settings != lexicon.settings:
             raise ValueError(f"Version {versions[-1]} has no counts under these text settings")
-        new_counts = add_up_counts(latest.counts.unionByName(new_counts))
-    save_model(model_from_counts(new_counts, lexicon, options), models_folder, version)
+        grown, same_options = latest.successor(version), latest.options == asdict(options)
+    else:
+        grown, same_options = ModelFolder.create(spark, models_folder, version), False
+        grown.write(lexicon_tables(lexicon))
+
+    grown.write({"counts": new_counts, "line_ids": line_ids}, append=True)
+    has_fixed_bounds = options.min_df >= 1 and options.max_df is None
+    counts = _contenders(grown) if same_options and has_fixed_bounds else grown.read("counts")
+    with Stage.write(add_up_counts(counts)) as totals:
+        grown.write({"terms": fit_terms(totals.rows, options)})
+    if len(grown.parts("counts")) > MAX_COUNT_PARTS:
+        grown.write({"counts": add_up_counts(grown.read("counts"))})
+    grown.publish(lexicon.settings, options=asdict(options))
     return True
 
 
+def _contenders(grown: ModelFolder) -> DataFrame:
+    """The counts of the last vocabulary and of the newest text, since no other lemma has risen."""
+    counts, newest = grown.read("counts"), grown.read("counts", newest_only=True)
+    lemmas = grown.read("terms").select("lemma").union(newest.select("lemma")).distinct()
+    wanted = Lookup.measured(lemmas, ["lemma"]).join_to(counts, "semi", spread_by=["lemma"])
+    return wanted.unionByName(counts.where(F.col("lemma").isNull()))
+
+
 def update_weekly(
     lines: DataFrame,
     lexicon: Lexicon,
     models_folder: str,
     options: TrainingOptions = DEFAULT_OPTIONS,
 ) -> list[date]:
-    """Publish a version for each UTC week of ``loaded_at`` after the latest published one.
+    """Publish a version, named after its Monday, for each UTC week of ``loaded_at`` with new lines.
 
-    Versions are named after their Monday and never reopened, so pass only weeks that are over.
-    Published weeks are skipped at the scan. New ones are counted in one pass, and then merged
-    one by one.
+    Every version records the ``doc_id`` of the lines that it has counted, so their text is never
+    processed again and no line is missed, however late it comes. Late lines go into a revision of
+    the latest week, which is saved beside it. So the last version always covers all lines.
 
     Returns:
-        The weeks that were published.
+        The weeks that were published or revised.
     """
     versions = model_versions(lines.sparkSession, models_folder)
+    arrivals, week = lines.select("doc_id", "loaded_at"), utc_week("loaded_at")
     if versions:
-        next_monday = date.fromisoformat(versions[-1]) + timedelta(weeks=1)
-        start = datetime.combine(next_monday, time(), timezone.utc)
-        lines = lines.where(F.col("loaded_at") >= start)
-    dated = lines.withColumn("week", utc_week("loaded_at"))
-    counts = cut_lineage(count_lemmas(dated, lexicon, by=["week"]))
-    one_row_per_week = counts.where(F.col("lemma").isNull())
-    weeks = sorted(row.week for row in one_row_per_week.collect())
-    for week in weeks:
-        of_week = counts.where(F.col("week") == week).drop("week")
-        publish_version(of_week, lexicon, models_folder, week.isoformat(), options)
-    return weeks
+        latest = ModelFolder.open(lines.sparkSession, f"{models_folder}/{versions[-1]}")
+        if not latest.parts("line_ids"):
+            raise ValueError(f"Version {versions[-1]} does not say which lines it has counted")
+        arrivals = shuffle_join(arrivals, latest.read("line_ids"), how="anti")
+        week = F.greatest(week, F.lit(_week_of(versions[-1])))
+
+    facts = {"since": F.min(F.unix_micros("loaded_at")), "weeks": F.collect_set("week")}
+    with Stage.write(arrivals.withColumn("week", week.cast("string")), **facts) as new:
+        if not new.n_rows:
+            return []
+        if versions:
+            recent = F.col("loaded_at") >= F.timestamp_micros(F.lit(new.totals["since"]))
+            lines = documents_named_in(lines.where(recent), new.rows)
+        with Stage.write(count_lemmas(lines.withColumn("week", week), lexicon, ["week"])) as counts:
+            for monday in sorted(new.totals["weeks"]):
+                revision = sum(name.startswith(monday) for name in versions)
+                publish_version(
+                    counts.rows.where(F.col("week") == monday).drop("week"),
+                    lexicon,
+                    models_folder,
+                    f"{monday}.{revision:06}" if revision else monday,
+                    options,
+                    line_ids=new.rows.where(F.col("week") == monday).select("doc_id"),
+                )
+    return sorted(map(_week_of, new.totals["weeks"]))
 
 
 def weekly_versions(spark: SparkSession, models_folder: str) -> DataFrame:
-    """The terms of every version that :func:`update_weekly` saved, with its ``week``."""
+    """The terms that :func:`update_weekly` saved last for each ``week``."""
+    last_names = {_week_of(name): name for name in model_versions(spark, models_folder)}
     versions = [
-        load_model(spark, f"{models_folder}/{name}").terms.withColumn(
-            "week", F.lit(date.fromisoformat(name))
-        )
-        for name in model_versions(spark, models_folder)
+        load_model(spark, f"{models_folder}/{name}").terms.withColumn("week", F.lit(week))
+        for week, name in last_names.items()
     ]
     nothing = spark.createDataFrame([], _HISTORY_SCHEMA).limit(0)
     return reduce(DataFrame.unionByName, versions, nothing)
+
+
+def _week_of(version: str) -> date:
+    return date.fromisoformat(version.partition(".")[0])

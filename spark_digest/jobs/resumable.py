@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from spark_digest.model import IdfModel
 from spark_digest.operators.scoring import DEFAULT_REDUCTION_RATIO
 from spark_digest.operators.summaries import summarize
+from spark_digest.plans.lineage import shared_folder
 from spark_digest.plans.lookups import join_documents
 from spark_digest.plans.ordering import equal_ranges
-from spark_digest.plans.partitioning import shuffle_join
+from spark_digest.sources.filesystem import literal, scratch_folder
 from spark_digest.sources.stored_table import StoredTable
 
 logger = logging.getLogger(__name__)
@@ -33,20 +34,30 @@ def summarize_resumable(
     """Summarize the documents that the table lacks, and commit them chunk by chunk.
 
     The committed rows are the only record of progress, so a later run may have other chunks or
-    more documents. ``run`` numbers the runs that wrote rows, from 1. Chunks are ranges of
-    ``doc_id``: store the documents in that order, and each chunk's scan skips the others' files.
+    more documents. ``run`` numbers the runs that wrote rows, from 1. The text is scanned once,
+    whatever the order of its ids: the pending rows are laid out by chunk in the shared folder.
 
     Returns:
         The number of chunks written; 0 if there was nothing left to do.
     """
-    done = table.read()
+    spark, done = documents.sparkSession, table.read()
     [(last_run,)] = done.agg(F.max("run")).collect()
     run = (last_run or 0) + 1
-    done_ids = done.select("doc_id")
-    pending_ids = shuffle_join(documents.select("doc_id"), done_ids, how="anti")
-    chunks = equal_ranges(pending_ids, F.col("doc_id"), n_chunks)
-    for number, in_chunk in enumerate(chunks, start=1):
-        pending = join_documents(documents.where(in_chunk), done_ids.where(in_chunk), "anti")
-        table.append(summarize(pending, model, reduction_ratio).withColumn("run", F.lit(run)))
-        logger.info("Run %d committed chunk %d of %d", run, number, len(chunks))
+    pending = join_documents(documents.select("doc_id", "text"), done.select("doc_id"), "anti")
+    with scratch_folder(spark, shared_folder(spark)) as scratch:
+        chunks = _chunks(pending, n_chunks, f"{scratch}/pending")
+        for number, chunk in enumerate(chunks, start=1):
+            table.append(summarize(chunk, model, reduction_ratio).withColumn("run", F.lit(run)))
+            logger.info("Run %d committed chunk %d of %d", run, number, len(chunks))
     return len(chunks)
+
+
+def _chunks(documents: DataFrame, count: int, folder: str) -> list[DataFrame]:
+    """Up to ``count`` ranges of ids, each of which can be read without the others."""
+    ranges = equal_ranges(documents, F.col("doc_id"), count)
+    if len(ranges) <= 1:
+        return [documents] * len(ranges)
+    chunk = F.coalesce(*(F.when(in_range, n) for n, in_range in enumerate(ranges)))
+    documents.withColumn("chunk", chunk).write.partitionBy("chunk").parquet(folder)
+    laid_out = documents.sparkSession.read.schema(documents.schema).parquet(literal(folder))
+    return [laid_out.where(F.col("chunk") == n) for n in range(len(ranges))]

@@ -7,11 +7,11 @@ from spark_digest.model import IdfModel
 from spark_digest.operators.changes import recency, rejection_reason, winning_changes
 from spark_digest.operators.scoring import DEFAULT_REDUCTION_RATIO
 from spark_digest.operators.summaries import SUMMARY_COLUMNS, digest
-from spark_digest.plans.lineage import cut_lineage
-from spark_digest.plans.lookups import documents_named_in
+from spark_digest.plans.lineage import Stage
+from spark_digest.plans.lookups import documents_named_in, join_documents
 from spark_digest.plans.ordering import equal_ranges
 from spark_digest.plans.partitioning import shuffle_join
-from spark_digest.sources.stored_table import StoredTable
+from spark_digest.sources.stored_table import DEFAULT_BUCKETS, StoredTable
 from spark_digest.sources.tables import SCHEMAS
 
 _ROW_SCHEMA = (
@@ -24,18 +24,23 @@ _RESULT = (*SUMMARY_COLUMNS, "kept_ids")
 class SummaryTable:
     """The summary of each document's newest version.
 
-    A merge writes only the rows that it changes, and a document's newest row wins on reading. A
+    A merge reads only the buckets of its documents and writes only the rows that it changes. A
     deleted document leaves a marker behind, so that an older put that arrives late cannot bring it
-    back. That also makes merging the same changes twice harmless.
+    back. That also makes merging the same changes twice harmless. Choose ``n_buckets`` for a new
+    table so that a bucket holds a few gigabytes.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, reduction_ratio: float = DEFAULT_REDUCTION_RATIO
+        self,
+        spark: SparkSession,
+        folder: str,
+        reduction_ratio: float = DEFAULT_REDUCTION_RATIO,
+        n_buckets: int = DEFAULT_BUCKETS,
     ) -> None:
         self._reduction_ratio = reduction_ratio
-        self._rows = StoredTable(spark, f"{folder}/summaries", _ROW_SCHEMA, combine=_newest_rows)
+        self._rows = StoredTable(spark, f"{folder}/summaries", _ROW_SCHEMA, _newest_rows, n_buckets)
         self._quarantine = StoredTable(
-            spark, f"{folder}/quarantine", f"{SCHEMAS['article_changes']}, reason string"
+            spark, f"{folder}/quarantine", f"{SCHEMAS['article_changes']}, reason string", _once
         )
 
     def read(self) -> DataFrame:
@@ -57,13 +62,11 @@ class SummaryTable:
     def merge(self, changes: DataFrame, model: IdfModel) -> None:
         """Apply a batch of changes, and summarize only the texts that end up in the table."""
         self._set_aside(changes)
-        winners = cut_lineage(self._overriding(changes))
-        if winners.isEmpty():
-            return
-        deleted = F.col("action") == "delete"
-        summaries = self._summarize(winners.where(~deleted), model)
-        rows = shuffle_join(winners.withColumn("deleted", deleted), summaries, how="left")
-        self._rows.append(self._numbered(rows))
+        marked = self._overriding(changes).withColumn("deleted", F.col("action") == "delete")
+        with Stage.write(marked) as winners:
+            if winners.n_rows:
+                summaries = self._summarize(winners.rows.where(~F.col("deleted")), model)
+                self._rows.append(self._numbered(shuffle_join(winners.rows, summaries, how="left")))
 
     def merge_backlog(self, changes: DataFrame, model: IdfModel, n_batches: int) -> None:
         """Merge many changes in batches of about equal size, in the order of ``received_at``."""
@@ -95,7 +98,10 @@ class SummaryTable:
         )
 
     def _current(self) -> DataFrame:
-        return self._rows.read().where(~F.col("deleted"))
+        """Only the changed rows are shuffled; the others are merely checked against their ids."""
+        base, changed = self._rows.layers()
+        unchanged = join_documents(base, changed.select("doc_id"), "anti")
+        return unchanged.unionByName(_newest_rows(changed)).where(~F.col("deleted"))
 
     def _summarize(self, documents: DataFrame, model: IdfModel) -> DataFrame:
         return digest(documents, model, self._reduction_ratio).select("doc_id", *_RESULT)
@@ -105,7 +111,8 @@ class SummaryTable:
 
     def _overriding(self, changes: DataFrame) -> DataFrame:
         """The batch's winning changes that are more recent than what is stored."""
-        ever_changed = self._rows.stacked_rows().where(F.col("change_id").isNotNull())
+        base, changed = self._rows.layers(near=changes)
+        ever_changed = base.union(changed).where(F.col("change_id").isNotNull())
         applied = documents_named_in(ever_changed, changes)
         stored = applied.groupBy("doc_id").agg(F.max(recency()).alias("stored"))
         compared = shuffle_join(winning_changes(changes), stored, how="left")
@@ -114,8 +121,11 @@ class SummaryTable:
     def _set_aside(self, changes: DataFrame) -> None:
         invalid = changes.withColumn("reason", rejection_reason()).dropna(subset="reason")
         if not invalid.isEmpty():
-            once = invalid.dropDuplicates(["change_id"])
-            self._quarantine.append(shuffle_join(once, self.quarantined(), ["change_id"], "anti"))
+            self._quarantine.append(invalid)
+
+
+def _once(changes: DataFrame) -> DataFrame:
+    return changes.dropDuplicates(["change_id"])
 
 
 def _newest_rows(rows: DataFrame) -> DataFrame:

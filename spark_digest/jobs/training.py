@@ -1,14 +1,24 @@
 """Train a model from a corpus folder, or get one at start-up."""
 
 import logging
+from dataclasses import asdict, replace
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from spark_digest.model import IdfModel, Lexicon
-from spark_digest.operators.training import DEFAULT_OPTIONS, TrainingOptions, fit_model
+from spark_digest.operators.corpus_statistics import derive_lemma_forms
+from spark_digest.operators.counting import count_lemmas
+from spark_digest.operators.training import (
+    DEFAULT_OPTIONS,
+    TrainingOptions,
+    fit_model,
+    fit_terms,
+    vocabulary_report,
+)
+from spark_digest.plans.lineage import cut_lineage
 from spark_digest.sources.folders import read_corpus_lines
-from spark_digest.sources.model_store import load_model, save_model
+from spark_digest.sources.model_store import ModelFolder, lexicon_tables, load_model
 
 logger = logging.getLogger(__name__)
 
@@ -32,19 +42,39 @@ def train_idf_model(
     lexicon: Lexicon | None = None,
     options: TrainingOptions = DEFAULT_OPTIONS,
 ) -> ObtainedModel:
-    """Learn a model from the lines of a folder's text files.
+    """Run :func:`train_on_lines` on the lines of a folder's text files."""
+    logger.info("Training on the corpus in %s", corpus_folder)
+    return train_on_lines(read_corpus_lines(spark, corpus_folder), models_folder, lexicon, options)
+
+
+def train_on_lines(
+    lines: DataFrame,
+    models_folder: str | None = None,
+    lexicon: Lexicon | None = None,
+    options: TrainingOptions = DEFAULT_OPTIONS,
+) -> ObtainedModel:
+    """Learn a model, and with ``models_folder`` save it there as a new version.
 
-    With ``models_folder``, the model is saved there as a new version and read back. The default
-    lexicon has Spark's English stop words and no dictionary.
+    The default lexicon has Spark's English stop words. A lexicon without a dictionary gets one
+    derived from the lines; pass one with an empty dictionary to count all word forms apart.
     """
-    logger.info("Training on the corpus in %s", corpus_folder)
-    lines = read_corpus_lines(spark, corpus_folder)
-    model = fit_model(lines, lexicon or Lexicon.english(spark), options)
+    lexicon = lexicon or Lexicon.english(lines.sparkSession)
+    if lexicon.lemma_forms is None:
+        forms = derive_lemma_forms(lines, lexicon).select("form", "lemma")
+        lexicon = replace(lexicon, lemma_forms=cut_lineage(forms))
     if models_folder is None:
-        return ObtainedModel(model, None, trained=True)
-    path = save_model(model, models_folder)
-    logger.info("Saved the model at %s", path)
-    return ObtainedModel(load_model(spark, path), path, trained=True)
+        return ObtainedModel(fit_model(lines, lexicon, options), None, trained=True)
+    saved = ModelFolder.create(lines.sparkSession, models_folder)
+    saved.write({"counts": count_lemmas(lines, lexicon)} | lexicon_tables(lexicon))
+    saved.write({"terms": fit_terms(saved.read("counts"), options)})
+    saved.publish(lexicon.settings, options=asdict(options))
+    logger.info("Saved the model at %s", saved.path)
+    return ObtainedModel(saved.model(), saved.path, trained=True)
+
+
+def write_vocabulary_report(model: IdfModel, folder: str, file_format: str = "parquet") -> None:
+    """Write a model's ids, lemmas and weights to a new folder, most frequent lemma first."""
+    vocabulary_report(model).write.save(folder, file_format, header=True)
 
 
 def load_or_train(

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from spark_digest.functions import text
 from spark_digest.functions.numeric import inverse_document_frequency, total
 from spark_digest.model import Lexicon
+from spark_digest.operators.counting import add_up_counts, count_lemmas
 from spark_digest.operators.text import document_lemmas
 from spark_digest.operators.training import (
     DEFAULT_OPTIONS,
     TrainingOptions,
-    add_up_counts,
-    count_lemmas,
     model_from_counts,
     with_document_total,
 )
@@ -59,7 +58,7 @@ def corpus_profile(lines: DataFrame, lexicon: Lexicon) -> DataFrame:
 def _file_tallies(lines: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The lines, sentences and tokens of each genre and file."""
     cleaned = F.col("cleaned")
-    sentences = text.sentence_array(cleaned, lexicon.settings.abbreviations)
+    sentences = lexicon.settings.sentences(F.col("text"))
     return (
         lines.withColumn("cleaned", lexicon.settings.clean(F.col("text")))
         .groupBy("genre", "path")
@@ -117,12 +116,8 @@ def derive_lemma_forms(
     A word's ``lemma`` is what remains after the first of the ``suffixes`` whose removal leaves
     another corpus word. ``form_count`` and ``lemma_count`` say how often the two occur.
     """
-    words = cut_lineage(
-        document_lemmas(lines, replace(lexicon, lemma_forms=None))
-        .where(F.col("word").isNotNull())
-        .groupBy("word")
-        .count()
-    )
+    counts = count_lemmas(lines, replace(lexicon, lemma_forms=None)).dropna(subset="lemma")
+    words = cut_lineage(counts.selectExpr("lemma AS word", "term_count AS count"))
     unlisted = words
     if lexicon.dictionary is not None:
         unlisted = lexicon.dictionary.join_to(words, "anti", spread_by=["word"])

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from spark_digest.functions.dates import utc_day
 from spark_digest.functions.numeric import inverse_document_frequency
 from spark_digest.model import Lexicon
+from spark_digest.operators.counting import count_lemmas
 from spark_digest.operators.text import document_lemmas
-from spark_digest.operators.training import count_lemmas
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _LOG_REGISTERS = 14

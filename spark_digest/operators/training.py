@@ -1,9 +1,4 @@
-"""Learn a vocabulary and IDF weights from a corpus.
-
-Training goes through a table of *counts*: one row per ``lemma`` with its ``term_count`` and
-``doc_freq``, and one row with a null lemma whose ``doc_freq`` is the number of documents. Counts
-of different texts simply add up, which is how a model grows without rereading old text.
-"""
+"""Learn a vocabulary and IDF weights from the counts of :mod:`spark_digest.operators.counting`."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,11 +10,10 @@ from pyspark.sql import functions as F
 from spark_digest.functions.numeric import inverse_document_frequency
 from spark_digest.functions.text import LINE_BREAK
 from spark_digest.model import IdfModel, Lexicon
-from spark_digest.operators.text import document_lemmas
+from spark_digest.operators.counting import count_lemmas
 from spark_digest.plans.lineage import cut_lineage
 from spark_digest.plans.lookups import with_group_value
 from spark_digest.plans.ordering import top_rows
-from spark_digest.plans.partitioning import by_document
 
 DEFAULT_VOCAB_SIZE = 262_144
 
@@ -62,30 +56,6 @@ def lines_as_documents(documents: DataFrame) -> DataFrame:
     )
 
 
-def count_lemmas(documents: DataFrame, lexicon: Lexicon, by: Sequence[str] = ()) -> DataFrame:
-    """The counts of the documents, separately for each value of the columns ``by``.
-
-    Lemmas are counted within each partition first, so however frequent a lemma is, it enters the
-    last shuffle once per partition.
-    """
-    lemmas = document_lemmas(by_document(documents.select("doc_id", *by, "text")), lexicon)
-    # Repeats are found by sorting. In short documents few lemmas repeat, so grouping by document
-    # and lemma would build a hash table as large as the partition, to no gain.
-    previous = F.lag("lemma").over(Window.partitionBy("doc_id", *by).orderBy("lemma"))
-    return (
-        lemmas.withColumn("is_first", F.coalesce(previous != F.col("lemma"), F.lit(True)))
-        .groupBy(*by, "lemma")
-        .agg(F.count("*").alias("term_count"), F.count_if("is_first").alias("doc_freq"))
-    )
-
-
-def add_up_counts(counts: DataFrame) -> DataFrame:
-    """Merge the counts of separate texts, given as one table, into the counts of all of them."""
-    return counts.groupBy("lemma").agg(
-        F.sum("term_count").alias("term_count"), F.sum("doc_freq").alias("doc_freq")
-    )
-
-
 def with_document_total(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The lemma rows of stored or checkpointed counts, each with its group's ``n_documents``."""
     is_total = F.col("lemma").isNull()
@@ -145,6 +115,13 @@ def fit_idf(vocabulary: DataFrame, min_doc_freq: int = 0) -> DataFrame:
     return vocabulary.withColumn("idf", weight).drop("n_documents")
 
 
+def fit_terms(
+    counts: DataFrame, options: TrainingOptions = DEFAULT_OPTIONS, scope: Sequence[str] = ()
+) -> DataFrame:
+    """The weighted vocabulary of stored or checkpointed counts."""
+    return fit_idf(fit_vocabulary(counts, options, scope), options.min_doc_freq)
+
+
 def model_from_counts(
     counts: DataFrame,
     lexicon: Lexicon,
@@ -153,8 +130,7 @@ def model_from_counts(
 ) -> IdfModel:
     """Fit a model now and keep it, with its counts, on shared storage."""
     counts = cut_lineage(counts)
-    terms = fit_idf(fit_vocabulary(counts, options, scope), options.min_doc_freq)
-    return IdfModel(cut_lineage(terms), lexicon, tuple(scope), counts)
+    return IdfModel(cut_lineage(fit_terms(counts, options, scope)), lexicon, tuple(scope), counts)
 
 
 def fit_model(

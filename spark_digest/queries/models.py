@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spark_digest.jobs.model_updates import update_weekly, weekly_versions
 from spark_digest.operators import corpus_statistics, estimates, model_checks, training
+from spark_digest.operators.counting import count_lemmas
 from spark_digest.operators.summaries import summarize
 from spark_digest.operators.training import TrainingOptions
-from spark_digest.plans.lineage import cut_lineage, new_work_folder
+from spark_digest.plans.lineage import cut_lineage
+from spark_digest.queries.results import results_folder
 from spark_digest.sources import model_store
 from spark_digest.sources.tables import Tables
 
@@ -16,7 +18,7 @@ SWEPT_VOCABULARY_SIZES = (1_024, 4_096, 16_384, 65_536, 262_144)
 def fit_vocabulary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The corpus's 5,000 most frequent lemmas among those in 3 lines to 5% of all lines."""
     tables = Tables(spark, sf_dir)
-    counts = cut_lineage(training.count_lemmas(tables.training_lines, tables.lexicon))
+    counts = cut_lineage(count_lemmas(tables.training_lines, tables.lexicon))
     options = TrainingOptions(vocab_size=5_000, min_df=3, max_df=0.05)
     return training.fit_vocabulary(counts, options).drop("n_documents")
 
@@ -44,21 +46,21 @@ def save_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Save a model learned from the articles, and return its terms as stored."""
     tables = Tables(spark, sf_dir)
     model = training.fit_model(tables.articles, tables.lexicon)
-    path = model_store.save_model(model, new_work_folder(spark, "models"))
+    path = model_store.save_model(model, results_folder(spark, "save_model"))
     return model_store.load_model(spark, path).terms
 
 
 def load_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the default model to a folder, load it from there and summarize the articles."""
     tables = Tables(spark, sf_dir)
-    path = model_store.save_model(tables.model(), new_work_folder(spark, "models"))
+    path = model_store.save_model(tables.model(), results_folder(spark, "load_model"))
     return summarize(tables.articles, model_store.load_model(spark, path))
 
 
 def update_idf_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Grow a model by the corpus lines of one week at a time, and return every version."""
     tables = Tables(spark, sf_dir)
-    models_folder = new_work_folder(spark, "models")
+    models_folder = results_folder(spark, "update_idf_model")
     update_weekly(tables.training_lines, tables.lexicon, models_folder)
     return weekly_versions(spark, models_folder)
 
@@ -78,7 +80,7 @@ def model_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
 def unknown_lemmas(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The articles' lemmas that the default model lacks, and whether the corpus has them."""
     tables = Tables(spark, sf_dir)
-    corpus_counts = training.count_lemmas(tables.training_lines, tables.lexicon)
+    corpus_counts = count_lemmas(tables.training_lines, tables.lexicon)
     return model_checks.unknown_lemmas(tables.articles, tables.model(), corpus_counts)
 
 

@@ -1,21 +1,23 @@
 """Extractive summaries of whole tables, and the jobs that store, serve and check them."""
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_digest.functions.dates import utc_day
-from spark_digest.jobs import requests
+from spark_digest.jobs import requests, table_summaries
 from spark_digest.jobs.audit import audit_and_quarantine
 from spark_digest.jobs.summary_table import SummaryTable
-from spark_digest.model import UNICODE_SETTINGS, IdfModel, Lexicon
+from spark_digest.model import UNICODE_SETTINGS, IdfModel, Lexicon, TextSettings
 from spark_digest.operators import quality, shortening, summaries
 from spark_digest.operators.group_digests import group_digests
 from spark_digest.operators.summaries import SUMMARY_COLUMNS
 from spark_digest.operators.training import fit_model
-from spark_digest.plans.lineage import new_work_folder
+from spark_digest.queries.results import results_folder
 from spark_digest.sources import exports
+from spark_digest.sources.model_store import save_model
 from spark_digest.sources.tables import DEFAULT_MODEL, Tables
 
 
@@ -31,6 +33,24 @@ def summarize_positional(spark: SparkSession, sf_dir: str) -> DataFrame:
     return summaries.summarize(tables.articles, tables.model(), penalty="positional")
 
 
+def summarize_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the briefings' summaries, keywords and scored sentences, keeping quotations whole."""
+    tables, folder = Tables(spark, sf_dir), results_folder(spark, "summarize_table")
+    lexicon = replace(tables.lexicon, settings=TextSettings(splitter="quoted"))
+    path = save_model(replace(tables.model(), lexicon=lexicon), f"{folder}/models")
+    return table_summaries.summarize_table(tables.briefings, path, folder)
+
+
+def bootstrap_summarizer(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every article's summary and keywords, with dictionary and weights learned from the corpus."""
+    tables, folder = Tables(spark, sf_dir), results_folder(spark, "bootstrap_summarizer")
+    lexicon = Lexicon(tables.read("stop_words"))
+    written = table_summaries.bootstrap_summarizer(
+        tables.training_lines, tables.articles, f"{folder}/models", folder, lexicon
+    )
+    return written.select("doc_id", *SUMMARY_COLUMNS, "keywords")
+
+
 def summarize_self_trained(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Summaries of a collection that has no model, with weights learned from the collection."""
     tables = Tables(spark, sf_dir)
@@ -85,7 +105,7 @@ def summary_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
 def audit_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each article can get a meaningful summary. The others go to a quarantine table."""
     tables = Tables(spark, sf_dir)
-    quarantine = new_work_folder(spark, "quarantine")
+    quarantine = results_folder(spark, "audit_articles")
     return audit_and_quarantine(tables.articles, tables.model(), quarantine)
 
 
@@ -101,7 +121,7 @@ def upsert_summaries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the articles' summaries, merge the change feed in two batches, and return the table."""
     tables = Tables(spark, sf_dir)
     model = tables.model()
-    stored = SummaryTable(spark, new_work_folder(spark, "summary-table"))
+    stored = SummaryTable(spark, results_folder(spark, "upsert_summaries"))
     stored.initialize(tables.articles, model)
     stored.merge_backlog(tables.read("article_changes"), model, n_batches=2)
     return stored.read()
@@ -110,7 +130,7 @@ def upsert_summaries(spark: SparkSession, sf_dir: str) -> DataFrame:
 def resummarize_with_new_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the articles' summaries, roll out the model ``next``, and report what changed."""
     tables = Tables(spark, sf_dir)
-    stored = SummaryTable(spark, new_work_folder(spark, "summary-table"))
+    stored = SummaryTable(spark, results_folder(spark, "resummarize_with_new_model"))
     stored.initialize(tables.articles, tables.model())
     return stored.roll_out(tables.articles, tables.model("next"))
 
@@ -119,7 +139,7 @@ def write_results(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the summaries' sentences in every format, and return what is read back."""
     tables = Tables(spark, sf_dir)
     digests = summaries.digest(tables.articles, tables.model())
-    folder = new_work_folder(spark, "exports")
+    folder = results_folder(spark, "write_results")
     kept = summaries.scored_sentence_rows(digests).where("kept")
     exports.write_results(kept.select("doc_id", "sentence_id", "sentence"), folder)
     schema = "doc_id bigint, sentence_id int, sentence string"

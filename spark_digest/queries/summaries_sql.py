@@ -5,6 +5,7 @@ from spark_digest.queries.steps_sql import (
     NO_DICTIONARY,
     PAGES,
     SAVED_MODELS,
+    TRAINING_LINES,
     WINNING_CHANGES,
     WITH_ARTICLES,
     kept_count,
@@ -19,6 +20,21 @@ SUMMARIES = f"{WITH_ARTICLES} SELECT * FROM summaries"
 
 POSITIONAL_SUMMARIES = f"{WITH_ARTICLES} SELECT * FROM summaries_positional"
 
+_DERIVED_DICTIONARY = f"""{preparing(TRAINING_LINES, NO_DICTIONARY)},
+    seen AS (SELECT DISTINCT word FROM content_words),
+    endings(attempt, ending) AS (VALUES (1, 'ing'), (2, 'ed'), (3, 'es'), (4, 's'))
+    SELECT w.word AS form, arg_min(stem.word, attempt) AS lemma
+    FROM seen w
+    JOIN endings ON ends_with(w.word, ending)
+    JOIN seen stem ON stem.word = left(w.word, -length(ending)) AND length(stem.word) >= 3
+    GROUP BY w.word
+"""
+_DERIVED_MODEL = trained_model(preparing(TRAINING_LINES, _DERIVED_DICTIONARY))
+
+BOOTSTRAPPED_SUMMARIES = f"""{scoring(preparing(dictionary=_DERIVED_DICTIONARY), _DERIVED_MODEL)}
+    SELECT * FROM summaries JOIN keyword_lists USING (doc_id)
+"""
+
 _DOCUMENTS = preparing(DOCUMENTS, NO_DICTIONARY)
 
 SELF_TRAINED_SUMMARIES = f"{scoring(_DOCUMENTS, trained_model(_DOCUMENTS))} SELECT * FROM summaries"

@@ -1,5 +1,6 @@
 """Export summaries, keywords or sentences for other systems, as Parquet, JSON lines or text."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,50 +8,63 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spark_digest.plans.concurrency import run_together
-from spark_digest.plans.lineage import cut_lineage
-from spark_digest.sources.stored_table import StoredTable
+from spark_digest.sources import filesystem
 
 EXPORT_FORMATS = ("parquet", "json", "text")
+EARLIER_EXPORTS = "_earlier"
 
 
 def write_results(
     rows: DataFrame, folder: str, formats: Sequence[str] = EXPORT_FORMATS
 ) -> dict[str, str]:
-    """Write the rows under a subfolder per format. An export replaces the one before it.
+    """Write the rows as plain part files to ``<folder>/<format>``, in place of an earlier export.
 
-    Until the new export is complete, :func:`read_results` still returns the old one. A line of
-    ``text`` holds a row's values as they are, separated by tabs. That suits sentences and keywords;
-    a null, or a value with a tab or line break, fails the export rather than corrupting it.
+    The new folders take their places only once all of them are complete, so a failed export leaves
+    the old one readable. That one is not deleted, but kept under ``<folder>/_earlier``.
+
+    A line of ``text`` holds a row's values as they are, separated by tabs. That suits sentences and
+    keywords; a null, or a value with a tab or line break, fails the export rather than corrupt it.
 
     Returns:
-        For each format, the folder that holds the files of this export.
+        The folder of each format.
     """
     spark = rows.sparkSession
-    tables = [_table(spark, folder, name, rows.schema.toDDL()) for name in dict.fromkeys(formats)]
-    if len(tables) > 1:
-        rows = cut_lineage(rows)
-    lines = rows.select(F.concat_ws("\t", *map(_text_field, rows.columns)).alias("value"))
-    run_together(
-        lambda table: table.replace(lines if table.file_format == "text" else rows), tables, spark
-    )
-    return {table.file_format: table.live_folders()[0] for table in tables}
+    targets = {name: _format_folder(folder, name) for name in formats}
+    earlier = f"{folder}/{EARLIER_EXPORTS}/{uuid.uuid4().hex}"
+    with filesystem.scratch_folder(spark, folder) as drafts:
+        if len(targets) > 1:
+            _write(rows, drafts, "parquet")
+            rows = read_results(spark, drafts, "parquet", rows.schema.toDDL())
+        missing = [name for name in targets if not filesystem.exists(spark, f"{drafts}/{name}")]
+        run_together(lambda name: _write(rows, drafts, name), missing, spark)
+        for name, target in targets.items():
+            if filesystem.exists(spark, target):
+                filesystem.move(spark, target, f"{earlier}/{name}")
+            filesystem.move(spark, f"{drafts}/{name}", target)
+    return targets
 
 
 def read_results(spark: SparkSession, folder: str, file_format: str, schema: str) -> DataFrame:
-    """Read back the latest export of one format, given its columns as DDL."""
-    rows = _table(spark, folder, file_format, schema).read()
+    """Read back the export of one format, given its columns as DDL."""
+    path = filesystem.literal(_format_folder(folder, file_format))
     if file_format != "text":
-        return rows
+        return spark.read.load(path, file_format, schema)
     values = F.split("value", "\t")
     fields = enumerate(StructType.fromDDL(schema))
-    return rows.select(*(values[i].cast(field.dataType).alias(field.name) for i, field in fields))
+    columns = (values[i].cast(field.dataType).alias(field.name) for i, field in fields)
+    return spark.read.text(path).select(*columns)
 
 
-def _table(spark: SparkSession, folder: str, file_format: str, schema: str) -> StoredTable:
+def _format_folder(folder: str, file_format: str) -> str:
     if file_format not in EXPORT_FORMATS:
         raise ValueError(f"The format must be one of {EXPORT_FORMATS}, not {file_format!r}")
-    stored_schema = "value string" if file_format == "text" else schema
-    return StoredTable(spark, f"{folder}/{file_format}", stored_schema, file_format=file_format)
+    return f"{folder}/{file_format}"
+
+
+def _write(rows: DataFrame, folder: str, file_format: str) -> None:
+    if file_format == "text":
+        rows = rows.select(F.concat_ws("\t", *map(_text_field, rows.columns)))
+    rows.write.save(_format_folder(folder, file_format), file_format)
 
 
 def _text_field(column: str) -> Column:

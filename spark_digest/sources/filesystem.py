@@ -20,27 +20,38 @@ def literal(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The URI under which PyArrow finds what Spark finds at a path, which may lack a scheme."""
+    system, location = _locate(spark, path)
+    return re.sub("^s3[an]:", "s3:", system.makeQualified(location).toUri().toASCIIString())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
 
-def depth(spark: SparkSession, path: str) -> int:
-    """How many levels a path lies below the root of its file system."""
-    system, location = _locate(spark, path)
-    return system.makeQualified(location).depth()
+def subfolders_holding(spark: SparkSession, folder: str, file_name: str) -> list[str]:
+    """The sorted names of the direct subfolders that hold a file of the given name."""
+    names = _subfolders(spark, folder)
+    return [name for name in names if exists(spark, f"{folder}/{name}/{file_name}")]
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern with wildcards."""
-    system, location = _locate(spark, pattern)
-    return [found.getPath().toString() for found in system.globStatus(location)]
+def subfolder_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes in each direct subfolder, by its name."""
 
+    def size(name: str) -> int:
+        system, location = _locate(spark, f"{folder}/{name}")
+        return system.getContentSummary(location).getLength()
 
-def subfolders_holding(spark: SparkSession, folder: str, file_name: str) -> list[str]:
-    """The sorted names of the direct subfolders that hold a file of the given name."""
-    return sorted(path.split("/")[-2] for path in matching(spark, f"{folder}/*/{file_name}"))
+    return {name: size(name) for name in _subfolders(spark, folder)}
+
+
+def _subfolders(spark: SparkSession, folder: str) -> list[str]:
+    system, location = _locate(spark, folder)
+    entries = system.listStatus(location) if system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
 class OwnFolder:
@@ -66,6 +77,16 @@ def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         folder.remove()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. An existing target is an error."""
+    system, location = _locate(spark, target)
+    if system.exists(location):
+        raise FileExistsError(target)
+    system.mkdirs(location.getParent())
+    if not system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
@@ -76,14 +97,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, content: str = "") -> None:
+def create_text(spark: SparkSession, path: str, content: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is an error."""
-    system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    system, location = _locate(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(bytearray(content.encode()))
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
+    move(spark, draft, path)

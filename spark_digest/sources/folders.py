@@ -1,23 +1,36 @@
 """Folders of UTF-8 text files: a *corpus* to train on, and an *input* folder to summarize.
 
-Only non-empty files directly in the folder are read, and ``path`` is relative to the folder. Spark
-hides files whose name starts with ``_`` or ``.``; the batch readers warn if there are any.
+Only non-empty files directly in the folder are read, and ``path`` is relative to the folder.
+
+Spark's own file sources hide names that start with ``_`` or ``.``, fail on a colon and drop a
+leading byte order mark. So one level of the folder is listed into a table here, and the executors
+read the files that its rows name, through PyArrow's file systems.
 """
 
-import logging
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_digest.functions.text import join_lines
+from spark_digest.plans.partitioning import partition_count, shuffle_join
+from spark_digest.plans.workers import ship_with_tasks
 from spark_digest.sources import filesystem
 
-logger = logging.getLogger(__name__)
+ship_with_tasks(__name__)
 
 TEXT_EXTENSIONS = ("txt",)
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# A corpus file is read in ranges of this size, and tasks hand over about this much at a time.
+RANGE_BYTES = 1024 * 1024
+
+_LISTING = "path string, length bigint"
+_BREAK = re.compile(rb"[\r\n]")
+_LOOK_AHEAD_BYTES = 16 * 1024
 
 
 def list_text_files(
@@ -27,23 +40,33 @@ def list_text_files(
     case_sensitive: bool = True,
 ) -> DataFrame:
     """The ``path`` and ``length`` in bytes of a folder's text files, without opening any."""
-    files = _load(spark, folder, "binaryFile", _listing(extensions, case_sensitive))
-    return files.select(_file_name().alias("path"), "length")
+    return _listing(spark, folder, extensions, case_sensitive).select("path", "length")
 
 
 def read_corpus_lines(
-    spark: SparkSession, folder: str, extensions: Sequence[str] = TEXT_EXTENSIONS
+    spark: SparkSession,
+    folder: str,
+    extensions: Sequence[str] = TEXT_EXTENSIONS,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """One training document per non-empty line, with a unique ``doc_id``, ``path`` and ``text``.
 
-    Extensions match in any case. Large files are split among tasks. A byte order mark at the very
-    start of a file is not part of its first line.
+    Extensions match in any case. A file is shared among tasks in ranges of ``range_bytes``. Ids
+    follow from a line's place in the folder, so a task that runs again gives the same ones.
     """
-    lines = _load(spark, folder, "text", _listing(extensions, case_sensitive=False))
-    return lines.where(F.col("value") != "").select(
-        F.monotonically_increasing_id().alias("doc_id"),
-        _file_name().alias("path"),
-        F.col("value").alias("text"),
+    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes))
+    ranges = (
+        _listing(spark, folder, extensions, case_sensitive=False)
+        .withColumn("start", F.explode(starts))
+        .withColumn("end", F.col("start") + range_bytes)
+    )
+    blocks = _with_content(ranges, folder, _lines_starting_in, "start", "end")
+    # Splitting at one plain character needs no regular expression.
+    lines = F.split(F.replace("content", F.lit("\r"), F.lit("\n")), "\n")
+    return (
+        blocks.select("*", F.posexplode_outer(lines).alias("line_no", "text"))
+        .where(F.col("text") != "")
+        .selectExpr("bytes_before + start + line_no AS doc_id", "path", "text")
     )
 
 
@@ -54,66 +77,85 @@ def read_documents(
 
     Extensions match exactly. The file's lines are joined by spaces; nothing else changes.
     """
-    files = _load(spark, folder, "binaryFile", _listing(extensions, case_sensitive=True))
-    return _as_documents(files)
+    return _as_documents(list_text_files(spark, folder, extensions), folder)
 
 
 def watch_documents(
-    spark: SparkSession,
-    folder: str,
-    extensions: Sequence[str] = TEXT_EXTENSIONS,
-    max_files_per_batch: int = 100_000,
+    spark: SparkSession, folder: str, journal: str, extensions: Sequence[str] = TEXT_EXTENSIONS
 ) -> DataFrame:
     """:func:`read_documents` as a stream that delivers each arriving file once.
 
-    A file must arrive whole: write it under a hidden name or elsewhere, and then rename it.
+    Each call looks at the folder, and adds the names that are new to the Parquet table ``journal``,
+    which is what the stream follows. A file must arrive whole: write it under another extension
+    or elsewhere, and then rename it.
     """
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema(_FILE_SCHEMA)
-        .options(**_listing(extensions, case_sensitive=True))
-        .option("maxFilesPerTrigger", max_files_per_batch)
-        # By default Spark ignores a file that is moved in with a modification time a week old.
-        .option("maxFileAge", "36500d")
-        .load(folder)
-    )
-    return _as_documents(_directly_in(files, folder))
-
-
-def _load(spark: SparkSession, folder: str, file_format: str, listing: dict[str, str]) -> DataFrame:
-    hidden = filesystem.matching(spark, f"{folder}/[._]{listing['pathGlobFilter']}")
-    if hidden:
-        logger.warning("Skipping %d hidden files, such as %s", len(hidden), hidden[0])
-    return _directly_in(spark.read.load(folder, file_format, **listing), folder)
+    arrivals, pattern = list_text_files(spark, folder, extensions), filesystem.literal(journal)
+    if filesystem.exists(spark, journal):
+        known = spark.read.schema(_LISTING).parquet(pattern)
+        arrivals = shuffle_join(arrivals, known, ["path"], "anti")
+    arrivals.write.parquet(journal, mode="append")
+    return _as_documents(spark.readStream.schema(_LISTING).parquet(pattern), folder)
 
 
-def _as_documents(files: DataFrame) -> DataFrame:
-    return files.select(
-        _file_name().alias("path"),
-        F.xxhash64(_file_name()).alias("doc_id"),
-        join_lines(F.col("content").cast("string")).alias("text"),
+def _listing(
+    spark: SparkSession, folder: str, extensions: Sequence[str], case_sensitive: bool
+) -> DataFrame:
+    """The files in the order of their names, each with the total length of those before it."""
+    fold = str if case_sensitive else str.lower
+    endings = tuple(fold(f".{extension}") for extension in extensions)
+    if not filesystem.exists(spark, folder):
+        raise FileNotFoundError(f"The folder {folder} does not exist")
+    system, root = fs.FileSystem.from_uri(filesystem.arrow_uri(spark, folder))
+    files = sorted(
+        (entry.base_name, entry.size)
+        for entry in system.get_file_info(fs.FileSelector(root))
+        if entry.is_file and entry.size and fold(entry.base_name).endswith(endings)
     )
+    names = pa.array([name for name, _ in files], pa.string())
+    lengths = np.array([length for _, length in files], np.int64)
+    columns = {"path": names, "length": lengths, "bytes_before": lengths.cumsum() - lengths}
+    return spark.createDataFrame(pa.table(columns))
 
 
-def _listing(extensions: Sequence[str], case_sensitive: bool) -> dict[str, str]:
-    """Reader options that list files by extension.
-
-    The recursive lookup stops Spark from taking a subfolder such as ``year=2025`` for a table
-    partition and reading it in place of the folder's own files.
-    """
-    if not case_sensitive:
-        extensions = ["".join(f"[{c.lower()}{c.upper()}]" for c in name) for name in extensions]
-    return {"pathGlobFilter": f"*.{{{','.join(extensions)}}}", "recursiveFileLookup": "true"}
-
-
-def _directly_in(rows: DataFrame, folder: str) -> DataFrame:
-    """Keep the non-empty files of the folder itself. Spark applies this to the listing."""
-    levels = filesystem.depth(rows.sparkSession, folder) + 1
-    uri_of_that_depth = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{levels}}}\z"
-    file = F.col("_metadata")
-    return rows.where(file.file_path.rlike(uri_of_that_depth) & (file.file_size > 0))
+def _as_documents(files: DataFrame, folder: str) -> DataFrame:
+    return _with_content(files, folder, lambda file: file.read()).select(
+        "path", F.xxhash64("path").alias("doc_id"), join_lines(F.col("content")).alias("text")
+    )
 
 
-def _file_name() -> Column:
-    # Spark gives the name as in a URI, where a plus sign stands for itself and not for a space.
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+def _with_content(
+    rows: DataFrame, folder: str, read: Callable[..., bytes], *arguments: str
+) -> DataFrame:
+    """Add ``content``: what ``read`` gets from each row's file, given the named columns."""
+    uri = filesystem.arrow_uri(rows.sparkSession, folder)
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            contents, size = [], 0
+            for n_read, row in enumerate(batch.to_pylist(), start=1):
+                with system.open_input_file(f"{root}/{row['path']}") as file:
+                    contents.append(read(file, *map(row.get, arguments)))
+                size += len(contents[-1])
+                if size >= RANGE_BYTES or n_read == len(batch):
+                    done = batch[n_read - len(contents) : n_read]
+                    yield done.append_column("content", pa.array(contents, pa.binary()))
+                    contents, size = [], 0
+
+    spread = rows.repartition(partition_count(rows.sparkSession))
+    with_bytes = spread.mapInArrow(read_files, f"{rows.schema.toDDL()}, content binary")
+    return with_bytes.withColumn("content", F.col("content").cast("string"))
+
+
+def _lines_starting_in(file: pa.NativeFile, start: int, end: int) -> bytes:
+    """The whole lines whose first byte lies from ``start`` up to ``end``."""
+    file.seek(max(start - 1, 0))
+    parts = [file.read(end - file.tell())]
+    if start:
+        first_break = _BREAK.search(parts[0])
+        parts = [parts[0][first_break.end() :] if first_break else b""]
+    while parts[-1] and not parts[-1].endswith((b"\r", b"\n")):
+        more = file.read(_LOOK_AHEAD_BYTES)
+        next_break = _BREAK.search(more)
+        parts.append(more[: next_break.end()] if next_break else more)
+    return b"".join(parts)

@@ -1,83 +1,145 @@
 """Saved models. A model is a folder of Parquet tables and a manifest that is written last.
 
 A save that is interrupted leaves no manifest, so it is never taken for a model and can simply be
-repeated. A complete model is never changed.
+repeated. A complete model is never changed, so a version that grew from another can share its
+tables. Loading such a version and saving it again gives a copy that stands alone.
 """
 
 import json
+import posixpath
 import uuid
+from collections.abc import Mapping
 from dataclasses import asdict
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spark_digest.model import IdfModel, Lexicon, TextSettings
+from spark_digest.operators.counting import add_up_counts
 from spark_digest.plans.concurrency import run_together
 from spark_digest.sources import filesystem
 
 MANIFEST = "model.json"
-_FORMAT_VERSION = 1
+_FORMAT_VERSION = 2
 
 
 class ModelNotFoundError(FileNotFoundError):
     """There is no complete model at the given path."""
 
 
+class ModelFolder:
+    """One version of a model, saved or still being written, and its tables by name."""
+
+    def __init__(self, spark: SparkSession, path: str, manifest: dict) -> None:
+        self.spark = spark
+        self.path = path
+        self._manifest = manifest
+
+    @classmethod
+    def create(
+        cls, spark: SparkSession, models_folder: str, version: str | None = None
+    ) -> "ModelFolder":
+        """Begin a version, by default named after the current UTC time with ``-`` for ``:``."""
+        version = version or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H-%M-%S.%f")
+        path = f"{models_folder}/{version}"
+        if filesystem.exists(spark, f"{path}/{MANIFEST}"):
+            raise FileExistsError(f"There is a model at {path} already")
+        return cls(spark, path, {"format_version": _FORMAT_VERSION, "tables": {}})
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "ModelFolder":
+        """The complete version at a path."""
+        if not filesystem.exists(spark, f"{path}/{MANIFEST}"):
+            raise ModelNotFoundError(f"There is no saved model at {path}")
+        manifest = json.loads(filesystem.read_text(spark, f"{path}/{MANIFEST}"))
+        if manifest["format_version"] > _FORMAT_VERSION:
+            raise ValueError(f"The model at {path} has unknown format {manifest['format_version']}")
+        return cls(spark, path.rstrip("/"), manifest)
+
+    def successor(self, version: str) -> "ModelFolder":
+        """Begin a version beside this one that has all its tables, without copying any."""
+        models_folder, own_name = posixpath.split(self.path)
+        later = ModelFolder.create(self.spark, models_folder, version)
+        for name, entry in self._manifest["tables"].items():
+            parts = [posixpath.normpath(f"../{own_name}/{part}") for part in self.parts(name)]
+            later._record(name, parts, entry["schema"])
+        return later
+
+    def parts(self, name: str) -> list[str]:
+        """The folders that hold a table's rows, relative to this one."""
+        entry = self._manifest["tables"].get(name)
+        return [*entry.get("earlier", []), entry["folder"]] if entry else []
+
+    def read(self, name: str, newest_only: bool = False) -> DataFrame | None:
+        """A table, or only the rows last written to it; None if there is none of that name."""
+        parts = self.parts(name)[-1:] if newest_only else self.parts(name)
+        if not parts:
+            return None
+        paths = [filesystem.literal(f"{self.path}/{part}") for part in parts]
+        return self.spark.read.schema(self._manifest["tables"][name]["schema"]).parquet(*paths)
+
+    def write(self, tables: Mapping[str, DataFrame | None], append: bool = False) -> None:
+        """Write tables concurrently, as new ones or as more rows of those that are there."""
+
+        def write_one(name: str) -> None:
+            part, earlier = f"{name}-{uuid.uuid4().hex}", self.parts(name) if append else []
+            tables[name].write.parquet(f"{self.path}/{part}")
+            self._record(name, [*earlier, part], tables[name].schema.toDDL())
+
+        run_together(write_one, [name for name in tables if tables[name] is not None], self.spark)
+
+    def publish(
+        self, settings: TextSettings, scope: tuple[str, ...] = (), options: dict | None = None
+    ) -> None:
+        """Write the manifest, from which moment the version counts."""
+        self._manifest |= {"settings": asdict(settings), "scope": scope, "options": options}
+        content = json.dumps(self._manifest, indent=2)
+        filesystem.create_text(self.spark, f"{self.path}/{MANIFEST}", content)
+
+    @property
+    def settings(self) -> TextSettings:
+        """The text settings of a published version."""
+        saved = self._manifest["settings"].items()
+        return TextSettings(**{name: tuple(v) if isinstance(v, list) else v for name, v in saved})
+
+    @property
+    def options(self) -> dict | None:
+        """The training options of a published version, if it recorded them."""
+        return self._manifest.get("options")
+
+    def model(self) -> IdfModel:
+        """The model of a published version."""
+        lexicon = Lexicon(self.read("stop_words"), self.read("lemma_forms"), self.settings)
+        counts = self.read("counts")
+        if len(self.parts("counts")) > 1:
+            counts = add_up_counts(counts)
+        return IdfModel(self.read("terms"), lexicon, tuple(self._manifest["scope"]), counts)
+
+    def _record(self, name: str, parts: list[str], schema: str) -> None:
+        *earlier, folder = parts
+        self._manifest["tables"][name] = {"folder": folder, "earlier": earlier, "schema": schema}
+
+
+def lexicon_tables(lexicon: Lexicon) -> dict[str, DataFrame | None]:
+    """A lexicon's word lists, under the names that they have in a saved model."""
+    return {"stop_words": lexicon.stop_words, "lemma_forms": lexicon.lemma_forms}
+
+
 def save_model(model: IdfModel, models_folder: str, version: str | None = None) -> str:
     """Save weights, stop words, dictionary and text settings together, and return their path.
 
     The model goes into a subfolder named ``version``, by default the current UTC time with ``-``
     for ``:``. A version that exists already raises ``FileExistsError``.
     """
-    spark = model.terms.sparkSession
-    version = version or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H-%M-%S.%f")
-    path = f"{models_folder}/{version}"
-    if filesystem.exists(spark, f"{path}/{MANIFEST}"):
-        raise FileExistsError(f"There is a model at {path} already")
-
-    parts = {
-        "terms": model.terms,
-        "counts": model.counts,
-        "stop_words": model.lexicon.stop_words,
-        "lemma_forms": model.lexicon.lemma_forms,
-    }
-    attempt = f"tables-{uuid.uuid4().hex}"
-    tables = {
-        name: {"folder": f"{attempt}/{name}", "schema": table.schema.toDDL()}
-        for name, table in parts.items()
-        if table is not None
-    }
-    run_together(
-        lambda name: parts[name].write.parquet(f"{path}/{attempt}/{name}"), list(tables), spark
-    )
-    manifest = {
-        "format_version": _FORMAT_VERSION,
-        "settings": asdict(model.lexicon.settings),
-        "scope": model.scope,
-        "tables": tables,
-    }
-    filesystem.create_text(spark, f"{path}/{MANIFEST}", json.dumps(manifest, indent=2))
-    return path
+    saved = ModelFolder.create(model.terms.sparkSession, models_folder, version)
+    saved.write({"terms": model.terms, "counts": model.counts} | lexicon_tables(model.lexicon))
+    saved.publish(model.lexicon.settings, model.scope)
+    return saved.path
 
 
 def load_model(spark: SparkSession, path: str) -> IdfModel:
     """Restore a model with the lexicon and text settings that it was trained with."""
-    if not filesystem.exists(spark, f"{path}/{MANIFEST}"):
-        raise ModelNotFoundError(f"There is no saved model at {path}")
-    manifest = json.loads(filesystem.read_text(spark, f"{path}/{MANIFEST}"))
-    if manifest["format_version"] != _FORMAT_VERSION:
-        raise ValueError(f"The model at {path} has unknown format {manifest['format_version']}")
-
-    def table(name: str) -> DataFrame | None:
-        entry = manifest["tables"].get(name)
-        return entry and spark.read.schema(entry["schema"]).parquet(f"{path}/{entry['folder']}")
-
-    settings = {
-        name: tuple(value) if isinstance(value, list) else value
-        for name, value in manifest["settings"].items()
-    }
-    lexicon = Lexicon(table("stop_words"), table("lemma_forms"), TextSettings(**settings))
-    return IdfModel(table("terms"), lexicon, tuple(manifest["scope"]), table("counts"))
+    return ModelFolder.open(spark, path).model()
 
 
 def model_versions(spark: SparkSession, models_folder: str) -> list[str]:

@@ -1,91 +1,146 @@
 """Results that are written batch by batch and must survive a stop at any moment."""
 
+import json
 import uuid
-from collections.abc import Callable
+from bisect import bisect_left
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spark_digest.sources import filesystem
 
-COMMIT_MARKER = "_COMMITTED"
+DEFAULT_BUCKETS = 16
+
+# The live parts of each bucket, oldest first, as subfolders with their sizes in bytes.
+Buckets = list[dict[str, int]]
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A folder of numbered batches, each of which counts once its commit marker is written.
+    """Parquet subfolders, the *parts*, and numbered manifests that say which of them are live.
 
     Every write goes to a new subfolder and nothing is ever deleted or overwritten. So an
     incomplete write is ignored, a repeated one is skipped, and a DataFrame that was read earlier
-    stays valid. There must be only one writer at a time. A subfolder's name gives its batch number
-    and says whether it holds ``all`` rows up to then or only ``more`` of them.
+    stays valid. There must be only one writer at a time.
 
     Attributes:
         spark: the session to read with.
         folder: where the table lives.
         schema: its columns, as DDL.
-        combine: folds the rows of several batches into one set of rows, such as by adding up
-            counts or keeping a key's newest row. Without it, batches are simply stacked.
-        max_batches: with this many batches to combine, the next write stores them combined.
-        file_format: a Spark file format.
+        combine: folds the rows of consecutive batches into one set of rows, such as by adding up
+            counts or keeping a key's newest row. By default, batches are simply stacked.
+        n_buckets: into how many buckets a new table is divided, by the hash of ``doc_id``.
+        max_parts: a bucket with more parts than this has its newest ones merged.
     """
 
     spark: SparkSession
     folder: str
     schema: str
-    combine: Callable[[DataFrame], DataFrame] | None = None
-    max_batches: int = 64
-    file_format: str = "parquet"
-
-    def live_folders(self) -> list[str]:
-        """The subfolders that hold the table's rows. All others are safe to clear away."""
-        names = self._committed()
-        start = max((i for i, name in enumerate(names) if "-all-" in name), default=0)
-        return [f"{self.folder}/{name}" for name in names[start:]]
+    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    n_buckets: int = 1
+    max_parts: int = 16
 
     def next_batch(self) -> int:
         """The number after that of the last committed batch; 0 for a new table."""
-        return max((int(name.partition("-")[0]) + 1 for name in self._committed()), default=0)
+        return self._manifest()[0]
 
-    def stacked_rows(self) -> DataFrame:
-        """The rows of all live batches, not yet combined."""
-        folders = self.live_folders()
-        if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.load(folders, self.file_format, self.schema)
+    def live_folders(self) -> list[str]:
+        """The subfolders that hold the table's rows. All other parts are safe to clear away."""
+        return [f"{self.folder}/{part}" for bucket in self._buckets() for part in bucket]
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table as of now, or only the buckets of the documents that ``near`` names."""
+        return self.combine(self._load(part for bucket in self._buckets(near) for part in bucket))
 
-    def read(self) -> DataFrame:
-        """The table as of now."""
-        return self.combine(self.stacked_rows()) if self.combine else self.stacked_rows()
+    def layers(self, near: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """The rows of each bucket's oldest part, and those added since, not yet combined."""
+        buckets = [list(bucket) for bucket in self._buckets(near)]
+        return (
+            self._load(part for bucket in buckets for part in bucket[:1]),
+            self._load(part for bucket in buckets for part in bucket[1:]),
+        )
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows as the given or the next batch. A batch that is already stored is skipped."""
-        next_batch = self.next_batch()
+        next_batch, buckets = self._manifest()
         batch = next_batch if batch is None else batch
         if batch < next_batch:
             return
-        if self.combine and len(self.live_folders()) >= self.max_batches:
-            everything = self.stacked_rows().union(self._conformed(rows))
-            self._write(self.combine(everything), batch, "all")
-        else:
-            self._write(rows, batch, "more")
+        buckets = self._write(rows, batch, buckets)
+        crowded = [bucket for bucket in buckets if len(bucket) > self.max_parts]
+        if merged := {part for bucket in crowded for part in _worth_merging(bucket)}:
+            rest = [{p: size for p, size in parts.items() if p not in merged} for parts in buckets]
+            buckets = self._write(self.combine(self._load(merged)), batch, rest)
+        self._commit(batch, buckets)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Until they are all written, readers see the old rows."""
-        self._write(rows, self.next_batch(), "all")
-
-    def _committed(self) -> list[str]:
-        return filesystem.subfolders_holding(self.spark, self.folder, COMMIT_MARKER)
-
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        fields = StructType.fromDDL(self.schema)
-        return rows.select(*(rows[field.name].cast(field.dataType) for field in fields))
-
-    def _write(self, rows: DataFrame, batch: int, extent: str) -> None:
-        subfolder = f"{self.folder}/{batch:012d}-{extent}-{uuid.uuid4().hex}"
-        self._conformed(rows).write.save(subfolder, self.file_format)
-        self._commit(subfolder)
-
-    def _commit(self, subfolder: str) -> None:
-        filesystem.create_text(self.spark, f"{subfolder}/{COMMIT_MARKER}")
+        batch = self.next_batch()
+        self._commit(batch, self._write(rows, batch, [{}] * self.n_buckets))
+
+    def _buckets(self, near: DataFrame | None = None) -> Buckets:
+        buckets = self._manifest()[1]
+        if near is None:
+            return buckets
+        return [buckets[n] for (n,) in near.select(_bucket_of(len(buckets))).distinct().collect()]
+
+    def _load(self, parts: Iterable[str]) -> DataFrame:
+        paths = [filesystem.literal(f"{self.folder}/{part}") for part in parts]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame, batch: int, buckets: Buckets) -> Buckets:
+        """Write a new part for each bucket that gets rows, and return the buckets with these."""
+        name, buckets = f"parts/{batch:012d}-{uuid.uuid4().hex}", list(buckets)
+        fields = [rows[f.name].cast(f.dataType) for f in StructType.fromDDL(self.schema)]
+        rows = rows.select(*fields, _bucket_of(len(buckets)).alias("bucket"))
+        if len(buckets) > 1:
+            rows = rows.hint("rebalance", "bucket")
+        rows.write.partitionBy("bucket").parquet(f"{self.folder}/{name}")
+        for part, size in filesystem.subfolder_sizes(self.spark, f"{self.folder}/{name}").items():
+            number = int(part.removeprefix("bucket="))
+            buckets[number] = buckets[number] | {f"{name}/{part}": size}
+        return buckets
+
+    def _commit(self, batch: int, buckets: Buckets) -> None:
+        content = json.dumps({"batch": batch, "buckets": buckets})
+        filesystem.create_text(self.spark, self._manifest_path(self._count_manifests()), content)
+
+    def _manifest(self) -> tuple[int, Buckets]:
+        """The number of the next batch, and the live parts."""
+        if not (count := self._count_manifests()):
+            return 0, [{}] * self.n_buckets
+        latest = json.loads(filesystem.read_text(self.spark, self._manifest_path(count - 1)))
+        return latest["batch"] + 1, latest["buckets"]
+
+    def _count_manifests(self) -> int:
+        """They are numbered without gaps, so bisection finds the last without listing them all."""
+
+        def is_missing(number: int) -> bool:
+            return not filesystem.exists(self.spark, self._manifest_path(number))
+
+        bound = 1
+        while not is_missing(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, lo=bound // 2, key=is_missing)
+
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.folder}/manifests/{number:012d}.json"
+
+
+def _bucket_of(n_buckets: int) -> Column:
+    if n_buckets == 1:
+        return F.lit(0)
+    return F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), F.lit(n_buckets))
+
+
+def _worth_merging(bucket: dict[str, int]) -> list[str]:
+    """The newest parts, back to one that outweighs them. So a row is rewritten only a few times."""
+    sizes, count = list(bucket.values()), 2
+    while count < len(sizes) and sizes[-count - 1] <= 2 * sum(sizes[-count:]):
+        count += 1
+    return list(bucket)[-count:]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spark_digest.model import IdfModel, Lexicon
 from spark_digest.plans.partitioning import spread
+from spark_digest.sources.filesystem import literal
 
 DEFAULT_MODEL = "base"
 
@@ -20,6 +21,7 @@ SCHEMAS = {
         "change_id bigint, doc_id bigint, action string, changed_at timestamp, "
         "received_at timestamp, text string"
     ),
+    "briefings": "doc_id bigint, text string",
     "corpus_lines": (
         "line_id bigint, path string, line_no bigint, genre string, loaded_at timestamp, "
         "text string"
@@ -62,13 +64,19 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """One of the tables in :data:`SCHEMAS`, as stored."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        path = literal(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
     @cached_property
     def articles(self) -> DataFrame:
         """The documents to summarize."""
         return spread(self.read("articles"), "doc_id")
 
+    @cached_property
+    def briefings(self) -> DataFrame:
+        """Documents full of quoted speech and numbered lists."""
+        return spread(self.read("briefings"), "doc_id")
+
     @cached_property
     def documents(self) -> DataFrame:
         """A multilingual collection that comes without a model."""

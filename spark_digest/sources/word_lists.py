@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spark_digest.sources.filesystem import literal
+
 
 def read_stop_words(spark: SparkSession, path: str) -> DataFrame:
     """A file with one ``word`` per line."""
-    return spark.read.text(path).select(F.trim("value").alias("word")).where(F.col("word") != "")
+    words = spark.read.text(literal(path)).select(F.trim("value").alias("word"))
+    return words.where(F.col("word") != "")
 
 
 def read_lemma_forms(spark: SparkSession, path: str) -> DataFrame:
     """A file with a ``form``, a tab and its ``lemma`` per line. Any other line is an error."""
-    return spark.read.csv(path, "form string, lemma string", sep="\t", quote="", mode="FAILFAST")
+    schema = "form string, lemma string"
+    return spark.read.csv(literal(path), schema, sep="\t", quote="", mode="FAILFAST")

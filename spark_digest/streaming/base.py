@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spark_digest.plans.lineage import shared_folder
 from spark_digest.plans.partitioning import partition_count
-from spark_digest.sources.filesystem import scratch_folder
+from spark_digest.sources.filesystem import literal, scratch_folder
 from spark_digest.sources.tables import SCHEMAS
 
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -17,7 +17,7 @@ _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStorePro
 
 def read_feed(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A stream of the Parquet files that arrive at a path, with the declared schema of a table."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(path)
+    return spark.readStream.schema(SCHEMAS[table]).parquet(literal(path))
 
 
 class StreamJob(ABC):
@@ -72,7 +72,8 @@ class StreamJob(ABC):
         """
         with scratch_folder(self.spark, shared_folder(self.spark)) as scratch:
             batch.write.parquet(f"{scratch}/batch")
-            self.apply(self.spark.read.schema(batch.schema).parquet(f"{scratch}/batch"), number)
+            copy = self.spark.read.schema(batch.schema).parquet(literal(f"{scratch}/batch"))
+            self.apply(copy, number)
 
 
 @contextmanager

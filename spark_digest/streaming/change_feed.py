@@ -79,7 +79,7 @@ class KeywordCounts(StreamJob):
     def result(self) -> DataFrame:
         """Days are stored once each, and added up to overlapping windows only here."""
         starts = F.sequence(F.date_sub("day", self._window_days - 1), "day")
-        windows = self._daily.stacked_rows().withColumn("window_start", F.explode(starts))
+        windows = self._daily.read().withColumn("window_start", F.explode(starts))
         return _sums_by("window_start", "lemma")(windows.drop("day"))
 
 

@@ -10,7 +10,7 @@ from spark_digest.model import IdfModel
 from spark_digest.operators.summaries import digest
 from spark_digest.plans.lookups import documents_named_in
 from spark_digest.plans.partitioning import shuffle_join
-from spark_digest.sources.stored_table import StoredTable
+from spark_digest.sources.stored_table import DEFAULT_BUCKETS, StoredTable
 from spark_digest.streaming.base import StreamJob
 
 
@@ -18,8 +18,9 @@ class LiveConsensus(StreamJob):
     """Appends each sentence once, with when the tools ``agreed_at`` and whether it is ``kept``.
 
     The stream holds picks, with their ``picked_at``, in that order. Spark's state keeps each
-    tool's earliest pick of a sentence for as long as it takes the others to answer. The documents
-    are static: they are summarized once, before the first batch, and not again on a restart.
+    tool's earliest pick of a sentence for as long as it takes the others to answer, and remembers
+    what was emitted. The documents are static: they are summarized once, before the first batch,
+    into ``n_buckets`` buckets, of which a batch reads only those of its new agreements.
     """
 
     def __init__(
@@ -29,13 +30,17 @@ class LiveConsensus(StreamJob):
         documents: DataFrame,
         model: IdfModel,
         tools: Sequence[str],
+        n_buckets: int = DEFAULT_BUCKETS,
     ) -> None:
         super().__init__(spark, folder)
         self._documents = documents
         self._model = model
         self._tools = tools
         self._selections = StoredTable(
-            spark, f"{folder}/selections", "doc_id bigint, n_all int, kept_ids array<int>"
+            spark,
+            f"{folder}/selections",
+            "doc_id bigint, n_all int, kept_ids array<int>",
+            n_buckets=n_buckets,
         )
         self._agreements = StoredTable(
             spark,
@@ -48,18 +53,21 @@ class LiveConsensus(StreamJob):
             F.min(F.when(F.col("tool") == tool, F.col("picked_at"))) for tool in self._tools
         ]
         picks = stream.where(F.col("tool").isin(*self._tools) & (F.col("sentence_id") >= 0))
-        return picks.groupBy(*SENTENCE_KEY).agg(F.array(*first_picks).alias("first_picks"))
+        return (
+            picks.groupBy(*SENTENCE_KEY)
+            .agg(F.array(*first_picks).alias("first_picks"))
+            .where(F.forall("first_picks", lambda moment: moment.isNotNull()))
+            # A new key puts the two states in separate tasks, which Spark's state store needs.
+            .withColumn("sentence", F.struct(*SENTENCE_KEY))
+            .dropDuplicates(["sentence"])
+            .select("sentence.*", F.array_max("first_picks").alias("agreed_at"))
+        )
 
     def apply(self, batch: DataFrame, number: int) -> None:
         if self._selections.next_batch() == 0:
             self._selections.replace(digest(self._documents, self._model))
-        picks = F.col("first_picks")
-        complete = batch.where(F.forall(picks, lambda moment: moment.isNotNull()))
-        emitted = documents_named_in(self._agreements.read(), complete)
-        new = shuffle_join(complete, emitted, SENTENCE_KEY, "anti")
-        sentences = _kept_flags(documents_named_in(self._selections.read(), complete))
-        agreements = shuffle_join(new, sentences, SENTENCE_KEY)
-        self._agreements.append(agreements.withColumn("agreed_at", F.array_max(picks)), number)
+        sentences = _kept_flags(documents_named_in(self._selections.read(near=batch), batch))
+        self._agreements.append(shuffle_join(batch, sentences, SENTENCE_KEY), number)
 
     def result(self) -> DataFrame:
         return self._agreements.read()

@@ -1,10 +1,13 @@
 """Summarize each file that arrives in a watched folder."""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spark_digest.jobs.folder_summaries import FILE_SUMMARY_SCHEMA, digest_files, file_summaries
 from spark_digest.model import IdfModel
 from spark_digest.operators.scoring import DEFAULT_REDUCTION_RATIO
+from spark_digest.sources.folders import watch_documents
 from spark_digest.sources.stored_table import StoredTable
 from spark_digest.streaming.base import StreamJob
 
@@ -24,6 +27,14 @@ class FolderSummaries(StreamJob):
         self._reduction_ratio = reduction_ratio
         self._summaries = StoredTable(spark, f"{folder}/summaries", FILE_SUMMARY_SCHEMA)
 
+    def watch(self, input_folder: str, pause_seconds: float | None = None) -> None:
+        """Summarize the files that are new. With a pause, keep looking for more after each."""
+        while True:
+            self.run(watch_documents(self.spark, input_folder, f"{self.folder}/arrivals"))
+            if pause_seconds is None:
+                return
+            time.sleep(pause_seconds)
+
     def apply(self, batch: DataFrame, number: int) -> None:
         digests = digest_files(batch, self._model, self._reduction_ratio)
         self._summaries.append(file_summaries(digests), number)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spark_digest.jobs.model_updates import publish_version
 from spark_digest.model import IdfModel, Lexicon
-from spark_digest.operators.training import DEFAULT_OPTIONS, TrainingOptions, count_lemmas
+from spark_digest.operators.counting import count_lemmas
+from spark_digest.operators.training import DEFAULT_OPTIONS, TrainingOptions
 from spark_digest.sources.model_store import load_latest_model
 from spark_digest.streaming.base import StreamJob
 

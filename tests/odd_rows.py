@@ -39,7 +39,7 @@ _TEXTS = [
 _LINES = [STORY, None, "", "  ", "<open tag", "shut> comets blanks", "rocking rocked rock", STORY]
 _WEEK_EDGES = [MONDAY, MONDAY - MOMENT]
 _SECTIONS = ["science", None, "science"]
-_PATHS = ["odd {}.txt", "odd+{}%20#[x].txt", "ödd-{}.txt"]
+_PATHS = ["odd {}.txt", "odd+{}%20#[x].txt", "ödd-{}.txt", "_{}.txt", ".{}.txt", "10:{}.txt"]
 
 _PICKED = [(9010, 0), (9011, 1), (9011, 4), (9005, 0), (9016, 0), (9016, 3), (HUGE_ID, 2)]
 _MISPLACED = [(9016, None), (9016, -1), (9016, 7), (9000, 0), (404, 0)]
@@ -52,17 +52,25 @@ def _hours(count: float) -> datetime:
 ODD_ROWS = {
     "articles": [
         *(
-            (9000 + i, _PATHS[i % 3].format(i), "odd", _SECTIONS[i % 3], _WEEK_EDGES[i % 2], text)
+            (9000 + i, _PATHS[i % 6].format(i), "odd", _SECTIONS[i % 3], _WEEK_EDGES[i % 2], text)
             for i, text in enumerate(_TEXTS)
         ),
         (HUGE_ID, "huge.txt", None, "science", MONDAY, STORY),
+        (-3, "10:30.log", None, None, None, STORY),
         (-1, "year=2025/nested.txt", None, None, None, STORY),
         (-2, "folder.txt/nested.txt", None, "science", _hours(24 * 14), STORY),
     ],
     "corpus_lines": [
         (-1 - i, "odd lines+.TxT", i + 1, None, _WEEK_EDGES[i % 2], text)
         for i, text in enumerate(_LINES)
+    ]
+    + [
+        (-100 - i, path, 1, None, MONDAY, text)
+        for i, (path, text) in enumerate(
+            [("_a.txt", "\ufeff"), (".a.txt", "\ufeffComet"), ("10:30.txt", STORY)]
+        )
     ],
+    "briefings": [(9000 + i, text) for i, text in enumerate(_TEXTS)],
     "article_changes": [
         (9001, 9016, "delete", _hours(2), _hours(-500), None),
         (9002, 9016, "put", _hours(1), _hours(900), STORY),

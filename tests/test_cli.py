@@ -33,7 +33,28 @@ def test_train_and_then_summarize_a_folder(spark, run, tmp_path, capsys):
 def test_summarize_a_table_with_a_model_trained_on_the_spot(spark, run, tmp_path):
     documents_of(spark, "Gas. Moon. Ice.").write.parquet(f"{tmp_path}/table")
     run("summarize-table --input ~/table --output ~/output --corpus ~/corpus --ratio 0.4")
-    assert rows_of(spark.read.parquet(f"{tmp_path}/output")) == [(0, 3, 2, "Moon.\nIce.")]
+    found = spark.read.parquet(f"{tmp_path}/output/summaries").drop("scores")
+    assert rows_of(found) == [(0, 3, 2, "Moon.\nIce.", ["moon", "ice"], [1, 2, 0])]
+
+
+@pytest.mark.parametrize(
+    ("options", "summary"),
+    [("", '"Ice.'), ("--no-lemmas", "Rocks."), ("--splitter quoted", '"Ice. Ice."')],
+)
+def test_dictionary_and_splitter_are_saved_with_the_model(
+    spark, run, tmp_path, capsys, options, summary
+):
+    (tmp_path / "corpus/all.txt").write_text("rocks\nrock ice\nrock ice\nrock ice")
+    documents_of(spark, 'Rocks. "Ice. Ice."').write.parquet(f"{tmp_path}/table")
+    run(f"train --corpus ~/corpus --models ~/models {options}")
+    run(f"summarize-table --input ~/table --output ~/output --model {capsys.readouterr().out}")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/output/summaries"), "summary") == [(summary,)]
+
+
+def test_report_the_vocabulary(run, model, tmp_path):
+    run(f"vocabulary --output ~/report --model {save_model(model, str(tmp_path))}")
+    first_part = min(tmp_path.glob("report/*.csv")).read_text()
+    assert first_part.startswith("vocab_id,lemma,idf\n0,gas,0.0\n")
 
 
 def test_watch_a_folder(spark, run, model, tmp_path):

@@ -24,6 +24,7 @@ from tests.comparing import assert_same_rows, run_sql
 EXPECTED = {
     summaries.summarize: summaries_sql.SUMMARIES,
     summaries.summarize_positional: summaries_sql.POSITIONAL_SUMMARIES,
+    summaries.bootstrap_summarizer: summaries_sql.BOOTSTRAPPED_SUMMARIES,
     summaries.summarize_self_trained: summaries_sql.SELF_TRAINED_SUMMARIES,
     summaries.summarize_pages: summaries_sql.PAGE_SUMMARIES,
     summaries.summarize_unicode: summaries_sql.SUMMARIES_BY_LANGUAGE,
@@ -103,6 +104,7 @@ def test_query_matches_its_sql(spark, folder, query):
         summaries.summarize_unicode,
         summaries.section_digest,
         summaries.serve_summary_requests,
+        matrices.tfidf,
         evaluation.holm_bonferroni,
     ],
 )

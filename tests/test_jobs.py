@@ -1,20 +1,28 @@
+from dataclasses import replace
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from spark_digest import IdfModel, fit_model, summarize
-from spark_digest.jobs import model_updates
+from spark_digest import IdfModel, TextSettings, fit_model, summarize
+from spark_digest.jobs import model_updates, resumable
 from spark_digest.jobs.audit import audit_and_quarantine
 from spark_digest.jobs.folder_summaries import summarize_folder, train_and_summarize
 from spark_digest.jobs.resumable import resumable_table, summarize_resumable
 from spark_digest.jobs.summary_table import SummaryTable
+from spark_digest.jobs.table_summaries import bootstrap_summarizer, summarize_table
 from spark_digest.jobs.training import MissingInputError, load_or_train
+from spark_digest.operators.counting import count_lemmas
 from spark_digest.operators.training import TrainingOptions
-from spark_digest.sources.model_store import ModelNotFoundError, model_versions, save_model
+from spark_digest.plans.lineage import shared_folder
+from spark_digest.sources.model_store import (
+    ModelNotFoundError,
+    load_latest_model,
+    model_versions,
+    save_model,
+)
 from spark_digest.sources.tables import SCHEMAS
 from tests.building import WORKED_EXAMPLE, documents_of, rows_of, table_of
 from tests.odd_rows import MONDAY
@@ -29,6 +37,10 @@ def folder_of(path, **files: str) -> str:
     return str(path)
 
 
+def shared_files(spark) -> set[Path]:
+    return set(Path(shared_folder(spark)).rglob("part-*"))
+
+
 def test_training_and_then_loading_give_the_same_three_outputs(spark, lexicon, tmp_path):
     corpus = folder_of(tmp_path / "corpus", all="\n\n".join(WORKED_EXAMPLE))
     story = WORKED_EXAMPLE[0]
@@ -59,6 +71,31 @@ def test_training_and_then_loading_give_the_same_three_outputs(spark, lexicon, t
     assert rows_of(summarize_folder(spark, inputs, f"{models}/{version}", f"{output}2")) == found
 
 
+def test_a_saved_splitter_keeps_quotations_whole_in_all_three_outputs(spark, model, tmp_path):
+    documents = documents_of(spark, 'Rock gas. "Comet. Gas." Dust gas.', None)
+    lexicon = replace(model.lexicon, settings=TextSettings(splitter="quoted"))
+    path = save_model(replace(model, lexicon=lexicon), str(tmp_path))
+    assert rows_of(summarize(documents, model), "summary")[-1] == ('"Comet.',)
+    assert rows_of(summarize_table(documents, path, f"{tmp_path}/out[1]")) == [
+        (0, 3, 1, '"Comet. Gas."', ["comet"], [1, 2, 0], pytest.approx([1, 0.557493, 0.2435292])),
+        (1, 0, 0, "", [], [], []),
+    ]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out*/keywords"), "lemma") == [("comet",)]
+    kept = spark.read.parquet(f"{tmp_path}/out*/sentences").where("kept")
+    assert rows_of(kept, "sentence_id", "sentence") == [(1, '"Comet. Gas."')]
+
+
+def test_a_derived_dictionary_is_saved_and_its_vocabulary_reported(spark, tmp_path):
+    corpus = documents_of(spark, "The comets", "A comet", "Gas", "Gas", "Gas")
+    documents, models = documents_of(spark, "Gas. Comets. Gas comet."), f"{tmp_path}/models"
+    first = bootstrap_summarizer(corpus, documents, models, f"{tmp_path}/1", reduction_ratio=0.4)
+    assert rows_of(first, "summary", "keywords") == [("Gas.\nComets.", ["comet", "gas"])]
+    report = spark.read.parquet(f"{tmp_path}/1/vocabulary")
+    assert rows_of(report, "vocab_id", "lemma") == [(0, "gas"), (1, "comet")]
+    later = summarize_table(documents, load_latest_model(spark, models), f"{tmp_path}/2", 0.4)
+    assert rows_of(later) == rows_of(first)
+
+
 def test_a_named_model_wins_and_never_falls_back_to_training(spark, model, tmp_path):
     models, no_corpus = str(tmp_path / "models"), str(tmp_path / "nowhere")
     path = save_model(model, models)
@@ -87,6 +124,35 @@ def test_a_lemma_that_enters_late_brings_its_earlier_counts(spark, lexicon, tmp_
     ]
 
 
+def test_a_late_line_enters_the_next_version(spark, lexicon, model, tmp_path):
+    def update(*lines):
+        rows = [(doc_id, MONDAY + days * 24 * HOUR, text) for doc_id, days, text in lines]
+        table = table_of(spark, "doc_id bigint, loaded_at timestamp, text string", rows)
+        return model_updates.update_weekly(table, lexicon, str(tmp_path))
+
+    monday, *later = zip(range(4), [0, 3, -30, 7], WORKED_EXAMPLE)
+    assert update(monday) == [date(2025, 3, 10)]
+    assert update((0, 0, "not read again"), *later) == [date(2025, 3, 10), date(2025, 3, 17)]
+    assert update(monday, *later) == [] and len(model_versions(spark, str(tmp_path))) == 3
+    assert rows_of(load_latest_model(spark, str(tmp_path)).terms) == rows_of(model.terms)
+
+
+def test_a_version_writes_only_what_is_new(spark, lexicon, tmp_path, monkeypatch):
+    monkeypatch.setattr(model_updates, "MAX_COUNT_PARTS", 2)
+    options, before = TrainingOptions(vocab_size=3), shared_files(spark)
+    for number, text in enumerate(WORKED_EXAMPLE):
+        counts = count_lemmas(documents_of(spark, text), lexicon)
+        model_updates.publish_version(counts, lexicon, str(tmp_path), f"v{number}", options)
+    assert shared_files(spark) == before and len(list(tmp_path.glob("*/lemma_forms-*"))) == 1
+    last_counts = spark.read.parquet(f"{tmp_path}/v3/counts-*")
+    assert rows_of(last_counts, "lemma") == [(None,), ("gas",), ("moon",)]
+
+    grown = load_latest_model(spark, str(tmp_path))
+    whole = fit_model(documents_of(spark, *WORKED_EXAMPLE), lexicon, options)
+    assert rows_of(grown.terms) == rows_of(whole.terms)
+    assert rows_of(grown.counts) == rows_of(whole.counts)
+
+
 def test_versions_are_published_once_and_in_order(model, tmp_path):
     assert model_updates.publish_version(model.counts, model.lexicon, str(tmp_path), "v2")
     assert not model_updates.publish_version(model.counts, model.lexicon, str(tmp_path), "v2")
@@ -102,8 +168,12 @@ def test_a_run_that_failed_is_finished_without_redoing_its_work(spark, model, tm
     def unreadable_where(condition: str):
         return documents.withColumn("text", F.expr(f"if({condition}, raise_error('lost'), text)"))
 
-    with pytest.raises((PySparkException, Py4JJavaError), match="lost"):
-        summarize_resumable(unreadable_where("doc_id = 3"), model, table, n_chunks=2)
+    def summarize_all_but_the_last(*arguments):
+        return summarize(*arguments).where("if(doc_id = 3, raise_error('lost'), true)")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="lost"):
+        patch.setattr(resumable, "summarize", summarize_all_but_the_last)
+        summarize_resumable(documents, model, table, n_chunks=2)
     assert summarize_resumable(unreadable_where("doc_id < 2"), model, table, n_chunks=1) == 1
     assert summarize_resumable(documents, model, table) == 0
 
@@ -111,6 +181,21 @@ def test_a_run_that_failed_is_finished_without_redoing_its_work(spark, model, tm
     assert rows_of(table.read().drop("run")) == rows_of(summarize(documents, model))
 
 
+def test_unsorted_texts_are_read_once_however_many_chunks_there_are(spark, model, tmp_path):
+    n_read, before = spark.sparkContext.accumulator(0), shared_files(spark)
+
+    @F.arrow_udf("string")
+    def read(texts):
+        n_read.add(len(texts))
+        return texts
+
+    text = read(F.lit("Ice. Gas.")).alias("text")
+    documents = spark.range(40).select(F.xxhash64("id").alias("doc_id"), text)
+    table = resumable_table(spark, str(tmp_path))
+    assert summarize_resumable(documents, model, table, n_chunks=4) == 4
+    assert n_read.value == table.read().count() == 40 and shared_files(spark) == before
+
+
 def test_tasks_that_die_half_way_neither_lose_nor_double_rows(spark, lexicon, model, tmp_path):
     def die_once(batches):
         yield from batches
@@ -142,11 +227,11 @@ def test_merging_survives_late_changes_and_replays(spark, model, tmp_path):
         *[(6, 2, "PUT", 5, "Ice.")] * 2,
     )
     table.merge(first, model)
-    written = sorted(tmp_path.glob("summaries/*"))
+    written = sorted(tmp_path.glob("summaries/*/*"))
     table.merge(changes((7, 0, "put", 4, "Rock. Gas."), (0, 1, "delete", 5, None)), model)
     table.merge(first, model)
 
-    assert sorted(tmp_path.glob("summaries/*")) == written
+    assert sorted(tmp_path.glob("summaries/*/*")) == written
     assert rows_of(table.read(), "doc_id", "change_id", "summary") == [
         (1, 2, "Comet."),
         (2, None, "Dust."),
@@ -159,6 +244,24 @@ def test_merging_survives_late_changes_and_replays(spark, model, tmp_path):
     ]
 
 
+def test_a_change_of_one_document_touches_only_its_bucket(spark, model, tmp_path):
+    table, before = SummaryTable(spark, str(tmp_path), n_buckets=4), shared_files(spark)
+    table.initialize(documents_of(spark, *["Ice. Gas."] * 40), model)
+    [(own,)] = spark.sql("SELECT pmod(xxhash64(7L), 4)").collect()
+    files = tmp_path.glob(f"summaries/parts/*/bucket=[!{own}]/*.parquet")
+    others = {file: file.read_bytes() for file in files}
+    for file in others:
+        file.write_text("Corrupted on purpose, to show that this file is not read.")
+    change = (1, 7, "put", MONDAY, MONDAY, "Moon. Gas.")
+    table.merge(table_of(spark, SCHEMAS["article_changes"], [change]), model)
+    for file, content in others.items():
+        file.write_bytes(content)
+
+    assert len(others) >= 3 and len(list(tmp_path.glob("summaries/parts/*/bucket=*"))) == 5
+    assert rows_of(table.read().groupBy("summary").count()) == [("Ice.", 39), ("Moon.", 1)]
+    assert shared_files(spark) == before
+
+
 def test_a_roll_out_writes_only_the_rows_that_differ(spark, model, tmp_path):
     documents = documents_of(spark, "Comet. Ice. Rock.", "Moon. Gas.", None)
     table = SummaryTable(spark, str(tmp_path))
@@ -171,7 +274,7 @@ def test_a_roll_out_writes_only_the_rows_that_differ(spark, model, tmp_path):
         (1, 2, 1, "Moon.", 0, 0, False),
         (2, 0, 0, "", 0, 0, False),
     ]
-    newest_batch = spark.read.parquet(str(max(tmp_path.glob("summaries/*"))))
+    newest_batch = spark.read.parquet(str(max(tmp_path.glob("summaries/parts/*"))))
     assert rows_of(newest_batch, "doc_id") == [(0,)]
 
 

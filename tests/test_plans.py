@@ -8,9 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from spark_digest import digest, summarize
+from spark_digest.operators.counting import count_lemmas
+from spark_digest.plans import lookups
 from spark_digest.plans.lineage import cut_lineage, shared_folder
-from spark_digest.plans.lookups import BROADCAST_LIMIT_SETTING, Lookup, salted_join
+from spark_digest.plans.lookups import (
+    BROADCAST_LIMIT_SETTING,
+    Lookup,
+    head_and_tail_join,
+    salted_join,
+)
 from spark_digest.plans.ordering import equal_ranges, top_rows
+from spark_digest.sources.tables import Tables
 from tests.building import rows_of, table_of
 
 
@@ -46,6 +54,42 @@ def test_summarizing_scans_and_shuffles_the_text_once_without_python(
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("limit", [0, 100_000])
+def test_a_model_too_large_to_broadcast_costs_no_further_scan(
+    spark, folder, tables, final_plan, set_conf, limit
+):
+    expected = rows_of(summarize(tables.articles, tables.model()))
+    set_conf(BROADCAST_LIMIT_SETTING, str(limit))
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    found = summarize(tables.read("articles"), Tables(spark, folder).model())
+    plan = final_plan(found)
+    assert len(re.findall(r"FileScan parquet \[doc_id#\d+L,text#\d+\]", plan)) == 1
+    assert len(re.findall(r"- Exchange hashpartitioning\(doc_id", plan)) == 2
+    assert rows_of(found) == expected
+
+
+def test_common_keys_stay_and_rare_ones_travel_once_per_document(spark, set_conf, monkeypatch):
+    shuffled, join = [], lookups.shuffle_join
+
+    def noting_join(rows, *arguments):
+        shuffled.extend(rows_of(rows, "doc_id", "key"))
+        return join(rows, *arguments)
+
+    monkeypatch.setattr(lookups, "shuffle_join", noting_join)
+    set_conf(BROADCAST_LIMIT_SETTING, "2560")
+    key = "if(id % 3 = 0, 0, id % 50) AS key"
+    rows = spark.range(3000).selectExpr("id div 300 AS doc_id", key, "id")
+    table = spark.range(40).selectExpr("id AS key", "id AS rarity")
+    found = head_and_tail_join(rows, table, ["key"], "rarity", ["doc_id"])
+    assert rows_of(found) == rows_of(rows.join(table, "key"), *found.columns)
+    assert shuffled == [(doc_id, key) for doc_id in range(10) for key in range(10, 50)]
+
+
+def test_training_shuffles_only_counts(tables, final_plan):
+    plan = final_plan(count_lemmas(tables.read("articles"), tables.lexicon))
+    assert re.findall(r"- Exchange hashpartitioning\((\w+)", plan) == ["lemma"]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 @pytest.mark.parametrize("is_small", [True, False])
 def test_a_lookup_equals_a_plain_join(spark, skewed, how, is_small):

@@ -1,5 +1,6 @@
 import re
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import PySparkException
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spark_digest import IdfModel, Lexicon, TextSettings, summarize
 from spark_digest.sources import exports, folders, model_store
+from spark_digest.sources.filesystem import literal
 from spark_digest.sources.stored_table import StoredTable
 from tests.building import WORKED_EXAMPLE, documents_of, rows_of, table_of
 
@@ -63,12 +65,28 @@ def test_documents_join_their_lines_and_keep_their_ids(spark, text_folder):
     assert added[-1] == "\ufeffMarked\u2028" and others == before
 
 
-def test_hidden_files_are_reported(spark, text_folder, caplog):
-    folders.read_documents(spark, str(text_folder))
-    assert "hidden" not in caplog.text
-    (text_folder / "_draft.txt").write_text("Ice.")
-    folders.read_documents(spark, str(text_folder))
-    assert "_draft.txt" in caplog.text
+def test_every_name_and_a_leading_byte_order_mark_come_back(spark, tmp_path):
+    files = {".a.txt": "\ufeff", "10:30.txt": "Ice", "[x]*.txt": "Gas", "_a.txt": "\ufeffRock"}
+    root = tmp_path / "in[1]"
+    root.mkdir()
+    for name, content in {**files, "10:30.log": "ignored"}.items():
+        (root / name).write_bytes(content.encode())
+    # A walk into subfolders would never end here.
+    (root / "loop").symlink_to(root)
+    assert rows_of(folders.list_text_files(spark, str(root)), "path") == list(zip(files))
+    for read in (folders.read_corpus_lines, folders.read_documents):
+        assert rows_of(read(spark, str(root)), "path", "text") == list(files.items())
+
+
+@pytest.mark.parametrize("range_bytes", [1, 7, 1000])
+def test_a_large_file_is_shared_among_tasks_without_cutting_a_line(spark, tmp_path, range_bytes):
+    content = "".join(Random(1).choices(["ab", "🚀", " ", "\n", "\r", "\r\n"], k=2000))
+    content += "x" * 20 * range_bytes
+    (tmp_path / "large.txt").write_bytes(content.encode())
+    lines = folders.read_corpus_lines(spark, str(tmp_path), range_bytes=range_bytes)
+    ids, texts, tasks = zip(*rows_of(lines.select("doc_id", "text", F.spark_partition_id())))
+    assert list(texts) == list(filter(None, content.splitlines()))
+    assert len(set(ids)) == len(ids) and len(set(tasks)) > 1
 
 
 def test_a_folder_without_text_files_gives_no_rows(spark, tmp_path):
@@ -80,8 +98,8 @@ def test_a_loaded_model_summarizes_like_the_saved_one(spark, model, tmp_path):
     settings = TextSettings(abbreviations=("Orbit",))
     lexicon = Lexicon(model.lexicon.stop_words, model.lexicon.lemma_forms, settings)
     saved = IdfModel(model.terms, lexicon)
-    path = model_store.save_model(saved, str(tmp_path))
-    loaded = model_store.load_model(spark, path)
+    path = model_store.save_model(saved, str(tmp_path / "out[1]"))
+    loaded = model_store.load_latest_model(spark, str(tmp_path / "out[1]"))
 
     assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d-\d\d-\d\d\.\d+", Path(path).name)
     assert loaded.lexicon.settings == settings
@@ -105,11 +123,11 @@ def test_versions_are_never_overwritten_and_incomplete_ones_do_not_count(spark,
 
 
 def test_a_stored_table_skips_repeated_and_incomplete_batches(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path / "table"), "id bigint")
+    table = StoredTable(spark, str(tmp_path / "out[1]"), "id bigint")
     assert table.read().isEmpty()
     table.append(spark.range(2), batch=0)
     table.append(spark.range(50), batch=0)
-    spark.range(50).write.parquet(f"{table.folder}/000000000001-more-interrupted")
+    spark.range(50).write.parquet(f"{table.folder}/parts/000000000001-interrupted/bucket=0")
     table.append(spark.range(2, 3), batch=1)
     earlier = table.read()
     table.replace(spark.range(7, 8))
@@ -121,28 +139,42 @@ def test_a_stored_table_combines_its_batches_before_they_pile_up(spark, tmp_path
     def add_up(rows):
         return rows.agg(F.sum("id").alias("id"))
 
-    table = StoredTable(spark, str(tmp_path), "id bigint", add_up, max_batches=2)
+    table = StoredTable(spark, str(tmp_path), "id bigint", add_up, max_parts=2)
     for batch in range(5):
         table.append(spark.range(batch, batch + 1), batch)
         assert len(table.live_folders()) <= 2
     assert rows_of(table.read()) == [(10,)]
 
 
+def test_small_batches_are_merged_without_rewriting_the_large_part(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "doc_id bigint", n_buckets=4, max_parts=3)
+    table.replace(spark.range(100_000).toDF("doc_id"))
+    large_parts, one_document = set(table.live_folders()), spark.range(7, 8).toDF("doc_id")
+    for _ in range(9):
+        table.append(one_document)
+        assert large_parts < set(table.live_folders()) and len(table.live_folders()) <= 6
+    assert table.next_batch() == 10 and table.read().count() == 100_009
+    assert 20_000 < table.read(near=one_document).count() < 30_000
+
+
 def test_exports_lose_nothing_and_replace_earlier_ones(spark, tmp_path):
-    schema = "doc_id bigint, sentence_id int, sentence string"
+    schema, folder = "doc_id bigint, sentence_id int, sentence string", str(tmp_path / "out[1]")
     rows = [(-(2**63), 0, '\ufeff"Quoted" \\n back\\slash'), (2**63 - 1, 7, "für 🚀\u2028\x85\x00.")]
-    exports.write_results(table_of(spark, schema, [(1, 1, "Earlier.")]), str(tmp_path))
-    written = exports.write_results(table_of(spark, schema, rows), str(tmp_path))
-    for file_format in exports.EXPORT_FORMATS:
-        assert rows_of(exports.read_results(spark, str(tmp_path), file_format, schema)) == rows
-    text = "".join(part.read_text("utf-8") for part in sorted(Path(written["text"]).glob("*.txt")))
-    assert text == "".join("\t".join(map(str, row)) + "\n" for row in rows)
+    exports.write_results(table_of(spark, schema, [(1, 1, "Earlier.")]), folder)
+    exports.write_results(table_of(spark, schema, rows), folder)
+    for name in exports.EXPORT_FORMATS:
+        assert rows_of(exports.read_results(spark, folder, name, schema)) == rows
+        plain = spark.read.load(literal(f"{folder}/{name}"), name, recursiveFileLookup=True)
+        assert plain.count() == len(rows)
+    text = "".join(part.read_text("utf-8") for part in Path(folder, "text").glob("*.txt"))
+    assert sorted(text.split("\n")) == ["", *("\t".join(map(str, row)) for row in rows)]
 
 
 def test_a_value_with_a_line_break_can_be_exported_but_not_as_text(spark, tmp_path):
     summaries = table_of(spark, "doc_id bigint, summary string", [(1, "Ice.\nGas.")])
     exports.write_results(summaries, str(tmp_path), ["json"])
+    with pytest.raises(PySparkException, match="summary"):
+        exports.write_results(summaries.union(summaries), str(tmp_path), ["json", "text"])
     found = exports.read_results(spark, str(tmp_path), "json", summaries.schema.toDDL())
     assert rows_of(found) == rows_of(summaries)
-    with pytest.raises(PySparkException, match="summary"):
-        exports.write_results(summaries, str(tmp_path), ["text"])
+    assert [path.name for path in tmp_path.iterdir()] == ["json"]

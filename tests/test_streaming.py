@@ -2,13 +2,13 @@
 
 import os
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from spark_digest.plans.lineage import shared_folder
-from spark_digest.sources import filesystem
 from spark_digest.sources.folders import watch_documents
 from spark_digest.sources.tables import SCHEMAS, as_picks, training_lines
 from spark_digest.streaming.base import read_feed
@@ -38,7 +38,7 @@ def deliver(spark, tmp_path):
 
 @pytest.fixture
 def job_folder(tmp_path):
-    return str(tmp_path / "job")
+    return str(tmp_path / "job[1]")
 
 
 def run(job, stream):
@@ -65,12 +65,19 @@ def test_each_file_is_summarized_once(spark, model, tmp_path, job_folder):
     files = {"a.txt": "Ice.\nGas.", "b.md": "Ice.", "c.txt": "", "sub/d.txt": "Ice."}
     for name, text in files.items():
         (inbox / name).write_text(text)
-    stream = watch_documents(spark, str(inbox))
+    stream = watch_documents(spark, str(inbox), f"{job_folder}/arrivals")
     crash_after_writing(FolderSummaries(spark, job_folder, model), stream)
 
     (inbox / "old file.txt").write_text("Gas. Comets.")
     os.utime(inbox / "old file.txt", (1e9, 1e9))
-    assert rows_of(run(FolderSummaries(spark, job_folder, model), stream)) == [
+    odd_names = [".a.txt", "10:30.txt", "_a.txt"]
+    for name in [*odd_names, "10:30.log"]:
+        (inbox / name).write_bytes("\ufeffMoon. Gas.".encode())
+    job = FolderSummaries(spark, job_folder, model)
+    job.watch(str(inbox))
+    job.watch(str(inbox))
+    assert rows_of(job.result()) == [
+        *((name, 2, 1, "\ufeffMoon.", "moon") for name in odd_names),
         ("a.txt", 2, 1, "Ice.", "ice"),
         ("old file.txt", 2, 1, "Comets.", "comet"),
     ]
@@ -122,7 +129,7 @@ def test_a_run_leaves_no_scratch_files_and_no_changed_settings(spark, model, del
     feed = deliver("article_changes", [(1, 10, "put", at(0), at(0), "Ice")])
     assert run(VocabularyCoverage(spark, job_folder, model), feed).count() == 1
     assert spark.conf.getAll == settings
-    assert not filesystem.matching(spark, f"{shared_folder(spark)}/scratch-*")
+    assert not list(Path(shared_folder(spark)).glob("scratch-*"))
 
 
 def test_a_streamed_model_equals_one_trained_at_once(spark, lexicon, model, deliver, job_folder):

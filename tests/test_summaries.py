@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spark_digest import digest, fit_model, score_documents, summarize
+from spark_digest.operators.quotations import split_quoted_sentences
 from spark_digest.operators.shortening import summarize_to_length
 from spark_digest.queries import summaries
 from spark_digest.queries.steps_sql import BASE_MODEL, WITH_ARTICLES
@@ -124,3 +125,14 @@ def test_shortening_stops_at_one_sentence(spark, model):
 def test_shortening_stops_when_the_ratio_removes_nothing(spark, model):
     found = summarize_to_length(documents_of(spark, "Ice. Gas."), model, 3, reduction_ratio=0.1)
     assert rows_of(found) == [(0, 0, 2, "Ice.\nGas.", False)]
+
+
+def test_a_briefings_summary_is_its_best_whole_sentences_in_reading_order(spark, folder, tables):
+    sentences = {row[:2]: row[2] for row in rows_of(split_quoted_sentences(tables.briefings))}
+    found = summaries.summarize_table(spark, folder).collect()
+    assert sorted((row.doc_id,) for row in found) == rows_of(tables.briefings, "doc_id")
+    for row in found:
+        best = sorted(row.sentence_ids[: row.n_kept])
+        assert row.summary == "\n".join(sentences[row.doc_id, n] for n in best)
+        assert row.n_kept == brute_force.kept_count(len(row.scores)) >= len(row.keywords)
+        assert row.scores == pytest.approx(sorted(row.scores, reverse=True))

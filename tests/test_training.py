@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import pytest
 from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import functions as F
@@ -5,8 +7,10 @@ from pyspark.sql import functions as F
 from spark_digest.model import Lexicon
 from spark_digest.operators import training
 from spark_digest.operators.corpus_statistics import derive_lemma_forms
+from spark_digest.operators.counting import add_up_counts, count_lemmas
 from spark_digest.operators.text import lemma_arrays
 from spark_digest.operators.training import TrainingOptions
+from spark_digest.plans.lookups import BROADCAST_LIMIT_SETTING
 from tests.building import WORKED_EXAMPLE, column_of, documents_of, rows_of, table_of
 
 
@@ -59,16 +63,24 @@ def test_a_share_of_documents_is_compared_exactly(spark):
 
 
 def test_documents_without_lemmas_count(spark, lexicon):
-    counts = training.count_lemmas(documents_of(spark, "ice ice", None, "", "It is"), lexicon)
+    counts = count_lemmas(documents_of(spark, "ice ice", None, "", "It is"), lexicon)
     assert rows_of(counts) == [(None, 4, 4), ("ice", 2, 1)]
 
 
 def test_counts_of_parts_add_up_to_those_of_the_whole(spark, lexicon, model):
     first, rest = (
-        training.count_lemmas(documents_of(spark, *texts), lexicon)
+        count_lemmas(documents_of(spark, *texts), lexicon)
         for texts in (WORKED_EXAMPLE[:1], WORKED_EXAMPLE[1:])
     )
-    assert rows_of(training.add_up_counts(first.union(rest))) == rows_of(model.counts)
+    assert rows_of(add_up_counts(first.union(rest))) == rows_of(model.counts)
+
+
+def test_counting_in_place_equals_counting_by_joins(tables, set_conf):
+    lines = tables.training_lines
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    in_place = rows_of(count_lemmas(lines, tables.lexicon, ["genre"]))
+    set_conf(BROADCAST_LIMIT_SETTING, "0")
+    assert rows_of(count_lemmas(lines, replace(tables.lexicon), ["genre"])) == in_place
 
 
 def test_each_scope_has_its_own_cap(spark, lexicon):
