@@ -1,28 +1,27 @@
 """The latent concepts of the whole collection, and the place of each document among them.
 
-The lemma-by-document matrix B stays spread over the cluster, a column per row of a checkpointed
-table. It is only ever multiplied: each pass over it applies B B' to a few directions in lemma
-space, whose size depends on the model's vocabulary and not on the number of documents.
+The lemma-by-document matrix B stays spread over the cluster, partitioned by document. It is only
+ever multiplied: each pass over it applies B B' to a few directions in lemma space. These are a
+table too, so neither the number of documents nor that of lemmas is limited by one machine.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spark_digest.concepts.linalg import SparseMatrix, leading_eigenpairs
+from spark_digest.concepts.tall import leading_eigenvectors
+from spark_digest.functions.numeric import share_or_zero
 from spark_digest.model import IdfModel
 from spark_digest.operators.weights import term_frequencies
-from spark_digest.plans.lineage import cut_lineage
-from spark_digest.plans.lookups import Lookup, broadcast_limit
+from spark_digest.plans.lookups import Lookup
 from spark_digest.plans.ordering import top_rows
-from spark_digest.plans.partitioning import partition_count
-from spark_digest.plans.workers import ship_with_tasks
-
-ship_with_tasks(__name__)
+from spark_digest.plans.partitioning import shuffle_join
+from spark_digest.sources.filesystem import literal
 
 _CONCEPTS_SCHEMA = "concept_id int, sigma double, energy_share double"
 _DIRECTIONS_SCHEMA = "lemma string, loadings array<double>"
@@ -30,9 +29,6 @@ _DIRECTIONS_SCHEMA = "lemma string, loadings array<double>"
 # A singular value below this share of the largest is not a concept.
 _CONCEPT_THRESHOLD = 1e-6
 
-# Every task of a pass sends a whole block of vectors, so it should have much to read for that.
-_PARTITIONS_PER_TASK = 16
-
 
 @dataclass(frozen=True)
 class ConceptSpace:
@@ -56,8 +52,8 @@ class ConceptSpace:
     def load(cls, spark: SparkSession, folder: str) -> "ConceptSpace":
         """Read a space that :meth:`save` wrote."""
         return cls(
-            spark.read.schema(_CONCEPTS_SCHEMA).parquet(f"{folder}/concepts"),
-            spark.read.schema(_DIRECTIONS_SCHEMA).parquet(f"{folder}/directions"),
+            spark.read.schema(_CONCEPTS_SCHEMA).parquet(literal(f"{folder}/concepts")),
+            spark.read.schema(_DIRECTIONS_SCHEMA).parquet(literal(f"{folder}/directions")),
         )
 
 
@@ -69,23 +65,24 @@ def fit_concept_space(
     ``tolerance`` bounds the relative residual of each concept, and so the relative error of its
     squared singular value.
     """
-    # Ids of a damaged model may repeat. This window is as large as the model, not the collection.
-    row_number = F.row_number().over(Window.orderBy("vocab_id", "lemma"))
-    terms = cut_lineage(model.known_terms.withColumn("vocab_id", row_number - 1))
-    every_column = cut_lineage(_document_columns(documents, IdfModel(terms, model.lexicon)))
-    columns = every_column.where(F.col("length") > 0)
-    n_lemmas, n_documents = terms.count(), columns.count()
-
-    squares, vectors = np.empty(0), np.empty((n_lemmas, 0))
-    if n_documents:
-        squares, vectors = leading_eigenpairs(
-            lambda block: _times_gram(columns, block), n_lemmas, n_concepts, tolerance
-        )
+    spark, tfidf = documents.sparkSession, F.col("tfidf")
+    length = F.sqrt(F.sum(tfidf * tfidf).over(Window.partitionBy("doc_id")))
+    value = share_or_zero(tfidf, length).alias("value")
+    entries = _weights(documents, model).select("doc_id", "lemma", value)
+    # Unlike a stored table, the cache keeps the partitioning. A lost part of it is computed again.
+    entries.persist(StorageLevel.DISK_ONLY)
+    try:
+        n_documents = entries.where(F.col("value") > 0).select("doc_id").distinct().count()
+        squares, vectors = np.empty(0), spark.createDataFrame([], _DIRECTIONS_SCHEMA).limit(0)
+        if n_documents:
+            lemmas, multiply = entries.select("lemma").distinct(), partial(_times_gram, entries)
+            squares, vectors = leading_eigenvectors(multiply, lemmas, n_concepts, tolerance)
+    finally:
+        entries.unpersist()
     count = int(np.sum(squares >= _CONCEPT_THRESHOLD**2 * squares.max(initial=0)))
-    in_use = every_column.select(F.explode("rows").alias("vocab_id")).distinct()
     return ConceptSpace(
-        _concept_rows(documents.sparkSession, squares[:count], n_documents),
-        _direction_rows(terms.join(in_use, "vocab_id"), vectors[:, :count]),
+        _concept_rows(spark, squares[:count], n_documents),
+        vectors.toDF("lemma", "loadings").withColumn("loadings", F.slice("loadings", 1, count)),
     )
 
 
@@ -98,67 +95,16 @@ def _concept_rows(spark: SparkSession, squares: np.ndarray, n_documents: int) ->
     return spark.createDataFrame(pa.table(concepts))
 
 
-def _direction_rows(terms: DataFrame, vectors: np.ndarray) -> DataFrame:
-    directions = {
-        "vocab_id": np.arange(len(vectors), dtype=np.int32),
-        "loadings": pa.array(vectors.tolist(), pa.list_(pa.float64())),
-    }
-    loadings = terms.sparkSession.createDataFrame(pa.table(directions))
-    return terms.join(loadings, "vocab_id").select("lemma", "loadings")
-
-
 def _weights(documents: DataFrame, model: IdfModel) -> DataFrame:
     return term_frequencies(documents, model).withColumn("tfidf", F.col("tf") * F.col("idf"))
 
 
-def _document_columns(documents: DataFrame, model: IdfModel) -> DataFrame:
-    """The columns of B as arrays of ``rows`` and ``values``, before scaling by their ``length``."""
-    entries = F.collect_list(F.struct("vocab_id", "tfidf"))
-    length = F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf")))
-    return (
-        _weights(documents, model)
-        .groupBy("doc_id")
-        .agg(entries.vocab_id.alias("rows"), entries.tfidf.alias("values"), length.alias("length"))
-        .drop("doc_id")
-    )
-
-
-def _times_gram(columns: DataFrame, block: np.ndarray) -> np.ndarray:
-    """B B' times a block of vectors. A block too large to broadcast takes several passes."""
-    width = max(1, broadcast_limit(columns.sparkSession) // block[:, 0].nbytes)
-    parts = [block[:, start : start + width] for start in range(0, block.shape[1], width)]
-    return np.hstack([_one_pass(columns, part) for part in parts])
-
-
-def _one_pass(columns: DataFrame, block: np.ndarray) -> np.ndarray:
-    context = columns.sparkSession.sparkContext
-    shared = context.broadcast(block)
-    names = [f"x{i}" for i in range(block.shape[1])]
-
-    def partial_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = np.zeros_like(shared.value)
-        for batch in batches:
-            matrix = _matrix_of(batch, len(product))
-            product += matrix.times(matrix.transposed().times(shared.value))
-        touched = np.flatnonzero(product.any(axis=1))
-        yield pa.record_batch([touched, *product[touched].T], names=["row", *names])
-
-    n_tasks = partition_count(columns.sparkSession) // _PARTITIONS_PER_TASK
-    merged = columns.coalesce(max(n_tasks, context.defaultParallelism))
-    schema = ", ".join(["row bigint", *(f"{name} double" for name in names)])
-    partials = merged.mapInArrow(partial_product, schema)
-    rows, *sums = partials.groupBy("row").sum(*names).toArrow().columns
-    shared.destroy()
-    product = np.zeros_like(block)
-    product[rows.to_numpy()] = np.column_stack(sums)
-    return product
-
-
-def _matrix_of(batch: pa.RecordBatch, n_lemmas: int) -> SparseMatrix:
-    columns = np.repeat(np.arange(len(batch)), batch["rows"].value_lengths().to_numpy())
-    values = batch["values"].flatten().to_numpy() / batch["length"].to_numpy()[columns]
-    rows = batch["rows"].flatten().to_numpy().astype(np.intp)
-    return SparseMatrix(rows, columns, values, (n_lemmas, len(batch)))
+def _times_gram(entries: DataFrame, block: DataFrame, width: int) -> DataFrame:
+    """B B' times a tall matrix. While that is small enough to broadcast, B is not shuffled."""
+    sums = F.array(*(F.sum(F.col("value") * F.col("values")[n]) for n in range(width)))
+    weighted = Lookup.measured(block, ["lemma"]).join_to(entries)
+    coordinates = weighted.groupBy("doc_id").agg(sums.alias("values"))
+    return shuffle_join(entries, coordinates).groupBy("lemma").agg(sums.alias("values"))
 
 
 def describe_concepts(space: ConceptSpace, n_lemmas: int = 10) -> DataFrame:

@@ -1,16 +1,22 @@
 """Latent concepts against dense NumPy decompositions of the matrices that SQL gives."""
 
+import time
+
 import numpy as np
 import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.sql import functions as F
 
 from spark_digest.concepts import collection
-from spark_digest.concepts.decomposition import decompose, singular_values
+from spark_digest.concepts.decomposition import decompose, singular_values, strengths
+from spark_digest.concepts.document_matrix import long_documents_apart
+from spark_digest.concepts.documents import lsa_concepts
 from spark_digest.concepts.linalg import SparseMatrix
 from spark_digest.plans.lookups import BROADCAST_LIMIT_SETTING
 from spark_digest.queries import concepts
 from spark_digest.queries.matrices_sql import LEMMA_WEIGHTS
+from spark_digest.queries.results import RESULTS_SETTING
 from spark_digest.queries.scores_sql import KEYWORDS, RANKED_SENTENCES
 from spark_digest.queries.text_sql import SENTENCES
 from tests import brute_force
@@ -170,6 +176,7 @@ def long_matrices() -> dict[str, np.ndarray]:
         * np.where(np.arange(900) < 450, 1, 1e-5)[:, None],
         "a tie across the cut": np.diag(np.r_[9, 8, [7] * 6, np.linspace(6, 1, 992)]),
         "all tied": np.eye(300) * 2,
+        "equal groups with their own lemmas": np.kron(prose[:200, :150], np.eye(3)),
     }
 
 
@@ -180,6 +187,29 @@ def test_leading_concepts_of_long_documents_match_the_dense_ones(name):
     for loadings, expected in zip((left, right), brute_force.leading_strengths(matrix)):
         assert_allclose(np.linalg.norm(loadings * sigmas, axis=1), expected, atol=1e-6 * sigmas[0])
     assert_singular_vectors(right, matrix.T @ matrix, sigmas)
+    for found, expected in zip(strengths(sparse(matrix), 3), brute_force.leading_strengths(matrix)):
+        assert_allclose(found, expected, atol=1e-6 * sigmas[0])
+
+
+def test_ten_thousand_tied_sentences_take_seconds():
+    places, started = np.arange(10_000), time.process_time()
+    matrix = SparseMatrix(places, places, np.full(10_000, 2.0), (10_000, 10_000))
+    for found in (singular_values(matrix), *strengths(matrix, 3)):
+        assert_allclose(found, matrix.values)
+    assert time.process_time() - started < 20
+
+
+def test_a_long_document_without_weights_has_no_concepts():
+    matrix = SparseMatrix(np.zeros(500, int), np.arange(500), np.zeros(500), (1, 500))
+    assert len(singular_values(matrix)) == len(decompose(matrix).sigmas) == 0
+
+
+def test_each_long_document_gets_a_task_of_its_own(spark, model):
+    texts = documents_of(spark, *WORKED_EXAMPLE * 5)
+    found = long_documents_apart(lsa_concepts, texts, model, long_bytes=20)
+    places = set(rows_of(found.select(F.spark_partition_id(), "doc_id")))
+    assert sorted(place for place in places if place[0] < 5) == list(enumerate(range(0, 20, 4)))
+    assert rows_of(found) == rows_of(long_documents_apart(lsa_concepts, texts, model))
 
 
 @pytest.mark.parametrize("name", long_matrices())
@@ -217,10 +247,13 @@ def test_collection_concepts_match_the_dense_ones(spark, folder, collection_matr
 
 
 def test_coordinates_are_orthogonal_with_the_singular_values_as_lengths(
-    spark, folder, collection_matrix
+    spark, folder, collection_matrix, set_conf, tmp_path
 ):
     _, sigmas, _ = brute_force.concepts(collection_matrix.values)
+    set_conf(RESULTS_SETTING, str(tmp_path))
     projected = concepts.project_on_corpus_concepts(spark, folder)
+    saved = collection.ConceptSpace.load(spark, f"{tmp_path}/project_on_corpus_concepts")
+    assert_allclose(column_of(saved.concepts, "sigma", "concept_id"), sigmas[:10], rtol=0.002)
     found = dict(rows_of(projected, "doc_id", "coordinates"))
     coordinates = np.array(list(found.values()))
     assert list(found) == list(collection_matrix.columns)
