@@ -63,12 +63,17 @@ def _word_set(cleaned: Column, settings: TextSettings) -> Column:
     return F.sort_array(F.array_distinct(F.array_remove(settings.words(cleaned), "")))
 
 
-def _answer_lines(answers: DataFrame, settings: TextSettings) -> DataFrame:
-    newest = (
+def newest_answers(answers: DataFrame) -> DataFrame:
+    """Each tool's latest ``summary`` of each document that is not null; ties go by the id."""
+    return (
         answers.where(F.col("summary").isNotNull())
         .groupBy("doc_id", "tool")
         .agg(F.max_by("summary", F.struct("fetched_at", "summary_id")).alias("summary"))
     )
+
+
+def _answer_lines(answers: DataFrame, settings: TextSettings) -> DataFrame:
+    newest = newest_answers(answers)
     word_sets = F.transform(
         F.split("summary", LINE_BREAK), lambda line: _word_set(settings.clean(line), settings)
     )

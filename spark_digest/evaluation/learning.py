@@ -1,5 +1,6 @@
 """Learn from the consensus of outside summarizers which sentences belong in a summary."""
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 
@@ -24,6 +25,10 @@ _ZERO_COEFFICIENT = 1e-10
 # The probability given where there was nothing to learn from.
 _NO_OPINION = 0.5
 
+_MAX_PASSES = 25
+
+logger = logging.getLogger(__name__)
+
 
 def label_sentences(ranked: DataFrame, picks: DataFrame, tools: Sequence[str]) -> DataFrame:
     """Add ``label``: whether all ``tools`` picked the sentence, given their valid ``picks``.
@@ -98,9 +103,12 @@ def fit_picker(sentences: DataFrame) -> Picker | None:
         return None
     # With so few features, this solver needs a fraction of LogisticRegression's passes.
     learner = GeneralizedLinearRegression(
-        family="binomial", regParam=1e-4, maxIter=12, tol=0.01, predictionCol="probability"
+        family="binomial", regParam=1e-4, maxIter=_MAX_PASSES, tol=0.01, predictionCol="probability"
     )
-    return learner.fit(examples.select("features", F.col("label").cast("double")))
+    picker = learner.fit(examples.select("features", F.col("label").cast("double")))
+    if picker.summary.numIterations >= _MAX_PASSES:
+        logger.warning("The picker did not converge; are the labels all alike, or very few?")
+    return picker
 
 
 def apply_picker(picker: Picker | None, sentences: DataFrame) -> DataFrame:

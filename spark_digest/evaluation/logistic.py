@@ -30,7 +30,7 @@ def fit_logistic(examples: DataFrame, features: Sequence[str]) -> list[float] |
 
     This is Newton's method with one aggregation per step, so ``examples`` should be checkpointed,
     and must not be empty. The result is None where the features are collinear or separate the
-    labels: there the curvature vanishes in some direction, or the steps never shrink.
+    labels: there the curvature vanishes in some direction. Running out of passes is an error.
     """
     coefficients = np.zeros(len(features) + 1)
     step, best = np.zeros_like(coefficients), -np.inf
@@ -45,7 +45,7 @@ def fit_logistic(examples: DataFrame, features: Sequence[str]) -> list[float] |
         step = np.linalg.solve(likelihood.curvature, likelihood.gradient)
         if np.all(np.abs(step) <= _STEP_TOLERANCE * (1 + np.abs(coefficients))):
             return (coefficients + step).tolist()
-    return None
+    raise ArithmeticError(f"The logistic fit did not converge in {_MAX_PASSES} passes")
 
 
 def _likelihood_at(

@@ -9,13 +9,16 @@ from spark_digest.evaluation import (
     learning,
     sampling,
     significance,
+    word_overlap,
 )
 from spark_digest.operators.matrix import document_cells
 from spark_digest.operators.scoring import choose_sentences, score_documents, sentence_importance
+from spark_digest.operators.summaries import summarize
 from spark_digest.operators.text import split_sentences
-from spark_digest.plans.lineage import new_work_folder
+from spark_digest.plans.lineage import cut_lineage
 from spark_digest.plans.lookups import documents_named_in
 from spark_digest.queries.matrices import article_cells
+from spark_digest.queries.results import results_folder
 from spark_digest.sources.tables import Tables
 
 CONSENSUS_TOOLS = ("tool_a", "tool_b", "tool_c")
@@ -52,8 +55,9 @@ def holm_bonferroni(spark: SparkSession, sf_dir: str) -> DataFrame:
 def evaluate_summaries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each summary tested against the tools' consensus, corrected across all articles."""
     tables = Tables(spark, sf_dir)
-    chosen = choose_sentences(sentence_importance(_covered_cells(tables)))
-    return significance.evaluate(chosen, _gold(tables))
+    gold = cut_lineage(_gold(tables))
+    chosen = score_documents(documents_named_in(tables.articles, gold), tables.model())
+    return significance.evaluate(chosen, gold)
 
 
 def align_tool_summaries(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -71,6 +75,14 @@ def evaluate_against_tool(spark: SparkSession, sf_dir: str) -> DataFrame:
     return significance.evaluate(chosen, gold, by=["tool"])
 
 
+def evaluate_word_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each summary's ROUGE-1, ROUGE-2 and ROUGE-L against each text-only tool's newest answer."""
+    tables = Tables(spark, sf_dir)
+    answers = tables.read("tool_summaries")
+    summaries = summarize(documents_named_in(tables.articles, answers), tables.model())
+    return word_overlap.evaluate_word_overlap(summaries, answers)
+
+
 def compare_summarizers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Both length penalties and a first-sentences baseline against the consensus, per section."""
     tables = Tables(spark, sf_dir)
@@ -106,7 +118,7 @@ def review_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
 def learn_sentence_picker(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every sentence's learned chance of being a consensus sentence. The picker is saved."""
     labelled = _labelled_sentences(Tables(spark, sf_dir))
-    return learning.learn_sentence_picker(labelled, new_work_folder(spark, "sentence-picker"))
+    return learning.learn_sentence_picker(labelled, results_folder(spark, "learn_sentence_picker"))
 
 
 def learn_length_penalty(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from spark_digest.evaluation.logistic import fit_logistic
 from spark_digest.operators.scoring import score_documents
 from spark_digest.queries import evaluation
 from spark_digest.queries.evaluation_sql import WITH_PICKS
+from spark_digest.queries.results import RESULTS_SETTING
 from tests.brute_force import area_under_roc
 from tests.building import rows_of, table_of
 from tests.comparing import run_sql
@@ -75,13 +76,17 @@ def test_one_sided_or_very_few_labels_still_give_probabilities(ranked, tmp_path,
     assert predictions.where("probability BETWEEN 0 AND 1").count() == ranked.count()
 
 
-def test_the_picker_beats_the_plain_score_on_held_out_articles(spark, data_folder):
+def test_the_picker_beats_the_plain_score_on_held_out_articles(
+    spark, data_folder, set_conf, tmp_path
+):
     folder = str(data_folder / "sf0.01")
+    set_conf(RESULTS_SETTING, str(tmp_path))
     expected = run_sql(LABELLED_SENTENCES, folder).to_pandas()
     found = evaluation.learn_sentence_picker(spark, folder).toArrow().to_pandas()
     found = found.sort_values(["doc_id", "sentence_id"], ignore_index=True)
     assert found.drop(columns="probability").equals(expected[["doc_id", "sentence_id", "label"]])
     assert found.probability.between(0, 1).all()
+    assert learning.Picker.load(f"{tmp_path}/learn_sentence_picker").numFeatures == 10
 
     labelled = found.label.notna()
     labels, probabilities = found.label[labelled].astype(bool), found.probability[labelled]
