@@ -1,6 +1,6 @@
 """Small NumPy idioms for runs, ranges and sliding windows, used inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
@@ -35,12 +35,12 @@ def run_heads(marks: np.ndarray) -> np.ndarray:
     return np.flatnonzero(marks)[np.cumsum(marks) - 1]
 
 
-def sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    """The minimum or maximum of every ``width`` consecutive values, in log(width) passes."""
+def sliding(fold: Callable[..., np.ndarray], values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum, maximum or hash of every ``width`` consecutive values, in log(width) passes."""
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
-        values = pick(values[:-step], values[step:])
+        values = fold(values[:-step], values[step:])
         covered += step
     return values
 

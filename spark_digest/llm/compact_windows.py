@@ -21,13 +21,15 @@ from spark_digest.llm.hashing import combine, mix
 from spark_digest.llm.passages import PassageRule
 
 _SPAN = [("doc_id", "i8"), ("start", "i4"), ("end", "i4")]
-_WINDOW = np.dtype([("key", "i8"), *_SPAN, ("centre", "i4"), ("hash_no", "i1")])
-_COLLISION = np.dtype([*_SPAN, ("hash_no", "i1"), ("source_id", "i8"), ("shift", "i4")])
+_PLACE = [*_SPAN, ("centre", "i4"), ("is_periodic", "?"), ("hash_no", "i1")]
+_WINDOW = np.dtype([("key", "i8"), *_PLACE])
+_COLLISION = np.dtype([*_PLACE, ("source_id", "i8"), ("shift", "i4")])
 _STRETCH = np.dtype(
     [*_SPAN, ("source_id", "i8"), ("source_start", "i4"), ("source_end", "i4"), ("shift", "i4")]
 )
 
 _BYTES_PER_WORD = 6
+_PRUNING_PASSES = 2
 
 Intervals = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -90,6 +92,7 @@ def _windows(rule: PassageRule, block: TextBlock) -> np.ndarray:
                 start=starts - origins,
                 end=ends - origins,
                 centre=centres - origins,
+                is_periodic=~np.append(is_new, True)[1:][is_new],
                 hash_no=hash_no,
             )
         )
@@ -129,7 +132,7 @@ def _collide(exchange: Exchange, windows: np.ndarray) -> np.ndarray:
         _COLLISION,
         source_id=leaders["doc_id"],
         shift=leaders["centre"] - own["centre"],
-        **{name: own[name] for name in ("doc_id", "start", "end", "hash_no")},
+        **{name: own[name] for name, _ in _PLACE},
     )
 
 
@@ -144,7 +147,8 @@ def _shared_with_one(rule: PassageRule, collisions: np.ndarray) -> np.ndarray:
     """Join the collisions of one pair of documents that lie on about the same diagonal."""
     rows = collisions[np.lexsort([collisions[name] for name in ("shift", "source_id", "doc_id")])]
     shifts = rows["shift"].astype(np.int64)
-    is_new = starts_run(rows["doc_id"], rows["source_id"]) | (np.diff(shifts, prepend=0) > rule.width)
+    is_apart = np.diff(shifts, prepend=0) > rule.width
+    is_new = starts_run(rows["doc_id"], rows["source_id"]) | is_apart
     diagonals, starts, ends = _agreeing(rule, np.cumsum(is_new) - 1, rows)
     bounds = np.append(np.flatnonzero(is_new), len(rows))
     first, last = bounds[diagonals], bounds[diagonals + 1] - 1
@@ -168,13 +172,29 @@ def _shared_with_one(rule: PassageRule, collisions: np.ndarray) -> np.ndarray:
 def _shared_with_any(rule: PassageRule, collisions: np.ndarray, follows: np.ndarray) -> np.ndarray:
     """Join all of a document's shared windows, where at least one is not its group's leader."""
     doc_ids, documents = np.unique(collisions["doc_id"], return_inverse=True)
-    following = _covered(documents[follows], collisions["start"][follows], collisions["end"][follows], 1)
-    both = map(np.concatenate, zip(_agreeing(rule, documents, collisions), following))
+    followers = collisions[follows]
+    following = _covered(documents[follows], followers["start"], followers["end"], 1)
+    both = map(np.concatenate, zip(_agreeing_at_centres(rule, documents, collisions), following))
     documents, starts, ends = _covered(*both, 2)
     doc_ids = doc_ids[documents]
     return records_of(_STRETCH, doc_id=doc_ids, start=starts, end=ends, source_id=doc_ids)
 
 
+def _agreeing_at_centres(rule: PassageRule, groups: np.ndarray, windows: np.ndarray) -> Intervals:
+    """Like :func:`_agreeing`, without the windows whose centre lies in no long stretch.
+
+    A window stands only for subsequences that hold its centre. Those of common phrases are wide,
+    and in a long text they overlap far from their centres by chance.
+    """
+    for _ in range(_PRUNING_PASSES):
+        owners, starts, ends = _agreeing(rule, groups, windows)
+        edges = ((owners << 32) + [starts, ends]).T[ends - starts >= rule.width].ravel()
+        is_inside = np.searchsorted(edges, (groups << 32) + windows["centre"], "right") % 2 == 1
+        may_count = is_inside | windows["is_periodic"]
+        groups, windows = groups[may_count], windows[may_count]
+    return _agreeing(rule, groups, windows)
+
+
 def _agreeing(rule: PassageRule, groups: np.ndarray, windows: np.ndarray) -> Intervals:
     """The stretches of each group that lie in windows of enough different hash functions."""
     by_hash = groups * rule.n_hashes + windows["hash_no"]
@@ -184,7 +204,8 @@ def _agreeing(rule: PassageRule, groups: np.ndarray, windows: np.ndarray) -> Int
 
 def _covered(groups: np.ndarray, starts: np.ndarray, ends: np.ndarray, depth: int) -> Intervals:
     """One sweep for the longest stretches of each group that lie in ``depth`` of its intervals."""
-    events = np.sort(np.concatenate([((groups << 32) + starts) * 2, ((groups << 32) + ends) * 2 + 1]))
+    origins = groups << 32
+    events = np.sort(np.concatenate([(origins + starts) * 2, (origins + ends) * 2 + 1]))
     is_deep = np.cumsum(1 - 2 * (events & 1)) >= depth
     edges = events[np.diff(is_deep, prepend=False)] >> 1
     return edges[0::2] >> 32, edges[0::2] & 0xFFFFFFFF, edges[1::2] & 0xFFFFFFFF

@@ -6,7 +6,6 @@ exhaustively (:mod:`passage_search`), so no candidate is lost by comparing with
 """
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +16,8 @@ from spark_digest.llm.blocks import LOWER_NON_SPACE, text_blocks
 from spark_digest.llm.compact_windows import candidate_stretches
 from spark_digest.llm.documents import one_per_id, texts_of, with_findings
 from spark_digest.llm.passage_search import search_fragments
-from spark_digest.llm.passages import PassageRule, verify, with_fragments
-from spark_digest.llm.spans import merge_spans, no_spans
+from spark_digest.llm.passages import PassageRule, outermost, verify, with_fragments
 from spark_digest.plans.lineage import Stage, stored
-from spark_digest.plans.partitioning import shuffle_join
 
 
 def find_similar_passages(
@@ -53,40 +50,23 @@ def remove_similar_passages(
     listed = F.sort_array(F.collect_list(F.struct(*passages.columns[1:])))
     rows = with_findings(texts, passages.groupBy("doc_id").agg(listed.alias("passages")))
     rows = rows.select("doc_id", F.coalesce("passages", F.array()).alias("passages"), "text")
-    return rows.mapInArrow(_cut_batches, rows.withColumn("n_removed", F.lit(0).cast("bigint")).schema)
+    return rows.mapInArrow(_cut_batches, rows.selectExpr("*", "0L AS n_removed").schema)
 
 
 def _passages(texts: DataFrame, rule: PassageRule, hot_records: int) -> DataFrame:
-    has_source = F.col("source_id") != F.col("doc_id")
+    has_leader, is_leader = F.col("source_id") != F.col("doc_id"), F.col("source_id").isNull()
     with Stage.write(candidate_stretches(texts, rule, hot_records)) as stretches:
-        found = [_check_against_leaders(stretches.rows.where(has_source), texts, rule)]
-        remaining = Stage.write(_remains(stretches.rows.where(~has_source), found[0], rule))
-    with remaining:
-        if remaining.n_rows:
-            with Stage.write(with_fragments(remaining.rows, texts, rule)) as fragments:
-                found += search_fragments(fragments.rows, rule)
+        leaders = stretches.rows.where(has_leader).select("source_id", "source_start", "source_end")
+        leaders = leaders.distinct().toDF("doc_id", "start", "end")
+        requests = stretches.rows.unionByName(leaders, allowMissingColumns=True)
+        fragments = Stage.write(with_fragments(requests, texts, rule))
+    with fragments:
+        rows = fragments.rows
+        found = stored(verify(rows.where(has_leader), rows.where(is_leader), rule))
+        shared = rows.where(~has_leader).select("doc_id", "start", "end", "text")
+        found = search_fragments(shared, found, rule)
     to_words = {end: F.col(end) + rule.shingle_words - 1 for end in ("end", "source_end")}
-    return reduce(DataFrame.union, found).withColumns(to_words).distinct()
-
-
-def _check_against_leaders(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
-    sources = candidates.select("source_id", "source_start", "source_end").toDF("doc_id", "start", "end")
-    requests = candidates.unionByName(sources.distinct(), allowMissingColumns=True)
-    with Stage.write(with_fragments(requests, texts, rule)) as fragments:
-        is_source = F.col("source_id").isNull()
-        return stored(verify(fragments.rows.where(~is_source), fragments.rows.where(is_source), rule))
-
-
-def _remains(stretches: DataFrame, passages: DataFrame, rule: PassageRule) -> DataFrame:
-    """The parts of the stretches that lie in no passage and are long enough to hold one."""
-    spans = F.coalesce("spans", no_spans())
-    gaps = F.zip_with(
-        F.array_prepend(spans["end"], F.col("start")),
-        F.array_append(spans["start"], F.col("end")),
-        lambda a, b: F.struct(F.greatest(a, "start").alias("start"), F.least(b, "end").alias("end")),
-    )
-    joined = shuffle_join(stretches, merge_spans(passages), how="left")
-    return joined.select("doc_id", F.inline(F.filter(gaps, lambda g: g.end - g.start >= rule.width)))
+    return outermost(found).withColumns(to_words)
 
 
 def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,12 +76,16 @@ def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if len(touched):
             words, remaining = block.words(LOWER_NON_SPACE), block.texts()
             for row in touched:
-                text = np.frombuffer(remaining[row], np.uint8)
-                starts = words.origins[words.bounds[row] : words.bounds[row + 1]] - block.offsets[row]
-                edges, is_cut = np.append(starts, len(text)), np.zeros(len(text), bool)
-                for passage in block.rows["passages"][row].as_py():
-                    is_cut[edges[passage["start"]] : edges[passage["end"]]] = True
-                remaining[row], n_removed[row] = text[~is_cut].tobytes(), is_cut[starts].sum()
+                starts = words.origins[slice(*words.bounds[row : row + 2])] - block.offsets[row]
+                passages = block.rows["passages"][row].as_py()
+                remaining[row], n_removed[row] = _cut(remaining[row], starts, passages)
             texts = pa.array(remaining, pa.binary()).view(pa.string())
         rows = block.rows.drop_columns("text").append_column("text", texts)
         yield rows.append_column("n_removed", pa.array(n_removed))
+
+
+def _cut(text: bytes, word_starts: np.ndarray, passages: list[dict]) -> tuple[bytes, int]:
+    edges, is_cut = np.append(word_starts, len(text)), np.zeros(len(text), bool)
+    for passage in passages:
+        is_cut[edges[passage["start"]] : edges[passage["end"]]] = True
+    return np.frombuffer(text, np.uint8)[~is_cut].tobytes(), is_cut[word_starts].sum()

@@ -1,13 +1,14 @@
-"""An exhaustive search among the few fragments whose leaders were no match for them.
+"""An exhaustive search for the few stretches whose leaders were no match for them.
 
 Comparing each window with its group's leader settles all copies in linear time. But two members
-may resemble each other and not the leader, as when both fill in a template in the same way. Such
-pairs are found here without listing the pairs of any group.
-
-Near duplicates share the shingles at both ends, so it is enough to look up the rarer end, and only
-where enough of the shingles in between occur in earlier fragments. Common lines that are too short
-to be a passage thus cause no lookup. A lookup takes a small share of a shingle's occurrences at
-first, then ever larger ones, until it has found a passage or has tried them all.
+may resemble each other and not the leader, as when both fill in a template in the same way, or one
+is an edit of an edit. Such pairs are found here without listing the pairs of any group.
+
+This is a prefix filter. A range can have a source only while it is *dense*: enough of its shingles
+occur in earlier documents. Its rarest shingles are taken out until it no longer is, so any source
+must hold one of these *probes*. Common lines that are too short to be a passage cause no lookup at
+all. A lookup takes a small share of a probe's occurrences at first, then ever larger ones, until it
+has found a passage or has tried them all.
 """
 
 from collections.abc import Iterator
@@ -15,94 +16,149 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spark_digest.llm.arrays import owners_of, ranges
+from spark_digest.llm.arrays import owners_of, starts_run
 from spark_digest.llm.blocks import text_blocks
-from spark_digest.llm.groups import with_group_facts
-from spark_digest.llm.passages import PassageRule, farthest_not_below, verify
+from spark_digest.llm.passages import PassageRule, farthest_not_below, outermost, verify
+from spark_digest.llm.spans import long_gaps, merge_spans
 from spark_digest.plans.lineage import Stage, stored
 from spark_digest.plans.partitioning import shuffle_join
 
-_GROWTH = 32
+_FIRST_PARTNERS = 8
+_GROWTH = 16
+
+# Shingles count as equally rare within this factor, and one is taken from so many at a time.
+_RARITY_STEP = 4
+_PROBE_SPACING = 16
+
 _FRAGMENT = ["doc_id", "start", "end"]
 _SOURCE = ["source_id", "source_start", "source_end"]
-_OCCURRENCES = "doc_id bigint, start int, end int, at bigint, shingle bigint"
-
-
-def search_fragments(fragments: DataFrame, rule: PassageRule) -> list[DataFrame]:
-    """Tables of the passages in stored fragments that have a near duplicate in an earlier one."""
-    with Stage.write(fragments.mapInArrow(partial(_occurrences, rule), _OCCURRENCES)) as every:
-        counted = with_group_facts(every.rows, ["shingle"], first_id=F.col("doc_id"))
-        repeated = Stage.write(counted.where(F.col("group_size") > 1))
-
-    with repeated:
-        probes, found, tried = Stage.write(_probes(repeated.rows, rule)), [], 0
-        is_first = F.col("doc_id") == F.col("first_id")
-        turn = F.when(is_first, 0).otherwise(F.pmod(F.xxhash64("doc_id"), "group_size"))
-        while probes.n_rows:
-            limit = _GROWTH * max(tried, 1)
-            partners = repeated.rows.where(turn.between(tried, limit - 1))
-            candidates = shuffle_join(fragments, _pairs(probes.rows, partners), _FRAGMENT)
-            found.append(stored(verify(candidates, fragments, rule)))
-            with probes:
+_FRAGMENT_SCHEMA = "doc_id bigint, start int, end int"
+
+
+def search_fragments(fragments: DataFrame, known: DataFrame, rule: PassageRule) -> DataFrame:
+    """The ``known`` passages, and those between them that an earlier stored fragment also has."""
+    # A document draws the same lot for all its shingles, so their lookups try the same partners.
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**32)) / 2**32
+    turn = F.when(F.col("is_first"), 0).otherwise(F.floor(lot * F.col("group_size")))
+    schema = f"{_FRAGMENT_SCHEMA}, at int, shingle bigint, group_size bigint"
+    with _repeated_shingles(_without_settled_copies(fragments, known, rule), rule) as repeated:
+        waiting, limit = Stage.write(_in_gaps(_seen(repeated.rows), known, rule)), _FIRST_PARTNERS
+        while waiting.n_rows:
+            chosen = waiting.rows.mapInArrow(partial(_probe_batches, rule), schema)
+            with waiting, Stage.write(chosen) as probes:
+                pairs = _pairs(probes.rows, repeated.rows.where(turn < limit))
+                found = verify(shuffle_join(fragments, pairs, _FRAGMENT), fragments, rule)
+                known = known.union(stored(outermost(found)))
                 unfinished = probes.rows.where(F.col("group_size") > limit)
-                probes, tried = Stage.write(_outside(unfinished, found[-1])), limit
-    return found
-
-
-def _occurrences(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches):
-        shingles, offsets = rule.shingles(block)
-        rows = block.rows.select(_FRAGMENT).take(owners_of(np.diff(offsets)))
-        at = ranges(block.rows["start"].to_numpy(), np.diff(offsets))
-        yield pa.record_batch([*rows.columns, at, shingles.view(np.int64)], [*_FRAGMENT, "at", "shingle"])
-
-
-def _probes(repeated: DataFrame, rule: PassageRule) -> DataFrame:
-    """The occurrences that could be the rarer end of a passage seen in earlier fragments."""
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = batch["seen"].value_lengths().to_numpy()
-            seen = pa.RecordBatch.from_struct_array(batch["seen"].flatten())
-            columns = (np.split(seen[name].to_numpy(), counts.cumsum()[:-1]) for name in ("at", "group_size"))
-            chosen = np.concatenate([_rarer_ends(at, sizes, rule) for at, sizes in zip(*columns)])
-            owners = batch.select(_FRAGMENT).take(owners_of(counts))
-            yield pa.record_batch(owners.columns + seen.columns, _FRAGMENT + seen.column_names).filter(chosen)
-
-    return (
-        repeated.where(F.col("first_id") < F.col("doc_id"))
-        .groupBy(*_FRAGMENT)
-        .agg(F.sort_array(F.collect_list(F.struct("at", "shingle", "group_size"))).alias("seen"))
-        .where(F.size("seen") >= int(rule.similarity * rule.width))
-        .mapInArrow(choose, f"{_OCCURRENCES}, group_size bigint")
-    )
-
-
-def _rarer_ends(at: np.ndarray, sizes: np.ndarray, rule: PassageRule) -> np.ndarray:
-    """Marks the positions that can end a dense, long range whose other end is at least as common."""
-
-    def openings(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        nearest = np.searchsorted(at, at + rule.width - 1)
-        balance = np.arange(len(at)) - rule.similarity * at
-        return nearest, nearest <= farthest_not_below(balance, 1 - rule.similarity)
-
-    def most_from(values: np.ndarray) -> np.ndarray:
-        return np.append(np.maximum.accumulate(values[::-1])[::-1], 0)
-
-    (after, opens), (before, closes) = openings(at), openings(-at[::-1])
-    commonest_close = most_from(sizes * closes[::-1])[after]
-    commonest_open = most_from((sizes * opens)[::-1])[before][::-1]
-    return opens & (sizes <= commonest_close) | closes[::-1] & (sizes <= commonest_open)
+                rest = shuffle_join(waiting.rows, unfinished, _FRAGMENT, "semi")
+                waiting, limit = Stage.write(_in_gaps(rest, known, rule)), _GROWTH * limit
+    return known
+
+
+def _with_gaps(rows: DataFrame, passages: DataFrame, rule: PassageRule) -> DataFrame:
+    """Add the ``gaps`` of each row's fragment: parts that lie in no passage and could hold one."""
+    gaps = long_gaps(F.col("spans"), F.col("start"), F.col("end"), rule.width)
+    joined = shuffle_join(rows, merge_spans(passages), how="left")
+    return joined.withColumn("gaps", gaps).drop("spans")
+
+
+def _without_settled_copies(fragments: DataFrame, known: DataFrame, rule: PassageRule) -> DataFrame:
+    """A fragment without gaps can only be a source, and of equal ones the earliest is enough."""
+    rows = _with_gaps(fragments.withColumn("text", F.xxhash64("text")), known, rule)
+    is_open, place = (F.size("gaps") > 0).alias("is_open"), F.struct(*_FRAGMENT)
+    needed = rows.groupBy("text", is_open, F.when(is_open, place)).agg(F.min(place).alias("first"))
+    return shuffle_join(fragments, needed.select("first.*", "is_open"), _FRAGMENT)
+
+
+def _repeated_shingles(fragments: DataFrame, rule: PassageRule) -> Stage:
+    """Each occurrence of a shingle that an open fragment shares with an earlier document."""
+
+    def with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            shingles, offsets = rule.shingles(block)
+            lists = pa.ListArray.from_arrays(offsets.astype(np.int32), shingles.view(np.int64))
+            yield block.rows.select([*_FRAGMENT, "is_open"]).append_column("shingles", lists)
+
+    schema = f"{_FRAGMENT_SCHEMA}, is_open boolean, shingles array<bigint>"
+    with Stage.write(fragments.mapInArrow(with_shingles, schema)) as hashed:
+        groups = (
+            hashed.rows.withColumn("shingle", F.explode(F.array_distinct("shingles")))
+            .groupBy("shingle")
+            .agg(F.count("*"), F.min("doc_id"), F.max(F.when(F.col("is_open"), F.col("doc_id"))))
+            .toDF("shingle", "group_size", "first_id", "last_open_id")
+        )
+        with Stage.write(groups.where(F.col("first_id") < F.col("last_open_id"))) as shared:
+            every = hashed.rows.select("*", F.posexplode("shingles").alias("pos", "shingle"))
+            facts = ["start + pos AS at", "shingle", "group_size", "doc_id = first_id AS is_first"]
+            occurrences = every.join(shared.rows, "shingle")
+            return Stage.write(occurrences.selectExpr(*_FRAGMENT, "is_open", *facts))
+
+
+def _seen(repeated: DataFrame) -> DataFrame:
+    """Each open fragment with its shingles that an earlier document has, in order."""
+    seen = F.sort_array(F.collect_list(F.struct("at", "shingle", "group_size"))).alias("seen")
+    return repeated.where(F.col("is_open") & ~F.col("is_first")).groupBy(*_FRAGMENT).agg(seen)
+
+
+def _in_gaps(fragments: DataFrame, passages: DataFrame, rule: PassageRule) -> DataFrame:
+    """Keep the ``seen`` shingles that lie in gaps, and the fragments that have enough of them."""
+
+    def in_a_gap(seen: Column) -> Column:
+        return F.exists("gaps", lambda gap: seen.at.between(gap.start, gap.end - 1))
+
+    has_enough = F.size("seen") >= int(rule.similarity * rule.width)
+    rows = _with_gaps(fragments.where(has_enough), passages, rule)
+    return rows.select(*_FRAGMENT, F.filter("seen", in_a_gap).alias("seen")).where(has_enough)
+
+
+def _probe_batches(
+    rule: PassageRule, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = batch["seen"].value_lengths().to_numpy()
+        seen, ends = pa.RecordBatch.from_struct_array(batch["seen"].flatten()), counts.cumsum()[:-1]
+        columns = (np.split(seen[name].to_numpy(), ends) for name in ("at", "group_size"))
+        chosen = np.concatenate([choose_probes(at, sizes, rule) for at, sizes in zip(*columns)])
+        owners = batch.select(_FRAGMENT).take(owners_of(counts))
+        rows = pa.record_batch(owners.columns + seen.columns, _FRAGMENT + seen.column_names)
+        yield rows.filter(chosen)
+
+
+def choose_probes(at: np.ndarray, sizes: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """Marks rare ones among the shingles at these positions, without which no range is dense."""
+    is_probe, left = np.zeros(len(at), bool), np.arange(len(at))
+    while len(left := left[_in_dense_range(at[left], rule)]):
+        rare = left[sizes[left] <= _RARITY_STEP * sizes[left].min()]
+        rare = rare[np.lexsort((sizes[rare], at[rare] // _PROBE_SPACING))]
+        is_probe[rare[starts_run(at[rare] // _PROBE_SPACING)]] = True
+        left = left[~is_probe[left]]
+    return is_probe
+
+
+def _in_dense_range(at: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """Marks the positions in a long range that could be similar enough if it shared them all.
+
+    A gap in the shared shingles also costs the source those that span the edit on its side: all
+    but one of a shingle's words, or all but two if the edit doubles a word. Gaps that are closer
+    than that may be a single one.
+    """
+    index = np.arange(len(at))
+    after_gaps = np.flatnonzero(np.diff(at) > 1) + 1
+    broken = np.zeros(len(at))
+    broken[after_gaps] = np.diff(after_gaps, prepend=0).clip(max=max(rule.shingle_words - 2, 0))
+    balance = index - rule.similarity * (at + broken.cumsum())
+    last = farthest_not_below(balance, 1 - rule.similarity)
+    return np.maximum.accumulate(np.where(at[last] - at >= rule.width - 1, last, -1)) >= index
 
 
 def _pairs(probes: DataFrame, partners: DataFrame) -> DataFrame:
     """The pairs of a fragment and an earlier one in which a probe's shingle occurs."""
 
     def once(occurrences: DataFrame) -> DataFrame:
-        # Leaving the partitioning by fragment makes the join shuffle anew, so hot keys can be split.
+        # The join shuffles these groups anew, and so is free to split a hot shingle.
         return occurrences.groupBy(*_FRAGMENT, "shingle").agg(F.min("at").alias("at"))
 
     sources = once(partners).toDF(*_SOURCE, "shingle", "source_at")
@@ -112,10 +168,3 @@ def _pairs(probes: DataFrame, partners: DataFrame) -> DataFrame:
         .groupBy(*_FRAGMENT, *_SOURCE)
         .agg(F.min(F.col("source_at") - F.col("at")).alias("shift"))
     )
-
-
-def _outside(probes: DataFrame, passages: DataFrame) -> DataFrame:
-    spans = passages.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    is_inside = F.exists("spans", lambda span: F.col("at").between(span.start, span.end - 1))
-    joined = shuffle_join(probes, spans, how="left")
-    return joined.where(~F.coalesce(is_inside, F.lit(False))).drop("spans")

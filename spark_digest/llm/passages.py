@@ -9,10 +9,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spark_digest.llm.arrays import offsets_of, owners_of, ranges
+from spark_digest.llm.arrays import offsets_of, owners_of, ranges, sliding
 from spark_digest.llm.blocks import LOWER_NON_SPACE, TextBlock, text_blocks
 from spark_digest.llm.documents import with_text
 from spark_digest.llm.exchange import as_batch, schema_of
@@ -32,6 +32,9 @@ PASSAGE = np.dtype(
 
 _ROUNDING = 1e-6
 
+# The start and end of a passage, the same for its source, and their similarity.
+Match = tuple[int, int, int, int, float]
+
 
 @dataclass(frozen=True)
 class PassageRule:
@@ -107,7 +110,16 @@ def verify(candidates: DataFrame, fragments: DataFrame, rule: PassageRule) -> Da
     return pairs.mapInArrow(partial(_verify_batches, rule), schema_of(PASSAGE))
 
 
-def _verify_batches(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def outermost(passages: DataFrame) -> DataFrame:
+    """The passages that lie within no other. Of equal ones, that with the earliest source stays."""
+    order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), *PASSAGE.names[3:])
+    reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return passages.withColumn("reach", F.zeroifnull(reach)).where("end > reach").drop("reach")
+
+
+def _verify_batches(
+    rule: PassageRule, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         sides = (rule.shingles(side) for side in (block, TextBlock.of(block.rows, "source_text")))
         owns, others = (np.split(hashes, offsets[1:-1]) for hashes, offsets in sides)
@@ -124,15 +136,46 @@ def _verify_batches(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Ite
 
 def similar_passages(
     own: np.ndarray, other: np.ndarray, shift: int, rule: PassageRule
-) -> Iterator[tuple[int, int, int, int, float]]:
+) -> Iterator[Match]:
     """Ranges of two shingle sequences that are near duplicates, with their similarity.
 
-    The shared shingles are cut into stretches wherever a whole passage of new text lies between
-    them. A stretch counts whole if it can, and else by its longest parts that keep their order.
+    In periodic text a shingle has many twins, and the one nearest to ``shift`` may be the wrong
+    one. Equal passages are found there all the same.
     """
     shared, twins = _align(own, other, shift)
+    is_open = np.zeros(len(own), bool)
+    is_open[shared] = True
+    for match in _aligned_passages(own, other, shared, twins, rule):
+        is_open[match[0] : match[1]] = False
+        yield match
+    has_long_run = (shared[rule.width - 1 :] - shared[: 1 - rule.width] < rule.width).any()
+    if has_long_run and is_open.any():
+        for start, twin in _equal_windows(own, other, rule.width):
+            if is_open[start : start + rule.width].any():
+                yield start, start + rule.width, twin, twin + rule.width, 1.0
+
+
+def _equal_windows(own: np.ndarray, other: np.ndarray, width: int) -> Iterator[tuple[int, int]]:
+    """The starts, on both sides, of a few equal windows that cover all the equal ones."""
+    own, other = (sliding(combine, side.astype(np.uint64), width) for side in (own, other))
+    windows, first_at = np.unique(other, return_index=True)
+    at = np.searchsorted(windows, own) % len(windows)
+    starts = np.flatnonzero(windows[at] == own)
+    for run in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1):
+        for start in np.union1d(run[::width], run[-1:]):
+            yield start, first_at[at[start]]
+
+
+def _aligned_passages(
+    own: np.ndarray, other: np.ndarray, shared: np.ndarray, twins: np.ndarray, rule: PassageRule
+) -> Iterator[Match]:
+    """The near duplicates among shared shingles that are paired with their twins.
+
+    These are cut into stretches wherever a whole passage of new text lies between them. A stretch
+    counts whole if it can, and else by its longest parts that keep their order.
+    """
 
-    def checked(first: int, last: int) -> Iterator[tuple[int, int, int, int, float]]:
+    def checked(first: int, last: int) -> Iterator[Match]:
         start, end = shared[first], shared[last] + 1
         low, high = twins[first : last + 1].min(), twins[first : last + 1].max() + 1
         if min(end - start, high - low) >= rule.width:
@@ -167,7 +210,7 @@ def farthest_not_below(balance: np.ndarray, allowance: float) -> np.ndarray:
 
 
 def _align(own: np.ndarray, other: np.ndarray, shift: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of shared shingles, and of each one's twin that is nearest to ``shift`` away."""
+    """The positions of shared shingles, and of each one's twin nearest to ``shift`` away."""
     names = np.unique(np.concatenate([own, other]), return_inverse=True)[1] << 32
     expected = names[: len(own)] + np.clip(np.arange(len(own)) + shift, 0, len(other))
     places = np.sort(names[len(own) :] + np.arange(len(other)))

@@ -3,11 +3,12 @@ from random import Random
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import assume, given
 from hypothesis import strategies as st
 
 from spark_digest.llm.compact_windows import wide_nodes
 from spark_digest.llm.passage_dedup import find_similar_passages, remove_similar_passages
+from spark_digest.llm.passage_search import choose_probes
 from spark_digest.llm.passages import PassageRule, similar_passages
 from tests.llm.corpora import (
     LONG_TEXT,
@@ -68,7 +69,33 @@ def test_a_similar_part_is_found_inside_a_stretch_that_is_not():
     other[30:35] += 1000
     other[60:100] += 1000
     other[101:139] += 1000
-    assert [found[:4] for found in similar_passages(own, other, 0, PassageRule())] == [(0, 60, 0, 60)]
+    [found] = similar_passages(own, other, 0, PassageRule())
+    assert found[:4] == (0, 60, 0, 60)
+
+
+@pytest.mark.parametrize("shift", [0, 500, -500])
+def test_periodic_text_is_covered_whatever_the_guessed_shift(shift):
+    own, other = np.arange(200) % 3, np.arange(1, 60) % 3
+    found = list(similar_passages(own, other, shift, PassageRule()))
+    assert {n for start, end, *_ in found for n in range(start, end)} == set(range(200))
+
+
+@given(st.randoms(use_true_random=True))
+def test_every_similar_source_holds_a_probe(random):
+    own, source = list(range(random.randint(50, 150))), []
+    for word in own:
+        source += random.choices([[word], [], [-word - 1], [word, word]], [150, 1, 1, 1])[0]
+    shingles = set(zip(*(source[n:] for n in range(5))))
+    shared = [n for n in own if tuple(own[n : n + 5]) in shingles]
+    assume(similarity(own, source) >= 0.8 and shared[-1] - shared[0] >= 45)
+    at = np.array(sorted({*shared, *random.sample(own[:-4], 30)}))
+    probes = at[choose_probes(at, np.where(np.isin(at, shared), 1000, 2), PassageRule())]
+    assert set(probes) & set(shared)
+
+
+def test_a_common_line_that_is_too_short_is_not_looked_up():
+    at = np.r_[0:40, 90:130]
+    assert not choose_probes(at, np.full(len(at), 10**9), PassageRule()).any()
 
 
 @pytest.mark.parametrize("hot_records", [1024, 100])
@@ -77,7 +104,10 @@ def test_exact_passages_are_all_found_and_nothing_else(spark, hot_records):
     common, too_short = prose(random, 70), prose(random, 49)
     passages = [common] * 200 + [too_short] * 100 + ["la " * 90] * 3
     passages += [prose(random, random.randint(50, 60)) for _ in range(30)] * 2
-    texts = [f"{prose(random, 40)} in{n} {part} out{n} {prose(random, 9)}" for n, part in enumerate(passages)]
+    texts = [
+        f"{prose(random, 40)} in{n} {part} out{n} {prose(random, 9)}"
+        for n, part in enumerate(passages)
+    ]
     texts = dict(zip(random.sample(range(1000), len(texts)), texts))
     assert checked_words(spark, texts, hot_records) == exactly_repeated_words(texts)
 
@@ -93,6 +123,15 @@ def test_nearly_all_edited_passages_are_found(spark):
     assert min(counts) >= 100 and sum(count >= 90 for count in counts.values()) >= 97
 
 
+def test_an_edit_of_an_edit_is_found_however_far_it_is_from_the_first(spark):
+    random, texts = Random(9), {0: prose(Random(10), 60)}
+    for n in range(1, 60):
+        words = texts[n - 1].split()
+        words[random.randrange(5, 55)] = f"new{n}"
+        texts[n] = " ".join(words)
+    assert {doc_id for doc_id, _ in checked_words(spark, texts)} == set(range(1, 60))
+
+
 def test_copies_are_found_among_many_fillings_of_one_template(spark):
     random = Random(5)
     lines = [[prose(random, 13) for _ in range(4)] for _ in range(4)]
@@ -103,7 +142,8 @@ def test_copies_are_found_among_many_fillings_of_one_template(spark):
 
 
 def test_passages_are_cut_from_the_original_text(spark):
-    texts = {1: SHARED_TEXT, 2: f"Énd\tof it.\n{SHARED_TEXT.replace('a', 'A').replace(' ', '  ')}\n\nNext"}
+    respelled = SHARED_TEXT.replace("a", "A").replace(" ", "  ")
+    texts = {1: SHARED_TEXT, 2: f"Énd\tof it.\n{respelled}\n\nNext"}
     result = by_id(remove_similar_passages(corpus(spark, texts)), "text", "n_removed")
     assert result == {1: (SHARED_TEXT, 0), 2: ("Énd\tof it.\nNext", 80)}
 
