@@ -24,6 +24,7 @@ from spark_digest.llm.tokenizing import token_pieces
 from spark_digest.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
 from spark_digest.llm.vocabularies import read_tokenizer_file
 from spark_digest.plans.partitioning import shuffle_join
+from spark_digest.sources.filesystem import literal
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT_ID = 1
@@ -35,12 +36,21 @@ N_SHARDS = 16
 SURROGATE_KEY_SETTING = "spark.digest.surrogateSecret"
 TRIAL_KEY = "public trial key"
 
+# A batch is held several times over outside the heap, by both the executor and its Python worker.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 * 1024 * 1024
+
 log = logging.getLogger(__name__)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``<folder>/<name>.parquet``, with all its columns."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """The table ``<folder>/<name>.parquet``, with all its columns.
+
+    Unless the session says otherwise, Python workers get small batches from now on.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return spark.read.parquet(literal(f"{folder}/{name}.parquet"))
 
 
 def surrogate_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

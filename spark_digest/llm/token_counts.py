@@ -74,20 +74,20 @@ def count_tokens(documents: DataFrame, vocabulary: UnigramVocabulary) -> DataFra
 
 def text_counter(vocabulary: UnigramVocabulary) -> Callable[[str], int]:
     """A function from a text to its number of tokens."""
-    count_word = _WordCounter(vocabulary)
-    marked_words = WordMemo(lambda word: count_word(WORD_MARK + word))
+    counts = _WordCounts(vocabulary)
 
     def count(text: str) -> int:
         unmarked, *words = vocabulary.normalize(text).split(WORD_MARK)
-        return count_word(unmarked) + sum(map(marked_words.__getitem__, words))
+        return counts.viterbi(unmarked) + sum(map(counts.__getitem__, words))
 
     return count
 
 
-class _WordCounter:
+class _WordCounts(WordMemo):
     """The automaton over a vocabulary, and the Viterbi pass over its matches."""
 
     def __init__(self, vocabulary: UnigramVocabulary) -> None:
+        super().__init__()
         self.automaton = ahocorasick.Automaton()
         for piece, score in vocabulary.scores.items():
             self.automaton.add_word(piece, (len(piece), score, False))
@@ -96,7 +96,11 @@ class _WordCounter:
         self.unknown = (1, min(vocabulary.scores.values()) - UNKNOWN_PENALTY, True)
         self.byte_fallback = vocabulary.byte_fallback
 
-    def __call__(self, word: str) -> int:
+    def compute(self, word: str) -> int:
+        return self.viterbi(WORD_MARK + word)
+
+    def viterbi(self, word: str) -> int:
+        """The number of pieces on the best path through a string."""
         # Matches with the same end come longest first, so a strict comparison settles ties.
         matches = self.automaton.iter(word)
         if not self.alphabet.issuperset(word):

@@ -98,28 +98,30 @@ def text_encoder(tokenizer_json: bytes) -> Encoder:
     same_steps = all(spec[step] == known for step, known in _WORD_BY_WORD_STEPS.items())
     added = [token["content"] for token in spec["added_tokens"]]
     if same_steps and all(re.fullmatch(r"<\S+", token) for token in added):
-        return _word_by_word(tokenizer, encode)
+        ids_of = _WordIds(tokenizer, encode).__getitem__
+        return lambda text: b"".join(map(ids_of, text.split()))
     return encode
 
 
-def _word_by_word(tokenizer: Tokenizer, encode: Encoder) -> Encoder:
+class _WordIds(WordMemo):
     """Plain words go straight to the model, since the steps before it cost more than it does."""
-    letters = re.findall(f"[{_LETTERS}]", bytes(range(256)).decode("latin-1"))
-    spelling = {ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters}
-    model, as_plain = tokenizer.model.tokenize, _PLAIN_WORD.fullmatch
 
-    def encode_stem(stem: str) -> bytes:
-        tokens = model(stem if stem.isascii() else stem.translate(spelling))
+    def __init__(self, tokenizer: Tokenizer, encode: Encoder) -> None:
+        super().__init__()
+        letters = re.findall(f"[{_LETTERS}]", bytes(range(256)).decode("latin-1"))
+        self.spelling = {ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters}
+        self.model, self.encode = tokenizer.model.tokenize, encode
+
+    def compute(self, word: bytes) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
+        if not plain:
+            return self.encode(word)
+        stem = plain[1].lower()
+        if stem != plain[0]:
+            return self[stem.encode()] + self[plain[2].encode()]
+        tokens = self.model(stem if stem.isascii() else stem.translate(self.spelling))
         return _packed([token.id for token in tokens])
 
-    def encode_word(word: bytes) -> bytes:
-        plain = as_plain(word.decode(errors="replace"))
-        return stems[plain[1].lower()] + marks[plain[2]] if plain else encode(word)
-
-    stems, marks = WordMemo(encode_stem), WordMemo(lambda mark: encode(mark.encode()))
-    words = WordMemo(encode_word)
-    return lambda text: b"".join(map(words.__getitem__, text.split()))
-
 
 def _packed(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)

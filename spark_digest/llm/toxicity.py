@@ -11,6 +11,7 @@ its own task, and Spark averages the learners' states.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -121,9 +122,9 @@ def fit_toxicity(
         passes = min(options.max_passes, math.ceil(needed))
         state = (
             stage.rows.withColumn("turn", F.xxhash64("doc_id", "text"))
-            .withColumn("shard", F.pmod("turn", F.lit(n_shards)))
-            .groupBy("shard")
-            .applyInArrow(lambda shard: _learn(shard, options, passes), _STATE)
+            .repartitionById(n_shards, F.pmod("turn", F.lit(n_shards)).cast("int"))
+            .sortWithinPartitions("turn")
+            .mapInArrow(partial(_learn, options, passes), _STATE)
             .groupBy("coordinate")
             .agg(
                 (_exact_sum("z") / n_shards).alias("z"),
@@ -198,11 +199,13 @@ def _sigmoid(margin: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margin))
 
 
-def _learn(shard: pa.Table, options: FtrlOptions, passes: int) -> pa.Table:
+def _learn(
+    options: FtrlOptions, passes: int, shard: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Run the learner over a shard, and return its state where the weight is not zero."""
     intercept = 2**options.hash_bits
     z, root_n = np.zeros((2, intercept + 1), np.float32)
-    for block in text_blocks(shard.sort_by("turn").to_batches() * passes):
+    for block in text_blocks(list(shard) * passes):
         rows, coordinates, values = _features(block, options.hash_bits)
         ends = np.searchsorted(rows, np.arange(1, len(block.rows)))
         examples = zip(np.split(coordinates, ends), np.split(values, ends))
@@ -214,4 +217,4 @@ def _learn(shard: pa.Table, options: FtrlOptions, passes: int) -> pa.Table:
             root_n[at] = new_root = np.sqrt(old_root**2 + gradient**2)
             z[at] = old_z + gradient - (new_root - old_root) / options.alpha * weights
     used = np.flatnonzero(np.abs(z) > options.l1 * passes)
-    return pa.table({"coordinate": used, "z": z[used], "root_n": root_n[used]})
+    yield pa.record_batch({"coordinate": used, "z": z[used], "root_n": root_n[used]})

@@ -1,7 +1,7 @@
 """What the tokenizing operators share: reading a tokenizer's file, and remembering words."""
 
 import os
-from collections.abc import Callable, Hashable
+from collections.abc import Hashable
 from pathlib import Path
 from typing import Any
 
@@ -19,11 +19,11 @@ def read_tokenizer_file(name: str, folder: str | None = None) -> bytes:
 
 
 class WordMemo(dict):
-    """The results of a function of one word. A full memo starts afresh, which bounds its memory."""
+    """The results of ``compute`` by word. A full memo starts afresh, which bounds its memory."""
 
-    def __init__(self, compute: Callable[[Any], Any]) -> None:
-        super().__init__()
-        self.compute = compute
+    def compute(self, word: Any) -> Any:
+        """The result for a word that is not remembered."""
+        raise NotImplementedError
 
     def __missing__(self, word: Hashable) -> Any:
         result = self.compute(word)
