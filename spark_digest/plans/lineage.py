@@ -5,6 +5,8 @@ import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import urlparse
@@ -16,6 +18,9 @@ from spark_digest.sources.filesystem import OwnFolder, literal
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders of the stages that the innermost running ``Stage.build`` has written.
+_scaffolding: ContextVar[list[OwnFolder]] = ContextVar("scaffolding")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -65,11 +70,24 @@ class Stage:
         """Compute ``rows`` now, and the named aggregates over them in the same pass."""
         spark, seen = rows.sparkSession, Observation()
         folder = OwnFolder(spark, shared_folder(spark), "stage")
+        _scaffolding.get([]).append(folder)
         named = [total.alias(name) for name, total in {**totals, "n_rows": F.count("*")}.items()]
         observed = rows.observe(seen, *named)
         observed.write.parquet(folder.path, mode="append", compression="zstd")
         return cls(spark.read.schema(rows.schema).parquet(literal(folder.path)), seen.get, folder)
 
+    @classmethod
+    def build(cls, steps: Callable[[], DataFrame]) -> "Stage":
+        """Write the result of some steps, and discard every stage that they wrote on the way."""
+        folders: list[OwnFolder] = []
+        try:
+            context = copy_context()
+            context.run(_scaffolding.set, folders)
+            return cls.write(context.run(steps))
+        finally:
+            for folder in folders:
+                folder.remove()
+
     @property
     def n_rows(self) -> int:
         """How many rows were written."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spark_digest import digest, summarize
 from spark_digest.operators.counting import count_lemmas
 from spark_digest.plans import lookups
-from spark_digest.plans.lineage import cut_lineage, shared_folder
+from spark_digest.plans.lineage import Stage, cut_lineage, shared_folder, stored
 from spark_digest.plans.lookups import (
     BROADCAST_LIMIT_SETTING,
     Lookup,
@@ -146,6 +146,15 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert len(checkpoints() - before) == 1
 
 
+def test_only_the_result_of_a_build_stays_in_the_shared_folder(spark):
+    def stages() -> set[str]:
+        return set(map(str, Path(shared_folder(spark)).glob("stage-*")))
+
+    before = stages()
+    built = Stage.build(lambda: stored(Stage.build(lambda: stored(spark.range(3))).rows))
+    assert stages() - before == {built.folder.path} and built.rows.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
