@@ -12,6 +12,9 @@ from spark_digest.llm.hashing import hash_spans, lanes_of
 # A block of this size and the arrays made from it stay in a processor's cache.
 BLOCK_BYTES = 256 * 1024
 
+# A usual word with its space, for sizing shuffles.
+BYTES_PER_WORD = 6
+
 
 def _folding(separators: bytes) -> bytes:
     """A translation table that turns separators into spaces, and A-Z into a-z."""

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from spark_digest.llm.arrays import run_heads, sliding, starts_run
-from spark_digest.llm.blocks import TextBlock
+from spark_digest.llm.blocks import BYTES_PER_WORD, TextBlock
 from spark_digest.llm.exchange import Exchange, Step, plan_exchange, records_of, run_exchange
 from spark_digest.llm.hashing import combine, mix
 from spark_digest.llm.passages import PassageRule
@@ -28,7 +28,6 @@ _STRETCH = np.dtype(
     [*_SPAN, ("source_id", "i8"), ("source_start", "i4"), ("source_end", "i4"), ("shift", "i4")]
 )
 
-_BYTES_PER_WORD = 6
 _PRUNING_PASSES = 2
 
 Intervals = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -41,9 +40,9 @@ def candidate_stretches(texts: DataFrame, rule: PassageRule, hot_records: int) -
     to compare with. If ``source_id`` is the document's own id, they are shared with any others.
     """
     extract = partial(_windows, rule)
-    spacing = _BYTES_PER_WORD * (rule.width + 1) / (2 * rule.n_hashes)
+    spacing = BYTES_PER_WORD * (rule.width + 1) / (2 * rule.n_hashes)
     exchange = plan_exchange(texts, extract, _WINDOW, spacing, hot_records)
-    by_signature = Step(partial(_route, exchange), partial(_collide, exchange), _COLLISION)
+    by_signature = Step(exchange.route_by_key, partial(_collide, exchange), _COLLISION)
     by_document = Step(lambda rows: rows["doc_id"], partial(_join_intervals, rule), _STRETCH)
     return run_exchange(exchange, texts, extract, by_signature, by_document)
 
@@ -99,26 +98,9 @@ def _windows(rule: PassageRule, block: TextBlock) -> np.ndarray:
     return np.concatenate(windows)
 
 
-def _after_sampled(exchange: Exchange, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The windows whose signature is hot and has an earlier, sampled window, and that window.
-
-    It is known in every task, so they need not be sent to their group.
-    """
-    hot, sampled = exchange.find_hot(windows)
-    is_later = windows["doc_id"][hot] > sampled["doc_id"]
-    return hot[is_later], sampled[is_later]
-
-
-def _route(exchange: Exchange, windows: np.ndarray) -> np.ndarray:
-    routes = windows["key"].copy()
-    led, _ = _after_sampled(exchange, windows)
-    routes[led] += windows["doc_id"][led]
-    return routes
-
-
 def _collide(exchange: Exchange, windows: np.ndarray) -> np.ndarray:
     """Pair each window whose signature occurs in several documents with the group's leader."""
-    led, sampled = _after_sampled(exchange, windows)
+    led, sampled = exchange.after_sampled(windows)
     _, group, counts = np.unique(windows["key"], return_inverse=True, return_counts=True)
     is_member = counts[group] > 1
     is_member[led] = False
@@ -127,7 +109,8 @@ def _collide(exchange: Exchange, windows: np.ndarray) -> np.ndarray:
     heads = run_heads(starts_run(members["key"]))
     is_shared = np.isin(heads, heads[members["doc_id"] != members["doc_id"][heads]])
     own = np.concatenate([windows[led], members[is_shared]])
-    leaders = np.concatenate([sampled, members[heads[is_shared]]])
+    firsts = members[heads[is_shared]]
+    leaders = {name: np.append(sampled[name], firsts[name]) for name in ("doc_id", "centre")}
     return records_of(
         _COLLISION,
         source_id=leaders["doc_id"],

@@ -1,5 +1,7 @@
 """The input that the operators share, and joins to it that leave most texts where they are."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,11 +52,18 @@ def with_text(table: DataFrame, texts: DataFrame) -> DataFrame:
     return shuffle_join(candidates, table)
 
 
-def with_findings(texts: DataFrame, findings: DataFrame) -> DataFrame:
-    """All texts, with the columns of a table that has one row for some of them, or else nulls."""
+def with_findings(
+    texts: DataFrame,
+    findings: DataFrame,
+    apply: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """All texts, with the columns of a table that has one row for some of them, or else nulls.
+
+    The rows with findings, and a few without, go through ``apply``. The others pass it by.
+    """
     candidates, others = split_by_bitmap(texts, findings)
     joined = shuffle_join(candidates, findings, how="left")
-    return joined.unionByName(others, allowMissingColumns=True)
+    return apply(joined).unionByName(others, allowMissingColumns=True)
 
 
 def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:

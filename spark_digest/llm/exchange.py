@@ -69,7 +69,7 @@ class Exchange:
     """How to shuffle the records of one corpus: its number of buckets, and its hot keys.
 
     Records begin with the bigint fields ``key`` and ``doc_id``. ``hot`` holds, sorted by key, the
-    least sampled record of each hot key.
+    least sampled record of each hot key, with the number ``n`` of sampled ones.
     """
 
     dtype: np.dtype
@@ -84,6 +84,24 @@ class Exchange:
         rows = rows[hot["key"][at[rows]] == records["key"][rows]]
         return rows, hot[at[rows]]
 
+    def estimated_sizes(self, records: np.ndarray) -> np.ndarray:
+        """For each record, about how many have its key if that is hot, and otherwise 0."""
+        sizes, (rows, sampled) = np.zeros(len(records), np.int64), self.find_hot(records)
+        sizes[rows] = sampled["n"] * SAMPLE_ONE_IN
+        return sizes
+
+    def after_sampled(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`find_hot`, for the records of later documents than the sampled one's."""
+        rows, sampled = self.find_hot(records)
+        is_later = records["doc_id"][rows] > sampled["doc_id"]
+        return rows[is_later], sampled[is_later]
+
+    def route_by_key(self, records: np.ndarray) -> np.ndarray:
+        """Group records by key, but spread those for which every task knows an earlier one."""
+        routes, (rows, _) = records["key"].copy(), self.after_sampled(records)
+        routes[rows] += records["doc_id"][rows]
+        return routes
+
 
 def plan_exchange(
     texts: DataFrame, extract: Extract, dtype: np.dtype, bytes_per_record: float, hot_records: int
@@ -107,13 +125,14 @@ def plan_exchange(
             .where(F.col("n") * SAMPLE_ONE_IN >= hot_records)
             .orderBy(F.desc("n"), "key")
             .limit(MAX_HOT_KEYS)
-            .select("least.*")
+            .select("least.*", "n")
             .toArrow()
             .sort_by("key")
         )
     n_records = (stage.totals["size"] or 0) / bytes_per_record
     n_buckets = max(int(n_records / BUCKET_RECORDS), 2 * partition_count(texts.sparkSession))
-    records = records_of(dtype, **{name: hot[name].to_numpy() for name in dtype.names})
+    counted = np.dtype([*dtype.descr, ("n", "i8")])
+    records = records_of(counted, **{name: hot[name].to_numpy() for name in counted.names})
     return Exchange(dtype, n_buckets, texts.sparkSession.sparkContext.broadcast(records))
 
 

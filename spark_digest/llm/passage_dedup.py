@@ -6,6 +6,7 @@ exhaustively (:mod:`passage_search`), so no candidate is lost by comparing with
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ def find_similar_passages(
     one document do not count. Rows without an id are left out, rows that share one count once, and
     other columns are ignored. An empty table gives no rows.
     """
-    return _passages(texts_of(one_per_id(documents)), rule, hot_records)
+    return Stage.build(partial(_passages, texts_of(one_per_id(documents)), rule, hot_records)).rows
 
 
 def remove_similar_passages(
@@ -46,11 +47,17 @@ def remove_similar_passages(
     for a null text, and the number of words removed, ``n_removed``.
     """
     texts = texts_of(one_per_id(documents))
-    passages = _passages(texts, rule, hot_records)
-    listed = F.sort_array(F.collect_list(F.struct(*passages.columns[1:])))
-    rows = with_findings(texts, passages.groupBy("doc_id").agg(listed.alias("passages")))
-    rows = rows.select("doc_id", F.coalesce("passages", F.array()).alias("passages"), "text")
-    return rows.mapInArrow(_cut_batches, rows.selectExpr("*", "0L AS n_removed").schema)
+    with Stage.build(partial(_passages, texts, rule, hot_records)) as passages:
+        listed = F.sort_array(F.collect_list(F.struct(*passages.rows.columns[1:])))
+        findings = stored(passages.rows.groupBy("doc_id").agg(listed.alias("passages")))
+    or_none = F.coalesce("passages", F.array()).alias("passages")
+
+    def cut(rows: DataFrame) -> DataFrame:
+        rows = rows.select("doc_id", or_none, "text")
+        return rows.mapInArrow(_cut_batches, rows.selectExpr("*", "0L AS n_removed").schema)
+
+    n_removed = F.zeroifnull("n_removed").alias("n_removed")
+    return with_findings(texts, findings, cut).select("doc_id", or_none, "text", n_removed)
 
 
 def _passages(texts: DataFrame, rule: PassageRule, hot_records: int) -> DataFrame:
@@ -64,7 +71,7 @@ def _passages(texts: DataFrame, rule: PassageRule, hot_records: int) -> DataFram
         rows = fragments.rows
         found = stored(verify(rows.where(has_leader), rows.where(is_leader), rule))
         shared = rows.where(~has_leader).select("doc_id", "start", "end", "text")
-        found = search_fragments(shared, found, rule)
+        found = search_fragments(shared, found, rule, hot_records)
     to_words = {end: F.col(end) + rule.shingle_words - 1 for end in ("end", "source_end")}
     return outermost(found).withColumns(to_words)
 

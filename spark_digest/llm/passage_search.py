@@ -2,13 +2,11 @@
 
 Comparing each window with its group's leader settles all copies in linear time. But two members
 may resemble each other and not the leader, as when both fill in a template in the same way, or one
-is an edit of an edit. Such pairs are found here without listing the pairs of any group.
+is an edit of an edit. Such pairs are found here through the probes of :mod:`prefix_filter`.
 
-This is a prefix filter. A range can have a source only while it is *dense*: enough of its shingles
-occur in earlier documents. Its rarest shingles are taken out until it no longer is, so any source
-must hold one of these *probes*. Common lines that are too short to be a passage cause no lookup at
-all. A lookup takes a small share of a probe's occurrences at first, then ever larger ones, until it
-has found a passage or has tried them all.
+A lookup takes a small share of a probe's occurrences at first, then ever larger ones, until it has
+found a passage or has tried them all. So only a text that narrowly misses every member of a large
+group is compared with all of them.
 """
 
 from collections.abc import Iterator
@@ -19,39 +17,37 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spark_digest.llm.arrays import owners_of, starts_run
 from spark_digest.llm.blocks import text_blocks
-from spark_digest.llm.passages import PassageRule, farthest_not_below, outermost, verify
+from spark_digest.llm.documents import split_by_bitmap
+from spark_digest.llm.passages import PassageRule, outermost, verify
+from spark_digest.llm.prefix_filter import dense_shingles, probe_batches
 from spark_digest.llm.spans import long_gaps, merge_spans
 from spark_digest.plans.lineage import Stage, stored
+from spark_digest.plans.lookups import Lookup
 from spark_digest.plans.partitioning import shuffle_join
 
 _FIRST_PARTNERS = 8
-_GROWTH = 16
-
-# Shingles count as equally rare within this factor, and one is taken from so many at a time.
-_RARITY_STEP = 4
-_PROBE_SPACING = 16
+_GROWTH = 32
 
 _FRAGMENT = ["doc_id", "start", "end"]
 _SOURCE = ["source_id", "source_start", "source_end"]
 _FRAGMENT_SCHEMA = "doc_id bigint, start int, end int"
+_PROBE_SCHEMA = f"{_FRAGMENT_SCHEMA}, at int, key bigint, group_size bigint"
 
 
-def search_fragments(fragments: DataFrame, known: DataFrame, rule: PassageRule) -> DataFrame:
+def search_fragments(
+    fragments: DataFrame, known: DataFrame, rule: PassageRule, hot_records: int
+) -> DataFrame:
     """The ``known`` passages, and those between them that an earlier stored fragment also has."""
-    # A document draws the same lot for all its shingles, so their lookups try the same partners.
-    lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**32)) / 2**32
-    turn = F.when(F.col("is_first"), 0).otherwise(F.floor(lot * F.col("group_size")))
-    schema = f"{_FRAGMENT_SCHEMA}, at int, shingle bigint, group_size bigint"
-    with _repeated_shingles(_without_settled_copies(fragments, known, rule), rule) as repeated:
-        waiting, limit = Stage.write(_in_gaps(_seen(repeated.rows), known, rule)), _FIRST_PARTNERS
+    needed = _without_settled_copies(fragments, known, rule)
+    with Stage.write(_with_shingles(needed, rule)) as hashed:
+        texts, limit = hashed.rows.drop("shingles"), _FIRST_PARTNERS
+        waiting = Stage.write(_in_gaps(_with_dense_shingles(texts, rule, hot_records), known, rule))
         while waiting.n_rows:
-            chosen = waiting.rows.mapInArrow(partial(_probe_batches, rule), schema)
+            chosen = waiting.rows.mapInArrow(partial(probe_batches, rule), _PROBE_SCHEMA)
             with waiting, Stage.write(chosen) as probes:
-                pairs = _pairs(probes.rows, repeated.rows.where(turn < limit))
-                found = verify(shuffle_join(fragments, pairs, _FRAGMENT), fragments, rule)
-                known = known.union(stored(outermost(found)))
+                with Stage.write(_pairs(probes.rows, hashed.rows, limit)) as pairs:
+                    known = known.union(stored(outermost(_check(pairs.rows, texts, rule))))
                 unfinished = probes.rows.where(F.col("group_size") > limit)
                 rest = shuffle_join(waiting.rows, unfinished, _FRAGMENT, "semi")
                 waiting, limit = Stage.write(_in_gaps(rest, known, rule)), _GROWTH * limit
@@ -73,34 +69,21 @@ def _without_settled_copies(fragments: DataFrame, known: DataFrame, rule: Passag
     return shuffle_join(fragments, needed.select("first.*", "is_open"), _FRAGMENT)
 
 
-def _repeated_shingles(fragments: DataFrame, rule: PassageRule) -> Stage:
-    """Each occurrence of a shingle that an open fragment shares with an earlier document."""
-
-    def with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_shingles(fragments: DataFrame, rule: PassageRule) -> DataFrame:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             shingles, offsets = rule.shingles(block)
             lists = pa.ListArray.from_arrays(offsets.astype(np.int32), shingles.view(np.int64))
-            yield block.rows.select([*_FRAGMENT, "is_open"]).append_column("shingles", lists)
+            yield block.rows.append_column("shingles", lists)
 
-    schema = f"{_FRAGMENT_SCHEMA}, is_open boolean, shingles array<bigint>"
-    with Stage.write(fragments.mapInArrow(with_shingles, schema)) as hashed:
-        groups = (
-            hashed.rows.withColumn("shingle", F.explode(F.array_distinct("shingles")))
-            .groupBy("shingle")
-            .agg(F.count("*"), F.min("doc_id"), F.max(F.when(F.col("is_open"), F.col("doc_id"))))
-            .toDF("shingle", "group_size", "first_id", "last_open_id")
-        )
-        with Stage.write(groups.where(F.col("first_id") < F.col("last_open_id"))) as shared:
-            every = hashed.rows.select("*", F.posexplode("shingles").alias("pos", "shingle"))
-            facts = ["start + pos AS at", "shingle", "group_size", "doc_id = first_id AS is_first"]
-            occurrences = every.join(shared.rows, "shingle")
-            return Stage.write(occurrences.selectExpr(*_FRAGMENT, "is_open", *facts))
+    schema = f"{_FRAGMENT_SCHEMA}, text binary, is_open boolean, shingles array<bigint>"
+    return fragments.mapInArrow(add, schema)
 
 
-def _seen(repeated: DataFrame) -> DataFrame:
-    """Each open fragment with its shingles that an earlier document has, in order."""
-    seen = F.sort_array(F.collect_list(F.struct("at", "shingle", "group_size"))).alias("seen")
-    return repeated.where(F.col("is_open") & ~F.col("is_first")).groupBy(*_FRAGMENT).agg(seen)
+def _with_dense_shingles(fragments: DataFrame, rule: PassageRule, hot_records: int) -> DataFrame:
+    seen = F.sort_array(F.collect_list(F.struct("at", "key", "group_size"))).alias("seen")
+    lists = dense_shingles(fragments, rule, hot_records).groupBy("doc_id", "start").agg(seen)
+    return shuffle_join(fragments.select(*_FRAGMENT), lists, ["doc_id", "start"])
 
 
 def _in_gaps(fragments: DataFrame, passages: DataFrame, rule: PassageRule) -> DataFrame:
@@ -109,62 +92,35 @@ def _in_gaps(fragments: DataFrame, passages: DataFrame, rule: PassageRule) -> Da
     def in_a_gap(seen: Column) -> Column:
         return F.exists("gaps", lambda gap: seen.at.between(gap.start, gap.end - 1))
 
-    has_enough = F.size("seen") >= int(rule.similarity * rule.width)
-    rows = _with_gaps(fragments.where(has_enough), passages, rule)
-    return rows.select(*_FRAGMENT, F.filter("seen", in_a_gap).alias("seen")).where(has_enough)
-
-
-def _probe_batches(
-    rule: PassageRule, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counts = batch["seen"].value_lengths().to_numpy()
-        seen, ends = pa.RecordBatch.from_struct_array(batch["seen"].flatten()), counts.cumsum()[:-1]
-        columns = (np.split(seen[name].to_numpy(), ends) for name in ("at", "group_size"))
-        chosen = np.concatenate([choose_probes(at, sizes, rule) for at, sizes in zip(*columns)])
-        owners = batch.select(_FRAGMENT).take(owners_of(counts))
-        rows = pa.record_batch(owners.columns + seen.columns, _FRAGMENT + seen.column_names)
-        yield rows.filter(chosen)
-
-
-def choose_probes(at: np.ndarray, sizes: np.ndarray, rule: PassageRule) -> np.ndarray:
-    """Marks rare ones among the shingles at these positions, without which no range is dense."""
-    is_probe, left = np.zeros(len(at), bool), np.arange(len(at))
-    while len(left := left[_in_dense_range(at[left], rule)]):
-        rare = left[sizes[left] <= _RARITY_STEP * sizes[left].min()]
-        rare = rare[np.lexsort((sizes[rare], at[rare] // _PROBE_SPACING))]
-        is_probe[rare[starts_run(at[rare] // _PROBE_SPACING)]] = True
-        left = left[~is_probe[left]]
-    return is_probe
-
-
-def _in_dense_range(at: np.ndarray, rule: PassageRule) -> np.ndarray:
-    """Marks the positions in a long range that could be similar enough if it shared them all.
-
-    A gap in the shared shingles also costs the source those that span the edit on its side: all
-    but one of a shingle's words, or all but two if the edit doubles a word. Gaps that are closer
-    than that may be a single one.
-    """
-    index = np.arange(len(at))
-    after_gaps = np.flatnonzero(np.diff(at) > 1) + 1
-    broken = np.zeros(len(at))
-    broken[after_gaps] = np.diff(after_gaps, prepend=0).clip(max=max(rule.shingle_words - 2, 0))
-    balance = index - rule.similarity * (at + broken.cumsum())
-    last = farthest_not_below(balance, 1 - rule.similarity)
-    return np.maximum.accumulate(np.where(at[last] - at >= rule.width - 1, last, -1)) >= index
-
-
-def _pairs(probes: DataFrame, partners: DataFrame) -> DataFrame:
-    """The pairs of a fragment and an earlier one in which a probe's shingle occurs."""
-
-    def once(occurrences: DataFrame) -> DataFrame:
+    # Unlike a filter, a generator keeps Spark from working out the gaps anew for each shingle.
+    seen = F.filter("seen", in_a_gap)
+    if_enough = F.filter(F.array(seen), lambda s: F.size(s) >= int(rule.similarity * rule.width))
+    rows = _with_gaps(fragments, passages, rule)
+    return rows.select(*_FRAGMENT, F.explode(if_enough).alias("seen"))
+
+
+def _pairs(probes: DataFrame, fragments: DataFrame, limit: int) -> DataFrame:
+    """Pair each probe's fragment with the earlier ones among about ``limit`` that have it too."""
+    sizes = probes.groupBy("key").agg(F.min("group_size").alias("group_size"))
+    every = fragments.select(*_FRAGMENT, F.posexplode("shingles").alias("pos", "key"))
+    # A document draws the same lot for all its shingles, so their lookups try the same partners.
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**32)) / 2**32
+    found = Lookup.measured(sizes, ["key"]).join_to(every).where(lot * F.col("group_size") < limit)
+
+    def once(occurrences: DataFrame, at: str) -> DataFrame:
         # The join shuffles these groups anew, and so is free to split a hot shingle.
-        return occurrences.groupBy(*_FRAGMENT, "shingle").agg(F.min("at").alias("at"))
+        return occurrences.groupBy(*_FRAGMENT, "key").agg(F.min(F.expr(at)).alias("at"))
 
-    sources = once(partners).toDF(*_SOURCE, "shingle", "source_at")
+    sources = once(found, "start + pos").toDF(*_SOURCE, "key", "source_at")
     return (
-        shuffle_join(once(probes), sources, ["shingle"])
+        shuffle_join(once(probes, "at"), sources, ["key"])
         .where(F.col("source_id") < F.col("doc_id"))
         .groupBy(*_FRAGMENT, *_SOURCE)
         .agg(F.min(F.col("source_at") - F.col("at")).alias("shift"))
     )
+
+
+def _check(pairs: DataFrame, fragments: DataFrame, rule: PassageRule) -> DataFrame:
+    own, _ = split_by_bitmap(fragments, pairs)
+    sources, _ = split_by_bitmap(fragments, pairs.select(F.col("source_id").alias("doc_id")))
+    return verify(shuffle_join(own, pairs, _FRAGMENT), sources, rule)

@@ -8,8 +8,8 @@ from hypothesis import strategies as st
 
 from spark_digest.llm.compact_windows import wide_nodes
 from spark_digest.llm.passage_dedup import find_similar_passages, remove_similar_passages
-from spark_digest.llm.passage_search import choose_probes
 from spark_digest.llm.passages import PassageRule, similar_passages
+from spark_digest.llm.prefix_filter import choose_probes
 from tests.llm.corpora import (
     LONG_TEXT,
     ODD_TEXTS,
