@@ -6,6 +6,8 @@ only drop rows: what they keep is unchanged, null texts and any extra columns in
 their names. A null text counts as empty, long texts are read whole, and no rows give no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spark_digest.llm.decontamination import drop_contaminated
@@ -56,11 +58,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``.
 
-    Each result is written as Parquet to the shared folder, and removed once the next is complete.
+    Each result is written as Parquet to the shared folder, and removed once the next is complete,
+    so only the last one stays.
     """
     docs, previous = read_table(spark, sf_dir, "documents"), None
     for _, apply in STAGES:
-        written = Stage.write(apply(spark, docs, sf_dir))
+        written = Stage.build(partial(apply, spark, docs, sf_dir))
         if previous:
             previous.discard()
         docs, previous = written.rows, written

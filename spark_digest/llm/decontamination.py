@@ -95,7 +95,8 @@ def _find(texts: DataFrame, benchmark: DataFrame, rule: ContaminationRule) -> Da
         task = partial(_scan_batches, shipped, rule.window_words, schema)
         return texts.mapInArrow(task, from_arrow_schema(schema))
 
-    hits = scan(0) if n_parts == 1 else _unite([scan(part) for part in range(n_parts)])
+    with items:
+        hits = scan(0) if n_parts == 1 else _unite([scan(part) for part in range(n_parts)])
     no_words = F.lit(0).cast("bigint")
     n_hit = F.aggregate("spans", no_words, lambda n, span: n + span.end_word - span.first_word)
     is_enough = (F.col("n_hit") > 0) & (rule.one_word_in * F.col("n_hit") >= F.col("n_words"))

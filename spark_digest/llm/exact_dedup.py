@@ -5,17 +5,18 @@ those that still have company by the SHA-256 of their whole text. Only that last
 a second time, and no step shuffles one.
 """
 
+import string
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spark_digest.llm.blocks import WHITE_SPACE
 from spark_digest.llm.documents import one_per_id, split_by_bitmap, texts_of, without
 from spark_digest.llm.groups import with_group_facts
-from spark_digest.plans.lineage import stored
+from spark_digest.plans.lineage import Stage, stored
 from spark_digest.plans.partitioning import shuffle_join
 
+WHITE_SPACE = string.whitespace
 PREFIX_CHARS = 64
 
 
@@ -45,8 +46,12 @@ def drop_exact_duplicates(
 ) -> DataFrame:
     """The rows that :func:`find_exact_duplicates` keeps, unchanged and with all their columns."""
     documents = one_per_id(documents)
-    decisions = _refine(texts_of(documents), ignored, prefix_chars)
-    return without(documents, stored(decisions.where(~F.col("kept")).select("doc_id")))
+
+    def copies() -> DataFrame:
+        decisions = _refine(texts_of(documents), ignored, prefix_chars)
+        return decisions.where(~F.col("kept")).select("doc_id")
+
+    return without(documents, Stage.build(copies).rows)
 
 
 def _refine(texts: DataFrame, ignored: str, prefix_chars: int) -> DataFrame:
@@ -58,16 +63,13 @@ def _refine(texts: DataFrame, ignored: str, prefix_chars: int) -> DataFrame:
             F.xxhash64(F.substring("content", 1, prefix_chars)).alias("prefix"),
         )
     )
-    same_length = stored(_with_company(outlines, "length"))
-    same_prefix = _with_company(same_length, "length", "prefix")
-
-    # A document that the bitmap lets through needlessly just ends up in a group of one.
-    survivors, _ = split_by_bitmap(texts, same_prefix)
-    digests = survivors.select(
-        "doc_id", F.length("text").alias("n_chars"), F.unhex(F.sha2(content, 256)).alias("digest")
-    )
-    preference = F.struct(-F.col("n_chars"), "doc_id")
-    groups = with_group_facts(stored(digests), ["digest"], best=preference)
+    with Stage.write(_with_company(outlines, "length")) as same_length:
+        same_prefix = _with_company(same_length.rows, "length", "prefix")
+        # A document that the bitmap lets through needlessly just ends up in a group of one.
+        survivors, _ = split_by_bitmap(texts, same_prefix)
+        digest = F.unhex(F.sha2(content, 256)).alias("digest")
+        digests = stored(survivors.select("doc_id", F.length("text").alias("n_chars"), digest))
+    groups = with_group_facts(digests, ["digest"], best=F.struct(-F.col("n_chars"), "doc_id"))
 
     keep_id = F.coalesce("best.doc_id", "doc_id")
     return shuffle_join(outlines, groups, how="left").select(

@@ -19,7 +19,7 @@ from spark_digest.llm.documents import one_per_id, texts_of, without
 from spark_digest.llm.groups import component_roots, with_group_facts
 from spark_digest.llm.hashing import hash_spans
 from spark_digest.llm.trie_join import close_pairs
-from spark_digest.plans.lineage import stored
+from spark_digest.plans.lineage import Stage, stored
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -54,17 +54,22 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The first row of each group of :func:`find_near_duplicates`, with all its columns."""
     documents = one_per_id(documents)
-    groups = _components(documents, shingle_words, max_distance)
-    later = groups.where(F.col("doc_id") != F.col("component_id"))
-    return without(documents, stored(later.select("doc_id")))
+
+    def later_copies() -> DataFrame:
+        groups = _components(documents, shingle_words, max_distance)
+        return groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+
+    return without(documents, Stage.build(later_copies).rows)
 
 
 def _components(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    prints = stored(fingerprints(documents, shingle_words))
-    roots = component_roots(close_pairs(prints, max_distance))
-    rooted = prints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    rooted = stored(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
-    groups = with_group_facts(rooted, ["root"], component_id=F.col("doc_id"))
+    def with_roots() -> DataFrame:
+        prints = stored(fingerprints(documents, shingle_words))
+        roots = component_roots(close_pairs(prints, max_distance))
+        rooted = prints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+        return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+
+    groups = with_group_facts(Stage.build(with_roots).rows, ["root"], component_id=F.col("doc_id"))
     return groups.select("doc_id", "fingerprint", "component_id")
 
 

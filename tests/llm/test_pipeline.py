@@ -1,5 +1,6 @@
 """The pipeline on planted cases. The insults, like all texts here, are made up for the tests."""
 
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -43,7 +44,10 @@ def planted(spark, tmp_path_factory) -> str:
 
 
 def test_only_the_clean_documents_are_packed(spark, planted):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
     packed = corpus_pipeline.run(spark, planted)
+    assert len(set(shared.iterdir()) - before) == 1
     assert {doc_id for (doc_id,) in rows_of(packed, "doc_id")} == set(CLEAN)
 
 
