@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spark_digest.evaluation.consensus import SENTENCE_KEY
 from spark_digest.functions.probability import hypergeometric_tail
 from spark_digest.plans.lineage import cut_lineage
-from spark_digest.plans.lookups import Lookup
+from spark_digest.plans.lookups import Lookup, fits_in_broadcast
 from spark_digest.plans.ordering import with_running_max, with_running_sum
 from spark_digest.plans.partitioning import shuffle_join
 
@@ -59,25 +59,40 @@ def holm_bonferroni(
     the chance of any false finding within ``alpha``.
 
     The correction needs the order of a whole family, yet no task sees one: equal p-values are
-    folded into one level, and the levels are scanned range by range.
+    folded into one level. If even the levels are too many to broadcast, they are scanned range by
+    range.
     """
-    p_value = F.col("p_value")
     level = F.struct(*family, "p_value").alias("level")
-    bucket = _range_of(p_value)
     tests = cut_lineage(tests)
+    levels = tests.dropna(subset="p_value").groupBy(*family, "p_value").count()
+    are_few = fits_in_broadcast(levels)
+    adjusted = _adjust_at_once(levels, family) if are_few else _adjust_by_ranges(levels, family)
 
-    levels = tests.where(p_value.isNotNull()).groupBy(*family, "p_value").count()
-    counted = with_running_sum(levels, "not_smaller", F.col("count"), -p_value, -bucket, family)
-    step = F.least(F.lit(1.0), F.col("not_smaller") * p_value)
-    adjusted = with_running_max(counted, "p_adjusted", step, p_value, bucket, family)
-
-    lookup = Lookup.measured(cut_lineage(adjusted.select(level, "p_adjusted")), ["level"])
+    lookup = Lookup(adjusted.select(level, "p_adjusted"), ["level"], are_few)
     rejected = F.col("p_adjusted") < alpha + _COMPARISON_SLACK
     return lookup.join_to(tests.select("*", level), "left").select(
         *tests.columns, "p_adjusted", rejected.alias("rejected")
     )
 
 
+def _step() -> Column:
+    return F.least(F.lit(1.0), F.col("not_smaller") * F.col("p_value"))
+
+
+def _adjust_at_once(levels: DataFrame, family: Sequence[str]) -> DataFrame:
+    tests = Window.partitionBy(*family)
+    not_smaller = F.sum("count").over(tests.orderBy(F.desc("p_value")))
+    counted = levels.withColumn("not_smaller", not_smaller)
+    return counted.withColumn("p_adjusted", F.max(_step()).over(tests.orderBy("p_value")))
+
+
+def _adjust_by_ranges(levels: DataFrame, family: Sequence[str]) -> DataFrame:
+    p_value = F.col("p_value")
+    bucket = _range_of(p_value)
+    counted = with_running_sum(levels, "not_smaller", F.col("count"), -p_value, -bucket, family)
+    return cut_lineage(with_running_max(counted, "p_adjusted", _step(), p_value, bucket, family))
+
+
 def _range_of(p_value: Column) -> Column:
     return F.floor(F.coalesce(F.log2(p_value), F.lit(_LOG2_OF_ZERO)) * _RANGES_PER_DOUBLING)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spark_digest.functions import text
 from spark_digest.functions.numeric import is_usable_weight
 from spark_digest.functions.quotations import quoted_sentence_array
+from spark_digest.plans.concurrency import run_together
 from spark_digest.plans.lineage import stored
 from spark_digest.plans.lookups import Lookup, fits_in_broadcast
 from spark_digest.plans.partitioning import DOCUMENT_KEY, shuffle_join
@@ -150,6 +151,12 @@ class IdfModel:
         """The known terms, ready to be joined to lemmas."""
         return Lookup.measured(self.known_terms, [*self.scope, "lemma"])
 
+    @cached_property
+    def is_small(self) -> bool:
+        """Whether the lexicon and the vocabulary, measured at the same time, may be broadcast."""
+        checks = [lambda: self.lexicon.is_small, lambda: self.vocabulary.is_small]
+        return all(run_together(lambda check: check(), checks, self.terms.sparkSession))
+
     @cached_property
     def known_words(self) -> DataFrame:
         """Stop list, dictionary and vocabulary in one table: each ``word`` with its known term."""

@@ -33,7 +33,7 @@ def restrict_to_vocabulary(lemmas: DataFrame, model: IdfModel) -> DataFrame:
 def known_lemmas(words: DataFrame, model: IdfModel) -> DataFrame:
     """Keep the rows whose ``word`` stands for a known lemma, and add that term's columns."""
     lexicon = model.lexicon
-    if lexicon.is_small and model.vocabulary.is_small:
+    if model.is_small:
         return restrict_to_vocabulary(lemmatize(remove_stop_words(words, lexicon), lexicon), model)
     key = [*model.scope, "word"]
     return head_and_tail_join(words, model.known_words, key, "vocab_id", model.document_key)

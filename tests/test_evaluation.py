@@ -7,6 +7,7 @@ import pytest
 
 from spark_digest.evaluation.alignment import align_tool_summaries
 from spark_digest.evaluation.significance import holm_bonferroni, overlap_significance
+from spark_digest.plans.lookups import BROADCAST_LIMIT_SETTING
 from spark_digest.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.building import column_of, documents_of, rows_of, table_of
@@ -49,7 +50,9 @@ def test_p_values_match_exact_fractions_for_short_and_long_documents(spark):
     assert found == pytest.approx([exact_tail(*row) for row in counts], rel=1e-7, abs=0)
 
 
-def test_correction_matches_a_plain_scan_with_ties_zeros_and_families(spark):
+@pytest.mark.parametrize("limit", [0, 2**20])
+def test_correction_matches_a_plain_scan_with_ties_zeros_and_families(spark, set_conf, limit):
+    set_conf(BROADCAST_LIMIT_SETTING, str(limit))
     generator = random.Random(3)
     p_values = [0.0, 0.0, 1e-300, *[1.0] * 700, *[1e-5] * 30]
     p_values += [generator.random() ** 12 for _ in range(2000)]
