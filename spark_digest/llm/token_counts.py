@@ -25,11 +25,14 @@ from sentencepiece import SentencePieceProcessor
 
 from spark_digest.llm.blocks import text_blocks
 from spark_digest.llm.documents import texts_of
-from spark_digest.llm.vocabularies import WordMemo
 
 WORD_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 
+# Words that a task remembers at once, at about 100 bytes each, and the longest that it remembers.
+_MEMO_WORDS = 650_000
+_MEMO_WORD_LENGTH = 64
+
 
 def mark_words(text: str) -> str:
     """The plainest normaliser: a word mark before the text and in place of each space."""
@@ -83,8 +86,8 @@ def text_counter(vocabulary: UnigramVocabulary) -> Callable[[str], int]:
     return count
 
 
-class _WordCounts(WordMemo):
-    """The automaton over a vocabulary, and the Viterbi pass over its matches."""
+class _WordCounts(dict):
+    """The token count of each word, without its mark. When full, this memo starts afresh."""
 
     def __init__(self, vocabulary: UnigramVocabulary) -> None:
         super().__init__()
@@ -96,8 +99,13 @@ class _WordCounts(WordMemo):
         self.unknown = (1, min(vocabulary.scores.values()) - UNKNOWN_PENALTY, True)
         self.byte_fallback = vocabulary.byte_fallback
 
-    def compute(self, word: str) -> int:
-        return self.viterbi(WORD_MARK + word)
+    def __missing__(self, word: str) -> int:
+        count = self.viterbi(WORD_MARK + word)
+        if len(self) >= _MEMO_WORDS:
+            self.clear()
+        if len(word) <= _MEMO_WORD_LENGTH:
+            self[word] = count
+        return count
 
     def viterbi(self, word: str) -> int:
         """The number of pieces on the best path through a string."""

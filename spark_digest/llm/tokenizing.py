@@ -5,19 +5,22 @@ import re
 import struct
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
+from spark_digest.llm.arrays import offsets_of
 from spark_digest.llm.blocks import text_blocks
 from spark_digest.llm.documents import one_per_id, texts_of
-from spark_digest.llm.vocabularies import WordMemo
 
 ID_BYTES = 4
 
-Encoder = Callable[[bytes], bytes]
+Encoder = Callable[[pa.ChunkedArray], Iterator[bytes]]
 
 _PIECES = pa.schema(
     {
@@ -59,8 +62,11 @@ _WORD_BY_WORD_STEPS = {
 }
 
 # Latin-1 letters, which those steps only lower-case and respell, and then ASCII punctuation.
-_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-_PLAIN_WORD = re.compile(rf"([{_LETTERS}]+)([!-/:;?]*)")
+_LETTERS = "".join(re.findall("[A-Za-zÀ-ÖØ-öø-ÿ]", bytes(range(256)).decode("latin-1")))
+_MARKS = "!\"#$%&'()*+,-./:;?"
+
+# A task looks for distinct words in this much text at a time.
+_GROUP_BYTES = 16 * 1024 * 1024
 
 
 def token_pieces(
@@ -83,44 +89,62 @@ def token_pieces(
 
 
 def text_encoder(tokenizer_json: bytes) -> Encoder:
-    """A function from UTF-8 text to packed ids, equal to the tokenizer's own.
+    """A function from texts to the packed ids of each, equal to the tokenizer's own.
 
     Where the tokenizer is known to treat every word alone, each distinct word is encoded once.
     """
     spec, tokenizer = json.loads(tokenizer_json), Tokenizer.from_buffer(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode(text: bytes) -> bytes:
-        decoded = text.decode(errors="replace")
-        return _packed(tokenizer.encode(decoded, add_special_tokens=False).ids)
-
     same_steps = all(spec[step] == known for step, known in _WORD_BY_WORD_STEPS.items())
     added = [token["content"] for token in spec["added_tokens"]]
     if same_steps and all(re.fullmatch(r"<\S+", token) for token in added):
-        ids_of = _WordIds(tokenizer, encode).__getitem__
-        return lambda text: b"".join(map(ids_of, text.split()))
-    return encode
+        return partial(_word_by_word, tokenizer)
+    return partial(_text_by_text, tokenizer)
+
+
+def _text_by_text(tokenizer: Tokenizer, texts: pa.ChunkedArray | pa.Array) -> Iterator[bytes]:
+    for text in texts.cast(pa.large_binary()):
+        decoded = text.as_py().decode(errors="replace")
+        yield _packed(tokenizer.encode(decoded, add_special_tokens=False).ids)
 
 
-class _WordIds(WordMemo):
+def _word_by_word(tokenizer: Tokenizer, texts: pa.ChunkedArray) -> Iterator[bytes]:
+    words, offsets = _numbered_words(texts)
+    ids = _word_ids(tokenizer, words.dictionary)
+    for start, end in pairwise(offsets):
+        own = ids.take(words.indices[start:end])
+        yield own.buffers()[2][: own.total_values_length].to_pybytes()
+
+
+def _numbered_words(texts: pa.ChunkedArray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    lists = pc.ascii_split_whitespace(texts)
+    words = pc.list_flatten(lists).dictionary_encode().combine_chunks()
+    return words, offsets_of(pc.list_value_length(lists).to_numpy())
+
+
+def _word_ids(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
     """Plain words go straight to the model, since the steps before it cost more than it does."""
+    spelling = {ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in _LETTERS}
+    model = tokenizer.model.tokenize
+
+    def by_model(stems: pa.Array) -> Iterator[bytes]:
+        for start in range(0, len(stems), 4096):
+            for stem in stems[start : start + 4096].to_numpy(zero_copy_only=False):
+                tokens = model(stem if stem.isascii() else stem.translate(spelling))
+                yield _packed([token.id for token in tokens])
 
-    def __init__(self, tokenizer: Tokenizer, encode: Encoder) -> None:
-        super().__init__()
-        letters = re.findall(f"[{_LETTERS}]", bytes(range(256)).decode("latin-1"))
-        self.spelling = {ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters}
-        self.model, self.encode = tokenizer.model.tokenize, encode
+    def once_each(encode: Callable[[pa.Array], Iterator[bytes]], values: pa.Array) -> pa.Array:
+        numbered = values.dictionary_encode()
+        size = len(numbered.dictionary)
+        return pa.array(encode(numbered.dictionary), pa.binary(), size=size).take(numbered.indices)
 
-    def compute(self, word: bytes) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
-        if not plain:
-            return self.encode(word)
-        stem = plain[1].lower()
-        if stem != plain[0]:
-            return self[stem.encode()] + self[plain[2].encode()]
-        tokens = self.model(stem if stem.isascii() else stem.translate(self.spelling))
-        return _packed([token.id for token in tokens])
+    is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{re.escape(_MARKS)}]*$")
+    plain = pc.if_else(is_plain, words, "")
+    stems = once_each(by_model, pc.utf8_lower(pc.ascii_rtrim(plain, _MARKS)))
+    rests = pc.if_else(is_plain, pc.utf8_ltrim(plain, _LETTERS), words)
+    rests = once_each(partial(_text_by_text, tokenizer), rests)
+    return pc.binary_join_element_wise(stems, rests, b"")
 
 
 def _packed(ids: Sequence[int]) -> bytes:
@@ -131,11 +155,25 @@ def _cut_batches(
     tokenizer_json: bytes, max_tokens: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     encode, end, step = text_encoder(tokenizer_json), _packed([end_id]), max_tokens * ID_BYTES
+    for group in _grouped(batches):
+        encoded = encode(pa.chunked_array([batch["text"] for batch in group]))
+        for batch in group:
+            pieces = []
+            for doc_id in batch["doc_id"].to_pylist():
+                ids = next(encoded) + end
+                for piece, start in enumerate(range(0, len(ids), step)):
+                    part = ids[start : start + step]
+                    pieces.append((doc_id, piece, piece * max_tokens, len(part) // ID_BYTES, part))
+            yield pa.record_batch(list(zip(*pieces)), schema=_PIECES)
+
+
+def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    group, size = [], 0
     for block in text_blocks(batches):
-        pieces = []
-        for doc_id, text in zip(block.ids.tolist(), block.texts()):
-            ids = encode(text) + end
-            for piece, start in enumerate(range(0, len(ids), step)):
-                part = ids[start : start + step]
-                pieces.append((doc_id, piece, piece * max_tokens, len(part) // ID_BYTES, part))
-        yield pa.record_batch(list(zip(*pieces)), schema=_PIECES)
+        group.append(block.rows)
+        size += len(block.data) + block.rows["doc_id"].nbytes
+        if size >= _GROUP_BYTES:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group

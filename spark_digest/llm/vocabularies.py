@@ -1,13 +1,7 @@
-"""What the tokenizing operators share: reading a tokenizer's file, and remembering words."""
+"""Where the tokenizing operators get a tokenizer's file from."""
 
 import os
-from collections.abc import Hashable
 from pathlib import Path
-from typing import Any
-
-# Words that a task remembers at once, at about 150 bytes each, and the longest that it remembers.
-MEMO_WORDS = 650_000
-MEMO_WORD_LENGTH = 64
 
 
 def read_tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -16,19 +10,3 @@ def read_tokenizer_file(name: str, folder: str | None = None) -> bytes:
     The file is needed only where the job is submitted, since its content travels with the tasks.
     """
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
-
-
-class WordMemo(dict):
-    """The results of ``compute`` by word. A full memo starts afresh, which bounds its memory."""
-
-    def compute(self, word: Any) -> Any:
-        """The result for a word that is not remembered."""
-        raise NotImplementedError
-
-    def __missing__(self, word: Hashable) -> Any:
-        result = self.compute(word)
-        if len(word) <= MEMO_WORD_LENGTH:
-            if len(self) >= MEMO_WORDS:
-                self.clear()
-            self[word] = result
-        return result

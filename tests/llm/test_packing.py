@@ -3,6 +3,7 @@ from functools import cache
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -40,10 +41,11 @@ def pieces_of(spark, lengths: list[int]):
 
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from(TRICKY)).map("".join) | st.text())
-def test_ids_are_the_tokenizers_own(name, text):
+@given(st.lists(st.lists(st.sampled_from(TRICKY)).map("".join) | st.text(), min_size=1, max_size=4))
+def test_ids_are_the_tokenizers_own(name, texts):
     ours, theirs = encoders(name)
-    assert np.frombuffer(ours(text.encode()), "<u4").tolist() == theirs(text)
+    found = ours(pa.chunked_array([[text] for text in texts]))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == list(map(theirs, texts))
 
 
 @given(st.lists(st.integers(1, 20)), st.integers(1, 5))
