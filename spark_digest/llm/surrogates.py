@@ -38,7 +38,7 @@ def replace_entities(
     given_names: Mapping[str, str] = GIVEN_NAMES,
     mentions: DataFrame | None = None,
 ) -> DataFrame:
-    """Replace names, addresses, numbers and secrets with surrogates of the same type.
+    """Replace names, email and IP addresses, numbers and secrets with surrogates of their type.
 
     A name keeps its script, its gender and its capitals, and a number its separators and the
     validity of its check digits. Returns ``doc_id``, the new ``text`` and its ``surrogates``, each
@@ -51,14 +51,16 @@ def replace_entities(
     """
     texts = texts_of(one_per_id(documents))
     with Stage.write(find_entities(texts, given_names) if mentions is None else mentions) as found:
-        rounds = _assign(found.rows, Lookalikes(key, given_names))
+        granted = _assign(found.rows, Lookalikes(key, given_names))
         edit = F.struct("start", "end", "kind", "surrogate")
-        edits = found.rows.join(_union(rounds), _ENTITY).groupBy("doc_id")
+        edits = found.rows.join(_union(granted), _ENTITY).groupBy("doc_id")
         edits = stored(edits.agg(F.sort_array(F.collect_list(edit)).alias("edits")))
     # These tables hold real values, so they do not outlive the job.
-    for stage in rounds:
+    for stage in granted:
         stage.discard()
-    return with_findings(texts, edits).mapInArrow(_edit_batches, from_arrow_schema(_RESULT))
+    schema = from_arrow_schema(_RESULT)
+    edited = with_findings(texts, edits, lambda rows: rows.mapInArrow(_edit_batches, schema))
+    return edited.withColumn("surrogates", F.coalesce("surrogates", F.array()))
 
 
 def find_entities(documents: DataFrame, given_names: Mapping[str, str] = GIVEN_NAMES) -> DataFrame:
@@ -84,12 +86,12 @@ def _assign(mentions: DataFrame, lookalikes: Lookalikes) -> list[Stage]:
     """Give each distinct entity a ``surrogate`` of its own, and return each attempt's table."""
     if not lookalikes.key:
         raise ValueError("The key must not be empty")
-    rounds: list[Stage] = []
+    granted: list[Stage] = []
     with Stage.write(mentions.select(*_ENTITY).distinct()) as entities:
         for attempt in range(MAX_ATTEMPTS):
             waiting = entities.rows
-            if rounds:
-                waiting = waiting.join(_union(rounds), _ENTITY, "anti")
+            if granted:
+                waiting = waiting.join(_union(granted), _ENTITY, "anti")
             draws = waiting.mapInArrow(
                 partial(_draw_batches, lookalikes, attempt),
                 "kind string, role string, value string, surrogate string",
@@ -99,14 +101,14 @@ def _assign(mentions: DataFrame, lookalikes: Lookalikes) -> list[Stage]:
                 .groupBy("kind", "surrogate")
                 .agg(F.min(F.struct("role", "value")).alias("entity"))
             )
-            if rounds:
-                winners = winners.join(_union(rounds), ["kind", "surrogate"], "anti")
+            if granted:
+                winners = winners.join(_union(granted), ["kind", "surrogate"], "anti")
             if attempt < ATTEMPTS_AVOIDING_REAL:
                 real = entities.rows.select("kind", F.col("value").alias("surrogate"))
                 winners = winners.join(real, ["kind", "surrogate"], "anti")
-            rounds.append(Stage.write(winners.select("kind", "entity.*", "surrogate")))
-            if sum(stage.n_rows for stage in rounds) == entities.n_rows:
-                return rounds
+            granted.append(Stage.write(winners.select("kind", "entity.*", "surrogate")))
+            if sum(stage.n_rows for stage in granted) == entities.n_rows:
+                return granted
     raise ValueError("Some format has too few free values to give each entity its own surrogate")
 
 
