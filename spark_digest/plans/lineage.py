@@ -73,7 +73,8 @@ class Stage:
         _scaffolding.get([]).append(folder)
         named = [total.alias(name) for name, total in {**totals, "n_rows": F.count("*")}.items()]
         observed = rows.observe(seen, *named)
-        observed.write.parquet(folder.path, mode="append", compression="zstd")
+        writer = observed.write.option("parquet.compression.codec.zstd.level", 1)
+        writer.parquet(folder.path, mode="append", compression="zstd")
         return cls(spark.read.schema(rows.schema).parquet(literal(folder.path)), seen.get, folder)
 
     @classmethod
