@@ -1,5 +1,6 @@
 """A task's documents as blocks of bytes, so that words are found without a loop over them."""
 
+import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -12,19 +13,14 @@ from spark_digest.llm.hashing import hash_spans, lanes_of
 # A block of this size and the arrays made from it stay in a processor's cache.
 BLOCK_BYTES = 256 * 1024
 
-# A usual word with its space, for sizing shuffles.
-BYTES_PER_WORD = 6
-
 
 def _folding(separators: bytes) -> bytes:
     """A translation table that turns separators into spaces, and A-Z into a-z."""
     return bytes.maketrans(separators, b" " * len(separators)).lower()
 
 
-WHITE_SPACE = " \t\n\x0b\x0c\r"
-
 # Ways to cut a text into words. All non-ASCII characters count as letters.
-LOWER_NON_SPACE = _folding(WHITE_SPACE.encode())
+LOWER_NON_SPACE = _folding(string.whitespace.encode())
 LOWER_ALPHANUMERIC = _folding(bytes(code for code in range(128) if not chr(code).isalnum()))
 
 

@@ -15,10 +15,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from spark_digest.llm.arrays import run_heads, sliding, starts_run
-from spark_digest.llm.blocks import BYTES_PER_WORD, TextBlock
+from spark_digest.llm.blocks import TextBlock
 from spark_digest.llm.exchange import Exchange, Step, plan_exchange, records_of, run_exchange
 from spark_digest.llm.hashing import combine, mix
-from spark_digest.llm.passages import PassageRule
+from spark_digest.llm.passages import PassageRule, word_codes
 
 _SPAN = [("doc_id", "i8"), ("start", "i4"), ("end", "i4")]
 _PLACE = [*_SPAN, ("centre", "i4"), ("is_periodic", "?"), ("hash_no", "i1")]
@@ -28,6 +28,7 @@ _STRETCH = np.dtype(
     [*_SPAN, ("source_id", "i8"), ("source_start", "i4"), ("source_end", "i4"), ("shift", "i4")]
 )
 
+_BYTES_PER_WORD = 6
 _PRUNING_PASSES = 2
 
 Intervals = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -40,7 +41,7 @@ def candidate_stretches(texts: DataFrame, rule: PassageRule, hot_records: int) -
     to compare with. If ``source_id`` is the document's own id, they are shared with any others.
     """
     extract = partial(_windows, rule)
-    spacing = BYTES_PER_WORD * (rule.width + 1) / (2 * rule.n_hashes)
+    spacing = _BYTES_PER_WORD * (rule.width + 1) / (2 * rule.n_hashes)
     exchange = plan_exchange(texts, extract, _WINDOW, spacing, hot_records)
     by_signature = Step(exchange.route_by_key, partial(_collide, exchange), _COLLISION)
     by_document = Step(lambda rows: rows["doc_id"], partial(_join_intervals, rule), _STRETCH)
@@ -71,7 +72,7 @@ def _nearest_smaller(values: np.ndarray, direction: int) -> np.ndarray:
 
 
 def _windows(rule: PassageRule, block: TextBlock) -> np.ndarray:
-    shingles, offsets = rule.shingles(block)
+    shingles, offsets = rule.shingles(*word_codes(block))
     shingles, walls = np.insert(shingles, offsets, 0), offsets + np.arange(len(offsets))
     windows = []
     for hash_no, factor in enumerate(mix(np.arange(1, rule.n_hashes + 1, dtype=np.uint64)) | 1):

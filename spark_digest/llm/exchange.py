@@ -31,6 +31,7 @@ BUCKET_RECORDS = 250_000
 SAMPLE_ONE_IN = 64
 MAX_HOT_KEYS = 2**18
 
+_LOW_BITS = 2**19 - 1
 _PACKED = "bucket int, payload binary"
 
 Extract = Callable[[TextBlock], np.ndarray]
@@ -79,10 +80,13 @@ class Exchange:
     def find_hot(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The indexes of the records with a hot key, and that key's least sampled record."""
         hot = self.hot.value
-        at = np.searchsorted(hot["key"], records["key"])
-        rows = np.flatnonzero(at < len(hot))
-        rows = rows[hot["key"][at[rows]] == records["key"][rows]]
-        return rows, hot[at[rows]]
+        # Most keys are ruled out by their low bits, which is far cheaper than a search.
+        may_be_hot = np.zeros(_LOW_BITS + 1, bool)
+        may_be_hot[hot["key"] & _LOW_BITS] = True
+        rows = np.flatnonzero(may_be_hot[records["key"] & _LOW_BITS])
+        at = np.searchsorted(hot["key"][:-1], records["key"][rows])
+        is_hot = hot["key"][at] == records["key"][rows]
+        return rows[is_hot], hot[at[is_hot]]
 
     def estimated_sizes(self, records: np.ndarray) -> np.ndarray:
         """For each record, about how many have its key if that is hot, and otherwise 0."""
@@ -130,7 +134,7 @@ def plan_exchange(
             .sort_by("key")
         )
     n_records = (stage.totals["size"] or 0) / bytes_per_record
-    n_buckets = max(int(n_records / BUCKET_RECORDS), 2 * partition_count(texts.sparkSession))
+    n_buckets = max(int(n_records / BUCKET_RECORDS), partition_count(texts.sparkSession))
     counted = np.dtype([*dtype.descr, ("n", "i8")])
     records = records_of(counted, **{name: hot[name].to_numpy() for name in counted.names})
     return Exchange(dtype, n_buckets, texts.sparkSession.sparkContext.broadcast(records))

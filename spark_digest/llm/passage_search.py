@@ -29,28 +29,31 @@ from spark_digest.plans.partitioning import shuffle_join
 _FIRST_PARTNERS = 8
 _GROWTH = 32
 
+# The bitmap of wanted shingles has 2 ** 20 words, which are 8 MB.
+_BITMAP_BITS = 20
+
 _FRAGMENT = ["doc_id", "start", "end"]
 _SOURCE = ["source_id", "source_start", "source_end"]
-_FRAGMENT_SCHEMA = "doc_id bigint, start int, end int"
-_PROBE_SCHEMA = f"{_FRAGMENT_SCHEMA}, at int, key bigint, group_size bigint"
+_OCCURRENCE_SCHEMA = "doc_id bigint, start int, end int, at int, key bigint"
+_PROBE_SCHEMA = f"{_OCCURRENCE_SCHEMA}, group_size bigint"
 
 
 def search_fragments(
     fragments: DataFrame, known: DataFrame, rule: PassageRule, hot_records: int
 ) -> DataFrame:
     """The ``known`` passages, and those between them that an earlier stored fragment also has."""
-    needed = _without_settled_copies(fragments, known, rule)
-    with Stage.write(_with_shingles(needed, rule)) as hashed:
-        texts, limit = hashed.rows.drop("shingles"), _FIRST_PARTNERS
-        waiting = Stage.write(_in_gaps(_with_dense_shingles(texts, rule, hot_records), known, rule))
-        while waiting.n_rows:
-            chosen = waiting.rows.mapInArrow(partial(probe_batches, rule), _PROBE_SCHEMA)
-            with waiting, Stage.write(chosen) as probes:
-                with Stage.write(_pairs(probes.rows, hashed.rows, limit)) as pairs:
-                    known = known.union(stored(outermost(_check(pairs.rows, texts, rule))))
-                unfinished = probes.rows.where(F.col("group_size") > limit)
-                rest = shuffle_join(waiting.rows, unfinished, _FRAGMENT, "semi")
-                waiting, limit = Stage.write(_in_gaps(rest, known, rule)), _GROWTH * limit
+    with Stage.write(_without_settled_copies(fragments, known, rule)) as needed:
+        fragments, limit = needed.rows, _FIRST_PARTNERS
+        waiting = Stage.write(_with_dense_shingles(fragments, rule, hot_records))
+        with Stage.write(_occurrences_of_seen(waiting.rows, fragments, rule)) as occurrences:
+            while waiting.n_rows:
+                chosen = waiting.rows.mapInArrow(partial(probe_batches, rule), _PROBE_SCHEMA)
+                with waiting, Stage.write(chosen) as probes:
+                    with Stage.write(_pairs(probes.rows, occurrences.rows, limit)) as pairs:
+                        known = known.union(stored(outermost(_check(pairs.rows, fragments, rule))))
+                    unfinished = probes.rows.where(F.col("group_size") > limit)
+                    rest = shuffle_join(waiting.rows, unfinished, _FRAGMENT, "semi")
+                    waiting, limit = Stage.write(_in_gaps(rest, known, rule)), _GROWTH * limit
     return known
 
 
@@ -64,20 +67,10 @@ def _with_gaps(rows: DataFrame, passages: DataFrame, rule: PassageRule) -> DataF
 def _without_settled_copies(fragments: DataFrame, known: DataFrame, rule: PassageRule) -> DataFrame:
     """A fragment without gaps can only be a source, and of equal ones the earliest is enough."""
     rows = _with_gaps(fragments.withColumn("text", F.xxhash64("text")), known, rule)
-    is_open, place = (F.size("gaps") > 0).alias("is_open"), F.struct(*_FRAGMENT)
-    needed = rows.groupBy("text", is_open, F.when(is_open, place)).agg(F.min(place).alias("first"))
-    return shuffle_join(fragments, needed.select("first.*", "is_open"), _FRAGMENT)
-
-
-def _with_shingles(fragments: DataFrame, rule: PassageRule) -> DataFrame:
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            shingles, offsets = rule.shingles(block)
-            lists = pa.ListArray.from_arrays(offsets.astype(np.int32), shingles.view(np.int64))
-            yield block.rows.append_column("shingles", lists)
-
-    schema = f"{_FRAGMENT_SCHEMA}, text binary, is_open boolean, shingles array<bigint>"
-    return fragments.mapInArrow(add, schema)
+    place = F.struct(*_FRAGMENT, "gaps")
+    kinds = rows.groupBy("text", F.when(F.size("gaps") > 0, F.struct("doc_id", "start")))
+    needed = kinds.agg(F.min(place).alias("first")).select("first.*")
+    return shuffle_join(fragments, needed, _FRAGMENT)
 
 
 def _with_dense_shingles(fragments: DataFrame, rule: PassageRule, hot_records: int) -> DataFrame:
@@ -99,21 +92,43 @@ def _in_gaps(fragments: DataFrame, passages: DataFrame, rule: PassageRule) -> Da
     return rows.select(*_FRAGMENT, F.explode(if_enough).alias("seen"))
 
 
-def _pairs(probes: DataFrame, fragments: DataFrame, limit: int) -> DataFrame:
+def _occurrences_of_seen(waiting: DataFrame, fragments: DataFrame, rule: PassageRule) -> DataFrame:
+    """Where the ``seen`` shingles occur, and some others that share their bit of a bitmap."""
+    word = F.shiftrightunsigned("key", 64 - _BITMAP_BITS)
+    bit = F.expr("shiftleft(1L, int(key & 63))")
+    keys = waiting.select(F.explode("seen.key").alias("key"))
+    bitmap = np.zeros(2**_BITMAP_BITS, np.int64)
+    bitmap.put(*keys.groupBy(word).agg(F.bit_or(bit)).toArrow().columns)
+    shipped = waiting.sparkSession.sparkContext.broadcast(bitmap.view(np.uint64))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            shingles, offsets = rule.fragment_shingles(block)
+            bits = shipped.value[shingles >> (64 - _BITMAP_BITS)] >> (shingles & 63)
+            hits = np.flatnonzero(bits & 1)
+            owners = np.searchsorted(offsets, hits, "right") - 1
+            rows = block.rows.select(_FRAGMENT).take(owners)
+            at = (rows["start"].to_numpy() + hits - offsets[owners]).astype(np.int32)
+            columns = [*rows.columns, at, shingles[hits].view(np.int64)]
+            yield pa.record_batch(columns, [*_FRAGMENT, "at", "key"])
+
+    return fragments.drop("gaps").mapInArrow(find, _OCCURRENCE_SCHEMA)
+
+
+def _pairs(probes: DataFrame, occurrences: DataFrame, limit: int) -> DataFrame:
     """Pair each probe's fragment with the earlier ones among about ``limit`` that have it too."""
-    sizes = probes.groupBy("key").agg(F.min("group_size").alias("group_size"))
-    every = fragments.select(*_FRAGMENT, F.posexplode("shingles").alias("pos", "key"))
+    sizes = Lookup.measured(probes.groupBy("key").agg(F.min("group_size").alias("size")), ["key"])
     # A document draws the same lot for all its shingles, so their lookups try the same partners.
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**32)) / 2**32
-    found = Lookup.measured(sizes, ["key"]).join_to(every).where(lot * F.col("group_size") < limit)
+    partners = sizes.join_to(occurrences).where(lot * F.col("size") < limit)
 
-    def once(occurrences: DataFrame, at: str) -> DataFrame:
+    def once(rows: DataFrame) -> DataFrame:
         # The join shuffles these groups anew, and so is free to split a hot shingle.
-        return occurrences.groupBy(*_FRAGMENT, "key").agg(F.min(F.expr(at)).alias("at"))
+        return rows.groupBy(*_FRAGMENT, "key").agg(F.min("at").alias("at"))
 
-    sources = once(found, "start + pos").toDF(*_SOURCE, "key", "source_at")
+    sources = once(partners).toDF(*_SOURCE, "key", "source_at")
     return (
-        shuffle_join(once(probes, "at"), sources, ["key"])
+        shuffle_join(once(probes), sources, ["key"])
         .where(F.col("source_id") < F.col("doc_id"))
         .groupBy(*_FRAGMENT, *_SOURCE)
         .agg(F.min(F.col("source_at") - F.col("at")).alias("shift"))
@@ -121,6 +136,6 @@ def _pairs(probes: DataFrame, fragments: DataFrame, limit: int) -> DataFrame:
 
 
 def _check(pairs: DataFrame, fragments: DataFrame, rule: PassageRule) -> DataFrame:
-    own, _ = split_by_bitmap(fragments, pairs)
+    own, _ = split_by_bitmap(fragments.drop("gaps"), pairs)
     sources, _ = split_by_bitmap(fragments, pairs.select(F.col("source_id").alias("doc_id")))
     return verify(shuffle_join(own, pairs, _FRAGMENT), sources, rule)

@@ -16,7 +16,7 @@ from spark_digest.llm.arrays import offsets_of, owners_of, ranges, sliding
 from spark_digest.llm.blocks import LOWER_NON_SPACE, TextBlock, text_blocks
 from spark_digest.llm.documents import with_text
 from spark_digest.llm.exchange import as_batch, schema_of
-from spark_digest.llm.hashing import combine
+from spark_digest.llm.hashing import combine, mix
 
 PASSAGE = np.dtype(
     [
@@ -30,6 +30,8 @@ PASSAGE = np.dtype(
     ]
 )
 
+CODE_BYTES = 4
+
 _ROUNDING = 1e-6
 
 # The start and end of a passage, the same for its source, and their similarity.
@@ -65,30 +67,40 @@ class PassageRule:
         """The fewest shingles in a passage."""
         return self.min_words - self.shingle_words + 1
 
-    def shingles(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of a block's shingles, and the offset at which each text's begin."""
-        words = block.words(LOWER_NON_SPACE)
-        hashes = word_hashes = words.hashes()
+    def shingles(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shingles of the texts whose :func:`word_codes` begin at ``bounds``, with theirs."""
+        hashes = words.astype(np.uint64)
         for later in range(1, self.shingle_words):
-            hashes = combine(hashes[:-1], word_hashes[later:])
-        counts = np.maximum(words.counts - self.shingle_words + 1, 0)
-        return hashes[ranges(words.bounds[:-1], counts)], offsets_of(counts)
+            hashes = combine(hashes[:-1], words[later:])
+        counts = np.maximum(np.diff(bounds) - self.shingle_words + 1, 0)
+        return mix(hashes[ranges(bounds[:-1], counts)]), offsets_of(counts)
+
+    def fragment_shingles(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+        """The same for a block of rows that :func:`with_fragments` made."""
+        return self.shingles(block.data.view(np.uint32), block.offsets // CODE_BYTES)
+
+
+def word_codes(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+    """A 32-bit hash of each word of a block, and where each text's words begin."""
+    words = block.words(LOWER_NON_SPACE)
+    return words.hashes().astype(np.uint32), words.bounds
 
 
 def with_fragments(requests: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """Add to each distinct row the ``text`` of its document from shingle ``start`` up to ``end``.
+    """Add to each distinct row the part of its document from shingle ``start`` up to ``end``.
 
-    ``doc_id`` is the first column.
+    That *fragment* is a ``text`` of word codes, which is shorter than the words and need not be
+    cut and hashed again. ``doc_id`` is the first column.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            words, wanted = block.words(LOWER_NON_SPACE), block.rows["wanted"]
+            (codes, bounds), wanted = word_codes(block), block.rows["wanted"]
             rows = pa.RecordBatch.from_struct_array(wanted.flatten())
             owners = owners_of(wanted.value_lengths().to_numpy())
             spans = np.stack([rows["start"], rows["end"].to_numpy() + rule.shingle_words - 1])
-            spans = words.offsets[words.bounds[owners] + np.minimum(spans, words.counts[owners])]
-            fragments = [words.joined[start:end].tobytes() for start, end in spans.T.tolist()]
+            spans = np.minimum(bounds[owners] + spans, bounds[owners + 1])
+            fragments = [codes[start:end].tobytes() for start, end in spans.T.tolist()]
             rows = rows.add_column(0, "doc_id", pa.array(block.ids[owners]))
             yield rows.append_column("text", pa.array(fragments, pa.binary()))
 
@@ -121,7 +133,7 @@ def _verify_batches(
     rule: PassageRule, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
-        sides = (rule.shingles(side) for side in (block, TextBlock.of(block.rows, "source_text")))
+        sides = map(rule.fragment_shingles, (block, TextBlock.of(block.rows, "source_text")))
         owns, others = (np.split(hashes, offsets[1:-1]) for hashes, offsets in sides)
         places = block.rows.select(["doc_id", "start", "source_id", "source_start", "shift"])
         found = [
@@ -142,7 +154,12 @@ def similar_passages(
     In periodic text a shingle has many twins, and the one nearest to ``shift`` may be the wrong
     one. Equal passages are found there all the same.
     """
+    if shift >= 0 and len(own) >= rule.width and np.array_equal(own, other[shift:][: len(own)]):
+        yield 0, len(own), shift, shift + len(own), 1.0
+        return
     shared, twins = _align(own, other, shift)
+    if len(shared) < rule.similarity * rule.width - _ROUNDING:
+        return
     is_open = np.zeros(len(own), bool)
     is_open[shared] = True
     for match in _aligned_passages(own, other, shared, twins, rule):
@@ -196,11 +213,10 @@ def jaccard(one: np.ndarray, other: np.ndarray) -> float:
     """The Jaccard index of two bags of values."""
     if np.array_equal(one, other):
         return 1.0
-    names = np.unique(np.concatenate([one, other]), return_inverse=True)[1]
-    total = np.bincount(names)
-    in_one = np.bincount(names[: len(one)], minlength=len(total))
-    common = np.minimum(in_one, total - in_one).sum()
-    return common / (len(names) - common)
+    one, other = np.sort(one), np.sort(other)
+    copy_no = np.arange(len(one)) - one.searchsorted(one)
+    common = np.count_nonzero(copy_no < other.searchsorted(one, "right") - other.searchsorted(one))
+    return common / (len(one) + len(other) - common)
 
 
 def farthest_not_below(balance: np.ndarray, allowance: float) -> np.ndarray:
@@ -222,8 +238,9 @@ def _align(own: np.ndarray, other: np.ndarray, shift: int) -> tuple[np.ndarray,
 
 
 def _long_runs(indexes: np.ndarray, breaks: np.ndarray, rule: PassageRule) -> list[np.ndarray]:
-    runs = np.split(indexes, np.flatnonzero(breaks) + 1)
-    return [run for run in runs if len(run) >= rule.similarity * rule.width - _ROUNDING]
+    edges = np.concatenate([[0], breaks.nonzero()[0] + 1, [len(indexes)]])
+    is_long = edges[1:] - edges[:-1] >= rule.similarity * rule.width - _ROUNDING
+    return [indexes[edges[n] : edges[n + 1]] for n in is_long.nonzero()[0]]
 
 
 def _dense_parts(shared: np.ndarray, twins: np.ndarray, rule: PassageRule) -> list[tuple[int, int]]:

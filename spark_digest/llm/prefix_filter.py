@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from spark_digest.llm.arrays import owners_of, ranges, run_heads, starts_run
-from spark_digest.llm.blocks import BYTES_PER_WORD, TextBlock
+from spark_digest.llm.blocks import TextBlock
 from spark_digest.llm.exchange import Exchange, Step, plan_exchange, records_of, run_exchange
-from spark_digest.llm.passages import PassageRule, farthest_not_below
+from spark_digest.llm.passages import CODE_BYTES, PassageRule, farthest_not_below
 
 _FIELDS = [("key", "i8"), ("doc_id", "i8"), ("start", "i4"), ("at", "i4")]
 _OCCURRENCE = np.dtype([*_FIELDS, ("is_open", "?")])
@@ -26,30 +26,32 @@ _RARITY_STEP = 4
 
 
 def dense_shingles(fragments: DataFrame, rule: PassageRule, hot_records: int) -> DataFrame:
-    """The shingles that make up the dense ranges of those fragments that say ``is_open``.
+    """The shingles that make up the dense ranges within the ``gaps`` of fragments.
 
     A row has the fragment's ``doc_id`` and ``start``, the shingle's position ``at``, its hash
     ``key``, and as ``group_size`` about how many documents have it.
     """
     extract = partial(_occurrences, rule)
-    exchange = plan_exchange(fragments, extract, _OCCURRENCE, BYTES_PER_WORD, hot_records)
+    exchange = plan_exchange(fragments, extract, _OCCURRENCE, CODE_BYTES, hot_records)
     by_shingle = Step(exchange.route_by_key, partial(_seen_earlier, exchange), _SEEN)
     by_document = Step(lambda rows: rows["doc_id"], partial(_keep_dense, rule), _SEEN)
     return run_exchange(exchange, fragments, extract, by_shingle, by_document)
 
 
 def _occurrences(rule: PassageRule, block: TextBlock) -> np.ndarray:
-    shingles, offsets = rule.shingles(block)
+    shingles, offsets = rule.fragment_shingles(block)
     owners, starts = owners_of(np.diff(offsets)), block.rows["start"].to_numpy()
-    is_open = np.asarray(block.rows["is_open"])[owners]
-    # Only the places in open fragments matter, and zeros cost the shuffle nothing.
+    gaps, is_open = block.rows["gaps"], np.zeros(len(shingles), bool)
+    low, high = map(np.asarray, gaps.flatten().flatten())
+    is_open[ranges((offsets[:-1] - starts).repeat(gaps.value_lengths()) + low, high - low)] = True
+    # Only the places in gaps matter, and zeros cost the shuffle nothing.
     places = {"start": starts[owners] * is_open, "at": ranges(starts, np.diff(offsets)) * is_open}
     doc_ids = block.ids[owners]
     return records_of(_OCCURRENCE, key=shingles, doc_id=doc_ids, is_open=is_open, **places)
 
 
 def _seen_earlier(exchange: Exchange, occurrences: np.ndarray) -> np.ndarray:
-    """The occurrences in open fragments whose shingle an earlier document has too."""
+    """The occurrences in gaps whose shingle an earlier document has too."""
     order = np.argsort(occurrences["key"])
     is_new = np.append(starts_run(occurrences["key"][order]), True)
     shared = order[~(is_new[:-1] & is_new[1:])]
