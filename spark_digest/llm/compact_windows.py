@@ -123,7 +123,9 @@ def _collide(exchange: Exchange, windows: np.ndarray) -> np.ndarray:
 def _join_intervals(rule: PassageRule, collisions: np.ndarray) -> np.ndarray:
     follows = collisions["source_id"] != collisions["doc_id"]
     with_one = _shared_with_one(rule, collisions[follows])
-    stretches = np.concatenate([with_one, _shared_with_any(rule, collisions, follows)])
+    # Nobody is paired with a signature's later windows in the leader's own document either.
+    is_behind = follows | (collisions["shift"] != 0)
+    stretches = np.concatenate([with_one, _shared_with_any(rule, collisions, is_behind)])
     return stretches[stretches["end"] - stretches["start"] >= rule.width]
 
 

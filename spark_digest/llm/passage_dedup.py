@@ -27,8 +27,8 @@ def find_similar_passages(
     """The passages that have a near duplicate in a document with a smaller id.
 
     A row has ``doc_id`` and the words from ``start`` up to ``end``, the same for one such source,
-    and their ``similarity``. Copies point to a common source and not to each other. Words that
-    have a source are not searched again, so another source might have covered a few words more.
+    and their ``similarity``. Passages may overlap: further sources are looked for as long as they
+    could add a word, but not for words that already have one.
     Signatures with more than about ``hot_records`` windows are spread over many tasks.
 
     Null, empty and short texts have no passages, and long ones are searched whole. Repeats within

@@ -4,9 +4,9 @@ Comparing each window with its group's leader settles all copies in linear time.
 may resemble each other and not the leader, as when both fill in a template in the same way, or one
 is an edit of an edit. Such pairs are found here through the probes of :mod:`prefix_filter`.
 
-A lookup takes a small share of a probe's occurrences at first, then ever larger ones, until it has
-found a passage or has tried them all. So only a text that narrowly misses every member of a large
-group is compared with all of them.
+A lookup takes a small share of a probe's occurrences at first, then ever larger ones, until no
+further word could lie in a passage or it has tried them all. So only a text that narrowly misses
+every member of a large group is compared with all of them.
 """
 
 from collections.abc import Iterator
@@ -21,7 +21,7 @@ from spark_digest.llm.blocks import text_blocks
 from spark_digest.llm.documents import split_by_bitmap
 from spark_digest.llm.passages import PassageRule, outermost, verify
 from spark_digest.llm.prefix_filter import dense_shingles, probe_batches
-from spark_digest.llm.spans import long_gaps, merge_spans
+from spark_digest.llm.spans import gaps_between, merge_spans
 from spark_digest.plans.lineage import Stage, stored
 from spark_digest.plans.lookups import Lookup
 from spark_digest.plans.partitioning import shuffle_join
@@ -41,7 +41,7 @@ _PROBE_SCHEMA = f"{_OCCURRENCE_SCHEMA}, group_size bigint"
 def search_fragments(
     fragments: DataFrame, known: DataFrame, rule: PassageRule, hot_records: int
 ) -> DataFrame:
-    """The ``known`` passages, and those between them that an earlier stored fragment also has."""
+    """The ``known`` passages, and those with further words that an earlier fragment also has."""
     with Stage.write(_without_settled_copies(fragments, known, rule)) as needed:
         fragments, limit = needed.rows, _FIRST_PARTNERS
         waiting = Stage.write(_with_dense_shingles(fragments, rule, hot_records))
@@ -49,19 +49,28 @@ def search_fragments(
             while waiting.n_rows:
                 chosen = waiting.rows.mapInArrow(partial(probe_batches, rule), _PROBE_SCHEMA)
                 with waiting, Stage.write(chosen) as probes:
+                    if not probes.n_rows:
+                        break
                     with Stage.write(_pairs(probes.rows, occurrences.rows, limit)) as pairs:
                         known = known.union(stored(outermost(_check(pairs.rows, fragments, rule))))
                     unfinished = probes.rows.where(F.col("group_size") > limit)
                     rest = shuffle_join(waiting.rows, unfinished, _FRAGMENT, "semi")
-                    waiting, limit = Stage.write(_in_gaps(rest, known, rule)), _GROWTH * limit
+                    waiting, limit = Stage.write(_still_open(rest, known, rule)), _GROWTH * limit
     return known
 
 
 def _with_gaps(rows: DataFrame, passages: DataFrame, rule: PassageRule) -> DataFrame:
-    """Add the ``gaps`` of each row's fragment: parts that lie in no passage and could hold one."""
-    gaps = long_gaps(F.col("spans"), F.col("start"), F.col("end"), rule.width)
-    joined = shuffle_join(rows, merge_spans(passages), how="left")
-    return joined.withColumn("gaps", gaps).drop("spans")
+    """Add the ``gaps`` of each row's fragment: its shingles with a word that is in no passage."""
+    overhang = rule.shingle_words - 1
+
+    def to_shingles(gap: Column) -> Column:
+        start, end = F.greatest(gap.start - overhang, "start"), F.least(gap.end, "end")
+        return F.struct(start.alias("start"), end.alias("end"))
+
+    words = merge_spans(passages.withColumn("end", F.col("end") + overhang))
+    gaps = gaps_between(F.col("spans"), F.col("start"), F.col("end") + overhang)
+    joined = shuffle_join(rows, words, how="left")
+    return joined.withColumn("gaps", F.transform(gaps, to_shingles)).drop("spans")
 
 
 def _without_settled_copies(fragments: DataFrame, known: DataFrame, rule: PassageRule) -> DataFrame:
@@ -76,20 +85,12 @@ def _without_settled_copies(fragments: DataFrame, known: DataFrame, rule: Passag
 def _with_dense_shingles(fragments: DataFrame, rule: PassageRule, hot_records: int) -> DataFrame:
     seen = F.sort_array(F.collect_list(F.struct("at", "key", "group_size"))).alias("seen")
     lists = dense_shingles(fragments, rule, hot_records).groupBy("doc_id", "start").agg(seen)
-    return shuffle_join(fragments.select(*_FRAGMENT), lists, ["doc_id", "start"])
-
-
-def _in_gaps(fragments: DataFrame, passages: DataFrame, rule: PassageRule) -> DataFrame:
-    """Keep the ``seen`` shingles that lie in gaps, and the fragments that have enough of them."""
+    return shuffle_join(fragments.select(*_FRAGMENT, "gaps"), lists, ["doc_id", "start"])
 
-    def in_a_gap(seen: Column) -> Column:
-        return F.exists("gaps", lambda gap: seen.at.between(gap.start, gap.end - 1))
 
-    # Unlike a filter, a generator keeps Spark from working out the gaps anew for each shingle.
-    seen = F.filter("seen", in_a_gap)
-    if_enough = F.filter(F.array(seen), lambda s: F.size(s) >= int(rule.similarity * rule.width))
-    rows = _with_gaps(fragments, passages, rule)
-    return rows.select(*_FRAGMENT, F.explode(if_enough).alias("seen"))
+def _still_open(fragments: DataFrame, passages: DataFrame, rule: PassageRule) -> DataFrame:
+    """The fragments in which the passages leave ``gaps``, with those that they leave."""
+    return _with_gaps(fragments.drop("gaps"), passages, rule).where(F.size("gaps") > 0)
 
 
 def _occurrences_of_seen(waiting: DataFrame, fragments: DataFrame, rule: PassageRule) -> DataFrame:

@@ -3,6 +3,9 @@
 A range can have a source only while it is *dense*: enough of its shingles occur in earlier
 documents. Its rarest shingles are taken out until it no longer is, so any source must hold one of
 these *probes*. Common lines that are too short to be a passage cause no lookup at all.
+
+Only ranges that touch a *gap* between the passages found so far can add a word to them. Such a
+range counts however short the gap is, and however far it reaches into those passages.
 """
 
 from collections.abc import Iterator
@@ -17,7 +20,7 @@ from spark_digest.llm.blocks import TextBlock
 from spark_digest.llm.exchange import Exchange, Step, plan_exchange, records_of, run_exchange
 from spark_digest.llm.passages import CODE_BYTES, PassageRule, farthest_not_below
 
-_FIELDS = [("key", "i8"), ("doc_id", "i8"), ("start", "i4"), ("at", "i4")]
+_FIELDS = [("key", "i8"), ("doc_id", "i8"), ("start", "i4"), ("at", "i4"), ("to_gap", "i4")]
 _OCCURRENCE = np.dtype([*_FIELDS, ("is_open", "?")])
 _SEEN = np.dtype([*_FIELDS, ("group_size", "i8")])
 
@@ -26,10 +29,10 @@ _RARITY_STEP = 4
 
 
 def dense_shingles(fragments: DataFrame, rule: PassageRule, hot_records: int) -> DataFrame:
-    """The shingles that make up the dense ranges within the ``gaps`` of fragments.
+    """The shingles that make up the dense ranges which touch the ``gaps`` of fragments.
 
     A row has the fragment's ``doc_id`` and ``start``, the shingle's position ``at``, its hash
-    ``key``, and as ``group_size`` about how many documents have it.
+    ``key``, its distance ``to_gap``, and as ``group_size`` about how many documents have it.
     """
     extract = partial(_occurrences, rule)
     exchange = plan_exchange(fragments, extract, _OCCURRENCE, CODE_BYTES, hot_records)
@@ -41,17 +44,25 @@ def dense_shingles(fragments: DataFrame, rule: PassageRule, hot_records: int) ->
 def _occurrences(rule: PassageRule, block: TextBlock) -> np.ndarray:
     shingles, offsets = rule.fragment_shingles(block)
     owners, starts = owners_of(np.diff(offsets)), block.rows["start"].to_numpy()
-    gaps, is_open = block.rows["gaps"], np.zeros(len(shingles), bool)
-    low, high = map(np.asarray, gaps.flatten().flatten())
-    is_open[ranges((offsets[:-1] - starts).repeat(gaps.value_lengths()) + low, high - low)] = True
-    # Only the places in gaps matter, and zeros cost the shuffle nothing.
-    places = {"start": starts[owners] * is_open, "at": ranges(starts, np.diff(offsets)) * is_open}
+    gaps, at = block.rows["gaps"], ranges(starts, np.diff(offsets))
+    is_open = (gaps.value_lengths().to_numpy() > 0)[owners]
+    places = {"start": starts[owners], "at": at, "to_gap": _to_next_gap(gaps, owners, at)}
+    # Only the places in fragments with gaps matter, and zeros cost the shuffle nothing.
+    places = {name: values * is_open for name, values in places.items()}
     doc_ids = block.ids[owners]
     return records_of(_OCCURRENCE, key=shingles, doc_id=doc_ids, is_open=is_open, **places)
 
 
+def _to_next_gap(gaps: pa.ListArray, owners: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """How far each position is from its row's next gap: 0 in one, and the most after the last."""
+    origins, places = owners_of(gaps.value_lengths().to_numpy()) << 32, (owners << 32) + at
+    starts, ends = (origins + np.asarray(edges) for edges in gaps.flatten().flatten())
+    following = np.append(starts, 2**62)[np.searchsorted(ends, places, "right")]
+    return (following - places).clip(0, 2**31 - 1)
+
+
 def _seen_earlier(exchange: Exchange, occurrences: np.ndarray) -> np.ndarray:
-    """The occurrences in gaps whose shingle an earlier document has too."""
+    """The occurrences in fragments with gaps whose shingle an earlier document has too."""
     order = np.argsort(occurrences["key"])
     is_new = np.append(starts_run(occurrences["key"][order]), True)
     shared = order[~(is_new[:-1] & is_new[1:])]
@@ -73,7 +84,7 @@ def _keep_dense(rule: PassageRule, seen: np.ndarray) -> np.ndarray:
     """A bucket's documents are laid end to end, which can only make more ranges dense."""
     seen = seen[np.lexsort((seen["at"], seen["doc_id"]))]
     steps = np.where(starts_run(seen["doc_id"]), rule.width**2, np.diff(seen["at"], prepend=0))
-    return seen[_in_dense_range(steps.cumsum(), rule)]
+    return seen[_in_dense_range(steps.cumsum(), seen["to_gap"], rule)]
 
 
 def probe_batches(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,21 +92,26 @@ def probe_batches(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Itera
     for batch in batches:
         counts = batch["seen"].value_lengths().to_numpy()
         seen, ends = pa.RecordBatch.from_struct_array(batch["seen"].flatten()), counts.cumsum()[:-1]
-        columns = (np.split(seen[name].to_numpy(), ends) for name in ("at", "group_size"))
-        chosen = np.concatenate([choose_probes(at, sizes, rule) for at, sizes in zip(*columns)])
-        owners = batch.drop_columns("seen").take(owners_of(counts))
+        rows, at = owners_of(counts), seen["at"].to_numpy()
+        columns = at, seen["group_size"].to_numpy(), _to_next_gap(batch["gaps"], rows, at)
+        parts = zip(*(np.split(column, ends) for column in columns))
+        chosen = np.concatenate([choose_probes(at, sizes, rule, to) for at, sizes, to in parts])
+        owners = batch.drop_columns(["gaps", "seen"]).take(rows)
         names = owners.column_names + seen.column_names
         yield pa.record_batch(owners.columns + seen.columns, names).filter(chosen)
 
 
-def choose_probes(at: np.ndarray, sizes: np.ndarray, rule: PassageRule) -> np.ndarray:
+def choose_probes(
+    at: np.ndarray, sizes: np.ndarray, rule: PassageRule, to_gap: np.ndarray | int = 0
+) -> np.ndarray:
     """Marks rare ones among the shingles at these positions, without which no range is dense.
 
     A range that is barely dense needs only one, so they are taken a few at a time, each from the
-    middle of the longest unbroken run around.
+    middle of the longest unbroken run around. Ranges that end before the next gap are ignored.
     """
     is_probe, left = np.zeros(len(at), bool), np.arange(len(at))
-    while len(left := left[_in_dense_range(at[left], rule)]):
+    to_gap = np.broadcast_to(to_gap, len(at))
+    while len(left := left[_in_dense_range(at[left], to_gap[left], rule)]):
         rare = left[sizes[left] <= _RARITY_STEP * sizes[left].min()]
         runs = np.flatnonzero(starts_run(at[rare] - np.arange(len(rare))))
         lengths = np.diff(runs, append=len(rare))
@@ -107,12 +123,14 @@ def choose_probes(at: np.ndarray, sizes: np.ndarray, rule: PassageRule) -> np.nd
     return is_probe
 
 
-def _in_dense_range(at: np.ndarray, rule: PassageRule) -> np.ndarray:
+def _in_dense_range(at: np.ndarray, to_gap: np.ndarray, rule: PassageRule) -> np.ndarray:
     """Marks the positions in a long range that could be similar enough if it shared them all.
 
     A gap in the shared shingles also costs the source those that span the edit on its side: one
     fewer than a shingle has words, or two fewer if the edit doubles a word. Gaps that are closer
     than that may be a single one.
+
+    A range must reach at least as far as the ``to_gap`` of its first position.
     """
     index = np.arange(len(at))
     after_gaps = np.flatnonzero(np.diff(at) > 1) + 1
@@ -122,4 +140,5 @@ def _in_dense_range(at: np.ndarray, rule: PassageRule) -> np.ndarray:
     broken[after_gaps] = np.minimum(np.diff(after_gaps, prepend=0), spanning)
     balance = index - rule.similarity * (at + broken.cumsum())
     last = farthest_not_below(balance, 1 - rule.similarity)
-    return np.maximum.accumulate(np.where(at[last] - at >= rule.width - 1, last, -1)) >= index
+    is_wanted = at[last] - at >= np.maximum(to_gap, rule.width - 1)
+    return np.maximum.accumulate(np.where(is_wanted, last, -1)) >= index

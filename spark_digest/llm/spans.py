@@ -40,12 +40,12 @@ def cut_out(content: Column, spans: Column) -> Column:
     return F.array_join(parts, "").cast("binary")
 
 
-def long_gaps(spans: Column, start: Column, end: Column, min_length: int) -> Column:
-    """The parts of a range, of at least that length, that lie in none of some ordered spans."""
+def gaps_between(spans: Column, start: Column, end: Column) -> Column:
+    """The parts of a range that lie in none of some ordered spans."""
     spans = F.coalesce(spans, no_spans())
 
     def gap(after: Column, before: Column) -> Column:
         return F.struct(F.greatest(after, start).alias("start"), F.least(before, end).alias("end"))
 
     edges = F.array_prepend(spans["end"], start), F.array_append(spans["start"], end)
-    return F.filter(F.zip_with(*edges, gap), lambda part: part.end - part.start >= min_length)
+    return F.filter(F.zip_with(*edges, gap), lambda part: part.end > part.start)

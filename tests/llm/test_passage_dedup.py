@@ -98,6 +98,16 @@ def test_a_common_line_that_is_too_short_is_not_looked_up():
     assert not choose_probes(at, np.full(len(at), 10**9), PassageRule()).any()
 
 
+def test_a_found_passage_is_looked_up_again_only_if_a_source_could_reach_beyond_it():
+    def probes(at: np.ndarray) -> list[int]:
+        sizes, to_gap = np.where(at < 200, 10**9, 2), (200 - at).clip(min=0)
+        return at[choose_probes(at, sizes, PassageRule(), to_gap)].tolist()
+
+    assert probes(np.r_[0:200]) == []
+    assert probes(np.r_[0:201]) == [200]
+    assert probes(np.r_[0:200, 230]) == [230]
+
+
 @pytest.mark.parametrize("hot_records", [1024, 100])
 def test_exact_passages_are_all_found_and_nothing_else(spark, hot_records):
     random = Random(3)
@@ -141,6 +151,32 @@ def test_copies_are_found_among_many_fillings_of_one_template(spark):
     assert {doc_id for doc_id, _ in found} == {doc_id for doc_id, _ in repeated}
 
 
+def test_a_copy_of_a_shared_passage_between_frequent_lines_is_emptied(spark):
+    random, texts = Random(6), {}
+    for n, length in enumerate([1, 3, 10, 20, 30, 45]):
+        header, passage, footer = prose(random, length), prose(random, 120), prose(random, length)
+        for k, line in enumerate([header, footer] * 10):
+            texts[20 * n + k] = f"{prose(random, 50)} {line} {prose(random, 50)}"
+        texts[200 + n] = passage
+        texts[300 + n] = texts[400 + n] = f"{header} {passage} {footer}"
+    result = by_id(remove_similar_passages(corpus(spark, texts)), "text", "n_removed", "passages")
+    for doc_id in range(400, 406):
+        text, n_removed, passages = result[doc_id]
+        assert (text, n_removed) == ("", len(texts[doc_id].split()))
+        assert doc_id - 100 in {passage.source_id for passage in passages}
+
+
+def test_all_exactly_repeated_words_are_found_where_repeats_overlap(spark):
+    random = Random(7)
+    lines = [prose(random, length) for length in (2, 6, 11, 17, 24, 33, 45, 60, 90)]
+    texts = {n: " ".join(random.choices(lines, k=5)) for n in range(120)}
+    for n in range(200, 220, 2):
+        parts = [prose(random, 14) for _ in range(4)]
+        scattered = " ".join(f"{part} {prose(random, 60)}" for part in parts * 4)
+        texts[n], texts[n + 1] = " ".join([scattered, *parts]), " ".join(parts)
+    assert not exactly_repeated_words(texts) - checked_words(spark, texts)
+
+
 def test_passages_are_cut_from_the_original_text(spark):
     respelled = SHARED_TEXT.replace("a", "A").replace(" ", "  ")
     texts = {1: SHARED_TEXT, 2: f"Énd\tof it.\n{respelled}\n\nNext"}
