@@ -41,6 +41,9 @@ class FtrlOptions:
 
     There are ``2 ** hash_bits`` coordinates, which bounds the model. A shard holds about
     ``shard_bytes`` of text, and is read up to ``max_passes`` times to reach ``min_updates`` steps.
+
+    ``shard_bytes`` also bounds what is learned: L1 applies within each shard and again to their
+    average, so a term that is too rare within single shards gets no weight, however many there are.
     """
 
     alpha: float = 2.0
