@@ -5,8 +5,8 @@ may resemble each other and not the leader, as when both fill in a template in t
 is an edit of an edit. Such pairs are found here through the probes of :mod:`prefix_filter`.
 
 A lookup takes a small share of a probe's occurrences at first, then ever larger ones, until no
-further word could lie in a passage or it has tried them all. So only a text that narrowly misses
-every member of a large group is compared with all of them.
+further word could lie in a passage or it has tried them all. Only the first few are joined to it
+as pairs; the larger shares are searched in blocks (:mod:`passage_tiles`).
 """
 
 from collections.abc import Iterator
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from spark_digest.llm.blocks import text_blocks
 from spark_digest.llm.documents import split_by_bitmap
+from spark_digest.llm.passage_tiles import search_tiles
 from spark_digest.llm.passages import PassageRule, outermost, verify
 from spark_digest.llm.prefix_filter import dense_shingles, probe_batches
 from spark_digest.llm.spans import gaps_between, merge_spans
@@ -33,6 +34,7 @@ _GROWTH = 32
 _BITMAP_BITS = 20
 
 _FRAGMENT = ["doc_id", "start", "end"]
+_LOOKUP = [*_FRAGMENT, "key"]
 _SOURCE = ["source_id", "source_start", "source_end"]
 _OCCURRENCE_SCHEMA = "doc_id bigint, start int, end int, at int, key bigint"
 _PROBE_SCHEMA = f"{_OCCURRENCE_SCHEMA}, group_size bigint"
@@ -46,13 +48,19 @@ def search_fragments(
         fragments, limit = needed.rows, _FIRST_PARTNERS
         waiting = Stage.write(_with_dense_shingles(fragments, rule, hot_records))
         with Stage.write(_occurrences_of_seen(waiting.rows, fragments, rule)) as occurrences:
+            exhausted = occurrences.rows.select(*_LOOKUP).limit(0)
             while waiting.n_rows:
                 chosen = waiting.rows.mapInArrow(partial(probe_batches, rule), _PROBE_SCHEMA)
                 with waiting, Stage.write(chosen) as probes:
                     if not probes.n_rows:
                         break
-                    with Stage.write(_pairs(probes.rows, occurrences.rows, limit)) as pairs:
-                        known = known.union(stored(outermost(_check(pairs.rows, fragments, rule))))
+                    # A lookup that has tried all its occurrences has nothing more to find.
+                    fresh = shuffle_join(probes.rows, exhausted, _LOOKUP, "anti")
+                    tables = fresh, occurrences.rows, waiting.rows, fragments
+                    with Stage.build(partial(_look_up, *tables, limit, rule)) as found:
+                        known = known.union(stored(outermost(found.rows)))
+                    finished = probes.rows.where(F.col("group_size") <= limit).select(*_LOOKUP)
+                    exhausted = exhausted.union(stored(finished))
                     unfinished = probes.rows.where(F.col("group_size") > limit)
                     rest = shuffle_join(waiting.rows, unfinished, _FRAGMENT, "semi")
                     waiting, limit = Stage.write(_still_open(rest, known, rule)), _GROWTH * limit
@@ -116,20 +124,32 @@ def _occurrences_of_seen(waiting: DataFrame, fragments: DataFrame, rule: Passage
     return fragments.drop("gaps").mapInArrow(find, _OCCURRENCE_SCHEMA)
 
 
-def _pairs(probes: DataFrame, occurrences: DataFrame, limit: int) -> DataFrame:
-    """Pair each probe's fragment with the earlier ones among about ``limit`` that have it too."""
+def _look_up(
+    probes: DataFrame,
+    occurrences: DataFrame,
+    waiting: DataFrame,
+    fragments: DataFrame,
+    limit: int,
+    rule: PassageRule,
+) -> DataFrame:
+    """Search for each probe's fragment the earlier ones among about ``limit`` that have it too."""
     sizes = Lookup.measured(probes.groupBy("key").agg(F.min("group_size").alias("size")), ["key"])
     # A document draws the same lot for all its shingles, so their lookups try the same partners.
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**32)) / 2**32
     partners = sizes.join_to(occurrences).where(lot * F.col("size") < limit)
+    if limit > _FIRST_PARTNERS:
+        return search_tiles(_once(probes), partners, waiting, fragments, rule)
+    return _check(stored(_pairs(_once(probes), _once(partners))), fragments, rule)
+
+
+def _once(rows: DataFrame) -> DataFrame:
+    # A join on the key shuffles these groups anew, and so is free to split a hot shingle.
+    return rows.groupBy(*_FRAGMENT, "key").agg(F.min("at").alias("at"))
 
-    def once(rows: DataFrame) -> DataFrame:
-        # The join shuffles these groups anew, and so is free to split a hot shingle.
-        return rows.groupBy(*_FRAGMENT, "key").agg(F.min("at").alias("at"))
 
-    sources = once(partners).toDF(*_SOURCE, "key", "source_at")
+def _pairs(probes: DataFrame, partners: DataFrame) -> DataFrame:
     return (
-        shuffle_join(once(probes), sources, ["key"])
+        shuffle_join(probes, partners.toDF(*_SOURCE, "key", "source_at"), ["key"])
         .where(F.col("source_id") < F.col("doc_id"))
         .groupBy(*_FRAGMENT, *_SOURCE)
         .agg(F.min(F.col("source_at") - F.col("at")).alias("shift"))

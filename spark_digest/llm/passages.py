@@ -17,6 +17,7 @@ from spark_digest.llm.blocks import LOWER_NON_SPACE, TextBlock, text_blocks
 from spark_digest.llm.documents import with_text
 from spark_digest.llm.exchange import as_batch, schema_of
 from spark_digest.llm.hashing import combine, mix
+from spark_digest.plans.partitioning import shuffle_join
 
 PASSAGE = np.dtype(
     [
@@ -118,7 +119,7 @@ def verify(candidates: DataFrame, fragments: DataFrame, rule: PassageRule) -> Da
     """
     source = ["source_id", "source_start", "source_end"]
     sources = fragments.select("doc_id", "start", "end", "text").toDF(*source, "source_text")
-    pairs = candidates.join(sources, source)
+    pairs = shuffle_join(candidates, sources, source)
     return pairs.mapInArrow(partial(_verify_batches, rule), schema_of(PASSAGE))
 
 
@@ -154,7 +155,9 @@ def similar_passages(
     In periodic text a shingle has many twins, and the one nearest to ``shift`` may be the wrong
     one. Equal passages are found there all the same.
     """
-    if shift >= 0 and len(own) >= rule.width and np.array_equal(own, other[shift:][: len(own)]):
+    if min(len(own), len(other)) < rule.width:
+        return
+    if shift >= 0 and np.array_equal(own, other[shift:][: len(own)]):
         yield 0, len(own), shift, shift + len(own), 1.0
         return
     shared, twins = _align(own, other, shift)

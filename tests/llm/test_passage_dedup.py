@@ -6,6 +6,8 @@ import pytest
 from hypothesis import assume, given
 from hypothesis import strategies as st
 
+from spark_digest.llm import passage_search, passage_tiles
+from spark_digest.llm.arrays import offsets_of
 from spark_digest.llm.compact_windows import wide_nodes
 from spark_digest.llm.passage_dedup import find_similar_passages, remove_similar_passages
 from spark_digest.llm.passages import PassageRule, similar_passages
@@ -177,6 +179,55 @@ def test_all_exactly_repeated_words_are_found_where_repeats_overlap(spark):
     assert not exactly_repeated_words(texts) - checked_words(spark, texts)
 
 
+def test_a_source_shorter_than_a_passage_matches_no_periodic_text():
+    assert list(similar_passages(np.arange(100) % 2, np.arange(10) % 2, 0, PassageRule())) == []
+
+
+@pytest.mark.parametrize("seed", range(60))
+def test_the_source_index_finds_the_words_that_comparing_with_every_source_finds(seed):
+    random, rule = Random(seed), PassageRule()
+    lines = [random.choices(range(random.choice([1, 3, 999, 999])), k=30) for _ in range(6)]
+
+    def variant() -> list[int]:
+        words = sum(random.sample(lines, 4) if seed % 2 else lines, [])
+        edits = ([[word], [], [random.randrange(10**6)], [word, word]] for word in words)
+        return sum((random.choices(edit, [50, 1, 1, 1])[0] for edit in edits), [])
+
+    def shingles(texts: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+        return rule.shingles(np.array(sum(texts, []), np.uint32), offsets_of([*map(len, texts)]))
+
+    def words(matches) -> set[int]:
+        return {word for start, end, *_ in matches for word in range(start, end + 4)}
+
+    own, _ = shingles([variant()])
+    others, offsets = shingles([variant() for _ in range(30)])
+    expected = known = words([(20, 70)])
+    for other in np.split(others, offsets[1:-1]):
+        at, twins = np.nonzero(own[:, None] == other)
+        expected = expected | words(similar_passages(own, other, min(twins - at, default=0), rule))
+    index, at = passage_tiles.SourceIndex(others, offsets, rule), np.arange(len(own))
+    in_gap, allowed = (at < 20) | (at >= 70), np.ones(30, bool)
+    found = passage_tiles.further_passages(index, own, at, in_gap, allowed)
+    assert known | words(match for _, match in found) == expected
+
+
+def test_many_fillings_of_a_template_are_searched_in_blocks_and_not_in_pairs(spark, monkeypatch):
+    n_pairs, verify = [], passage_search.verify
+
+    def counting_verify(pairs, *arguments):
+        n_pairs.append(pairs.count())
+        return verify(pairs, *arguments)
+
+    monkeypatch.setattr(passage_search, "verify", counting_verify)
+    monkeypatch.setattr(passage_tiles, "SOURCE_SHINGLES", 2000)
+    monkeypatch.setattr(passage_tiles, "SEEKER_SHINGLES", 1000)
+    random = Random(8)
+    lines = [[prose(random, 13) for _ in range(5)] for _ in range(4)]
+    texts = {n: " ".join(map(random.choice, lines)) for n in range(900)}
+    assert checked_words(spark, texts) == exactly_repeated_words(texts)
+    assert sum(n_pairs) < 10 * len(texts)
+
+
 def test_passages_are_cut_from_the_original_text(spark):
     respelled = SHARED_TEXT.replace("a", "A").replace(" ", "  ")
     texts = {1: SHARED_TEXT, 2: f"Énd\tof it.\n{respelled}\n\nNext"}
