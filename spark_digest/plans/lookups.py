@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, NumericType, StructField
 
 from spark_digest.plans.ordering import top_rows
-from spark_digest.plans.partitioning import DOCUMENT_KEY, by_document, partition_count, shuffle_join
+from spark_digest.plans.partitioning import (
+    DOCUMENT_KEY,
+    by_document,
+    input_bytes,
+    partition_count,
+    shuffle_join,
+)
 
 # The session setting for the largest table to broadcast, in uncompressed bytes, and its default.
 BROADCAST_LIMIT_SETTING = "spark.digest.broadcastLimitBytes"
@@ -111,7 +117,8 @@ def head_and_tail_join(
     details = F.struct(*(column for column in rows.columns if column not in group))
     asked = _broadcast_join(rows, head, on, "anti").groupBy(*group)
     found = shuffle_join(asked.agg(F.collect_list(details).alias("_rows")), table, on)
-    rare = by_document(found, document_key).withColumn("_row", F.explode("_rows"))
+    returned = by_document(found, document_key, input_bytes(rows))
+    rare = returned.withColumn("_row", F.explode("_rows"))
     return common.union(rare.select("*", "_row.*").select(*common.columns))
 
 

@@ -4,8 +4,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spark_digest.sources.filesystem import file_size
+
 DOCUMENT_KEY = ("doc_id",)
 
+# The session setting for the stored bytes of input that one task works on, and its default. As rows
+# of words, compressed text takes some fifty times its size in a task's sorts and hash tables.
+PARTITION_BYTES_SETTING = "spark.digest.partitionBytes"
+DEFAULT_PARTITION_BYTES = 4 * 1024 * 1024
+
+_MOST_PARTITIONS = 2**16
+_MEASURED_FILES = 64
+
 # Merging this many partitions or fewer saves next to nothing, and leaves them uneven.
 _NARROW_SHUFFLE = 64
 
@@ -17,14 +27,31 @@ def partition_count(spark: SparkSession) -> int:
     return max(configured, int(initial or 0), spark.sparkContext.defaultParallelism)
 
 
-def by_document(rows: DataFrame, key: Sequence[str] = DOCUMENT_KEY) -> DataFrame:
+def input_bytes(rows: DataFrame) -> int:
+    """About the size of the files that ``rows`` are read from. A checkpoint or stream has none."""
+    files = [] if rows.isStreaming else sorted(rows.inputFiles())
+    some = files[:: 1 + len(files) // _MEASURED_FILES]
+    return sum(file_size(rows.sparkSession, uri) for uri in some) * len(files) // max(len(some), 1)
+
+
+def by_document(
+    rows: DataFrame, key: Sequence[str] = DOCUMENT_KEY, size: float | None = None
+) -> DataFrame:
     """Partition rows by their document.
 
     Every later grouping, window or join that includes the key reuses this partitioning, so words
-    never cross the network. Adaptive execution may merge a wide shuffle to fit the data, but a
-    narrow one is left as it is: merging by compressed size understates the work that text causes.
+    never cross the network. The partitions multiply with the ``size`` of the input, by default the
+    :func:`input_bytes` of the rows, so that a task's memory does not grow with it.
+
+    Adaptive execution may merge only a wide shuffle of a small input: merging by compressed size
+    understates the work that text causes.
     """
-    count = partition_count(rows.sparkSession)
+    spark, size = rows.sparkSession, input_bytes(rows) if size is None else size
+    count = partition_count(spark)
+    full = int(size // int(spark.conf.get(PARTITION_BYTES_SETTING, str(DEFAULT_PARTITION_BYTES))))
+    if full >= spark.sparkContext.defaultParallelism:
+        # A power of two rarely changes when small tables are joined, which would cost a shuffle.
+        return rows.repartition(max(count, min(2 ** full.bit_length(), _MOST_PARTITIONS)), *key)
     return rows.repartition(*key) if count > _NARROW_SHUFFLE else rows.repartition(count, *key)
 
 

@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -32,6 +33,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes of a file that ``DataFrame.inputFiles`` names, or 0 if it is gone."""
+    system, location = _locate(spark, unquote(uri))
+    return system.getFileStatus(location).getLen() if system.exists(location) else 0
+
+
 def subfolders_holding(spark: SparkSession, folder: str, file_name: str) -> list[str]:
     """The sorted names of the direct subfolders that hold a file of the given name."""
     names = _subfolders(spark, folder)
