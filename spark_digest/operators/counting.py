@@ -6,6 +6,7 @@ which is how tasks share the work and how a model grows without rereading old te
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,9 @@ ship_with_tasks(__name__)
 
 _COUNTS = "lemma string, term_count bigint, doc_freq bigint"
 
+# Counting takes many times the memory of its text, so it is given about this much at a time.
+_SLICE_BYTES = 2 * 1024 * 1024
+
 
 def count_lemmas(documents: DataFrame, lexicon: Lexicon, by: Sequence[str] = ()) -> DataFrame:
     """The counts of the documents, separately for each value of the columns ``by``.
@@ -37,7 +41,7 @@ def count_lemmas(documents: DataFrame, lexicon: Lexicon, by: Sequence[str] = ())
     entries = documents.sparkSession.sparkContext.broadcast(_entries(lexicon))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_count_batch(batch, entries.value) for batch in batches)
+        return (_count_batch(part, entries.value) for batch in batches for part in _slices(batch))
 
     words = settings.normalize(settings.clean(F.coalesce("text", F.lit(""))))
     group = F.to_json(F.struct(*by)) if by else F.lit("")
@@ -61,6 +65,13 @@ def _entries(lexicon: Lexicon) -> pa.Table:
     return entries.toArrow().sort_by("lemma", null_placement="at_start")
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch between rows, wherever another ``_SLICE_BYTES`` of text are full."""
+    ends = np.cumsum(pc.binary_length(batch["_words"]).to_numpy(), dtype=np.int64)
+    starts = np.flatnonzero(np.diff(ends // _SLICE_BYTES, prepend=-1))
+    return (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+
+
 def _count_batch(batch: pa.RecordBatch, entries: pa.Table) -> pa.RecordBatch:
     n_rows, tokens = len(batch), pc.split_pattern(batch["_words"], " ")
     words = tokens.flatten().dictionary_encode()

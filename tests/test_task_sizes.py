@@ -57,3 +57,10 @@ def test_more_input_makes_more_tasks_and_the_same_rows(
     assert (16, "doc_id") in widths
     set_conf(PARTITION_BYTES_SETTING, str(2**30))
     assert found and found == rows_of(query(spark, str(small_folder)))
+
+
+def test_counting_takes_a_bounded_amount_of_text_at_a_time():
+    batch = pa.record_batch({"_words": ["comet dust " * 1000] * 1000 + [""]})
+    parts = list(counting._slices(batch))
+    assert pa.concat_batches(parts) == batch
+    assert max(part.nbytes for part in parts) < batch.nbytes / 5
