@@ -48,6 +48,7 @@ def widths(spark, small_folder, set_conf, monkeypatch):
     "query",
     [
         matrices.lemma_sentence_matrix,
+        matrices.tfidf,
     ],
 )
 def test_more_input_makes_more_tasks_and_the_same_rows(
