@@ -50,6 +50,7 @@ def widths(spark, small_folder, set_conf, monkeypatch):
         matrices.lemma_sentence_matrix,
         matrices.tfidf,
         concepts.concept_lemmas,
+        matrices.sentence_lemma_weights,
     ],
 )
 def test_more_input_makes_more_tasks_and_the_same_rows(
