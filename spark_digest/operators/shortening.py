@@ -17,7 +17,7 @@ from spark_digest.operators.scoring import (
 from spark_digest.operators.summaries import SENTENCE_SEPARATOR, assemble_summaries
 from spark_digest.operators.text import segment, sentence_rows
 from spark_digest.plans.lineage import cut_lineage
-from spark_digest.plans.partitioning import by_document
+from spark_digest.plans.partitioning import by_document, input_bytes
 
 
 def summarize_to_length(
@@ -40,16 +40,18 @@ def summarize_to_length(
     sentences = sentence_rows(segmented).withColumn("length", F.length("sentence"))
     scores = _score(sentence_lemma_weights(sentences, model))
 
-    finished = []
+    finished, size = [], input_bytes(documents)
     for passes_done in itertools.count():
         left = cut_lineage(_shorten(scores, passes_done, max_length, reduction_ratio))
         finished.append(left.where(~F.col("too_long")))
         unfinished = left.where("too_long")
         if unfinished.isEmpty():
             break
-        scores = _score(_reweigh(unfinished))
+        size_left = size * (1 - reduction_ratio) ** (passes_done + 1)
+        scores = _score(_reweigh(by_document(unfinished, size=size_left)))
 
-    final = reduce(DataFrame.union, finished).withColumn("kept", F.lit(True))
+    final = by_document(reduce(DataFrame.union, finished), size=size)
+    final = final.withColumn("kept", F.lit(True))
     return assemble_summaries(segmented, final, n_rounds=F.max("n_rounds")).select(
         "doc_id",
         F.zeroifnull("n_rounds").alias("n_rounds"),
@@ -67,7 +69,7 @@ def _score(cells: DataFrame) -> DataFrame:
 
 def _reweigh(sentences: DataFrame) -> DataFrame:
     """The cells of the given sentences, with term frequencies counted over them alone."""
-    cells = by_document(sentences).select("doc_id", "sentence_id", "length", F.inline("terms"))
+    cells = sentences.select("doc_id", "sentence_id", "length", F.inline("terms"))
     tf = F.sum("occurrences").over(Window.partitionBy("doc_id", "lemma"))
     return cells.withColumn("tfidf", tf * F.col("idf"))
 

@@ -67,3 +67,9 @@ def test_counting_takes_a_bounded_amount_of_text_at_a_time():
     parts = list(counting._slices(batch))
     assert pa.concat_batches(parts) == batch
     assert max(part.nbytes for part in parts) < batch.nbytes / 5
+
+
+def test_shortening_stays_spread_after_its_checkpoints(spark, small_folder, widths):
+    found = summaries.summarize_to_length(spark, str(small_folder))
+    assert rows_of(found, "doc_id", "n_kept") == [(0, 3), (1, 1), (2, 1), (3, 1)]
+    assert widths[-2:] == [(16, "doc_id")] * 2
