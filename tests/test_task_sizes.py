@@ -51,6 +51,7 @@ def widths(spark, small_folder, set_conf, monkeypatch):
         matrices.tfidf,
         concepts.concept_lemmas,
         matrices.sentence_lemma_weights,
+        matrices.lemma_table,
     ],
 )
 def test_more_input_makes_more_tasks_and_the_same_rows(
