@@ -52,6 +52,7 @@ def widths(spark, small_folder, set_conf, monkeypatch):
         concepts.concept_lemmas,
         matrices.sentence_lemma_weights,
         matrices.lemma_table,
+        matrices.term_frequencies,
     ],
 )
 def test_more_input_makes_more_tasks_and_the_same_rows(
