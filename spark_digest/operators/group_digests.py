@@ -13,7 +13,7 @@ from spark_digest.operators.weights import restrict_to_vocabulary
 from spark_digest.plans.lineage import cut_lineage
 from spark_digest.plans.lookups import Lookup, with_group_value
 from spark_digest.plans.ordering import top_rows
-from spark_digest.plans.partitioning import by_document, shuffle_join
+from spark_digest.plans.partitioning import by_document, input_bytes, shuffle_join
 
 _PLACE = ("doc_id", "sentence_id")
 
@@ -30,9 +30,11 @@ def group_digests(
         The columns ``by``, ``rank`` from 1, the ``doc_id`` and ``sentence_id`` where the
         ``sentence`` stands, and its ``score`` relative to the group's best.
     """
-    grouped = documents.select(F.struct(*by).alias("group"), "doc_id", "text")
-    sentences = cut_lineage(_first_copies(split_sentences(grouped, model.lexicon.settings)))
-    scores = cut_lineage(_score_within_groups(by_document(sentences, _PLACE), model))
+    grouped = by_document(documents.select(F.struct(*by).alias("group"), "doc_id", "text"))
+    size = input_bytes(documents)
+    distinct = cut_lineage(_first_copies(split_sentences(grouped, model.lexicon.settings)))
+    sentences = by_document(distinct, _PLACE, size)
+    scores = cut_lineage(_score_within_groups(sentences, model, size))
 
     best = scores.groupBy("group").agg(F.max("penalized").alias("best"))
     relative = with_group_value(scores, best, ["group"], spread_by=_PLACE).withColumn(
@@ -49,12 +51,13 @@ def _first_copies(sentences: DataFrame) -> DataFrame:
     return first.select("group", "place.*", "sentence")
 
 
-def _score_within_groups(sentences: DataFrame, model: IdfModel) -> DataFrame:
+def _score_within_groups(sentences: DataFrame, model: IdfModel, size: int) -> DataFrame:
     known = restrict_to_vocabulary(sentence_lemmas(sentences, model.lexicon), model)
     weights = known.groupBy("group", "lemma").agg((F.count("*") * F.first("idf")).alias("tfidf"))
     lemmas = known.select("group", *_PLACE, "lemma").distinct()
     cells = Lookup.measured(cut_lineage(weights), ["group", "lemma"]).join_to(
-        lemmas, spread_by=_PLACE
+        lemmas, spread_by=_PLACE, size=size
     )
+    cells = by_document(cells, _PLACE, size)
     scores = penalize_length(sentence_importance(cells, ["group", "doc_id"]))
     return scores.select("group", *_PLACE, "penalized")

@@ -74,7 +74,12 @@ def _hash_of(side: DataFrame, key: Sequence[str]) -> Column:
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[str]
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str,
+    spread_by: Sequence[str],
+    size: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a large ``table`` without sending a frequent key to a single task.
 
@@ -82,7 +87,7 @@ def salted_join(
     spread over P/r salts by the hash of ``spread_by``, and its table rows are copied to each.
     So no salted key holds much more than 1/P of the rows, at the price of about P ln P copies,
     and the broadcast list of frequent keys has at most P rows. ``how`` is inner, left, semi
-    or anti.
+    or anti. With the ``size`` of the input, the join is as wide as :func:`by_document` would be.
     """
     partitions = partition_count(rows.sparkSession)
     counts = rows.groupBy(_hash_of(rows, on).alias("_key")).count()
@@ -95,6 +100,8 @@ def salted_join(
         return keyed.select(*side.columns, salt.alias("_salt"))
 
     salted = with_salt(rows, F.pmod(F.xxhash64(*spread_by), n_salts))
+    if size:
+        salted = by_document(salted, [*on, "_salt"], size)
     copies = with_salt(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return shuffle_join(salted, copies, [*on, "_salt"], how).drop("_salt")
 
@@ -136,12 +143,16 @@ class Lookup:
         return cls(table, key, fits_in_broadcast(table))
 
     def join_to(
-        self, rows: DataFrame, how: str = "inner", spread_by: Sequence[str] = DOCUMENT_KEY
+        self,
+        rows: DataFrame,
+        how: str = "inner",
+        spread_by: Sequence[str] = DOCUMENT_KEY,
+        size: int | None = None,
     ) -> DataFrame:
         """Broadcast a small table, which leaves ``rows`` in place, or else salt the join."""
         if self.is_small:
             return _broadcast_join(rows, self.table, self.key, how)
-        return salted_join(rows, self.table, self.key, how, spread_by)
+        return salted_join(rows, self.table, self.key, how, spread_by, size)
 
 
 def with_group_value(

@@ -75,3 +75,11 @@ def test_shortening_stays_spread_after_its_checkpoints(spark, small_folder, widt
     found = summaries.summarize_to_length(spark, str(small_folder))
     assert rows_of(found, "doc_id", "n_kept") == [(0, 3), (1, 1), (2, 1), (3, 1)]
     assert widths[-2:] == [(16, "doc_id")] * 2
+
+
+def test_group_weights_are_joined_in_small_partitions(spark, small_folder, widths, set_conf):
+    set_conf(BROADCAST_LIMIT_SETTING, "500")
+    found = summaries.section_digest(spark, str(small_folder))
+    best = [(1, 0, 4), (2, 3, 0), (3, 1, 0), (4, 2, 0), (5, 0, 2)]
+    assert rows_of(found, "rank", "doc_id", "sentence_id") == best
+    assert {(16, "doc_id", "sentence_id"), (16, "group", "lemma", "_salt")} <= set(widths)
