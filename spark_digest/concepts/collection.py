@@ -20,7 +20,7 @@ from spark_digest.model import IdfModel
 from spark_digest.operators.weights import term_frequencies
 from spark_digest.plans.lookups import Lookup
 from spark_digest.plans.ordering import top_rows
-from spark_digest.plans.partitioning import shuffle_join
+from spark_digest.plans.partitioning import by_document, input_bytes, shuffle_join
 from spark_digest.sources.filesystem import literal
 
 _CONCEPTS_SCHEMA = "concept_id int, sigma double, energy_share double"
@@ -29,6 +29,10 @@ _DIRECTIONS_SCHEMA = "lemma string, loadings array<double>"
 # A singular value below this share of the largest is not a concept.
 _CONCEPT_THRESHOLD = 1e-6
 
+# In every pass each task sends a sum for each lemma, and needs little memory. So the finished
+# matrix lies in this many times fewer partitions than the words that it was counted from.
+_COARSENING = 8
+
 
 @dataclass(frozen=True)
 class ConceptSpace:
@@ -68,7 +72,8 @@ def fit_concept_space(
     spark, tfidf = documents.sparkSession, F.col("tfidf")
     length = F.sqrt(F.sum(tfidf * tfidf).over(Window.partitionBy("doc_id")))
     value = share_or_zero(tfidf, length).alias("value")
-    entries = _weights(documents, model).select("doc_id", "lemma", value)
+    weights = by_document(_weights(documents, model), size=input_bytes(documents) / _COARSENING)
+    entries = weights.select("doc_id", "lemma", value)
     # Unlike a stored table, the cache keeps the partitioning. A lost part of it is computed again.
     entries.persist(StorageLevel.DISK_ONLY)
     try:

@@ -83,3 +83,12 @@ def test_group_weights_are_joined_in_small_partitions(spark, small_folder, width
     best = [(1, 0, 4), (2, 3, 0), (3, 1, 0), (4, 2, 0), (5, 0, 2)]
     assert rows_of(found, "rank", "doc_id", "sentence_id") == best
     assert {(16, "doc_id", "sentence_id"), (16, "group", "lemma", "_salt")} <= set(widths)
+
+
+def test_the_collection_matrix_is_counted_finely_and_multiplied_coarsely(
+    spark, small_folder, widths
+):
+    found = concepts.project_on_corpus_concepts(spark, str(small_folder)).collect()
+    lengths = [sum(value**2 for value in row.coordinates) for row in found]
+    assert lengths == pytest.approx([1] * 4)
+    assert {(16, "doc_id"), (3, "doc_id")} <= set(widths)
