@@ -54,6 +54,7 @@ def widths(spark, small_folder, set_conf, monkeypatch):
         matrices.lemma_table,
         matrices.term_frequencies,
         models.vocabulary_size_sweep,
+        summaries.summary_coverage,
     ],
 )
 def test_more_input_makes_more_tasks_and_the_same_rows(
