@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from spark_digest.concepts.document_matrix import Columns, DocumentMatrix, map_matrices
 from spark_digest.concepts.linalg import SparseMatrix
 from spark_digest.operators.scoring import penalize_length, rank_sentences
+from spark_digest.plans.partitioning import by_document
 from spark_digest.plans.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -32,7 +33,7 @@ def sentence_centrality(cells: DataFrame, damping: float = 0.85) -> DataFrame:
         }
 
     schema = "sentence_id int, n_lemmas bigint, raw double, centrality double"
-    ranked = rank_sentences(penalize_length(map_matrices(cells, analyze, schema)))
+    ranked = rank_sentences(penalize_length(by_document(map_matrices(cells, analyze, schema))))
     return ranked.select("doc_id", "sentence_id", "centrality", "score")
 
 

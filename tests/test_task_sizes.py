@@ -1,8 +1,11 @@
 """What one task holds must not grow with the collection."""
 
+import re
+
 import pyarrow as pa
 import pytest
 
+from spark_digest.concepts.documents import concept_lemmas
 from spark_digest.operators import counting
 from spark_digest.plans.lookups import BROADCAST_LIMIT_SETTING
 from spark_digest.plans.partitioning import PARTITION_BYTES_SETTING
@@ -66,6 +69,32 @@ def test_more_input_makes_more_tasks_and_the_same_rows(
     assert found and found == rows_of(query(spark, str(small_folder)))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        concepts.concept_lemmas,
+        concepts.lsa_keywords,
+        concepts.summarize_reduced,
+        concepts.sentence_centrality,
+    ],
+)
+def test_ranking_after_a_decomposition_widens_with_the_input(
+    spark, small_folder, widths, capsys, query
+):
+    query(spark, str(small_folder)).explain()
+    shuffles = re.findall(r"hashpartitioning\(doc_id[^)]*, (\d+)\)", capsys.readouterr().out)
+    assert min(map(int, shuffles)) == 16
+
+
+def test_concept_labels_that_tie_after_rounding_go_by_lemma(spark):
+    schema = (
+        "doc_id bigint, vocab_id int, lemma string, sentence_id int, is_first boolean, tfidf double"
+    )
+    cells = [(0, n, lemma, 0, True, 1 + n * 1e-8) for n, lemma in enumerate("abcdefghi")]
+    found = concept_lemmas(table_of(spark, schema, cells))
+    assert rows_of(found, "rank", "lemma") == list(enumerate("abcde", start=1))
+
+
 def test_counting_takes_a_bounded_amount_of_text_at_a_time():
     batch = pa.record_batch({"_words": ["comet dust " * 1000] * 1000 + [""]})
     parts = list(counting._slices(batch))
